@@ -4,6 +4,36 @@ Each is a function of ``(spark, data_dir, settings)`` that returns a DataFrame.
 ``<table>.parquet`` per table. The ``sql`` folder states most results again in plain SQL.
 """
 
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from clinlake.queries import (
+    batch,
+    claims,
+    ingestion,
+    interop,
+    models,
+    orders,
+    privacy,
+    quality,
+    skew,
+    streams,
+    workforce,
+)
 from clinlake.queries.dataset import DEMO, Dataset, Settings
 
-__all__ = ["DEMO", "Dataset", "Settings"]
+__all__ = ["DEMO", "Dataset", "Settings", "ready_made"]
+
+
+def ready_made() -> dict[str, Callable[..., DataFrame]]:
+    """Every job and report of this package, by name."""
+    return {
+        name: function
+        for module in (batch, ingestion, quality, privacy, orders, interop, workforce, claims, skew, streams, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and "data_dir" in inspect.signature(function).parameters
+    }
