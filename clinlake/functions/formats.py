@@ -6,34 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.functions.text import empty_to_null
-
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A comma between fields, and in group 1 the inside of the next field if that is quoted.
+_CSV_DELIMITER = r',(?:"((?:[^"]++|"")*+)"(?![^,]))?'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes.
+    """The fields of a line, unquoted.
 
     Unlike ``from_csv`` this needs no fixed width, so files with different headers share one scan.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def csv_value(field: Column) -> Column:
-    """The text of one of :func:`csv_fields`; null if it is empty."""
-    return empty_to_null(_unquoted(field))
+    # No line holds a line feed, so that can stand for the commas outside quotes.
+    delimited = F.substr(F.regexp_replace(F.concat(F.lit(","), line), _CSV_DELIMITER, "\n$1"), F.lit(2))
+    unquoted = F.split(F.replace(delimited, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def csv_names(header: Column) -> Column:
     """The column names of a header line: unquoted, trimmed and in lower case."""
-    return F.transform(csv_fields(header), lambda name: F.lower(F.trim(_unquoted(F.trim(name)))))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    unpadded = F.regexp_replace(header, r'(?<![^,]) *+("(?:[^"]++|"")*+") *+(?![^,])', "$1")
+    return F.transform(csv_fields(F.lower(unpadded)), lambda name: F.trim(name))
 
 
 def json_object(text: Column, members: T.StructType | T.MapType) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,38 +27,46 @@ def is_message_type(payload: Column, message_type: str) -> Column:
 
 
 def fields(segment: Column) -> Column:
-    """The fields of a segment, so that field n is at index n."""
-    return F.split(segment, r"\|")
+    """The first repetition of each field of a segment, unescaped, so that field n is at index n.
+
+    Unescaping puts delimiters into the values. The real ones are therefore first replaced by line breaks,
+    which no segment holds: a line feed between fields and a carriage return between components.
+    """
+
+    def delimited(text: Column) -> Column:
+        return F.replace(F.replace(text, F.lit("|"), F.lit("\n")), F.lit("^"), F.lit("\r"))
+
+    decoded = _unescaped(delimited(F.regexp_replace(segment, r"~[^|]*+", "")))
+    return F.split(F.when(segment.contains("\\") | segment.contains("~"), decoded).otherwise(delimited(segment)), "\n")
 
 
 def first_segment(payload: Column, name: str) -> Column:
-    """The :func:`fields` of the first segment with this name."""
+    """The first segment with this name; empty if there is none."""
     segment = F.regexp_extract(payload, rf"{name}\|(?<![^\r\n].{{4}})[^\r\n]*+", 0)
     # The header's first separator is a field of its own.
-    return fields(F.concat(F.lit("|"), segment) if name == "MSH" else segment)
+    return F.concat(F.lit("|"), segment) if name == "MSH" else segment
 
 
 def value(segment: Column, field: int, component: int = 1) -> Column:
-    """One component of a field's first repetition, unescaped; null if it is empty or absent."""
-    repetition = F.substring_index(F.get(segment, field), "~", 1)
+    """One component from a segment's :func:`fields`; null if it is empty or absent."""
     if component == 1:
-        return empty_to_null(_unescaped(F.substring_index(repetition, "^", 1)))
-    return empty_to_null(_unescaped(F.split_part(repetition, F.lit("^"), F.lit(component))))
+        return empty_to_null(F.substring_index(F.get(segment, field), "\r", 1))
+    return empty_to_null(F.split_part(F.get(segment, field), F.lit("\r"), F.lit(component)))
 
 
 def _unescaped(text: Column) -> Column:
-    # One scan marks the escapes with a carriage return, which no segment holds, so that a decoded
-    # backslash cannot start another escape.
-    decoded = F.regexp_replace(text, rf"\\([{''.join(ESCAPES)}])\\", "\r$1")
-    for letter, delimiter in ESCAPES.items():
-        decoded = F.replace(decoded, F.lit("\r" + letter), F.lit(delimiter))
-    return F.when(text.contains("\\"), decoded).otherwise(text)
+    # One scan marks the escapes with a tilde, of which the text has none left, so that a decoded
+    # backslash cannot start another escape. The tilde itself is decoded last.
+    decoded = F.regexp_replace(text, rf"\\([{''.join(ESCAPES)}])\\", "~$1")
+    for letter in sorted(ESCAPES, key=lambda letter: ESCAPES[letter] == "~"):
+        decoded = F.replace(decoded, F.lit("~" + letter), F.lit(ESCAPES[letter]))
+    return decoded
 
 
 def utc_time(text: Column) -> Column:
     """``yyyyMMdd[HHmm[ss]][±HHmm]`` as a UTC time; null if it is malformed or impossible."""
     padded = F.rpad(F.regexp_extract(text, _TIME, 1), 14, "0")
     local = F.regexp_replace(padded, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, r"[+-][0-9]{4}\z", 0).try_cast("int")
-    shift = F.make_dt_interval(hours=(offset / 100).cast("int"), mins=offset % 100)
-    return F.when(text.contains("+") | text.contains("-"), local - shift).otherwise(local)
+    # Only an offset gives a well-formed time an odd length.
+    offset = F.when(F.length(text) % 2 == 1, F.overlay(F.substring(text, -5, 5), F.lit(":"), 4, 0))
+    return local - F.coalesce(offset.try_cast("interval hour to minute"), F.lit(dt.timedelta(0)))

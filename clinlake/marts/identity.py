@@ -14,7 +14,14 @@ from clinlake.operators.dedup import top_per_key
 from clinlake.operators.privacy import identifiers, identifiers_in_text
 from clinlake.operators.quality import stack_entities
 from clinlake.operators.similarity import pairs_within_one_edit
-from clinlake.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join, with_group_totals
+from clinlake.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    many_to_many_join,
+    salted_join,
+    with_group_totals,
+)
 from clinlake.sinks.scratch import materialize
 
 IDENTIFIER = ["identifier_type", "identifier"]
@@ -70,9 +77,9 @@ def leaked_identifiers(texts: Mapping[str, DataFrame], employee_versions: DataFr
     on = ["identifier_type", "token"]
     found = identifiers_in_text(stack_entities(texts), "text").where(F.col("identifier") != PLACEHOLDER_SSN)
     mentions = materialize(found.select("entity", "record_id", "identifier_type", token).distinct(), "mentions")
-    held = identifiers(employee_versions, "emp_id").where(F.col("identifier_type").isin("ssn", "email")).distinct()
-    owners = held.select(F.col("emp_id").alias("owner_emp_id"), "identifier_type", token)
-    exposed = salted_join(mentions, owners, on, "inner")
+    held = identifiers(employee_versions, "emp_id", ["ssn", "email"]).distinct()
+    owners = materialize(held.select(F.col("emp_id").alias("owner_emp_id"), "identifier_type", token), "owners")
+    exposed = many_to_many_join(mentions, owners, on)
     return exposed.select("entity", "record_id", "identifier_type", "owner_emp_id").distinct()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions import clinical
 from clinlake.functions.dates import dated_by, day
-from clinlake.functions.text import finite_number
+from clinlake.functions.text import finite_number, once
 from clinlake.operators.dedup import greatest_per_key
 from clinlake.sources.feeds import RESULT_COLUMNS
 
@@ -22,7 +22,8 @@ def conform_sources(table: DataFrame, hl7: DataFrame, ccda: DataFrame, run_date:
 
     def from_feed(results: DataFrame, source: str, delivery_id: str, position: str) -> DataFrame:
         delivery = F.struct("received_ts", F.col(delivery_id).alias("id"), F.col(position).alias("position"))
-        counting = results.where(F.col("result_id").isNotNull() & dated_by(["result_date"], run_date))
+        identified = results.dropna(subset=["result_id"]).withColumn("result_date", once(F.col("result_date")))
+        counting = identified.where(dated_by(["result_date"], run_date))
         return counting.select(F.lit(SOURCES.index(source)).alias("trust"), delivery.alias("delivery"), *RESULT_COLUMNS)
 
     feeds = from_feed(hl7, "HL7", "message_id", "obx_no").union(from_feed(ccda, "CCDA", "document_id", "observation_no"))

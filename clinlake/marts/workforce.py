@@ -107,12 +107,11 @@ def compliance_rollup(
     employees: DataFrame, tests: DataFrame, run_date: dt.date, overdue_days: int = OVERDUE_DAYS
 ) -> DataFrame:
     """For each supervisor, their direct and indirect reports and those people's tests and overdue tests."""
-    hierarchy = resolve_hierarchy(employees, "emp_id", "supervisor")
-    own_tests = tests.groupBy(F.col("emp_id").alias("node")).agg(
+    own_tests = tests.groupBy("emp_id").agg(
         F.count("*").alias("tests"), F.count_if(clinical.is_overdue(run_date, overdue_days)).alias("overdue_tests")
     )
-    everyone = hierarchy.rooted.select("node").union(hierarchy.trapped.select("node"))
-    weights = everyone.withColumn("all_reports", F.lit(1)).join(own_tests, "node", "left").fillna(0)
-    direct = hierarchy.jumps[0].groupBy(F.col("ancestor").alias("node")).agg(F.count("*").alias("direct_reports"))
-    below = hierarchy.totals_below(materialize(weights, "weights"))
-    return direct.join(below, "node").withColumnRenamed("node", "emp_id")
+    people = employees.select("emp_id", "supervisor", F.lit(1).cast("long").alias("all_reports"))
+    weighted = people.join(own_tests, "emp_id", "left").fillna(0, ["tests", "overdue_tests"])
+    hierarchy = resolve_hierarchy(weighted, "emp_id", "supervisor", ["all_reports", "tests", "overdue_tests"])
+    direct = hierarchy.links.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("direct_reports"))
+    return direct.join(hierarchy.totals_below(), "node").withColumnRenamed("node", "emp_id")

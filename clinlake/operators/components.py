@@ -7,7 +7,7 @@ length of its longest chain. Each pass is stored in the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clinlake.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_totals
@@ -18,23 +18,25 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node, component`` for every node linked to another; a component is named by its least node."""
     ends = [F.greatest(left, right).alias("high"), F.least(left, right).alias("low")]
     edges = materialize(links.where(F.col(left) != F.col(right)).select(*ends).distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), find_hot_keys(edges, ["high"])), "edges")
+    while (degrees := _greatest_degrees(edges)).outside_centres > 1:
+        hot_lows, hot_highs = (find_hot_keys(edges, [end], at_most=degrees.overall) for end in ("low", "high"))
+        edges = materialize(_small_star(_large_star(edges, hot_lows), hot_highs), "edges")
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.unionByName(centres).select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lesser neighbour has no other neighbour."""
+def _greatest_degrees(edges: DataFrame) -> Row:
+    """The edges form stars once every node with a lesser neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    outside_centres = F.max(F.col("is_high") * F.col("degree")).alias("outside_centres")
+    return degrees.agg(F.max("degree").alias("overall"), outside_centres).fillna(0).first()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return salted_join(edges, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
+    return salted_join(edges, least, ["low"], hot=hot).select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:

@@ -2,83 +2,97 @@
 
 Every pass doubles the distance that a pointer spans, so a chain of depth d takes about log2(d)
 passes. The table of all ancestors, which is quadratic in the depth, is never built. Each pass is
-stored in the shared folder and holds only the nodes that have not reached their head yet.
+stored in the shared folder and holds only the nodes that had not reached their head before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clinlake.operators.skew import find_hot_keys, salted_join
+from clinlake.operators.skew import HotKeys, find_hot_keys, salted_join
 from clinlake.sinks.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """Where each node's chain of parents ends.
+    """Where each node's chain of parents ends, and what lies below each node.
 
-    ``rooted`` has ``node, head, depth`` for the nodes that reach a head. ``trapped`` has ``node, cycle,
-    on_cycle`` for the others, where ``cycle`` is the least node of the cycle that they run into.
-    ``jumps[k]`` has ``node, ancestor`` for the nodes with an ancestor exactly 2**k steps up.
+    In ``passes[k]`` a node that is still ``climbing`` points at the ``ancestor`` exactly 2**k steps up,
+    and its ``weights`` are the totals over itself and all nodes fewer than 2**k steps below it.
     """
 
-    rooted: DataFrame
-    trapped: DataFrame
-    jumps: Sequence[DataFrame]
+    passes: Sequence[DataFrame]
+    weights: Sequence[str]
 
-    def totals_below(self, weights: DataFrame) -> DataFrame:
-        """Sum each weight column over all other nodes whose chain passes through ``node``, each once.
+    @property
+    def links(self) -> DataFrame:
+        """``node, parent`` for the nodes that are no heads."""
+        return self.passes[0].where("climbing").select("node", F.col("ancestor").alias("parent"))
 
-        ``weights`` has one row for every node, and is read several times.
-        """
-        measures = [column for column in weights.columns if column != "node"]
-        sums = [F.sum(measure).alias(measure) for measure in measures]
+    @property
+    def rooted(self) -> DataFrame:
+        """``node, head, depth`` for the nodes that reach a head."""
+        arrived = reduce(DataFrame.union, self.passes).where(~F.col("climbing"))
+        return arrived.select("node", F.col("ancestor").alias("head"), F.col("steps").cast("int").alias("depth"))
 
-        # After the jump of 2**k steps a node holds the weight of everything less than 2**(k+1) below it.
-        subtrees = weights
-        for jump in self.jumps:
-            receivers = F.explode(F.array("node", "ancestor")).alias("node")
-            passed_up = subtrees.join(jump, "node", "left").select(receivers, *measures)
-            subtrees = passed_up.dropna(subset=["node"]).groupBy("node").agg(*sums)
+    @property
+    def trapped(self) -> DataFrame:
+        """``node, cycle, on_cycle`` for the others; ``cycle`` is the least node of the one that they run into."""
+        left = self.passes[-1].where("climbing")
+        on_cycle = left.select(F.col("ancestor").alias("node"), F.lit(True).alias("on_cycle")).distinct()
+        return left.select("node", "cycle").join(on_cycle, "node", "left").fillna({"on_cycle": False})
+
+    def totals_below(self) -> DataFrame:
+        """For each node with a child, each weight summed over all other nodes whose chain passes through it."""
+        in_trees = _handed_up(reduce(DataFrame.union, self.passes).where("climbing"), self.weights)
 
         # On a cycle those sums count nodes repeatedly. Everything that runs into a cycle reaches all of it.
-        members = self.trapped.where("on_cycle").select("node", "cycle")
-        per_cycle = self.trapped.join(weights, "node").groupBy("cycle").agg(*sums)
-        on_cycles = salted_join(members, per_cycle, ["cycle"], "inner").drop("cycle")
-
-        without_own = weights.select("node", *[(-F.col(measure)).alias(measure) for measure in measures])
-        inclusive = subtrees.join(members, "node", "left_anti").unionByName(on_cycles)
-        return inclusive.unionByName(without_own).groupBy("node").agg(*sums)
-
-
-def resolve_hierarchy(df: DataFrame, node: str, parent: str) -> Hierarchy:
-    """Resolve a table with one row per node. A null, unknown or own id as parent makes a node a head."""
-    first = materialize(_first_step(materialize(df.select(node, parent).toDF("node", "ancestor"), "nodes")), "chains")
-    rooted, climbing = first.where(~F.col("climbing")), first.where("climbing")
-    jumps, progress = [], None
-    while True:
-        jumps.append(climbing.select("node", "ancestor"))
-        doubled = materialize(_double(climbing, rooted.union(climbing)), "chains")
-        rooted, climbing = rooted.union(doubled.where(~F.col("climbing"))), doubled.where("climbing")
-        # Once no node finds a head and no ancestor drops out, every pointer rests on a cycle.
-        before = progress
-        *progress, relabelled = climbing.agg(F.count("*"), F.count_distinct("ancestor"), F.count_if("moved")).first()
-        if progress[0] == 0 or (progress == before and not relabelled):
+        own = self.passes[0].select("node", *self.weights)
+        trapped = materialize(self.trapped.join(own, "node"), "trapped")
+        members = trapped.where("on_cycle")
+        per_cycle = trapped.groupBy("cycle").agg(F.struct(*[F.sum(w).alias(w) for w in self.weights]).alias("all"))
+        on_cycles = salted_join(members, per_cycle, ["cycle"], "inner").select(
+            "node", *[(F.col("all")[weight] - F.col(weight)).alias(weight) for weight in self.weights]
+        )
+        return in_trees.join(members, "node", "left_anti").unionByName(on_cycles)
+
+
+def resolve_hierarchy(df: DataFrame, node: str, parent: str, weights: Sequence[str] = ()) -> Hierarchy:
+    """Resolve a table with one row per node. A null, unknown or own id as parent makes a node a head.
+
+    ``weights`` names the non-null numeric columns that :meth:`Hierarchy.totals_below` is to sum.
+    """
+    nodes = materialize(df.select(F.col(node).alias("node"), F.col(parent).alias("ancestor"), *weights), "nodes")
+    passes = [materialize(_first_step(nodes, weights), "chains")]
+    earlier, before = passes[0].limit(0), None
+    while (now := _progress(passes[-1])).nodes:
+        # Once no node finds a head, no ancestor drops out and no label moves, every pointer rests on a cycle.
+        if before and (now.nodes, now.ancestors) == (before.nodes, before.ancestors) and not now.relabelled:
             break
+        latest, before = passes[-1], now
+        climbing = latest.where("climbing")
+        hot = find_hot_keys(climbing, ["ancestor"], at_most=now.largest_group)
+        passes.append(materialize(_double(climbing, earlier.union(latest), weights, hot), "chains"))
+        earlier = earlier.union(latest.where(~F.col("climbing")))
+    return Hierarchy(passes, weights)
 
-    on_cycle = climbing.select(F.col("ancestor").alias("node"), F.lit(True).alias("on_cycle")).distinct()
-    return Hierarchy(
-        rooted=rooted.select("node", F.col("ancestor").alias("head"), F.col("steps").cast("int").alias("depth")),
-        trapped=climbing.select("node", "cycle").join(on_cycle, "node", "left").fillna({"on_cycle": False}),
-        jumps=jumps,
-    )
+
+def _progress(chains: DataFrame) -> Row:
+    per_ancestor = chains.where("climbing").groupBy("ancestor").agg(F.count("*").alias("size"), F.max("moved").alias("moved"))
+    return per_ancestor.agg(
+        F.sum("size").alias("nodes"),
+        F.count("*").alias("ancestors"),
+        F.max("size").alias("largest_group"),
+        F.max("moved").alias("relabelled"),
+    ).first()
 
 
-def _first_step(nodes: DataFrame) -> DataFrame:
+def _first_step(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     known = nodes.select(F.col("node").alias("ancestor"), F.lit(True).alias("known"))
     has_parent = F.col("known").isNotNull() & (F.col("ancestor") != F.col("node"))
     parent = F.when(has_parent, F.col("ancestor"))
@@ -90,13 +104,19 @@ def _first_step(nodes: DataFrame) -> DataFrame:
         parent.alias("least"),
         parent.alias("cycle"),
         has_parent.alias("moved"),
+        *weights,
     )
 
 
-def _double(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
+def _double(climbing: DataFrame, everyone: DataFrame, weights: Sequence[str], hot: HotKeys) -> DataFrame:
     """Move each pointer on to its ancestor's ancestor. ``least`` is the least node passed on the way."""
-    above = everyone.select(F.col("node").alias("ancestor"), F.struct("ancestor", "steps", "climbing", "least").alias("up"))
-    return salted_join(climbing, above, ["ancestor"], "inner", hot=find_hot_keys(climbing, ["ancestor"])).select(
+    if weights:
+        received = _handed_up(climbing, weights).select("node", F.struct(*weights).alias("received"))
+        grown = {weight: F.col(weight) + F.coalesce(F.col("received")[weight], F.lit(0)) for weight in weights}
+        climbing = climbing.join(received, "node", "left").withColumns(grown)
+    onward = F.struct("ancestor", "steps", "climbing", "least").alias("up")
+    above = everyone.select(F.col("node").alias("ancestor"), onward)
+    return salted_join(climbing, above, ["ancestor"], "inner", hot=hot, spread_by=["node"]).select(
         "node",
         F.col("up.ancestor").alias("ancestor"),
         (F.col("steps") + F.col("up.steps")).alias("steps"),
@@ -104,4 +124,9 @@ def _double(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
         F.least("least", "up.least").alias("least"),
         F.col("up.least").alias("cycle"),
         (F.col("up.least") < F.col("least")).alias("moved"),
+        *weights,
     )
+
+
+def _handed_up(climbing: DataFrame, weights: Sequence[str]) -> DataFrame:
+    return climbing.groupBy(F.col("ancestor").alias("node")).agg(*[F.sum(weight).alias(weight) for weight in weights])

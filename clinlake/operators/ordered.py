@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.skew import HotKeys, find_hot_keys
+from clinlake.sinks.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -72,6 +73,7 @@ def along(
     if not hot:
         return df.withColumns({name: m.across(m.value, keys, order) for name, m in measures.items()})
 
+    df = materialize(df, "timeline")
     sliced = df.withColumn(_SLICE, _slice_number(df, keys, order, hot))
     key = F.struct(*keys).alias("_key")
     summaries = (

@@ -36,9 +36,9 @@ def mask_for_display(df: DataFrame) -> DataFrame:
     return df.withColumns(masks).drop(*privacy.READABLE_MASKS)
 
 
-def identifiers(df: DataFrame, holder: str) -> DataFrame:
+def identifiers(df: DataFrame, holder: str, kinds: Sequence[str] = tuple(privacy.NORMAL_FORMS)) -> DataFrame:
     """One row per holder and well-formed identifier: ``identifier_type`` and the normal form ``identifier``."""
-    entries = [part for kind, normal in privacy.NORMAL_FORMS.items() for part in (F.lit(kind), normal(F.col(kind)))]
+    entries = [part for kind in kinds for part in (F.lit(kind), privacy.NORMAL_FORMS[kind](F.col(kind)))]
     return df.select(holder, F.explode(F.create_map(*entries)).alias("identifier_type", "identifier")).dropna()
 
 

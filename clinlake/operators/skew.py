@@ -19,9 +19,12 @@ from clinlake.session import shuffle_partitions
 SALT = "_salt"
 
 # A hot key has at least this many rows and this share of them, so there are at most 1,000.
-MIN_HOT_ROWS = 500
+MIN_HOT_ROWS_SETTING = "spark.clinlake.minHotRows"
+MIN_HOT_ROWS = 20_000
 MIN_HOT_SHARE = 0.001
 PIECES_PER_PARTITION = 4
+# Key sizes are estimated from just enough rows to meet the smallest hot key this often.
+_SIGHTINGS = 400
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -76,15 +79,25 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotKeys:
     """Find the keys that would fill half a shuffle partition or more on their own.
 
     This runs a job over the key columns. Where ``df`` is costly, use the stored table behind it.
+    ``at_most`` is a known bound on the rows of any one key; a low one saves the job.
     """
-    partitions = shuffle_partitions(df.sparkSession)
-    frequent = frequent_values(df, F.xxhash64(*keys), max(0.5 / partitions, MIN_HOT_SHARE))
-    pieces = F.ceil(PIECES_PER_PARTITION * partitions * (F.col("estimated_rows") / F.col("total_rows")))
-    return HotKeys(dict(frequent.where(F.col("estimated_rows") >= min_rows).select("value", pieces).collect()))
+    min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    if at_most < min_rows:
+        return NO_HOT_KEYS
+    partitions, fraction = shuffle_partitions(df.sparkSession), min(_SIGHTINGS / min_rows, 1.0)
+    probe = df.select(*keys).sample(fraction, seed=0)
+    frequent = frequent_values(probe, F.xxhash64(*keys), max(0.5 / partitions, MIN_HOT_SHARE))
+    return HotKeys(
+        {
+            key_hash: math.ceil(PIECES_PER_PARTITION * partitions * rows / total_rows)
+            for key_hash, rows, total_rows in frequent.collect()
+            if rows >= min_rows * fraction
+        }
+    )
 
 
 def row_spread(columns: Sequence[str]) -> Column:
@@ -132,6 +145,20 @@ def salted_join(
     return joined.where(F.col("_matched") | F.col("_partnered").isNull()).drop(SALT, "_matched", "_partnered")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Each pair of its pieces meets in one task."""
+    if not (hot := find_hot_keys(right, on)):
+        return salted_join(left, right, on, "inner")
+    hot_left = find_hot_keys(left, on)
+
+    def on_grid(df: DataFrame, own: HotKeys, own_salt: str, other: HotKeys, other_salt: str) -> DataFrame:
+        placed = df.withColumn(own_salt, own.salt(on, row_spread(df.columns)))
+        return placed.withColumn(other_salt, F.explode(other.every_salt(on)))
+
+    rows, columns = on_grid(left, hot_left, "_row", hot, "_column"), on_grid(right, hot, "_column", hot_left, "_row")
+    return rows.join(columns, [*on, "_row", "_column"]).drop("_row", "_column")
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether a table is small enough to send to every executor, reading no more than needed."""
     sizes = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes")).limit(max_rows + 1)

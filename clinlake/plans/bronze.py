@@ -12,7 +12,7 @@ from clinlake.contracts import Entity
 from clinlake.functions.dates import day
 from clinlake.operators.quality import CORRUPT_RECORD, REASON
 from clinlake.run import Run
-from clinlake.session import concurrently
+from clinlake.session import cached, concurrently
 from clinlake.sinks import files
 from clinlake.sinks.lake import AUDIT, BRONZE, Lake
 from clinlake.sinks.scratch import materialize
@@ -73,7 +73,8 @@ def screen_lines(zone: LandingZone, entities: Sequence[Entity], lake: Lake, run:
     """Quarantine corrupt CSV lines by file, defect and salted hash only. The findings are those rows."""
     corrupt = records.hide_raw_lines(records.corrupt_csv_records(zone, entities), run.salt)
     rejects = corrupt.select("entity", "object_key", F.lit(CORRUPT_RECORD).alias(REASON), records.DEFECT, "line_hash")
-    return Screening(lake.quarantine(rejects, CORRUPT_LINES, run).select(*rejects.columns), zone)
+    with cached(rejects):
+        return Screening(lake.quarantine(rejects, CORRUPT_LINES, run).select(*rejects.columns), zone)
 
 
 def screen_headers(zone: LandingZone, entities: Sequence[Entity], lake: Lake, run: Run) -> Screening:

@@ -28,9 +28,8 @@ from clinlake.sinks.snapshots import SnapshotTable
 COHORT = "cohort"
 FIRST_ARRIVAL = "first_ingest_ts"
 
-
-def _cohort(time: str, period: str) -> Column:
-    return F.trunc(day(time), period)
+# A table recognises this many of its latest increments and skips them. Merging an older one again is harmless.
+REMEMBERED_DELIVERIES = 1_000
 
 
 def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: str = "month") -> DataFrame:
@@ -38,11 +37,10 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
 
     A stored row is replaced, whole, only by a later one; ``first_ingest_ts`` keeps its key's first
     arrival. ``period`` is ``week``, ``month``, ``quarter`` or ``year``, and is fixed for a table.
+    Rejects are filed under the increment's fingerprint, so those of a repeated one replace themselves.
     """
     masked = protect(increment.select(*entity.columns, ARRIVAL), entity.protected, entity.keys[0], run.salt)
     checked = Gate(masked).essentials(entity, run.date).check()
-    _quarantine_once(checked.rejected, entity.name, lake, run)
-
     details = [column for column in masked.columns if column not in (*entity.keys, ARRIVAL)]
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -55,17 +53,14 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
 
     arrived = checked.valid.withColumns({FIRST_ARRIVAL: F.col(ARRIVAL), COHORT: _cohort(ARRIVAL, period)})
     table = SnapshotTable(lake.spark, lake.path(SILVER, f"{entity.name}_current"), arrived.schema, COHORT)
-    table.merge(arrived, combine, moving_keys=entity.keys)
+    fingerprint = _fingerprint(masked)
+    # On a later day more rows of the same increment can pass the date check.
+    if deliveries := _deliveries_if_new(table, f"{fingerprint}@{run.date}"):
+        lake.quarantine(checked.rejected, entity.name, replace(run, id=f"delivery_{fingerprint}"))
+        table.merge(arrived, combine, entity.keys, deliveries=deliveries)
     return table.read().drop(COHORT)
 
 
-def _quarantine_once(rejects: DataFrame, name: str, lake: Lake, run: Run) -> None:
-    """File rejects under a checksum of their content, so that a repeated delivery replaces itself."""
-    count, checksum = rejects.agg(F.count("*"), F.sum(F.xxhash64(*rejects.columns).cast("decimal(38,0)"))).first()
-    if count:
-        lake.quarantine(rejects, name, replace(run, id=f"delivery_{count}_{int(checksum) % 2**64:016x}"))
-
-
 def merge_history(
     increment: DataFrame, keys: Sequence[str], tracked: Sequence[str], path: str, period: str = "month"
 ) -> DataFrame:
@@ -81,5 +76,23 @@ def merge_history(
 
     seen = history.sightings(increment, keys, ARRIVAL, tracked).withColumn(COHORT, _cohort("valid_from", period))
     table = SnapshotTable(increment.sparkSession, path, combine(seen, NO_HOT_KEYS).schema, COHORT)
-    table.merge(seen, combine, moving_keys=keys)
+    if deliveries := _deliveries_if_new(table, _fingerprint(seen)):
+        table.merge(seen, combine, keys, deliveries=deliveries)
     return history.versions(table.read(), keys, tracked)
+
+
+def _cohort(time: str, period: str) -> Column:
+    return F.trunc(day(time), period)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """A checksum of all rows, whatever their order. The hash skips nulls, so their places are hashed too."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first()
+    return f"{count}_{int(checksum or 0) % 2**64:016x}"
+
+
+def _deliveries_if_new(table: SnapshotTable, delivery: str) -> list[str]:
+    """What the table is to remember after merging this delivery; nothing if it has merged it already."""
+    merged = table.note("deliveries", [])
+    return [] if delivery in merged else [*merged, delivery][-REMEMBERED_DELIVERIES:]

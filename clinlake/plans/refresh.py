@@ -12,7 +12,7 @@ from clinlake.contracts import Contracts, Entity
 from clinlake.functions.clinical import is_overdue
 from clinlake.marts import orders
 from clinlake.operators.dedup import ARRIVAL, current_rows, is_usable
-from clinlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from clinlake.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from clinlake.plans.medallion import RESULTS, TESTS
 from clinlake.session import concurrently
 from clinlake.sinks.scratch import materialize
@@ -36,7 +36,7 @@ class IncrementalFact:
     def rebuild(self, tests: DataFrame, results: DataFrame, run_date: dt.date) -> SnapshotTable:
         """Store the fact computed from all rows."""
         fact = self._fact(tests, results, run_date, find_hot_keys(results, ["test_id"]))
-        table = SnapshotTable(tests.sparkSession, self.path, fact.schema, "order_dt")
+        table = self._table(fact)
         table.replace(fact, **_progress(tests, results, run_date))
         return table
 
@@ -48,7 +48,7 @@ class IncrementalFact:
         spark = tests.sparkSession
         keyed = [(tests, "test_id"), (results, "test_id"), (results, "result_id")]
         hot_orders, hot_tests, hot_results = concurrently(spark, lambda pair: find_hot_keys(pair[0], pair[1:]), keyed)
-        table = SnapshotTable(spark, self.path, self._fact(tests, results, run_date, hot_tests).schema, "order_dt")
+        table = self._table(self._fact(tests, results, run_date, NO_HOT_KEYS))
         notes = table.manifest()["notes"]
         if not notes:
             raise ValueError(f"there is no fact at {self.path} to refresh; rebuild it first")
@@ -61,15 +61,14 @@ class IncrementalFact:
         # A corrected result may have left one test for another, so all its versions name suspects.
         overdue_days = self.contracts.overdue_days
         turned_overdue = is_overdue(run_date, overdue_days) != is_overdue(previous_date, overdue_days)
-        new_results = results.where(is_news(self.contracts[RESULTS]))
+        new_results = _values(results.where(is_news(self.contracts[RESULTS])), "result_id")
         suspects = tests.where(is_news(self.contracts[TESTS]) | turned_overdue).select("test_id")
-        suspects = suspects.union(_sharing(results, "result_id", new_results, hot_results).select("test_id"))
-        suspects = materialize(suspects.distinct(), "suspects")
+        suspects = _values(suspects.union(_having(results, new_results, hot_results).select("test_id")), "test_id")
 
-        ever_theirs = _sharing(results, "test_id", suspects, hot_tests)
-        their_results = _sharing(results, "result_id", ever_theirs, hot_results)
-        fresh = self._fact(_sharing(tests, "test_id", suspects, hot_orders), their_results, run_date, hot_tests)
-        changes = materialize(_differences(_sharing(table.read(), "test_id", suspects, hot_tests), fresh), "changes")
+        ever_theirs = _values(_having(results, suspects, hot_tests), "result_id")
+        their_results = _having(results, ever_theirs, hot_results)
+        fresh = self._fact(_having(tests, suspects, hot_orders), their_results, run_date, hot_tests)
+        changes = materialize(_differences(_having(table.read(), suspects, hot_tests), fresh), "changes")
 
         days = changes.select(F.explode(F.array("old.order_dt", "new.order_dt")).alias("order_dt")).dropna()
         touched = table.partitions_of(days)
@@ -80,6 +79,9 @@ class IncrementalFact:
         change_type = F.when(F.col("old").isNull(), "INSERT").when(F.col("new").isNull(), "DELETE").otherwise("UPDATE")
         return changes.withColumn("row", F.coalesce("new", "old")).select("key.*", change_type.alias("change_type"), "row.*")
 
+    def _table(self, fact: DataFrame) -> SnapshotTable:
+        return SnapshotTable(fact.sparkSession, self.path, fact.schema, "order_dt", regroup=True)
+
     def _fact(self, tests: DataFrame, results: DataFrame, run_date: dt.date, hot_tests: HotKeys) -> DataFrame:
         tests = current_rows(tests, self.contracts[TESTS], run_date, ["test_id", "order_date", "status"])
         result_columns = [*KEY, "result_date", "result_status", "result_value"]
@@ -95,9 +97,14 @@ def _progress(tests: DataFrame, results: DataFrame, run_date: dt.date) -> dict[s
     return {"run_date": run_date.isoformat(), **dict(last_load(TESTS, tests).union(last_load(RESULTS, results)).collect())}
 
 
-def _sharing(df: DataFrame, column: str, others: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows whose value in ``column`` occurs among ``others``."""
-    return salted_join(df, others.select(column).distinct(), [column], "left_semi", hot=hot, spread_by=df.columns[:2])
+def _values(df: DataFrame, column: str) -> DataFrame:
+    """A column's distinct values. Once they are stored Spark knows their size, and can spare a join its shuffle."""
+    return materialize(df.select(column).distinct(), column)
+
+
+def _having(df: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows that hold one of :func:`_values`."""
+    return salted_join(df, values, values.columns, "left_semi", hot=hot, spread_by=df.columns[:2])
 
 
 def _keyed(fact: DataFrame, name: str) -> DataFrame:

@@ -43,7 +43,6 @@ def stream_order_result_match(spark: SparkSession, data_dir: str, settings: Sett
         settings.run_date,
         _home(data, "order_result_matches"),
         data.contracts.max_turnaround_days,
-        data.hot_keys(RESULTS, "test_id"),
     ).catch_up()
 
 

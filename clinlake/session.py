@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_OVERRIDES_LOCK = threading.Lock()
+_replaced_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(
     app_name: str = "clinlake", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,26 +43,41 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(df: DataFrame, row_id: str) -> DataFrame:
+    """Deal rows that are costly to parse out to all cores, if their files are too few to occupy them.
+
+    A table of many files is left as it is, with no shuffle. A micro-batch is taken to have few.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, row_id) if df.isStreaming or len(df.inputFiles()) < cores else df
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply tuning settings for the length of a block. Where blocks overlap, the last to end restores them."""
+    with _OVERRIDES_LOCK:
+        for name, value in settings.items():
+            _replaced_values[spark, name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _OVERRIDES_LOCK:
+            for name in settings:
+                if (value := _replaced_values[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+                if not _replaced_values[spark, name]:
+                    del _replaced_values[spark, name]
 
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage is kept, so lost blocks are recomputed."""
-    df = df.persist()
+    # These caches are read two or three times, too seldom to repay the work of encoding their columns.
+    with overridden(df.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        df = df.persist()
     try:
         yield df
     finally:

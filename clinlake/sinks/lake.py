@@ -42,15 +42,9 @@ class Lake:
         return self.read(layer, name)
 
     def add_run(self, df: DataFrame, layer: str, name: str, run_id: str) -> DataFrame:
-        """Append rows under a run id and return them as stored.
-
-        Doing so again replaces that run's rows and keeps all others. A run without rows writes
-        nothing, unless it has earlier rows to withdraw.
-        """
-        folder = f"{self.path(layer, name)}/run_id={run_id}"
-        if not files.exists(self.spark, folder) and df.isEmpty():
-            return df.limit(0)
-        tables.write_table(df.hint("rebalance"), folder, run_id=run_id)
+        """Append rows under a run id and return them as stored. Doing so again replaces only that run's rows."""
+        folder = self._run_folder(layer, name, run_id)
+        tables.write_table(df, folder, run_id=run_id)
         return tables.read_table(self.spark, folder)
 
     def read_runs(self, layer: str, name: str) -> DataFrame | None:
@@ -63,5 +57,15 @@ class Lake:
         return None
 
     def quarantine(self, rejects: DataFrame, name: str, run: Run) -> DataFrame:
-        """Append a run's rejects to a quarantine table, stamped with the time of the run."""
-        return self.add_run(rejects.withColumn("quarantine_ts", run.timestamp()), QUARANTINE, name, run.id)
+        """Append a run's rejects to a quarantine table, stamped with the time of the run.
+
+        A run without rejects writes nothing, unless it has earlier ones to withdraw.
+        """
+        stamped = rejects.withColumn("quarantine_ts", run.timestamp())
+        if not files.exists(self.spark, self._run_folder(QUARANTINE, name, run.id)) and rejects.isEmpty():
+            return stamped.limit(0)
+        # Rejects are thinly scattered over the input, and would otherwise make a small file per task.
+        return self.add_run(stamped.hint("rebalance"), QUARANTINE, name, run.id)
+
+    def _run_folder(self, layer: str, name: str, run_id: str) -> str:
+        return f"{self.path(layer, name)}/run_id={run_id}"

@@ -1,14 +1,14 @@
 """Parquet tables that are updated from their own contents without ever being unreadable.
 
 Plain Parquet cannot be overwritten while it is read, and a stopped overwrite leaves a broken table.
-Here new partitions go to a fresh folder, and a small manifest, written last, says where each live
-partition is. Untouched partitions are not copied. A table has one writer at a time.
+Here new rows go to a fresh folder, and a small manifest, written last, lists the live folders of each
+partition. Untouched partitions are not copied. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,19 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.operators.skew import salted_join
+from clinlake.operators.skew import fits_broadcast
 from clinlake.sinks import files
-from clinlake.sinks.tables import NULL_PARTITION
+from clinlake.sinks.scratch import materialize
+from clinlake.sinks.tables import NULL_PARTITION, read_parquet, write_parquet
+
+# A partition that has been appended to this often is rewritten as one folder.
+MAX_FOLDERS_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table of the given schema, optionally partitioned by one date, integer or boolean column."""
+    """A table of the given schema, optionally partitioned by one date, integer or boolean column.
+
+    Set ``regroup`` if a write spans many partitions. Rows are then shuffled by partition first, so that
+    not every task writes a small file to each.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: str | None = None
+    regroup: bool = False
 
     def __post_init__(self) -> None:
         allowed = (T.DateType, T.IntegralType, T.BooleanType)
@@ -42,14 +51,21 @@ class SnapshotTable:
                 return manifest
         return {"version": 0, "partitions": {}, "notes": {}}
 
+    def note(self, name: str, default: Any = None) -> Any:
+        """A value that was stored together with the current rows, such as how far a job had got."""
+        return self.manifest()["notes"].get(name, default)
+
+    def is_new(self) -> bool:
+        return not self.manifest()["partitions"]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the named partitions or of all. Later updates do not affect the frame."""
         live = self.manifest()["partitions"]
-        folders = [f"{self.path}/{live[value]}" for value in live if partitions is None or value in partitions]
+        wanted = live if partitions is None else sorted(live.keys() & set(partitions))
+        folders = [f"{self.path}/{folder}" for value in wanted for folder in live[value]]
         if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
-        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*self.schema.names)
+            return read_parquet(self.spark, self.schema).limit(0)
+        return read_parquet(self.spark, self.schema, *folders, basePath=self.path).select(*self.schema.names)
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The names of the partitions that the rows belong to: one value per folder, not per row."""
@@ -58,15 +74,17 @@ class SnapshotTable:
 
     def replace(self, df: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
         """In one step, replace the named partitions, or all, by ``df``. Those left without rows disappear."""
-        kept = {} if partitions is None else self.manifest()["partitions"]
-        kept = {value: folder for value, folder in kept.items() if value not in partitions}
-        taken = files.child_names(self.spark, f"{self.path}/_versions")
-        version = int(taken[-1].removesuffix(".json")) + 1 if taken else 1
-        written = self._write(df.select(*self.schema.names), f"snapshot=v{version}-{uuid.uuid4().hex[:8]}")
+        kept = {} if partitions is None else self._all_but(partitions)
+        written = self._write(df)
         if unannounced := sorted(written.keys() & kept.keys()):
             raise ValueError(f"rows belong to partitions that were not to be replaced: {unannounced}")
-        manifest = {"version": version, "partitions": kept | written, "notes": notes}
-        files.write_json(self.spark, f"{self.path}/_versions/{version:012}.json", manifest, overwrite=False)
+        self._commit(kept, written, notes)
+
+    def append(self, df: DataFrame, **notes: Any) -> None:
+        """In one step, add rows."""
+        live = self.manifest()["partitions"]
+        crowded = [value for value, folders in live.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
+        self._commit(self._all_but(crowded), self._write(df.unionByName(self.read(crowded))), notes)
 
     def merge(
         self,
@@ -77,33 +95,50 @@ class SnapshotTable:
     ) -> None:
         """Rewrite the partitions that an increment touches as ``combine(their rows and the increment)``.
 
-        If an update can move a record to another partition, pass its key as ``moving_keys``; the
-        partitions that hold those records now are then found by a scan of the key columns.
+        If an update can move a record to another partition, pass its key as ``moving_keys``; the stored
+        records with those keys are then found by a scan of the key columns. If they prove to be few,
+        all other records of their partitions are copied without a shuffle.
         """
-        if not self.manifest()["partitions"]:
+        if self.is_new():
             self.replace(combine(increment), **notes)
             return
-        homes = increment.select(self.partition_by)
+        homes, updated = increment.select(self.partition_by), None
         if moving_keys:
-            stored_keys = self.read().select(*moving_keys, self.partition_by)
-            updated = salted_join(stored_keys, increment.select(*moving_keys).distinct(), moving_keys, "left_semi")
+            stored_keys = self.read().select(*moving_keys, self.partition_by).distinct()
+            arriving = increment.select(*moving_keys).distinct()
+            updated = materialize(stored_keys.join(arriving, list(moving_keys)), "updated-keys")
             homes = homes.union(updated.select(self.partition_by))
         touched = self.partitions_of(homes)
-        self.replace(combine(increment.unionByName(self.read(touched).select(*increment.columns))), touched, **notes)
+        affected, unaffected = self.read(touched), self.read([])
+        if updated is not None and fits_broadcast(updated):
+            keys = F.broadcast(updated.select(*moving_keys))
+            affected, unaffected = (affected.join(keys, list(moving_keys), how) for how in ("left_semi", "left_anti"))
+        merged = combine(increment.unionByName(affected.select(*increment.columns)))
+        self.replace(merged.unionByName(unaffected), touched, **notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for a retention job to expire."""
-        live = set(self.manifest()["partitions"].values())
+        live = {folder for folders in self.manifest()["partitions"].values() for folder in folders}
         snapshots = [name for name in files.child_names(self.spark, self.path) if name.startswith("snapshot=")]
         folders = [folder for snapshot in snapshots for folder in self._partitions_in(snapshot).values()]
         return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
-    def _write(self, df: DataFrame, snapshot: str) -> dict[str, str]:
-        columns = [self.partition_by] if self.partition_by else []
-        writer = df.hint("rebalance", *columns).write.partitionBy(*columns)
-        writer.parquet(f"{self.path}/{snapshot}", compression="snappy")
+    def _all_but(self, partitions: Collection[str]) -> dict[str, list[str]]:
+        return {value: folders for value, folders in self.manifest()["partitions"].items() if value not in partitions}
+
+    def _write(self, df: DataFrame) -> dict[str, str]:
+        snapshot, columns = f"snapshot=s{uuid.uuid4().hex}", [self.partition_by] if self.partition_by else []
+        rows = df.select(*self.schema.names)
+        write_parquet(rows.hint("rebalance", *columns) if self.regroup else rows, f"{self.path}/{snapshot}", columns)
         return self._partitions_in(snapshot)
 
+    def _commit(self, kept: Mapping[str, list[str]], written: Mapping[str, str], notes: Mapping[str, Any]) -> None:
+        taken = files.child_names(self.spark, f"{self.path}/_versions")
+        version = int(taken[-1].removesuffix(".json")) + 1 if taken else 1
+        partitions = {**kept, **{value: [*kept.get(value, []), folder] for value, folder in written.items()}}
+        manifest = {"version": version, "partitions": partitions, "notes": notes}
+        files.write_json(self.spark, f"{self.path}/_versions/{version:012}.json", manifest, overwrite=False)
+
     def _partitions_in(self, snapshot: str) -> dict[str, str]:
         if not self.partition_by:
             return {"all": snapshot}

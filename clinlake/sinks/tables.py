@@ -48,15 +48,26 @@ def write_table(
     over that many files instead, plus at most one for each further partition.
     """
     rows = _laid_out(_with_safe_partition_values(df, partition_by), partition_by, max_files)
-    (
-        rows.write.mode("append" if append else "overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .parquet(path, compression="snappy")
-    )
+    write_parquet(rows, path, partition_by, "append" if append else "overwrite")
     mark_finished(df.sparkSession, path, rows.schema, run_id)
 
 
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write the rows as they are laid out, with no marker."""
+    # Even a few rows can be hundreds of partitions, whose files should not all be left to one task.
+    side_by_side = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "2KB"} if partition_by else {}
+    with overridden(df.sparkSession, side_by_side):
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        writer.parquet(path, compression="snappy")
+
+
+def read_parquet(spark: SparkSession, schema: T.StructType | str, *paths: str, **options: str) -> DataFrame:
+    """Scan folders of a known schema, listing them with one task per core and not one per partition."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        return spark.read.schema(schema).options(**options).parquet(*paths)
+
+
 def mark_finished(spark: SparkSession, path: str, schema: T.StructType, run_id: str | None = None) -> None:
     files.write_json(spark, f"{path}/{MARKER}", {"schema": schema.jsonValue(), "run_id": run_id})
 
@@ -76,7 +87,7 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows given to :func:`write_table`, with their columns in the same order."""
-    table = spark.read.schema(schema := stored_schema(spark, path)).parquet(path).select(*schema.names)
+    table = read_parquet(spark, schema := stored_schema(spark, path), path).select(*schema.names)
     for column in schema.names:
         if (verbatim := _VERBATIM.format(column)) in schema.names:
             table = table.withColumn(column, F.coalesce(column, verbatim)).drop(verbatim)

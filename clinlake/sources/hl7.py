@@ -1,6 +1,6 @@
 """HL7 v2 messages (``message_id, received_ts, payload``) as rows.
 
-Nothing here shuffles or keeps state, so the same functions serve tables and streams.
+Nothing here joins or keeps state, so the same functions serve tables and streams.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions import hl7
 from clinlake.functions.text import once
+from clinlake.session import on_all_cores
 from clinlake.sources.feeds import as_rejects
 
 # OBX-11 codes of final and corrected results, and the OBX-8 flag of a normal one.
@@ -24,63 +25,63 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
 
 def lab_results(messages: DataFrame) -> DataFrame:
     """One row per OBX segment of each result message, with its patient and the order before it."""
-    payload, obr, obx = F.col("payload"), F.col("pair.obr"), F.col("pair.obx")
+    payload, obx = F.col("payload"), F.col("obx")
 
     def with_order(group: Column) -> Column:
         observations = F.regexp_extract_all(group, F.lit(r"[\r\n](OBX\|[^\r\n]*+)"), 1)
-        order = hl7.fields(F.regexp_extract(group, r"\AOBR\|[^\r\n]*+", 0))
-        return F.zip_with(
-            F.array_repeat(order, F.size(observations)),
-            observations,
-            lambda left, right: F.struct(left.alias("obr"), hl7.fields(right).alias("obx")),
-        )
+        order = F.substring_index(F.regexp_extract(group, r"\AOBR\|[^\r\n]*+", 0), "|", 5)
+        return F.arrays_zip(F.array_repeat(order, F.size(observations)).alias("obr"), observations.alias("obx"))
 
     pairs = F.flatten(F.transform(F.split(payload, r"[\r\n](?=OBR\|)"), with_order))
     flag = F.coalesce(hl7.value(obx, 8), F.lit(NORMAL_FLAG))
     finding = F.when(flag == NORMAL_FLAG, "Normal").otherwise("Abnormal")
     return (
-        messages.where(hl7.is_message_type(payload, "ORU"))
-        .withColumn("pid", once(hl7.first_segment(payload, "PID")))
+        _with_fields(_of_type(messages, "ORU"), pid=hl7.first_segment(payload, "PID"))
         .withColumn("emp_id", hl7.value(F.col("pid"), 3))
         .select("message_id", "received_ts", "emp_id", F.posexplode(pairs).alias("index", "pair"))
+        .transform(_with_fields, obr=F.col("pair.obr"), obx=F.col("pair.obx"))
         .select(
             "message_id",
             "received_ts",
             (F.col("index") + 1).alias("obx_no"),
             hl7.value(obx, 21).alias("result_id"),
-            hl7.value(obr, 2).alias("test_id"),
+            hl7.value(F.col("obr"), 2).alias("test_id"),
             "emp_id",
-            hl7.value(obr, 4, component=2).alias("test_name"),
+            hl7.value(F.col("obr"), 4, component=2).alias("test_name"),
             hl7.value(obx, 3).alias("loinc_code"),
-            hl7.value(obx, 14).alias("result_date"),
+            hl7.utc_time(hl7.value(obx, 14)).alias("result_date"),
             F.when(hl7.value(obx, 11).isin(*SETTLED), finding).otherwise("Pending").alias("result_status"),
             hl7.value(obx, 5).alias("result_value"),
             hl7.value(obx, 6).alias("units"),
         )
-        .withColumn("result_date", hl7.utc_time(F.col("result_date")))
     )
 
 
 def movements(messages: DataFrame) -> DataFrame:
     """One row per admission, transfer or discharge message."""
-    payload = F.col("payload")
-    segments = F.struct(*[hl7.first_segment(payload, name).alias(name) for name in ("MSH", "PID", "PV1")])
-    header, patient, visit = F.col("segments.MSH"), F.col("segments.PID"), F.col("segments.PV1")
-    return (
-        messages.where(hl7.is_message_type(payload, "ADT"))
-        .withColumn("segments", once(segments))
-        .select(
-            "message_id",
-            hl7.value(header, 10).alias("control_id"),
-            hl7.value(header, 4).alias("facility"),
-            hl7.value(header, 9, component=2).alias("event_code"),
-            hl7.value(header, 7).alias("event_ts"),
-            hl7.value(patient, 3).alias("emp_id"),
-            hl7.value(visit, 2).alias("patient_class"),
-            hl7.value(visit, 3).alias("ward"),
-            hl7.value(visit, 19).alias("visit_id"),
-            hl7.value(visit, 44).alias("admit_ts"),
-            hl7.value(visit, 45).alias("discharge_ts"),
-        )
-        .withColumns({time: hl7.utc_time(F.col(time)) for time in ("event_ts", "admit_ts", "discharge_ts")})
+    segments = {name: hl7.first_segment(F.col("payload"), name) for name in ("MSH", "PID", "PV1")}
+    header, patient, visit = map(F.col, segments)
+    return _with_fields(_of_type(messages, "ADT"), **segments).select(
+        "message_id",
+        hl7.value(header, 10).alias("control_id"),
+        hl7.value(header, 4).alias("facility"),
+        hl7.value(header, 9, component=2).alias("event_code"),
+        hl7.utc_time(hl7.value(header, 7)).alias("event_ts"),
+        hl7.value(patient, 3).alias("emp_id"),
+        hl7.value(visit, 2).alias("patient_class"),
+        hl7.value(visit, 3).alias("ward"),
+        hl7.value(visit, 19).alias("visit_id"),
+        hl7.utc_time(hl7.value(visit, 44)).alias("admit_ts"),
+        hl7.utc_time(hl7.value(visit, 45)).alias("discharge_ts"),
     )
+
+
+def _with_fields(rows: DataFrame, **segments: Column) -> DataFrame:
+    """Add the fields of each segment under its name, taking it apart only once."""
+    for name, segment in segments.items():
+        rows = rows.withColumn(name, segment).withColumn(name, once(hl7.fields(F.col(name))))
+    return rows
+
+
+def _of_type(messages: DataFrame, message_type: str) -> DataFrame:
+    return on_all_cores(messages.where(hl7.is_message_type(F.col("payload"), message_type)), "message_id")

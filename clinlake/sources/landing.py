@@ -14,11 +14,13 @@ from pyspark.sql import types as T
 
 from clinlake.functions.formats import csv_names
 from clinlake.functions.text import without_byte_order_mark
-from clinlake.operators.skew import lookup_join
+from clinlake.operators.skew import fits_broadcast, lookup_join
+from clinlake.session import on_all_cores, shuffle_partitions
 from clinlake.sinks import files
 
-# A larger file is spread over many tasks; a smaller one is parsed where it is read.
+# A larger file is spread over many tasks; a smaller one is parsed in one piece.
 LARGE_FILE_BYTES = 8 * 2**20
+LINES_PER_PIECE = 2_000
 # Up to this many chosen files are picked by name when a folder is listed; more are picked by a join.
 MAX_NAMED_FILES = 10_000
 
@@ -64,19 +66,20 @@ class ObjectTable(LandingZone):
 
     table: DataFrame
     large_file_bytes: int = LARGE_FILE_BYTES
+    chosen: DataFrame | None = None
 
     def objects(self) -> DataFrame:
-        return self.table.drop("file_text")
+        return _among(self.table.drop("file_text"), self.chosen)
 
     def lines(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
-        texts = self.table.where(is_among(folders, extensions))
-        is_large = F.col("size_bytes") > self.large_file_bytes
-        spread = _split_lines(texts.where(is_large)).repartition("object_key", "line_no")
-        return _with_first_flag(_split_lines(texts.where(~is_large)).union(spread))
+        texts, is_large = self.table.where(is_among(folders, extensions)), F.col("size_bytes") > self.large_file_bytes
+        small = _as_one_piece(_among(on_all_cores(texts.where(~is_large), "object_key"), self.chosen))
+        large = _in_pieces(_as_one_piece(_among(texts.where(is_large), self.chosen)))
+        return _lines_of(small.unionByName(large))
 
     def only(self, object_keys: DataFrame) -> ObjectTable:
-        chosen = object_keys.select("object_key").distinct()
-        return replace(self, table=lookup_join(self.table, chosen, ["object_key"], "left_semi"))
+        chosen = _among(object_keys.select("object_key").distinct(), self.chosen)
+        return replace(self, chosen=F.broadcast(chosen) if fits_broadcast(chosen) else chosen)
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ class Folder(LandingZone):
         listed = self.spark.createDataFrame(found.inputFiles(), "string").select(self._key(F.col("value")))
         absent = F.lit(None).cast("string")
         return (
-            listed.join(found.select(*self._metadata()), "object_key", "left")
+            _among(listed, self.chosen)
+            .join(found.select(*self._metadata()), "object_key", "left")
             .fillna({"size_bytes": 0})
             .withColumns({"content_type": absent, "storage_error": absent})
         )
@@ -103,14 +107,14 @@ class Folder(LandingZone):
         wanted, is_large = is_among(folders, extensions), F.col("size_bytes") > self.large_file_bytes
         small = self._scan(folders, "text", "file_text string", wholetext=True).where(wanted & ~is_large)
         large = self._scan(folders, "text", "line string", lineSep="\n").where(wanted & is_large)
-        return _with_first_flag(_split_lines(small).unionByName(_with_headers(large)))
+        return _lines_of(_as_one_piece(small)).unionByName(_with_headers(large))
 
     def parquet(self, folder: str, schema: T.StructType) -> DataFrame:
         rows = self._scan([folder], "parquet", schema).where(has_extension("parquet"))
         return rows.select("object_key", "last_modified", *schema.names)
 
     def only(self, object_keys: DataFrame) -> Folder:
-        return replace(self, chosen=object_keys.select("object_key").distinct())
+        return replace(self, chosen=_among(object_keys.select("object_key").distinct(), self.chosen))
 
     def arrivals(self, folder: str, **options: str) -> ObjectTable:
         """The files that appear in a sub-folder, as a stream. ``options`` go to Spark's file source."""
@@ -141,14 +145,32 @@ class Folder(LandingZone):
         return F.substr(path, F.lit(len(root) + 1)).alias("object_key")
 
 
-def _split_lines(texts: DataFrame) -> DataFrame:
-    lines = F.array_remove(F.split(without_byte_order_mark(F.col("file_text")), "\r?\n"), "")
+def _among(df: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    return df if chosen is None else df.join(chosen, "object_key", "left_semi")
+
+
+def _as_one_piece(texts: DataFrame) -> DataFrame:
+    """Each file's ``header``, and all its ``lines`` as ``piece`` 0."""
+    text = F.replace(without_byte_order_mark(F.col("file_text")), F.lit("\r\n"), F.lit("\n"))
+    return texts.withColumn("lines", F.array_remove(F.split(text, "\n"), "")).select(
+        "object_key", "last_modified", csv_names(F.get("lines", 0)).alias("header"), F.lit(0).alias("piece"), "lines"
+    )
+
+
+def _in_pieces(whole_files: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(LINES_PER_PIECE))
+    pieces = F.posexplode_outer(F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE)))
+    cut = whole_files.select("object_key", "last_modified", "header", pieces.alias("piece", "lines"))
+    return cut.repartition(shuffle_partitions(cut.sparkSession), "object_key", "piece")
+
+
+def _lines_of(pieces: DataFrame) -> DataFrame:
+    is_first = (F.col("piece") == 0) & (F.col("index") == 0)
     # An inner explode would make Spark split every file again just to test that it has lines.
     return (
-        texts.withColumn("lines", lines)
-        .withColumn("header", csv_names(F.get("lines", 0)))
-        .select("object_key", "last_modified", "header", F.posexplode_outer("lines").alias("line_no", "line"))
+        pieces.select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where(F.col("line").isNotNull())
+        .select("object_key", "last_modified", "header", is_first.alias("is_first"), "line")
     )
 
 
@@ -163,11 +185,6 @@ def _with_headers(raw_lines: DataFrame) -> DataFrame:
     )
     headers = opening.where(F.col("_number") == 1).select("object_key", csv_names(F.col("line")).alias("header"))
     numbered = opening.unionByName(lines.where(F.col("_block") > 0), allowMissingColumns=True).select(
-        "object_key", "last_modified", (F.col("_number") - 1).alias("line_no"), "line"
+        "object_key", "last_modified", F.col("_number").eqNullSafe(1).alias("is_first"), "line"
     )
     return lookup_join(numbered, headers, ["object_key"])
-
-
-def _with_first_flag(lines: DataFrame) -> DataFrame:
-    is_first = F.col("line_no").eqNullSafe(0).alias("is_first")
-    return lines.select("object_key", "last_modified", "header", is_first, "line")

@@ -6,16 +6,17 @@ whichever columns a later query uses. No record ever stops a load.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.contracts import Entity
-from clinlake.functions.formats import csv_fields, csv_value, json_object
+from clinlake.functions.formats import csv_fields, json_object
 from clinlake.functions.privacy import link_token
-from clinlake.functions.text import once, parse_as
+from clinlake.functions.text import empty_to_null, once, parse_as
 from clinlake.sources.landing import LandingZone, has_extension, in_folder
 
 DEFECT = "defect"
@@ -43,14 +44,15 @@ def read_records(zone: LandingZone, entity: Entity, formats: Sequence[str] = ())
         "last_modified",
         F.col("line").alias("_line"),
         _shape_defect(entity, formats).alias("_shape"),
-        *[_text(entity, column, formats).alias(column) for column in entity.columns],
+        *[_text(entity, column, formats).alias(f"_{column}_text") for column in entity.columns],
     )
-    misfit = _value_defect(entity, {column: F.col(column) for column in _typed_columns(entity)})
+    parsed = texts.withColumns({f.name: parse_as(F.col(f"_{f.name}_text"), f.dataType) for f in entity.schema})
+    misfit = _value_defect((F.col(f"_{field.name}_text"), F.col(field.name)) for field in _typed_fields(entity))
     is_sound = F.col(DEFECT).isNull()
-    return texts.withColumn(DEFECT, once(F.coalesce("_shape", misfit))).select(
+    return parsed.withColumn(DEFECT, once(F.coalesce("_shape", misfit))).select(
         "object_key",
         "last_modified",
-        *[F.when(is_sound, parse_as(F.col(f.name), f.dataType)).alias(f.name) for f in entity.schema],
+        *[F.when(is_sound, F.col(column)).alias(column) for column in entity.columns],
         DEFECT,
         F.when(~is_sound, F.col("_line")).alias(RAW_LINE),
     )
@@ -68,13 +70,21 @@ def hide_raw_lines(records: DataFrame, salt: str) -> DataFrame:
 
 def corrupt_csv_records(zone: LandingZone, entities: Sequence[Entity]) -> DataFrame:
     """``entity, object_key, defect, corrupt_record`` for the CSV files of several entities, in one scan."""
-    defects = {}
+    # Entities share numbered slots for the fields of each type, so the code that checks a line stays short.
+    slots = defaultdict(dict)
     for entity in entities:
-        texts = {column: _text(entity, column, ["csv"]) for column in _typed_columns(entity)}
-        defects[entity.folder] = F.coalesce(_shape_defect(entity, ["csv"]), _value_defect(entity, texts))
-    lines = _taken_apart(zone.lines(list(defects), ["csv"]), ["csv"])
+        used = Counter()
+        for field in _typed_fields(entity):
+            slots[field.dataType, used[field.dataType]][entity.folder] = _csv_index(entity, field.name)
+            used[field.dataType] += 1
+
+    lines = _taken_apart(zone.lines([entity.folder for entity in entities], ["csv"]), ["csv"])
+    texts = {f"_slot_{number}": _csv_text(_by_folder(indexes)) for number, indexes in enumerate(slots.values())}
+    misfit = _value_defect((F.col(name), parse_as(F.col(name), kind)) for name, (kind, _) in zip(texts, slots))
+    misshapen = _csv_shape_defect(_by_folder({entity.folder: _csv_width(entity) for entity in entities}))
     return (
-        lines.withColumn(DEFECT, once(_by_folder(defects)))
+        lines.withColumns(texts)
+        .withColumn(DEFECT, once(F.coalesce(misshapen, misfit)))
         .where(F.col(DEFECT).isNotNull())
         .select(_entity_name(entities), "object_key", DEFECT, F.col("line").alias(RAW_LINE))
     )
@@ -111,7 +121,7 @@ def _entity_name(entities: Sequence[Entity]) -> Column:
 
 def _by_format(formats: Sequence[str], csv: Column, json: Column) -> Column:
     if len(formats) == 1:
-        return {"csv": csv, "json": json}[formats[0]]
+        return json if "json" in formats else csv
     return F.when(F.col("_is_json"), json).otherwise(csv)
 
 
@@ -129,25 +139,38 @@ def _taken_apart(lines: DataFrame, formats: Sequence[str], members: Sequence[str
 
 
 def _text(entity: Entity, column: str, formats: Sequence[str]) -> Column:
-    if entity.bind_by == "position":
-        index = F.lit(entity.columns.index(column))
-    else:
-        index = F.array_position("header", column.lower()).cast("int") - 1
-    return _by_format(formats, csv=csv_value(F.get("_fields", index)), json=F.col("_members")[column])
+    return _by_format(formats, csv=_csv_text(_csv_index(entity, column)), json=F.col("_members")[column])
 
 
 def _shape_defect(entity: Entity, formats: Sequence[str]) -> Column:
-    width = F.lit(len(entity.columns)) if entity.bind_by == "position" else F.size("header")
-    wrong_width = F.when(~F.size("_fields").eqNullSafe(width), "FIELD_COUNT")
-    return _by_format(formats, csv=wrong_width, json=F.when(F.col("_members").isNull(), "BAD_JSON"))
+    not_an_object = F.when(F.col("_members").isNull(), "BAD_JSON")
+    return _by_format(formats, csv=_csv_shape_defect(_csv_width(entity)), json=not_an_object)
+
+
+def _csv_index(entity: Entity, column: str) -> Column:
+    if entity.bind_by == "position":
+        return F.lit(entity.columns.index(column))
+    return F.array_position("header", column.lower()).cast("int") - 1
+
+
+def _csv_text(index: Column) -> Column:
+    return empty_to_null(F.get("_fields", index))
+
+
+def _csv_width(entity: Entity) -> Column:
+    return F.lit(len(entity.columns)) if entity.bind_by == "position" else F.size("header")
+
+
+def _csv_shape_defect(width: Column) -> Column:
+    return F.when(~F.size("_fields").eqNullSafe(width), "FIELD_COUNT")
 
 
-def _typed_columns(entity: Entity) -> list[str]:
-    return [field.name for field in entity.schema if not isinstance(field.dataType, T.StringType)]
+def _typed_fields(entity: Entity) -> list[T.StructField]:
+    return [field for field in entity.schema if not isinstance(field.dataType, T.StringType)]
 
 
-def _value_defect(entity: Entity, texts: Mapping[str, Column]) -> Column:
+def _value_defect(texts_and_values: Iterable[tuple[Column, Column]]) -> Column:
     unreadable = F.lit(False)
-    for column, text in texts.items():
-        unreadable |= text.isNotNull() & parse_as(text, entity.schema[column].dataType).isNull()
+    for text, value in texts_and_values:
+        unreadable |= text.isNotNull() & value.isNull()
     return F.when(unreadable, "BAD_VALUE")

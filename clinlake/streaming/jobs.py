@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -56,6 +57,20 @@ def appending(rows: DataFrame, home: str) -> StreamJob:
     return StreamJob(spark, home, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come.
+
+    On a stream ``dropDuplicates`` shuffles every row, so a flood of copies would all go to one task.
+    They are thinned out beforehand, within each Arrow batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates()
+
+
 def parquet_stream(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A Parquet file, or a folder that gains Parquet files, as a stream."""
     # A file stream takes a single file only as a pattern, so the path is given as one that matches itself.

@@ -14,7 +14,7 @@ from clinlake.operators.dedup import greatest_per_key, is_usable
 from clinlake.session import cached
 from clinlake.sinks.snapshots import SnapshotTable
 from clinlake.sources import hl7
-from clinlake.streaming.jobs import StreamJob, appending
+from clinlake.streaming.jobs import StreamJob, appending, first_sightings
 
 FINDING = ["result_id", "test_id", "emp_id", "loinc_code", "result_value"]
 
@@ -27,10 +27,11 @@ def daily_counts(results: DataFrame, entity: Entity, last_day: dt.date, home: st
     """
     group, abnormal = ["result_day", "test_name"], F.col("abnormal")
     facts = F.when(clinical.is_abnormal(), F.lit([False, True])).otherwise(F.lit([False]))
+    stated = results.where(is_usable(entity, last_day)).select(
+        day("result_date").alias("result_day"), "test_name", "result_id", F.explode(facts).alias("abnormal")
+    )
     counts = (
-        results.where(is_usable(entity, last_day))
-        .select(day("result_date").alias("result_day"), "test_name", "result_id", F.explode(facts).alias("abnormal"))
-        .dropDuplicates()
+        first_sightings(stated)
         .groupBy(*group)
         .agg(F.count_if(~abnormal).alias("results"), F.count_if(abnormal).alias("abnormal_results"))
         .withColumn("result_month", month("result_day"))
@@ -49,4 +50,4 @@ def daily_counts(results: DataFrame, entity: Entity, last_day: dt.date, home: st
 def abnormal_alerts(messages: DataFrame, home: str) -> StreamJob:
     """Append one follow-up alert per distinct abnormal finding in an HL7 feed; a changed value is a new one."""
     findings = hl7.lab_results(messages).where(clinical.is_abnormal() & F.col("result_id").isNotNull())
-    return appending(findings.select(*FINDING).dropDuplicates().withColumn("followup_priority", F.lit("High")), home)
+    return appending(first_sightings(findings.select(*FINDING)).withColumn("followup_priority", F.lit("High")), home)

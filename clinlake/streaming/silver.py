@@ -63,8 +63,8 @@ def current_records(
     spark = changes.sparkSession
     masked = protect(changes.where(is_usable(entity, run.date)), entity.protected, entity.keys[0], run.salt)
     rows = masked.select(*columns, ARRIVAL)
-    table = SnapshotTable(spark, f"{home}/table", rows.withColumn("bucket", F.lit(0)).schema, "bucket")
-    buckets = table.manifest()["notes"].get("buckets") or buckets or shuffle_partitions(spark)
+    table = SnapshotTable(spark, f"{home}/table", rows.withColumn("bucket", F.lit(0)).schema, "bucket", regroup=True)
+    buckets = table.note("buckets") or buckets or shuffle_partitions(spark)
 
     def store(batch: DataFrame, _: int) -> None:
         placed = batch.withColumn("bucket", F.pmod(F.xxhash64(*entity.keys), F.lit(buckets)).cast("int"))
