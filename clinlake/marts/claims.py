@@ -99,6 +99,32 @@ def readmissions(claims: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     )
 
 
+def care_episodes(claims: DataFrame, max_gap_days: int = 1) -> DataFrame:
+    """Join each patient's inpatient claims that overlap or follow within ``max_gap_days`` into one episode.
+
+    A transfer between hospitals is two stays but one episode, with one length and one cost.
+    """
+    # One row per patient and day of admission, so the calendar bounds the windows.
+    admissions = (
+        claims.where(F.col("emp_id").isNotNull() & clinical.stay_days().isNotNull())
+        .groupBy("emp_id", "service_start")
+        .agg(F.max("service_end").alias("end"), F.count("*").alias("claims"), F.sum("paid_amount").alias("paid"))
+    )
+    by_day = Window.partitionBy("emp_id").orderBy("service_start")
+    gap = F.datediff("service_start", F.max("end").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    return (
+        admissions.withColumn("opening", F.when(gap.isNull() | (gap > max_gap_days), F.col("service_start")))
+        .withColumn("episode_start", F.max("opening").over(by_day))
+        .groupBy("emp_id", "episode_start")
+        .agg(
+            F.max("end").alias("episode_end"),
+            F.datediff(F.max("end"), "episode_start").alias("episode_days"),
+            F.sum("claims").alias("claim_count"),
+            _money_total("paid").alias("paid_total"),
+        )
+    )
+
+
 def costliest_diagnoses(claims: DataFrame, providers: DataFrame, diagnosis_codes: DataFrame, top: int = 10) -> DataFrame:
     """Each network's ``top`` diagnoses by amount paid."""
     totals = (

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions import clinical
-from clinlake.functions.dates import dated_by, day
+from clinlake.functions.dates import dated_by, day, days_between
 from clinlake.functions.text import finite_number, once
 from clinlake.operators.dedup import greatest_per_key
+from clinlake.operators.ordered import along, last_before
+from clinlake.operators.skew import HotKeys
 from clinlake.sources.feeds import RESULT_COLUMNS
 
 # From the least trusted source to the most.
 SOURCES = ("CCDA", "HL7", "TABLE")
+SAME_SERIES = ["emp_id", "loinc_code"]
 
 
 def conform_sources(table: DataFrame, hl7: DataFrame, ccda: DataFrame, run_date: dt.date) -> DataFrame:
@@ -80,6 +83,25 @@ def standardize_units(results: DataFrame) -> DataFrame:
     return converted.select(*results.columns, value.alias("standard_value"), F.col("_to.unit").alias("standard_unit"))
 
 
+def sudden_changes(results: DataFrame, factor: float = 5, days: int = 30, hot_series: HotKeys | None = None) -> DataFrame:
+    """Results over ``factor`` times higher or lower than the patient's previous one for the same analyte.
+
+    Such a jump within ``days`` suggests a mixed-up sample or a wrong unit. Only positive values that
+    convert to a standard unit take part, and the two must have the same one.
+    """
+    value, previous = F.col("standard_value"), F.col("previous.standard_value")
+    measured = standardize_units(results).dropna(subset=SAME_SERIES).withColumn("standard_value", once(value))
+    readings = measured.where(value > 0).select("result_id", *SAME_SERIES, "result_date", value, "standard_unit")
+    before = last_before(F.struct("result_id", "result_date", "standard_value", "standard_unit"))
+    is_recent = days_between("previous.result_date", "result_date") <= days
+    return (
+        along(readings, SAME_SERIES, ["result_date", "result_id"], hot_series, previous=before)
+        .where(is_recent & (F.col("standard_unit") == F.col("previous.standard_unit")))
+        .where(F.greatest(value, previous) > factor * F.least(value, previous))
+        .select(*readings.columns, F.col("previous.result_id").alias("previous_result_id"), previous.alias("previous_value"))
+    )
+
+
 def rolling_abnormal_rate(results: DataFrame, days: int = 7) -> DataFrame:
     """Final and abnormal results per test and day, and their totals and rate over the trailing days."""
     daily = (

@@ -22,6 +22,7 @@ from clinlake.operators.skew import HotKeys, find_hot_keys, salted_join
 RESULT_COLUMNS = ["result_id", "result_date", "result_status", "result_value", "units"]
 EMPLOYEE_COLUMNS = ["statecode", "city", "supervisor"]
 TAT_OUT_OF_RANGE = "TAT_OUT_OF_RANGE"
+PATIENT_MISMATCH = "PATIENT_MISMATCH"
 
 
 def with_results(tests: DataFrame, results: DataFrame, hot_tests: HotKeys | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ def daily_summary(fact: DataFrame, run_date: dt.date) -> DataFrame:
     """KPIs per order day and state, from :func:`order_fact`.
 
     ``completed_tests`` counts fact rows while ``total_tests`` counts tests, so the rate exceeds 1 where
-    tests have several results. Summarise a fact with one row per test for a true share.
+    tests have several results. :func:`daily_summary_by_order` gives a true share.
     """
     tests = fact.groupBy("test_id", "order_dt", "statecode").agg(
         F.count_if(clinical.is_completed()).alias("completed"),
@@ -131,6 +132,19 @@ def daily_summary_from_silver(
     return _summarise_tests(with_employee(summarised, employees, hot_employees), run_date)
 
 
+def daily_summary_by_order(latest: DataFrame, run_date: dt.date) -> DataFrame:
+    """The same KPIs from :func:`latest_result_fact` with each test's ``statecode``."""
+    tests = latest.select(
+        day("order_date").alias("order_dt"),
+        "statecode",
+        clinical.is_completed().cast("int").alias("completed"),
+        F.col("tat_days").isNotNull().cast("int").alias("results"),
+        F.col("tat_days").cast("long").alias("days"),
+        F.col("is_abnormal").alias("abnormal"),
+    )
+    return _summarise_tests(tests, run_date)
+
+
 def _summarise_tests(tests: DataFrame, run_date: dt.date) -> DataFrame:
     return tests.groupBy(F.col("order_dt").alias("report_date"), "statecode").agg(
         F.count("*").alias("total_tests"),
@@ -153,6 +167,17 @@ def check_turnaround(
     return Gate(pairs).rule(TAT_OUT_OF_RANGE, ~F.col("tat_days").between(0, max_days)).check()
 
 
+def check_patients(tests: DataFrame, results: DataFrame, hot_tests: HotKeys | None = None) -> Checked:
+    """Pair results with their tests, and reject those that name another employee than the order does.
+
+    The fact files every result under the order's employee, so such a result may be in the wrong record.
+    """
+    reported = results.select("result_id", "test_id", F.col("emp_id").alias("result_emp_id"))
+    ordered = tests.select("test_id", F.col("emp_id").alias("order_emp_id"))
+    pairs = salted_join(reported, ordered, ["test_id"], "inner", hot=hot_tests)
+    return Gate(pairs).rule(PATIENT_MISMATCH, F.col("result_emp_id") != F.col("order_emp_id")).check()
+
+
 def followup_worklist(
     tests: DataFrame,
     results: DataFrame,

@@ -26,7 +26,8 @@ PIECES_PER_PARTITION = 4
 # Key sizes are estimated from just enough rows to meet the smallest hot key this often.
 _SIGHTINGS = 400
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS_SETTING = "spark.clinlake.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -159,20 +160,18 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     return rows.join(columns, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure whether a table is small enough to send to every executor, reading no more than needed."""
-    sizes = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes")).limit(max_rows + 1)
-    rows, size = sizes.agg(F.count("*"), F.sum("bytes")).first()
-    return rows <= max_rows and (size or 0) <= max_bytes
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor. This runs a job over it."""
+    rows, size = df.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    max_rows = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def lookup_join(
-    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table that should be small: by broadcast if it proves to be, else by a salted shuffle."""
-    if fits_broadcast(lookup, max_rows):
+    if fits_broadcast(lookup):
         return df.join(F.broadcast(lookup), list(on), how)
-    return salted_join(df, lookup, on, how)
+    return salted_join(df, lookup.distinct() if how in ("left_semi", "left_anti") else lookup, on, how)
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, **totals: Column) -> DataFrame:

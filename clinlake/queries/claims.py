@@ -39,6 +39,12 @@ def readmissions(
     return claims.readmissions(Dataset(spark, data_dir, settings).current(CLAIMS, *columns), days)
 
 
+def care_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Overlapping and back-to-back hospital stays joined into episodes, each with its length and cost."""
+    columns = ["emp_id", "claim_type", "service_start", "service_end", "paid_amount"]
+    return claims.care_episodes(Dataset(spark, data_dir, settings).current(CLAIMS, *columns))
+
+
 def diagnosis_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Every claim row with the details of its diagnosis code, however that is spelt."""
     data = Dataset(spark, data_dir, settings)

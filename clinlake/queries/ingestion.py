@@ -13,7 +13,8 @@ from clinlake.queries.dataset import DEMO, HEALTH_RECORDS, RESULTS, TESTS, Datas
 from clinlake.session import concurrently
 from clinlake.sinks.lake import BRONZE
 from clinlake.sources import records
-from clinlake.sources.notices import validate_notices
+from clinlake.sources.landing import Folder
+from clinlake.sources.notices import unannounced_files, validate_notices
 
 
 def landing_validation(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -22,6 +23,12 @@ def landing_validation(spark: SparkSession, data_dir: str, settings: Settings =
     return validate_notices(data.table("landing_events"), data.landing_zone().objects())
 
 
+def landing_unannounced_files(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The landed files that would pass validation but were never announced, and so are never loaded."""
+    data = Dataset(spark, data_dir, settings)
+    return unannounced_files(data.table("landing_events"), data.landing_zone().objects())
+
+
 def scan_csv(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The sound records of the test-order CSV files, bound to the declared columns by header name."""
     data = Dataset(spark, data_dir, settings)
@@ -42,6 +49,12 @@ def scan_json(spark: SparkSession, data_dir: str, settings: Settings = DEMO) ->
     return records.read_records(data.landing_zone(), entity).drop("last_modified", records.DEFECT)
 
 
+def scan_parquet(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The test orders read from Parquet files with the declared schema, which leaves out undeclared columns."""
+    entity = replace(Dataset(spark, data_dir, settings).contracts[TESTS], format="parquet", folder=f"{TESTS}.parquet")
+    return records.read_records(Folder(spark, str(data_dir)), entity).select(*entity.columns)
+
+
 def scan_corrupt_capture(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Quarantine the malformed CSV lines of all entities, known only by their salted hashes."""
     data = Dataset(spark, data_dir, settings)

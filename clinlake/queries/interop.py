@@ -65,6 +65,13 @@ def lab_unit_standardize(spark: SparkSession, data_dir: str, settings: Settings
     return labs.standardize_units(Dataset(spark, data_dir, settings).current(RESULTS, "loinc_code", "result_value", "units"))
 
 
+def lab_delta_check(spark: SparkSession, data_dir: str, settings: Settings = DEMO, factor: float = 5) -> DataFrame:
+    """Results that jumped by over ``factor`` from the patient's previous one, as a mixed-up sample would."""
+    data = Dataset(spark, data_dir, settings)
+    results = data.current(RESULTS, *labs.SAME_SERIES, "result_date", "result_value", "units")
+    return labs.sudden_changes(results, factor, hot_series=data.hot_keys(RESULTS, *labs.SAME_SERIES))
+
+
 def rolling_abnormal_rate(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The seven-day moving rate of abnormal results per test."""
     results = Dataset(spark, data_dir, settings).current(RESULTS, "test_name", "result_date", "result_status")

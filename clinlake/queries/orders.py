@@ -48,6 +48,14 @@ def daily_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
     return data.publish(summary, GOLD, SUMMARY, *GOLD_PARTITIONS[SUMMARY])
 
 
+def daily_summary_by_order(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The daily KPIs with each test counted once, by its latest result, so that no rate exceeds 1."""
+    data = Dataset(spark, data_dir, settings)
+    states, hot = data.current(EMPLOYEES, "statecode"), data.hot_keys(TESTS, "emp_id")
+    fact = orders.with_employee(fact_latest_result(spark, data_dir, settings), states, hot)
+    return orders.daily_summary_by_order(fact, settings.run_date)
+
+
 def gold_sql(
     spark: SparkSession,
     data_dir: str,

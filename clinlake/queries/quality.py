@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from clinlake.contracts import Entity
 from clinlake.functions.dates import day
 from clinlake.functions.text import empty_to_null
-from clinlake.marts.orders import check_turnaround
-from clinlake.operators import quality
+from clinlake.marts.orders import check_patients, check_turnaround
+from clinlake.operators import profiling, quality
 from clinlake.operators.dedup import ARRIVAL, greatest_per_key
 from clinlake.operators.quality import REASON, REASONS, Gate, stack_entities
 from clinlake.operators.skew import NO_HOT_KEYS, with_group_totals
@@ -66,6 +66,12 @@ def dq_referential(spark: SparkSession, data_dir: str, settings: Settings = DEMO
     return stack_entities(dict(concurrently(spark, broken_links, data.entities(TESTS, RESULTS, SURVEYS, INCIDENTS))))
 
 
+def dq_referential_valid(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The test rows whose employee exists, unchanged: the other side of ``dq_referential``."""
+    data = Dataset(spark, data_dir, settings)
+    return Gate(data.table(TESTS)).links(data.contracts[TESTS].links, {EMPLOYEES: data.table(EMPLOYEES)}).check().valid
+
+
 def dq_lifecycle(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Every current test with its verdict: completed ones need a result, cancelled ones must have none."""
     data = Dataset(spark, data_dir, settings)
@@ -94,6 +100,33 @@ def dq_turnaround_bound(spark: SparkSession, data_dir: str, settings: Settings =
     return check_turnaround(tests, results, data.contracts.max_turnaround_days, data.hot_keys(RESULTS, "test_id")).rejected
 
 
+def dq_patient_mismatch(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The results that name another employee than their order does."""
+    data = Dataset(spark, data_dir, settings)
+    tests, results = data.current(TESTS, "emp_id"), data.current(RESULTS, "test_id", "emp_id")
+    return check_patients(tests, results, data.hot_keys(RESULTS, "test_id")).rejected
+
+
+def dq_column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Null, blank and padded values in every declared column, to show where a rule is missing."""
+    data = Dataset(spark, data_dir, settings)
+    entities = data.entities(*HEALTH_RECORDS)
+    return stack_entities({e.name: profiling.column_profile(data.table(e.name), e.columns) for e in entities})
+
+
+def dq_arrival_lag(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, late_after_days: int = 7
+) -> DataFrame:
+    """How late tests, results and incidents arrive each day, which says how long reports can still change."""
+    data = Dataset(spark, data_dir, settings)
+    return stack_entities(
+        {
+            entity.name: profiling.arrival_lag(data.table(entity.name), entity.dates[0], ARRIVAL, late_after_days)
+            for entity in data.entities(TESTS, RESULTS, INCIDENTS)
+        }
+    )
+
+
 def dq_report(spark: SparkSession, data_dir: str, settings: Settings = DEMO, threshold: float = 0.05) -> DataFrame:
     """Reject counts and rates per entity, day of arrival and reason, flagged where over ``threshold``."""
     data = Dataset(spark, data_dir, settings)

@@ -21,6 +21,11 @@ def skewed_aggregation(
     return count_and_sum(Dataset(spark, data_dir, settings).table(TESTS), [key], metric)
 
 
+def salted_aggregation(spark: SparkSession, data_dir: str, settings: Settings = DEMO, buckets: int = 16) -> DataFrame:
+    """The count and exact sum of billed amounts per provider, totalled per salt bucket first."""
+    return count_and_sum(Dataset(spark, data_dir, settings).table(CLAIMS), ["provider_id"], "billed_amount", buckets)
+
+
 def skewed_join(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Every lab row with its employee's place and supervisor, although one account holds many of the rows."""
     data = Dataset(spark, data_dir, settings)

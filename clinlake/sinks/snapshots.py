@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.operators.skew import fits_broadcast
+from clinlake.operators.skew import fits_broadcast, lookup_join
 from clinlake.sinks import files
 from clinlake.sinks.scratch import materialize
 from clinlake.sinks.tables import NULL_PARTITION, read_parquet, write_parquet
@@ -104,9 +104,8 @@ class SnapshotTable:
             return
         homes, updated = increment.select(self.partition_by), None
         if moving_keys:
-            stored_keys = self.read().select(*moving_keys, self.partition_by).distinct()
-            arriving = increment.select(*moving_keys).distinct()
-            updated = materialize(stored_keys.join(arriving, list(moving_keys)), "updated-keys")
+            stored_keys, arriving = self.read().select(*moving_keys, self.partition_by), increment.select(*moving_keys)
+            updated = materialize(lookup_join(stored_keys, arriving, moving_keys, "left_semi").distinct(), "updated")
             homes = homes.union(updated.select(self.partition_by))
         touched = self.partitions_of(homes)
         affected, unaffected = self.read(touched), self.read([])

@@ -31,17 +31,13 @@ def validate_notices(
     distinct = notices.select("event_id", "bucket_name", "object_key").distinct()
     listed = salted_join(distinct, objects, ["object_key"], hot=find_hot_keys(notices, ["object_key"]))
 
-    # Leading dots belong to the name, so "x/.csv" has no extension.
-    allowed = key.rlike(rf"(?i)[^/.][^/]*(?:{'|'.join(map(re.escape, extensions))})\z")
-    elsewhere = ~F.coalesce("bucket_name", F.lit("")).isin("", bucket)
-
     def verdict(code: int, reason: str | Column | None, file_size: Column | None = None) -> Column:
         return F.struct(F.lit(code).alias("code"), F.lit(reason).alias("reason"), F.lit(file_size).alias("size"))
 
     first_match = (
         F.when(key.isNull() | (key == ""), verdict(400, "the notice names no file"))
-        .when(~allowed, verdict(422, f"the extension is not one of {', '.join(extensions)}"))
-        .when(elsewhere | size.isNull() | (error == "404"), verdict(404, "the file does not exist"))
+        .when(~_has_extension_among(extensions), verdict(422, f"the extension is not one of {', '.join(extensions)}"))
+        .when(~_concerns(bucket) | size.isNull() | (error == "404"), verdict(404, "the file does not exist"))
         .when(error.isNotNull(), verdict(500, F.concat(F.lit("the store answered "), error)))
         .when(size < min_bytes, verdict(422, f"the file has fewer than {min_bytes} bytes", size))
         .otherwise(verdict(ACCEPTED, None, size))
@@ -57,3 +53,20 @@ def validate_notices(
         F.when(is_valid, F.coalesce("content_type", F.lit("unknown"))).alias("content_type"),
         "verdict.reason",
     )
+
+
+def unannounced_files(notices: DataFrame, objects: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """``object_key, size_bytes, last_modified`` of the acceptable files of ``bucket`` that no notice names."""
+    is_sound = F.col("storage_error").isNull() & (F.col("size_bytes") >= MIN_FILE_BYTES)
+    acceptable = objects.where(is_sound & _has_extension_among(ALLOWED_EXTENSIONS))
+    announced = notices.where(_concerns(bucket)).select("object_key").distinct()
+    return acceptable.join(announced, "object_key", "left_anti").select("object_key", "size_bytes", "last_modified")
+
+
+def _concerns(bucket: str) -> Column:
+    return F.coalesce("bucket_name", F.lit("")).isin("", bucket)
+
+
+def _has_extension_among(extensions: Sequence[str]) -> Column:
+    # Leading dots belong to the name, so "x/.csv" has no extension.
+    return F.col("object_key").rlike(rf"(?i)[^/.][^/]*(?:{'|'.join(map(re.escape, extensions))})\z")

@@ -57,7 +57,7 @@ def match_results(
         spans = batch.select(first.alias("first"), last.alias("last")).distinct()
         months = F.transform(F.sequence(F.lit(0), F.months_between("last", "first").cast("int")), lambda n: F.add_months("first", n))
         within_reach = seen.read(seen.partitions_of(spans.select(F.explode(months).alias("month"))))
-        return lookup_join(within_reach, batch.select("test_id").distinct(), ["test_id"], "left_semi")
+        return lookup_join(within_reach, batch.select("test_id"), ["test_id"], "left_semi")
 
     def store(batch: DataFrame, number: int) -> None:
         both = numbered(batch, number).unionByName(earlier_rows(batch))

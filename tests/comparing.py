@@ -1,13 +1,16 @@
-"""Comparing results as bags of rows."""
+"""Reading results, and comparing them as bags of rows."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -55,3 +58,27 @@ def _is_close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def sql_rows(data_dir: str, statement: str) -> list[dict]:
+    return duckdb_over(data_dir).sql(statement).to_arrow_table().to_pylist()
+
+
+def assert_rows_are(actual: DataFrame, expected: list[dict]) -> None:
+    """The frame holds exactly these rows. Absent values mean null, and further ones are ignored."""
+    table = actual.toArrow()
+    assert_same_rows(table, pa.Table.from_pylist(expected, table.schema))
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files_in(folder: str | Path) -> list[Path]:
+    return sorted(Path(folder).rglob("part-*"))

@@ -8,8 +8,10 @@ from pathlib import Path
 import pytest
 
 from clinlake import Run, build_session, load_contracts
+from clinlake.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 from clinlake.queries import DEMO
 from clinlake.sinks.lake import Lake
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,41 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def strained(spark):
+    """A session that plans small tables as if they were huge, with a far time zone and without ANSI mode."""
+    session = spark.newSession()
+    session.conf.set(MIN_HOT_ROWS_SETTING, "10")
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
+
+
+@pytest.fixture(params=["spark", "strained"])
+def either_session(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def setups(spark, strained, sample_dir, awkward_dir):
+    """The sessions and tables on which every query is tried."""
+    return {"sample": (spark, sample_dir), "awkward": (strained, awkward_dir)}
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def setup(request, setups):
+    return setups[request.param]
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
