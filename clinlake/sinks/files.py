@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A write that is killed can leave a file and its checksum out of step.
+_TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,5 +55,9 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() in _TORN_FILE_ERRORS:
+            return None
+        raise
     finally:
         stream.close()
