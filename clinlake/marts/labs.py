@@ -15,35 +15,42 @@ from clinlake.operators.ordered import along, last_before
 from clinlake.operators.skew import HotKeys
 from clinlake.sources.feeds import RESULT_COLUMNS
 
-# From the least trusted source to the most.
-SOURCES = ("CCDA", "HL7", "TABLE")
+# The less trusted feed comes first. The table is trusted more than either.
+FEEDS = ("CCDA", "HL7")
+TABLE = "TABLE"
 SAME_SERIES = ["emp_id", "loinc_code"]
 
 
 def conform_sources(table: DataFrame, hl7: DataFrame, ccda: DataFrame, run_date: dt.date) -> DataFrame:
     """One whole row per result: the most trusted source's, and within a feed the last delivered."""
+    details = F.struct(*RESULT_COLUMNS[1:]).alias("row")
 
-    def from_feed(results: DataFrame, source: str, delivery_id: str, position: str) -> DataFrame:
+    def from_feed(results: DataFrame, feed: str, delivery_id: str, position: str) -> DataFrame:
         delivery = F.struct("received_ts", F.col(delivery_id).alias("id"), F.col(position).alias("position"))
         identified = results.dropna(subset=["result_id"]).withColumn("result_date", once(F.col("result_date")))
         counting = identified.where(dated_by(["result_date"], run_date))
-        return counting.select(F.lit(SOURCES.index(source)).alias("trust"), delivery.alias("delivery"), *RESULT_COLUMNS)
+        trust = F.lit(FEEDS.index(feed)).alias("trust")
+        return counting.select("result_id", trust, delivery.alias("delivery"), details)
 
-    feeds = from_feed(hl7, "HL7", "message_id", "obx_no").union(from_feed(ccda, "CCDA", "document_id", "observation_no"))
-    tabular = table.select(F.lit(SOURCES.index("TABLE")).alias("trust"), *RESULT_COLUMNS)
-    details = RESULT_COLUMNS[1:]
-    return (
-        feeds.unionByName(tabular, allowMissingColumns=True)
+    messages = from_feed(hl7, "HL7", "message_id", "obx_no")
+    documents = from_feed(ccda, "CCDA", "document_id", "observation_no")
+    feeds = (
+        messages.union(documents)
         .groupBy("result_id")
-        .agg(
-            F.max(F.struct("trust", "delivery", *details)).alias("best"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1, trust)"))).alias("source_count"),
-        )
+        .agg(F.max(F.struct("trust", "delivery", "row")).alias("best"), F.min("trust").alias("least_trust"))
+    )
+    # The feeds are reduced first and then joined, so the large table keeps the partitioning that it has.
+    in_table, best_trust = F.col("row").isNotNull(), F.col("best.trust")
+    feed_count = F.coalesce(best_trust - F.col("least_trust") + 1, F.lit(0))
+    return (
+        table.select("result_id", details)
+        .join(feeds, "result_id", "full")
+        .withColumn("winner", F.coalesce("row", "best.row"))
         .select(
             "result_id",
-            F.get(F.lit(list(SOURCES)), "best.trust").alias("source_name"),
-            "source_count",
-            *[f"best.{column}" for column in details],
+            F.when(in_table, TABLE).otherwise(F.get(F.lit(list(FEEDS)), best_trust)).alias("source_name"),
+            (in_table.cast("int") + feed_count).alias("source_count"),
+            "winner.*",
         )
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clinlake.contracts import Entity
 from clinlake.functions.dates import dated_by
-from clinlake.operators.skew import SALT, HotKeys, find_hot_keys, row_spread
+from clinlake.operators.skew import HotKeys, find_hot_keys
+from clinlake.sinks.scratch import materialize
 
 ARRIVAL = "ingest_ts"
 
@@ -38,19 +39,19 @@ def flag_greatest(
 ) -> DataFrame:
     """Keep all rows and flag the one that :func:`greatest_per_key` would keep, also among exact copies.
 
-    A hot key is decided in heats, and only the winners of the heats meet in one task.
+    The rows of a hot key are never shuffled. They are numbered, and told which number won.
     """
     hot = find_hot_keys(df, keys) if hot is None else hot
-    ranking = _ranking(df, keys, order)
-
-    def wins(*heat: str | Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *heat).orderBy(*ranking)) == 1
-
+    wins = F.row_number().over(Window.partitionBy(*keys).orderBy(*_ranking(df, keys, order))) == 1
     if not hot:
-        return df.withColumn(flag, wins())
-    heats = df.withColumn(SALT, hot.salt(keys, row_spread(df.columns))).withColumn(flag, wins(SALT))
-    final = F.when(F.col(flag), -1).otherwise(F.col(SALT))
-    return heats.withColumn(flag, F.col(flag) & wins(final)).drop(SALT)
+        return df.withColumn(flag, wins)
+
+    # The numbers are stored, so they stay the same if an executor is lost. The broadcast has one row per hot key.
+    crowds, others = hot.split(df, keys)
+    numbered = materialize(crowds.withColumn("_number", F.monotonically_increasing_id()), "hot-rows")
+    winners = greatest_per_key(numbered, keys, order).select("_number", F.lit(True).alias(flag))
+    decided = numbered.join(F.broadcast(winners), "_number", "left").fillna({flag: False}).drop("_number")
+    return others.withColumn(flag, wins).unionByName(decided)
 
 
 def _ranking(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:

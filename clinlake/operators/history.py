@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators.dedup import greatest_per_key
 from clinlake.operators.ordered import along, first_after, last_before, sum_before
-from clinlake.operators.skew import HotKeys, find_hot_keys
+from clinlake.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 
 
 def sightings(changes: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
@@ -29,6 +29,13 @@ def mark_versions(
     Adds ``opens_version``, ``version_no``, the version's ``valid_to`` and the key's ``first_seen``.
     """
     hot = find_hot_keys(seen, keys) if hot is None else hot
+    crowds, others = hot.split(seen, keys)
+    # For ordinary keys a single shuffle serves all the windows.
+    marked = _marked(others.repartition(*keys), keys, tracked, NO_HOT_KEYS)
+    return marked.unionByName(_marked(crowds, keys, tracked, hot)) if hot else marked
+
+
+def _marked(seen: DataFrame, keys: Sequence[str], tracked: Sequence[str], hot: HotKeys) -> DataFrame:
     time, opens, state = F.col("valid_from"), F.col("opens_version"), F.struct(*tracked)
     compared = along(greatest_per_key(seen, [*keys, "valid_from"]), keys, ["valid_from"], hot, _was=last_before(state))
     flagged = compared.withColumns(

@@ -61,6 +61,10 @@ class HotKeys:
     def contains(self, keys: Sequence[str | Column]) -> Column:
         return F.xxhash64(*keys).isin(list(self.pieces_by_hash))
 
+    def split(self, df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and all others."""
+        return df.where(self.contains(keys)), df.where(~self.contains(keys))
+
     def pieces(self, keys: Sequence[str | Column]) -> Column:
         """The number of pieces of the row's key: 1 unless it is hot."""
         if not self:
@@ -80,7 +84,9 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys()
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> HotKeys:
+def find_hot_keys(
+    df: DataFrame, keys: Sequence[str], *, min_share: float = MIN_HOT_SHARE, at_most: float = math.inf
+) -> HotKeys:
     """Find the keys that would fill half a shuffle partition or more on their own.
 
     This runs a job over the key columns. Where ``df`` is costly, use the stored table behind it.
@@ -91,7 +97,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], at_most: float = math.inf)
         return NO_HOT_KEYS
     partitions, fraction = shuffle_partitions(df.sparkSession), min(_SIGHTINGS / min_rows, 1.0)
     probe = df.select(*keys).sample(fraction, seed=0)
-    frequent = frequent_values(probe, F.xxhash64(*keys), max(0.5 / partitions, MIN_HOT_SHARE))
+    frequent = frequent_values(probe, F.xxhash64(*keys), max(0.5 / partitions, min_share))
     return HotKeys(
         {
             key_hash: math.ceil(PIECES_PER_PARTITION * partitions * rows / total_rows)
@@ -177,24 +183,18 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
 def with_group_totals(df: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, **totals: Column) -> DataFrame:
     """Give every row aggregates of its whole group, like a window over ``keys`` but safe for hot keys.
 
-    Hot groups are aggregated map-side and their totals, one row per hot key, are broadcast back.
+    Hot groups are not shuffled. They are aggregated map-side, and one row per hot key is broadcast back.
     """
     hot = find_hot_keys(df, keys) if hot is None else hot
+    windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
     if not hot:
-        return df.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+        return df.withColumns(windowed)
 
+    crowds, others = hot.split(df, keys)
     key = F.struct(*keys).alias("_key")
-    whole = F.struct(*[total.alias(name) for name, total in totals.items()]).alias("_whole")
-    hot_totals = df.where(hot.contains(keys)).groupBy(key).agg(whole)
-    piece = Window.partitionBy(*keys, SALT)
-    return (
-        df.withColumn(SALT, hot.salt(keys, row_spread(df.columns)))
-        .withColumns({name: total.over(piece) for name, total in totals.items()})
-        .select("*", key)
-        .join(F.broadcast(hot_totals), "_key", "left")
-        .withColumns({name: F.coalesce(F.col("_whole")[name], name) for name in totals})
-        .drop(SALT, "_key", "_whole")
-    )
+    hot_totals = crowds.groupBy(key).agg(*[total.alias(name) for name, total in totals.items()])
+    informed = crowds.select("*", key).join(F.broadcast(hot_totals), "_key").drop("_key")
+    return others.withColumns(windowed).unionByName(informed)
 
 
 def count_and_sum(df: DataFrame, keys: Sequence[str], metric: str, salt_buckets: int | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from clinlake.sinks.lake import QUARANTINE, SILVER, Lake
 from clinlake.sources.records import DEFECT, RAW_LINE, hide_raw_lines
 
 VALID = "VALID"
+# A partition with this share of the rows gets files of a fair size from every task.
+DOMINANT_SHARE = 0.1
 
 
 def judge(bronze: DataFrame, entity: Entity, run: Run, silver: Mapping[str, DataFrame] | None = None) -> Checked:
@@ -61,7 +63,10 @@ def build_silver(
     with cached(judge(bronze, entity, run, silver).rows) as rows:
         checked = Checked(rows)
         valid = masked(checked.valid.select(*entity.columns))
-        lake.write(valid, SILVER, entity.name, partition_by=entity.partition_by, max_files=max_files, run_id=run.id)
+        layout = {"partition_by": entity.partition_by, "max_files": max_files}
+        if entity.partition_by and not max_files:
+            layout["dominant"] = find_hot_keys(valid, entity.partition_by, min_share=DOMINANT_SHARE)
+        lake.write(valid, SILVER, entity.name, run_id=run.id, **layout)
         lake.quarantine(masked(checked.rejected), entity.name, run)
     return lake.read(SILVER, entity.name)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.operators.skew import row_spread
+from clinlake.operators.skew import NO_HOT_KEYS, HotKeys, row_spread
 from clinlake.session import overridden
 from clinlake.sinks import files
 
@@ -38,6 +38,7 @@ def write_table(
     *,
     partition_by: Sequence[str] = (),
     max_files: int | None = None,
+    dominant: HotKeys = NO_HOT_KEYS,
     append: bool = False,
     run_id: str | None = None,
 ) -> None:
@@ -45,9 +46,10 @@ def write_table(
 
     By default the number of files follows the data: a partitioned table is rebalanced, so that small
     partitions get one file and large ones as many as they need. ``max_files`` spreads the rows evenly
-    over that many files instead, plus at most one for each further partition.
+    over that many files instead, plus at most one for each further partition. ``dominant`` partitions
+    hold so much of every task's rows that they are written without a shuffle; ``df`` is then read twice.
     """
-    rows = _laid_out(_with_safe_partition_values(df, partition_by), partition_by, max_files)
+    rows = _laid_out(_with_safe_partition_values(df, partition_by), partition_by, max_files, dominant)
     write_parquet(rows, path, partition_by, "append" if append else "overwrite")
     mark_finished(df.sparkSession, path, rows.schema, run_id)
 
@@ -116,10 +118,13 @@ def _with_safe_partition_values(df: DataFrame, partition_by: Sequence[str]) -> D
     return df
 
 
-def _laid_out(df: DataFrame, partition_by: Sequence[str], max_files: int | None) -> DataFrame:
-    if not max_files:
-        return df.hint("rebalance", *partition_by) if partition_by else df
+def _laid_out(df: DataFrame, partition_by: Sequence[str], max_files: int | None, dominant: HotKeys) -> DataFrame:
     if not partition_by:
-        return df.repartition(max_files)
-    scattered = df.withColumn("_spread", row_spread(df.columns))
-    return scattered.repartitionByRange(max_files, *partition_by, "_spread").drop("_spread")
+        return df.repartition(max_files) if max_files else df
+    if max_files:
+        scattered = df.withColumn("_spread", row_spread(df.columns))
+        return scattered.repartitionByRange(max_files, *partition_by, "_spread").drop("_spread")
+    if not dominant:
+        return df.hint("rebalance", *partition_by)
+    large, small = dominant.split(df, partition_by)
+    return large.union(small.hint("rebalance", *partition_by))
