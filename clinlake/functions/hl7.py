@@ -13,6 +13,8 @@ HEADER = "MSH|^~\\&|"
 
 # The standard escape letters and the delimiters that they stand for.
 ESCAPES = {"F": "|", "S": "^", "T": "&", "R": "~", "E": "\\"}
+# Until a segment is cut up, decoded delimiters are kept as line breaks, which no segment holds.
+_STAND_INS = {"|": "\n", "^": "\r"}
 
 _TIME = r"\A((?!0000)[0-9]{8}(?:[0-9]{4}(?:[0-9]{2})?)?)(?:[+-](?:[01][0-9]|2[0-3])[0-5][0-9])?\z"
 
@@ -27,40 +29,33 @@ def is_message_type(payload: Column, message_type: str) -> Column:
 
 
 def fields(segment: Column) -> Column:
-    """The first repetition of each field of a segment, unescaped, so that field n is at index n.
+    """The first repetition of each field of a segment, so that field n is at index n. Read them with :func:`value`.
 
-    Unescaping puts delimiters into the values. The real ones are therefore first replaced by line breaks,
-    which no segment holds: a line feed between fields and a carriage return between components.
+    Escapes are decoded here, once for the whole segment, which keeps the code for each value short.
     """
-
-    def delimited(text: Column) -> Column:
-        return F.replace(F.replace(text, F.lit("|"), F.lit("\n")), F.lit("^"), F.lit("\r"))
-
-    decoded = _unescaped(delimited(F.regexp_replace(segment, r"~[^|]*+", "")))
-    return F.split(F.when(segment.contains("\\") | segment.contains("~"), decoded).otherwise(delimited(segment)), "\n")
+    # One scan marks the escapes with a tilde, of which none is left by then, so that a decoded
+    # backslash cannot start another escape. The tilde itself is decoded last.
+    decoded = F.regexp_replace(F.regexp_replace(segment, r"~[^|]*", ""), rf"\\([{''.join(ESCAPES)}])\\", "~$1")
+    for letter, delimiter in sorted(ESCAPES.items(), key=lambda escape: escape[1] == "~"):
+        decoded = F.replace(decoded, F.lit("~" + letter), F.lit(_STAND_INS.get(delimiter, delimiter)))
+    return F.split(F.when(segment.contains("\\") | segment.contains("~"), decoded).otherwise(segment), r"\|")
 
 
 def first_segment(payload: Column, name: str) -> Column:
-    """The first segment with this name; empty if there is none."""
-    segment = F.regexp_extract(payload, rf"{name}\|(?<![^\r\n].{{4}})[^\r\n]*+", 0)
-    # The header's first separator is a field of its own.
-    return F.concat(F.lit("|"), segment) if name == "MSH" else segment
+    """The first segment with this name in a payload that has a header; empty if there is none."""
+    if name == "MSH":
+        # The header's first two fields are the delimiters themselves, and are left empty.
+        return F.concat(F.lit("MSH|||"), F.regexp_extract(payload, rf"\A\Q{HEADER}\E([^\r\n]*)", 1))
+    return F.regexp_extract(payload, rf"{name}\|(?<![^\r\n].{{4}})[^\r\n]*", 0)
 
 
 def value(segment: Column, field: int, component: int = 1) -> Column:
     """One component from a segment's :func:`fields`; null if it is empty or absent."""
-    if component == 1:
-        return empty_to_null(F.substring_index(F.get(segment, field), "\r", 1))
-    return empty_to_null(F.split_part(F.get(segment, field), F.lit("\r"), F.lit(component)))
-
-
-def _unescaped(text: Column) -> Column:
-    # One scan marks the escapes with a tilde, of which the text has none left, so that a decoded
-    # backslash cannot start another escape. The tilde itself is decoded last.
-    decoded = F.regexp_replace(text, rf"\\([{''.join(ESCAPES)}])\\", "~$1")
-    for letter in sorted(ESCAPES, key=lambda letter: ESCAPES[letter] == "~"):
-        decoded = F.replace(decoded, F.lit("~" + letter), F.lit(ESCAPES[letter]))
-    return decoded
+    whole = F.get(segment, field)
+    text = F.substring_index(whole, "^", 1) if component == 1 else F.get(F.split(whole, r"\^"), component - 1)
+    for delimiter, stand_in in _STAND_INS.items():
+        text = F.replace(text, F.lit(stand_in), F.lit(delimiter))
+    return empty_to_null(text)
 
 
 def utc_time(text: Column) -> Column:

@@ -17,7 +17,6 @@ from clinlake.operators.history import sightings
 from clinlake.operators.quality import stack_entities
 from clinlake.operators.skew import HotKeys
 from clinlake.operators.temporal_joins import as_of_join
-from clinlake.sinks.scratch import materialize
 
 # The attributes whose changes start a new version of an employee.
 TRACKED = ["supervisor", "active", "city", "statecode", "primary_job"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clinlake.contracts import Entity
 from clinlake.functions.dates import dated_by
 from clinlake.operators.skew import HotKeys, find_hot_keys
-from clinlake.sinks.scratch import materialize
+from clinlake.session import shuffle_partitions
 
 ARRIVAL = "ingest_ts"
 
@@ -39,19 +39,41 @@ def flag_greatest(
 ) -> DataFrame:
     """Keep all rows and flag the one that :func:`greatest_per_key` would keep, also among exact copies.
 
-    The rows of a hot key are never shuffled. They are numbered, and told which number won.
+    The rows of a hot key are not shuffled. They are compared with its winner where they are.
     """
     hot = find_hot_keys(df, keys) if hot is None else hot
     wins = F.row_number().over(Window.partitionBy(*keys).orderBy(*_ranking(df, keys, order))) == 1
     if not hot:
         return df.withColumn(flag, wins)
 
-    # The numbers are stored, so they stay the same if an executor is lost. The broadcast has one row per hot key.
     crowds, others = hot.split(df, keys)
-    numbered = materialize(crowds.withColumn("_number", F.monotonically_increasing_id()), "hot-rows")
-    winners = greatest_per_key(numbered, keys, order).select("_number", F.lit(True).alias(flag))
-    decided = numbered.join(F.broadcast(winners), "_number", "left").fillna({flag: False}).drop("_number")
-    return others.withColumn(flag, wins).unionByName(decided)
+    whole_row = F.struct(*df.columns).alias("_row")
+    # The broadcast has one row per hot key.
+    winners = F.broadcast(greatest_per_key(crowds, keys, order).select(whole_row))
+    contenders = crowds.select("*", whole_row)
+    beaten = contenders.join(winners, "_row", "left_anti").drop("_row")
+    tied = _numbered_copies(contenders.join(winners, "_row", "left_semi").drop("_row"))
+    return (
+        others.withColumn(flag, wins)
+        .union(beaten.withColumn(flag, F.lit(False)))
+        .union(tied.select(*df.columns, F.col("_number") == 1))
+    )
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Give the copies of each row a ``_number`` from 1, by counting them and having many tasks repeat the row.
+
+    Copies cannot be told apart by anything but their order, and that may change when a task is retried.
+    """
+    count, first = F.col("_copies"), F.col("_first")
+    lot = F.ceil(F.sqrt(count))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), count, lot)))
+        .repartition(shuffle_partitions(rows.sparkSession), "_first")
+        .withColumn("_number", F.explode(F.sequence(first, F.least(first + lot - 1, count))))
+    )
 
 
 def _ranking(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:

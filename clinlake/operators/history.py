@@ -22,22 +22,33 @@ def sightings(changes: DataFrame, keys: Sequence[str], time: str, tracked: Seque
 
 
 def mark_versions(
-    seen: DataFrame, keys: Sequence[str], tracked: Sequence[str], hot: HotKeys | None = None
+    seen: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    hot: HotKeys | None = None,
+    *,
+    keep_untracked: bool = False,
 ) -> DataFrame:
     """Keep the greatest of the :func:`sightings` per key and time, and say which version each belongs to.
 
-    Adds ``opens_version``, ``version_no``, the version's ``valid_to`` and the key's ``first_seen``.
+    Adds ``opens_version``, ``version_no``, the version's ``valid_to`` and the key's ``first_seen``. Unless
+    they are to be kept, the columns that only break ties go before anything is stored; they may be protected.
     """
     hot = find_hot_keys(seen, keys) if hot is None else hot
+    columns = seen.columns if keep_untracked else [*keys, "valid_from", *tracked]
+
+    def marked(rows: DataFrame, hot_among_rows: HotKeys) -> DataFrame:
+        return _marked(greatest_per_key(rows, [*keys, "valid_from"]).select(*columns), keys, tracked, hot_among_rows)
+
     crowds, others = hot.split(seen, keys)
     # For ordinary keys a single shuffle serves all the windows.
-    marked = _marked(others.repartition(*keys), keys, tracked, NO_HOT_KEYS)
-    return marked.unionByName(_marked(crowds, keys, tracked, hot)) if hot else marked
+    ordinary = marked(others.repartition(*keys), NO_HOT_KEYS)
+    return ordinary.unionByName(marked(crowds, hot)) if hot else ordinary
 
 
-def _marked(seen: DataFrame, keys: Sequence[str], tracked: Sequence[str], hot: HotKeys) -> DataFrame:
+def _marked(rows: DataFrame, keys: Sequence[str], tracked: Sequence[str], hot: HotKeys) -> DataFrame:
     time, opens, state = F.col("valid_from"), F.col("opens_version"), F.struct(*tracked)
-    compared = along(greatest_per_key(seen, [*keys, "valid_from"]), keys, ["valid_from"], hot, _was=last_before(state))
+    compared = along(rows, keys, ["valid_from"], hot, _was=last_before(state))
     flagged = compared.withColumns(
         {"opens_version": ~state.eqNullSafe(F.col("_was")), "_start": F.when(F.col("_was").isNull(), time)}
     )

@@ -6,29 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinlake.functions.dates import day, days_between
 
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column with its null count and, for text, its blank and space-padded values and longest length."""
-
-    def measures(name: str) -> Column:
-        of_text = {
-            "blank_values": F.count_if(F.trim(name) == ""),
-            "padded_values": F.count_if(F.col(name).startswith(" ") | F.col(name).endswith(" ")),
-            "max_length": F.max(F.length(name)),
-        }
-        is_text = isinstance(df.schema[name].dataType, T.StringType)
-        return F.struct(
-            F.lit(name).alias("column_name"),
+    """One row per column with its nulls and, for text, its blank and space-padded values and longest length."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+
+    def cell(name: str) -> Column:
+        text = F.col(name) if name in texts else F.lit(None).cast("string")
+        return F.struct(F.lit(name).alias("column_name"), F.isnull(name).alias("is_null"), text.alias("text"))
+
+    value, is_text = F.col("text"), F.col("column_name").isin(texts)
+    return (
+        df.select(F.inline(F.array(*map(cell, columns))))
+        .groupBy("column_name")
+        .agg(
             F.count("*").alias("total_rows"),
-            (F.count("*") - F.count(name)).alias("null_values"),
-            *[F.lit(measure if is_text else None).cast("long").alias(label) for label, measure in of_text.items()],
+            F.count_if("is_null").alias("null_values"),
+            F.when(is_text, F.count_if(F.trim(value) == "")).alias("blank_values"),
+            F.when(is_text, F.count_if(F.trim(value) != value)).alias("padded_values"),
+            F.max(F.length(value)).alias("max_length"),
         )
-
-    return df.agg(F.array(*map(measures, columns)).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
 def arrival_lag(df: DataFrame, event_time: str, arrival_time: str, late_after_days: int) -> DataFrame:

@@ -71,7 +71,7 @@ def merge_history(
     """
 
     def combine(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        marked = history.mark_versions(rows.drop(COHORT), keys, tracked, hot)
+        marked = history.mark_versions(rows.drop(COHORT), keys, tracked, hot, keep_untracked=True)
         return marked.withColumn(COHORT, _cohort("first_seen", period))
 
     seen = history.sightings(increment, keys, ARRIVAL, tracked).withColumn(COHORT, _cohort("valid_from", period))

@@ -23,6 +23,6 @@ WITH cells AS (
 SELECT entity, column_name, count(*) AS total_rows, count(*) FILTER (cell IS NULL) AS null_values,
        CASE WHEN is_text THEN count(*) FILTER (trim(text, ' ') = '') END AS blank_values,
        CASE WHEN is_text THEN count(*) FILTER (trim(text, ' ') <> text) END AS padded_values,
-       max(length(text)) AS max_length
+       max(length(text))::INT AS max_length
 FROM cells
 GROUP BY entity, column_name, is_text

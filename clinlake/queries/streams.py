@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.queries.dataset import DEMO, EMPLOYEES, RESULTS, TESTS, Dataset, Settings
 from clinlake.sources.landing import ObjectTable
-from clinlake.streaming import orders, results, silver
+from clinlake.streaming import matching, orders, results, silver
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str, settings: Settings = D
 def stream_order_result_match(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Match results to orders, whichever arrives first, for live turnaround times."""
     data = Dataset(spark, data_dir, settings)
-    return orders.match_results(
+    return matching.match_results(
         data.stream(TESTS),
         data.stream(RESULTS),
         settings.run_date,

@@ -18,13 +18,18 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Lets adaptive execution size the partitions of cached frames, and so the files written from them.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_CACHE_SETTINGS = {
+    # Lets adaptive execution size the partitions of a cached frame, and so the files written from it.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The caches are read two or three times, too seldom to repay the work of encoding their columns.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 _OVERRIDES_LOCK = threading.Lock()
 _replaced_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
 
@@ -75,8 +80,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage is kept, so lost blocks are recomputed."""
-    # These caches are read two or three times, too seldom to repay the work of encoding their columns.
-    with overridden(df.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with overridden(df.sparkSession, _CACHE_SETTINGS):
         df = df.persist()
     try:
         yield df

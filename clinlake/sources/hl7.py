@@ -28,8 +28,8 @@ def lab_results(messages: DataFrame) -> DataFrame:
     payload, obx = F.col("payload"), F.col("obx")
 
     def with_order(group: Column) -> Column:
-        observations = F.regexp_extract_all(group, F.lit(r"[\r\n](OBX\|[^\r\n]*+)"), 1)
-        order = F.substring_index(F.regexp_extract(group, r"\AOBR\|[^\r\n]*+", 0), "|", 5)
+        observations = F.regexp_extract_all(group, F.lit(r"[\r\n](OBX\|[^\r\n]*)"), 1)
+        order = F.regexp_extract(group, r"\AOBR\|[^\r\n]*", 0)
         return F.arrays_zip(F.array_repeat(order, F.size(observations)).alias("obr"), observations.alias("obx"))
 
     pairs = F.flatten(F.transform(F.split(payload, r"[\r\n](?=OBR\|)"), with_order))

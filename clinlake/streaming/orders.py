@@ -7,68 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.contracts import MAX_TURNAROUND_DAYS, OVERDUE_DAYS, Entity
+from clinlake.contracts import OVERDUE_DAYS, Entity
 from clinlake.functions import clinical
-from clinlake.functions.dates import dated_by, day, month
+from clinlake.functions.dates import day, month
 from clinlake.operators.dedup import ARRIVAL, greatest_per_key, is_usable
 from clinlake.operators.quality import REASON, Gate
-from clinlake.operators.skew import lookup_join, many_to_many_join
-from clinlake.session import cached
 from clinlake.sinks.snapshots import SnapshotTable
-from clinlake.streaming.jobs import StreamJob, appending
-
-
-def match_results(
-    tests: DataFrame, results: DataFrame, last_day: dt.date, home: str, max_days: int = MAX_TURNAROUND_DAYS
-) -> StreamJob:
-    """Append each pair of an order and a result up to ``max_days`` later once, when its second half arrives.
-
-    Without a watermark a stream-stream join would hold every row ever seen on the executors, and a hot
-    test in one of them. The distinct rows are kept in a table by month instead. A micro-batch reads
-    the months within its reach, and takes from them only the rows of its own tests.
-    """
-    spark, is_order = tests.sparkSession, F.col("result_id").isNull()
-    orders = tests.select("test_id", F.col("order_date").alias("time")).dropna()
-    outcomes = results.select("test_id", "result_id", F.col("result_date").alias("time")).dropna()
-    events = orders.unionByName(outcomes, allowMissingColumns=True).where(dated_by(["time"], last_day))
-
-    def numbered(rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumns({"month": month("time"), "batch": F.lit(number).cast("long")})
-
-    def halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (
-            rows.where(is_order).select("test_id", F.col("time").alias("order_date"), F.col("batch").alias("ordered_in")),
-            rows.where(~is_order).select("test_id", "result_id", F.col("time").alias("result_date"), "batch"),
-        )
-
-    def completed_in(pairs: DataFrame, number: int) -> DataFrame:
-        days = clinical.turnaround_days()
-        new = pairs.where(days.between(0, max_days) & (F.greatest("ordered_in", "batch") == number))
-        return new.select("test_id", "order_date", "result_id", "result_date", days.cast("double").alias("tat_days"))
-
-    seen = SnapshotTable(spark, f"{home}/seen", numbered(events, 0).schema, "month")
-    no_orders, no_results = halves(seen.read([]))
-    table = SnapshotTable(spark, f"{home}/table", completed_in(no_orders.join(no_results, "test_id"), 0).schema)
-
-    def earlier_rows(batch: DataFrame) -> DataFrame:
-        if seen.is_new():
-            return seen.read()
-        first, last = (F.trunc(F.date_add(day("time"), days), "month") for days in (-max_days, max_days))
-        spans = batch.select(first.alias("first"), last.alias("last")).distinct()
-        months = F.transform(F.sequence(F.lit(0), F.months_between("last", "first").cast("int")), lambda n: F.add_months("first", n))
-        within_reach = seen.read(seen.partitions_of(spans.select(F.explode(months).alias("month"))))
-        return lookup_join(within_reach, batch.select("test_id"), ["test_id"], "left_semi")
-
-    def store(batch: DataFrame, number: int) -> None:
-        both = numbered(batch, number).unionByName(earlier_rows(batch))
-        with cached(both.groupBy(*events.columns, "month").agg(F.min("batch").alias("batch"))) as known:
-            # Each table notes the last batch that it holds, so a batch repeated after a stop adds nothing twice.
-            if seen.note("batch", -1) < number:
-                seen.append(known.where(F.col("batch") == number), batch=number)
-            if table.note("batch", -1) < number:
-                table.append(completed_in(many_to_many_join(*halves(known), ["test_id"]), number), batch=number)
-
-    return StreamJob(spark, home, events.writeStream.foreachBatch(store), table.read)
+from clinlake.streaming.jobs import StreamJob
 
 
 def overdue_orders(

@@ -1,7 +1,9 @@
 """Quality gates and deduplication."""
 
 import datetime as dt
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from clinlake.contracts import ContractError, Domain, Lifecycle, Link
 from clinlake.operators.dedup import current_rows, greatest_per_key
 from clinlake.operators.privacy import protect
 from clinlake.operators.quality import REASON, REASONS, Gate, reject_duplicates
-from clinlake.queries import DEMO, Dataset
+from clinlake.queries import DEMO, Dataset, ready_made
 from clinlake.queries.privacy import redacted_tables
-from tests.comparing import assert_same_rows, plan_of, rows
+from clinlake.sinks import scratch
+from tests.comparing import assert_same_rows, data_files_in, plan_of, rows
 
 TODAY = dt.date(2025, 6, 30)
 
@@ -103,3 +106,19 @@ def test_redaction_keeps_whole_tables(spark, awkward_dir, contracts):
         others = data.table(name).drop(contracts[name].free_text)
         assert_same_rows(redacted.select(others.columns), others)
         assert redacted.where(F.col(contracts[name].free_text).contains("c@mail")).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["silver_employees", "scd2_history", "orders_point_in_time", "phi_leak_audit"])
+def test_intermediate_tables_hold_no_clear_identifier(strained, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    ready_made()[name](strained, awkward_dir).collect()
+    stored = [pq.read_table(file, partitioning=None).to_pylist() for file in data_files_in(tmp_path)]
+    assert any(stored)
+    assert not re.search(r"900-\d\d-|900112222|\w@mail|555-01", str(stored))
+
+
+def test_one_of_very_many_copies_survives(strained):
+    versions = strained.range(5_000, numPartitions=1).selectExpr("nullif(id % 3, 0) AS id", "int(id > 99) AS load")
+    checked = reject_duplicates(Gate(versions).check(), ["id"], ["load"])
+    assert rows(checked.valid) == [(None, 1), (1, 1), (2, 1)]
+    assert_same_rows(checked.rows.drop(REASON), versions)
