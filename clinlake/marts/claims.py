@@ -125,7 +125,9 @@ def care_episodes(claims: DataFrame, max_gap_days: int = 1) -> DataFrame:
     )
 
 
-def costliest_diagnoses(claims: DataFrame, providers: DataFrame, diagnosis_codes: DataFrame, top: int = 10) -> DataFrame:
+def costliest_diagnoses(
+    claims: DataFrame, providers: DataFrame, diagnosis_codes: DataFrame, top: int = 10
+) -> DataFrame:
     """Each network's ``top`` diagnoses by amount paid."""
     totals = (
         with_provider(with_diagnosis(claims, diagnosis_codes, "inner"), providers)

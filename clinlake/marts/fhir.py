@@ -28,6 +28,10 @@ def _status() -> Column:
     return F.when(is_final(), "final").otherwise("preliminary")
 
 
+def _coding(results: DataFrame) -> Column:
+    return _object(system=LOINC, code=results.loinc_code, display=results.test_name)
+
+
 def _patient(emp_id: Column) -> Column:
     return _object(reference=F.concat(F.lit("Patient/"), emp_id))
 
@@ -45,7 +49,7 @@ def observations(results: DataFrame) -> DataFrame:
             resourceType="Observation",
             id=rows.result_id,
             status=_status(),
-            code=_object(coding=_object(system=LOINC, code=rows.loinc_code, display=rows.test_name), text=rows.test_name),
+            code=_object(coding=_coding(rows), text=rows.test_name),
             subject=_patient(rows.emp_id),
             effectiveDateTime=rows.result_date,
             valueQuantity=_object(value=rows.number, unit=rows.units, system=UCUM),
@@ -61,13 +65,12 @@ def r4_resources(results: DataFrame) -> DataFrame:
     """
     texts = ["result_id", "emp_id", "test_name", "loinc_code", "result_status", "result_value", "units"]
     rows = _with_defaults(results).withColumns({column: empty_to_null(F.col(column)) for column in texts})
-    coding = _object(system=LOINC, code=rows.loinc_code, display=rows.test_name)
     return rows.select(
         _members(
             resourceType="Observation",
             id=rows.result_id,
             status=_status(),
-            code=_object(coding=F.array(coding), text=rows.test_name),
+            code=_object(coding=F.array(_coding(rows)), text=rows.test_name),
             subject=F.when(rows.emp_id.isNotNull(), _patient(rows.emp_id)),
             effectiveDateTime=iso_instant("result_date"),
             valueQuantity=F.when(rows.number.isNotNull(), _object(value=rows.number, unit=rows.units, system=UCUM)),

@@ -90,7 +90,9 @@ def standardize_units(results: DataFrame) -> DataFrame:
     return converted.select(*results.columns, value.alias("standard_value"), F.col("_to.unit").alias("standard_unit"))
 
 
-def sudden_changes(results: DataFrame, factor: float = 5, days: int = 30, hot_series: HotKeys | None = None) -> DataFrame:
+def sudden_changes(
+    results: DataFrame, factor: float = 5, days: int = 30, hot_series: HotKeys | None = None
+) -> DataFrame:
     """Results over ``factor`` times higher or lower than the patient's previous one for the same analyte.
 
     Such a jump within ``days`` suggests a mixed-up sample or a wrong unit. Only positive values that
@@ -105,7 +107,8 @@ def sudden_changes(results: DataFrame, factor: float = 5, days: int = 30, hot_se
         along(readings, SAME_SERIES, ["result_date", "result_id"], hot_series, previous=before)
         .where(is_recent & (F.col("standard_unit") == F.col("previous.standard_unit")))
         .where(F.greatest(value, previous) > factor * F.least(value, previous))
-        .select(*readings.columns, F.col("previous.result_id").alias("previous_result_id"), previous.alias("previous_value"))
+        .withColumns({"previous_result_id": F.col("previous.result_id"), "previous_value": previous})
+        .drop("previous")
     )
 
 

@@ -214,7 +214,8 @@ def provider_turnaround(tests: DataFrame, results: DataFrame, target_days: int =
     group = ["provider_name", "order_month"]
     histogram = (
         with_first_result(tests, results)
-        .groupBy("provider_name", month("order_date").alias("order_month"), F.when(turnaround >= 0, turnaround).alias("days"))
+        .withColumns({"order_month": month("order_date"), "days": F.when(turnaround >= 0, turnaround)})
+        .groupBy(*group, days)
         .count()
         .withColumn("measured", F.when(days.isNotNull(), count).otherwise(0))
         .withColumn("so_far", F.sum("measured").over(Window.partitionBy(*group).orderBy(days)))

@@ -48,7 +48,13 @@ def as_known_when_ordered(
     seen = greatest_per_key(sightings(employee_versions, ["emp_id"], ARRIVAL, attributes), ["emp_id", "valid_from"])
     states = seen.select("emp_id", F.col("valid_from").alias("known_since"), *attributes)
     return as_of_join(
-        tests, states, "emp_id", event_id="test_id", event_time="order_date", state_time="known_since", hot=hot_employees
+        tests,
+        states,
+        "emp_id",
+        event_id="test_id",
+        event_time="order_date",
+        state_time="known_since",
+        hot=hot_employees,
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.marts.claims import with_diagnosis, with_provider
@@ -24,13 +26,8 @@ def provider_anomalies(claims: DataFrame, providers: DataFrame, diagnosis_codes:
     """
     signals = {**billing_signals(), "unknown_diagnosis": F.col("matched_code").isNull().cast("double")}
     norms = materialize(procedure_norms(claims), "procedure-norms")
-    compared = lookup_join(with_diagnosis(claims.dropna(subset=["provider_id"]), diagnosis_codes), norms, ["procedure_code"])
-    moments = [
-        F.struct(F.lit(name).alias("signal"), F.count(x).alias("n"), F.sum(x).alias("total"), F.sum(x * x).alias("squares"))
-        for name, x in signals.items()
-    ]
-    profiles = compared.groupBy("provider_id").agg(F.count("*").alias("claim_count"), F.array(*moments).alias("moments"))
-    deviations = _deviations(materialize(profiles.select("provider_id", "claim_count", F.inline("moments")), "profiles"))
+    diagnosed = with_diagnosis(claims.dropna(subset=["provider_id"]), diagnosis_codes)
+    deviations = _deviations(_profiles(lookup_join(diagnosed, norms, ["procedure_code"]), signals))
 
     z = F.col("z")
     scores = deviations.groupBy("provider_id", "claim_count").agg(
@@ -45,6 +42,19 @@ def provider_anomalies(claims: DataFrame, providers: DataFrame, diagnosis_codes:
     )
 
 
+def _profiles(claims: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
+    """Per provider and signal, the number ``n`` of its values, their ``total`` and the total of their ``squares``."""
+
+    def moments(name: str, value: Column) -> Column:
+        sums = [F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")]
+        return F.struct(F.lit(name).alias("signal"), *sums)
+
+    profiles = claims.groupBy("provider_id").agg(
+        F.count("*").alias("claim_count"), F.array(*map(moments, signals, signals.values())).alias("moments")
+    )
+    return materialize(profiles.select("provider_id", "claim_count", F.inline("moments")), "profiles")
+
+
 def _deviations(profiles: DataFrame) -> DataFrame:
     """Add ``z`` per provider and signal. Both broadcasts have one row per signal."""
     n, raw = F.col("n"), F.col("raw")
@@ -59,4 +69,5 @@ def _deviations(profiles: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx(raw, [0.25, 0.75])
     spread = F.greatest((quartiles[1] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(1))
     spreads = standardised.groupBy("signal").agg(spread.alias("spread"))
-    return standardised.join(F.broadcast(spreads), "signal").withColumn("z", F.coalesce(raw / F.col("spread"), F.lit(0)))
+    z = F.coalesce(raw / F.col("spread"), F.lit(0))
+    return standardised.join(F.broadcast(spreads), "signal").withColumn("z", z)

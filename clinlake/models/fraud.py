@@ -51,7 +51,8 @@ class FraudModel:
 
     def score(self, claims: DataFrame) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1. Unseen codes and missing values count as ordinary."""
-        scored = with_probability(_enriched(claims, self.norms, self.records), _features(), self.classifier, "fraud_score")
+        enriched = _enriched(claims, self.norms, self.records)
+        scored = with_probability(enriched, _features(), self.classifier, "fraud_score")
         return scored.select(*claims.columns, "fraud_score")
 
 

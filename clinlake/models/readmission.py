@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.clinical import stay_days
 from clinlake.marts.claims import READMISSION_DAYS, hospital_stays, with_diagnosis
 from clinlake.models.toolkit import fit_classifier, with_probability
+from clinlake.sinks.scratch import materialize
 
 LOOKBACK_DAYS = 60
 
@@ -21,12 +22,12 @@ def stays_with_history(claims: DataFrame, diagnosis_codes: DataFrame, days: int
     Claims are first reduced to one row per patient and day. The calendar therefore bounds the windows
     and joins, however many claims one patient has.
     """
-    stays = hospital_stays(claims)
+    stays = materialize(hospital_stays(claims), "stays")
 
     def entries(df: DataFrame, date: str, claim: int, admission: int) -> DataFrame:
-        return df.select("emp_id", F.col(date).alias("day"), F.lit(claim).alias("claims"), F.lit(admission).alias("stays"))
+        return df.select("emp_id", date, F.lit(claim), F.lit(admission)).toDF("emp_id", "day", "claims", "stays")
 
-    diary = (
+    days_of_care = (
         entries(claims, "service_start", claim=1, admission=0)
         .union(entries(stays, "service_start", claim=0, admission=1))
         .union(entries(stays, "service_end", claim=0, admission=0))
@@ -34,15 +35,16 @@ def stays_with_history(claims: DataFrame, diagnosis_codes: DataFrame, days: int
         .agg(F.sum("claims").alias("claims"), F.sum("stays").alias("stays"))
     )
     by_day = Window.partitionBy("emp_id").orderBy(F.unix_date("day"))
-    before_admission = diary.select(
-        "emp_id",
-        F.col("day").alias("service_start"),
-        F.sum("claims").over(by_day.rangeBetween(-LOOKBACK_DAYS, -1)).alias("recent_claims"),
-        F.sum("stays").over(by_day.rangeBetween(-LOOKBACK_DAYS, -1)).alias("recent_stays"),
-    )
-    after_discharge = diary.select(
-        "emp_id", F.col("day").alias("service_end"), F.sum("stays").over(by_day.rangeBetween(0, days)).alias("admissions")
-    )
+    recently = by_day.rangeBetween(-LOOKBACK_DAYS, -1)
+    counts = {
+        "recent_claims": F.sum("claims").over(recently),
+        "recent_stays": F.sum("stays").over(recently),
+        "admissions": F.sum("stays").over(by_day.rangeBetween(0, days)),
+    }
+    of_inpatients = days_of_care.join(stays.select("emp_id").distinct(), "emp_id")
+    diary = materialize(of_inpatients.withColumns(counts), "diary")
+    before_admission = diary.select("emp_id", F.col("day").alias("service_start"), "recent_claims", "recent_stays")
+    after_discharge = diary.select("emp_id", F.col("day").alias("service_end"), "admissions")
     # A stay of no nights begins on its own discharge day.
     readmitted = F.col("admissions") > (stay_days() == 0).cast("int")
     return (

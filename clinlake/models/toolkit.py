@@ -30,7 +30,8 @@ def training_set(rows: DataFrame, features: Sequence[Column], label: Column) ->
     """Labelled examples, and a faint prior that keeps the fit defined with no examples or one class."""
     examples = rows.select(feature_vector(features), label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
     neutral = feature_vector([F.lit(0)] * len(features))
-    return examples.union(rows.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("double"), F.lit(0.01)))
+    both_labels = rows.sparkSession.range(2, numPartitions=1)
+    return examples.union(both_labels.select(neutral, F.col("id").cast("double"), F.lit(0.01)))
 
 
 def fit_classifier(rows: DataFrame, features: Sequence[Column], label: Column) -> LogisticRegressionModel:
@@ -38,7 +39,9 @@ def fit_classifier(rows: DataFrame, features: Sequence[Column], label: Column) -
     return regression.fit(training_set(rows, features, label))
 
 
-def with_probability(rows: DataFrame, features: Sequence[Column], model: LogisticRegressionModel, name: str) -> DataFrame:
+def with_probability(
+    rows: DataFrame, features: Sequence[Column], model: LogisticRegressionModel, name: str
+) -> DataFrame:
     scored = model.transform(rows.select("*", feature_vector(features)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 

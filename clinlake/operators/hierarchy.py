@@ -83,7 +83,8 @@ def resolve_hierarchy(df: DataFrame, node: str, parent: str, weights: Sequence[s
 
 
 def _progress(chains: DataFrame) -> Row:
-    per_ancestor = chains.where("climbing").groupBy("ancestor").agg(F.count("*").alias("size"), F.max("moved").alias("moved"))
+    climbing = chains.where("climbing")
+    per_ancestor = climbing.groupBy("ancestor").agg(F.count("*").alias("size"), F.max("moved").alias("moved"))
     return per_ancestor.agg(
         F.sum("size").alias("nodes"),
         F.count("*").alias("ancestors"),

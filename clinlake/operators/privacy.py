@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.contracts import Entity
 from clinlake.functions import privacy
 from clinlake.functions.text import once
 
@@ -30,6 +31,11 @@ def protect(df: DataFrame, columns: Sequence[str], record_id: str, salt: str) ->
     return df.withColumns(replacements).drop(*columns)
 
 
+def protect_entity(df: DataFrame, entity: Entity, salt: str) -> DataFrame:
+    """Protect the columns that the entity's contract names, hashing each with the first business key."""
+    return protect(df, entity.protected, entity.keys[0], salt)
+
+
 def mask_for_display(df: DataFrame) -> DataFrame:
     """Replace SSNs, emails and phone numbers by ``masked_`` columns that keep their familiar shape."""
     masks = {f"masked_{c}": mask(F.col(c)) for c, mask in privacy.READABLE_MASKS.items() if c in df.columns}

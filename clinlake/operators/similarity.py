@@ -35,7 +35,8 @@ def pairs_within_one_edit(df: DataFrame, row_id: str, block: str, text: str, lot
     for side in "ab":
         on = [f"text_id_{side}", f"lot_{side}"]
         # The input can be tiny while the output is large, so the number of tasks is not left to its size.
-        matches = matches.repartition(shuffle_partitions(df.sparkSession), *on).join(members.toDF(f"id_{side}", *on), on)
+        spread = matches.repartition(shuffle_partitions(df.sparkSession), *on)
+        matches = spread.join(members.toDF(f"id_{side}", *on), on)
     return matches.where((F.col("distance") == 1) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "distance"
     )

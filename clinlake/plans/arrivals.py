@@ -22,7 +22,9 @@ OUTCOMES = "notice_outcomes"
 REJECTED = "REJECTED"
 
 
-def process_arrivals(notices: DataFrame, zone: LandingZone, job: MedallionJob, bucket: str = LANDING_BUCKET) -> DataFrame:
+def process_arrivals(
+    notices: DataFrame, zone: LandingZone, job: MedallionJob, bucket: str = LANDING_BUCKET
+) -> DataFrame:
     """Return the stored outcome of every distinct notice, with the records read from its file.
 
     A rejected notice raises an alert and holds up no other. If no file is admitted, no table is touched.

@@ -25,7 +25,9 @@ UNALIGNED_FILES = "unaligned_files"
 SCHEMA_MISMATCH = "SCHEMA_MISMATCH"
 
 
-def load_new_files(zone: LandingZone, entity: Entity, lake: Lake, run: Run, formats: Sequence[str] = TEXT_FORMATS) -> None:
+def load_new_files(
+    zone: LandingZone, entity: Entity, lake: Lake, run: Run, formats: Sequence[str] = TEXT_FORMATS
+) -> None:
     """Append the records of the entity's files that are not in bronze yet, corrupt ones with their raw text.
 
     The table itself is the list of what was loaded, so no second record can get out of step with it.
@@ -82,6 +84,9 @@ def screen_headers(zone: LandingZone, entities: Sequence[Entity], lake: Lake, ru
     drift = lake.add_run(records.header_drift(zone, entities), AUDIT, "header_drift", run.id)
     accepted = zone.only(drift.where("is_accepted"))
     refused = drift.where(~F.col("is_accepted")).withColumn(REASON, F.lit(SCHEMA_MISMATCH))
-    steps = [lambda: lake.quarantine(refused, UNALIGNED_FILES, run), lambda: screen_lines(accepted, entities, lake, run)]
+    steps = [
+        lambda: lake.quarantine(refused, UNALIGNED_FILES, run),
+        lambda: screen_lines(accepted, entities, lake, run),
+    ]
     concurrently(lake.spark, lambda step: step(), steps)
     return Screening(drift, accepted)

@@ -40,7 +40,9 @@ class MedallionJob:
     run: Run
     max_files: int | None = None
 
-    def execute(self, bronze: Mapping[str, DataFrame], *, resume: bool = False, layers: Sequence[str] = (SILVER, GOLD)) -> None:
+    def execute(
+        self, bronze: Mapping[str, DataFrame], *, resume: bool = False, layers: Sequence[str] = (SILVER, GOLD)
+    ) -> None:
         """Replace the tables of ``layers``; with ``resume``, only those that this run has not finished."""
         log = RunLog(self.lake, self.run.id)
         remaining = self._remaining_steps(log) if resume else STEPS

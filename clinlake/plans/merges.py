@@ -16,7 +16,7 @@ from clinlake.contracts import Entity
 from clinlake.functions.dates import day
 from clinlake.operators import history
 from clinlake.operators.dedup import ARRIVAL
-from clinlake.operators.privacy import protect
+from clinlake.operators.privacy import protect_entity
 from clinlake.operators.quality import Gate
 from clinlake.operators.skew import NO_HOT_KEYS, HotKeys
 from clinlake.run import Run
@@ -39,7 +39,7 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
     arrival. ``period`` is ``week``, ``month``, ``quarter`` or ``year``, and is fixed for a table.
     Rejects are filed under the increment's fingerprint, so those of a repeated one replace themselves.
     """
-    masked = protect(increment.select(*entity.columns, ARRIVAL), entity.protected, entity.keys[0], run.salt)
+    masked = protect_entity(increment.select(*entity.columns, ARRIVAL), entity, run.salt)
     checked = Gate(masked).essentials(entity, run.date).check()
     details = [column for column in masked.columns if column not in (*entity.keys, ARRIVAL)]
 

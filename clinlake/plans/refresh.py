@@ -77,7 +77,8 @@ class IncrementalFact:
         table.replace(rows, touched, **_progress(tests, results, run_date))
 
         change_type = F.when(F.col("old").isNull(), "INSERT").when(F.col("new").isNull(), "DELETE").otherwise("UPDATE")
-        return changes.withColumn("row", F.coalesce("new", "old")).select("key.*", change_type.alias("change_type"), "row.*")
+        with_values = changes.withColumn("row", F.coalesce("new", "old"))
+        return with_values.select("key.*", change_type.alias("change_type"), "row.*")
 
     def _table(self, fact: DataFrame) -> SnapshotTable:
         return SnapshotTable(fact.sparkSession, self.path, fact.schema, "order_dt", regroup=True)
@@ -94,7 +95,8 @@ def _progress(tests: DataFrame, results: DataFrame, run_date: dt.date) -> dict[s
     def last_load(name: str, bronze: DataFrame) -> DataFrame:
         return bronze.agg(F.lit(name), F.max(ARRIVAL).cast("string"))
 
-    return {"run_date": run_date.isoformat(), **dict(last_load(TESTS, tests).union(last_load(RESULTS, results)).collect())}
+    last_loads = dict(last_load(TESTS, tests).union(last_load(RESULTS, results)).collect())
+    return {"run_date": run_date.isoformat(), **last_loads}
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:

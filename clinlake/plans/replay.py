@@ -66,7 +66,8 @@ class HoldingArea:
     def _judge(self, orders: DataFrame, employees: DataFrame, last_day: Column, is_known: Column) -> DataFrame:
         first_seen = employees.groupBy("emp_id").agg(F.min(ARRIVAL).alias("_known_since"))
         gate = Gate(salted_join(orders, first_seen, ["emp_id"])).dates(self.entity.dates, last_day)
-        return gate.rule(ORPHAN_KEY.format("emp_id"), ~is_known.eqNullSafe(True)).check().rows.select(*orders.columns, REASON)
+        gate.rule(ORPHAN_KEY.format("emp_id"), ~is_known.eqNullSafe(True))
+        return gate.check().rows.select(*orders.columns, REASON)
 
     def _accept(self, rows: DataFrame, run_id: str) -> None:
         self.lake.add_run(rows.select(*self.entity.columns, ARRIVAL), SILVER, f"{self.entity.name}_accepted", run_id)

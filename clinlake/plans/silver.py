@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinlake.contracts import Contracts, Entity
 from clinlake.operators.dedup import ARRIVAL
-from clinlake.operators.privacy import protect
+from clinlake.operators.privacy import protect_entity
 from clinlake.operators.quality import CORRUPT_RECORD, REASON, Checked, Gate, reject_duplicates, stack_entities
 from clinlake.operators.skew import find_hot_keys
 from clinlake.run import Run
@@ -56,18 +56,14 @@ def build_silver(
     With ``all_rules`` the silver tables of the entity's prerequisites must be in the lake already.
     """
     silver = {name: lake.read(SILVER, name) for name in entity.prerequisites} if all_rules else None
-
-    def masked(df: DataFrame) -> DataFrame:
-        return protect(df, entity.protected, entity.keys[0], run.salt)
-
     with cached(judge(bronze, entity, run, silver).rows) as rows:
         checked = Checked(rows)
-        valid = masked(checked.valid.select(*entity.columns))
+        valid = protect_entity(checked.valid.select(*entity.columns), entity, run.salt)
         layout = {"partition_by": entity.partition_by, "max_files": max_files}
         if entity.partition_by and not max_files:
             layout["dominant"] = find_hot_keys(valid, entity.partition_by, min_share=DOMINANT_SHARE)
         lake.write(valid, SILVER, entity.name, run_id=run.id, **layout)
-        lake.quarantine(masked(checked.rejected), entity.name, run)
+        lake.quarantine(protect_entity(checked.rejected, entity, run.salt), entity.name, run)
     return lake.read(SILVER, entity.name)
 
 

@@ -36,4 +36,5 @@ def build_star_schema(
 
 def claims_with_patients(lake: Lake) -> DataFrame:
     """The stored fact with its dimension rows. The unknown patient can be a hot key."""
-    return salted_join(lake.read(GOLD, FACT), lake.read(GOLD, PATIENTS), ["patient_key"], "inner", spread_by=["claim_id"])
+    fact, patients = lake.read(GOLD, FACT), lake.read(GOLD, PATIENTS)
+    return salted_join(fact, patients, ["patient_key"], "inner", spread_by=["claim_id"])

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.plans import arrivals, medallion, silver
-from clinlake.queries.dataset import DEMO, EMPLOYEES, HEALTH_RECORDS, INCIDENTS, RESULTS, SURVEYS, TESTS, Dataset, Settings
+from clinlake.queries.dataset import (
+    DEMO,
+    EMPLOYEES,
+    HEALTH_RECORDS,
+    INCIDENTS,
+    RESULTS,
+    SURVEYS,
+    TESTS,
+    Dataset,
+    Settings,
+)
 from clinlake.sinks.lake import SILVER
 
 

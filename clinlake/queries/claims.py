@@ -67,7 +67,9 @@ def claims_duplicate_billing(
     return claims.billed_again(current, max_gap_days, data.hot_keys(CLAIMS, *claims.SAME_SERVICE))
 
 
-def claims_price_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEMO, factor: float = 3) -> DataFrame:
+def claims_price_outliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, factor: float = 3
+) -> DataFrame:
     """Claims billed at over ``factor`` times the usual price of the same procedure and quantity."""
     data = Dataset(spark, data_dir, settings)
     current = data.current(CLAIMS, "provider_id", *claims.PRICE_PEERS, "billed_amount")

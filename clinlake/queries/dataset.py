@@ -76,7 +76,8 @@ class Dataset:
     def current(self, name: str, *columns: str) -> DataFrame:
         """The entity's silver rows, unmasked and computed on the fly: its key and ``columns``, or all columns."""
         entity = self.contracts[name]
-        return current_rows(self.table(name), entity, self.run.date, list(dict.fromkeys([*entity.keys, *columns])) if columns else ())
+        wanted = list(dict.fromkeys([*entity.keys, *columns])) if columns else entity.columns
+        return current_rows(self.table(name), entity, self.run.date, wanted)
 
     def hot_keys(self, name: str, *columns: str) -> HotKeys:
         """Found in the stored table, which costs a scan of these columns and no shuffle."""

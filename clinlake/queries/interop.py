@@ -62,7 +62,8 @@ def lab_results_all_sources(spark: SparkSession, data_dir: str, settings: Settin
 
 def lab_unit_standardize(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Lab values in standard units, so that results from different labs can be compared."""
-    return labs.standardize_units(Dataset(spark, data_dir, settings).current(RESULTS, "loinc_code", "result_value", "units"))
+    results = Dataset(spark, data_dir, settings).current(RESULTS, "loinc_code", "result_value", "units")
+    return labs.standardize_units(results)
 
 
 def lab_delta_check(spark: SparkSession, data_dir: str, settings: Settings = DEMO, factor: float = 5) -> DataFrame:

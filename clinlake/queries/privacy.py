@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinlake.marts import identity
 from clinlake.operators.dedup import ARRIVAL
-from clinlake.operators.privacy import REDACTION_COUNTS, mask_for_display, protect, redact
+from clinlake.operators.privacy import REDACTION_COUNTS, mask_for_display, protect_entity, redact
 from clinlake.operators.quality import stack_entities
 from clinlake.queries.dataset import DEMO, EMPLOYEES, HEALTH_RECORDS, RESULTS, Dataset, Settings
 from clinlake.sinks.lake import GOLD
@@ -16,8 +16,7 @@ from clinlake.sinks.lake import GOLD
 def phi_mask_hash(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Every employee row, old versions too, with each protected column replaced by its mask and salted hash."""
     data = Dataset(spark, data_dir, settings)
-    entity = data.contracts[EMPLOYEES]
-    return protect(data.table(EMPLOYEES), entity.protected, entity.keys[0], settings.salt)
+    return protect_entity(data.table(EMPLOYEES), data.contracts[EMPLOYEES], settings.salt)
 
 
 def phi_format_mask(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

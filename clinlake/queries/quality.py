@@ -16,12 +16,26 @@ from clinlake.operators.dedup import ARRIVAL, greatest_per_key
 from clinlake.operators.quality import REASON, REASONS, Gate, stack_entities
 from clinlake.operators.skew import NO_HOT_KEYS, with_group_totals
 from clinlake.plans.replay import HoldingArea
-from clinlake.queries.dataset import CLAIMS, DEMO, EMPLOYEES, HEALTH_RECORDS, INCIDENTS, RESULTS, SURVEYS, TESTS, Dataset, Settings
+from clinlake.queries.dataset import (
+    CLAIMS,
+    DEMO,
+    EMPLOYEES,
+    HEALTH_RECORDS,
+    INCIDENTS,
+    RESULTS,
+    SURVEYS,
+    TESTS,
+    Dataset,
+    Settings,
+)
 from clinlake.session import concurrently
 
 
 def dq_temporal(
-    spark: SparkSession, data_dir: str, settings: Settings = DEMO, columns: Sequence[str] = ("service_start", "service_end")
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEMO,
+    columns: Sequence[str] = ("service_start", "service_end"),
 ) -> DataFrame:
     """Every claim row with its verdict on whether all checked dates are present and not in the future."""
     checked = Gate(Dataset(spark, data_dir, settings).table(CLAIMS)).dates(columns, settings.run_date).check()
@@ -76,7 +90,8 @@ def dq_lifecycle(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
     """Every current test with its verdict: completed ones need a result, cancelled ones must have none."""
     data = Dataset(spark, data_dir, settings)
     gate = Gate(data.current(TESTS, "emp_id", "status"))
-    return gate.lifecycle(data.contracts[TESTS].lifecycle, data.table(RESULTS), NO_HOT_KEYS).check(keep=[quality.HAS_RESULT]).rows
+    gate.lifecycle(data.contracts[TESTS].lifecycle, data.table(RESULTS), NO_HOT_KEYS)
+    return gate.check(keep=[quality.HAS_RESULT]).rows
 
 
 def dq_contract(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -97,7 +112,8 @@ def dq_turnaround_bound(spark: SparkSession, data_dir: str, settings: Settings =
     """The results dated before their order, or later after it than the contracts allow."""
     data = Dataset(spark, data_dir, settings)
     tests, results = data.current(TESTS, "order_date"), data.current(RESULTS, "test_id", "result_date")
-    return check_turnaround(tests, results, data.contracts.max_turnaround_days, data.hot_keys(RESULTS, "test_id")).rejected
+    hot = data.hot_keys(RESULTS, "test_id")
+    return check_turnaround(tests, results, data.contracts.max_turnaround_days, hot).rejected
 
 
 def dq_patient_mismatch(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

@@ -11,7 +11,13 @@ from clinlake.marts.orders import EMPLOYEE_COLUMNS
 from clinlake.operators.skew import count_and_sum, frequent_values, salted_join
 from clinlake.queries.dataset import CLAIMS, DEMO, EMPLOYEES, RESULTS, TESTS, Dataset, Settings
 
-JOIN_KEYS = ((RESULTS, "emp_id"), (RESULTS, "test_id"), (TESTS, "emp_id"), (TESTS, "provider_name"), (CLAIMS, "provider_id"))
+JOIN_KEYS = (
+    (RESULTS, "emp_id"),
+    (RESULTS, "test_id"),
+    (TESTS, "emp_id"),
+    (TESTS, "provider_name"),
+    (CLAIMS, "provider_id"),
+)
 
 
 def skewed_aggregation(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.marts.workforce import TRACKED
 from clinlake.queries.dataset import DEMO, EMPLOYEES, RESULTS, TESTS, Dataset, Settings
 from clinlake.sources.landing import ObjectTable
 from clinlake.streaming import matching, orders, results, silver
@@ -22,7 +23,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
 def stream_silver_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Keep a masked table of current employee records up to date from their changes."""
     data = Dataset(spark, data_dir, settings)
-    columns = ["emp_id", "emp_name", "supervisor", "active", "city", "statecode", "primary_job", "masked_ssn", "ssn_hash"]
+    columns = ["emp_id", "emp_name", *TRACKED, "masked_ssn", "ssn_hash"]
     home = _home(data, "current_employees")
     return silver.current_records(data.stream(EMPLOYEES), data.contracts[EMPLOYEES], columns, data.run, home).catch_up()
 
@@ -50,10 +51,13 @@ def stream_overdue_orders(spark: SparkSession, data_dir: str, settings: Settings
     """Keep a list of overdue test orders that clears when an order is completed or cancelled."""
     data = Dataset(spark, data_dir, settings)
     entity, home = data.contracts[TESTS], _home(data, "overdue_orders")
-    return orders.overdue_orders(data.stream(TESTS), entity, settings.run_date, home, data.contracts.overdue_days).catch_up()
+    job = orders.overdue_orders(data.stream(TESTS), entity, settings.run_date, home, data.contracts.overdue_days)
+    return job.catch_up()
 
 
-def stream_dq_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEMO, threshold: float = 0.05) -> DataFrame:
+def stream_dq_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, threshold: float = 0.05
+) -> DataFrame:
     """Keep the 24-hour windows in which over ``threshold`` of the arriving test orders were rejected."""
     data = Dataset(spark, data_dir, settings)
     home = _home(data, "quality_alerts")

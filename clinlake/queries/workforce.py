@@ -64,14 +64,17 @@ def supervisor_rollup(spark: SparkSession, data_dir: str, settings: Settings = D
     return workforce.compliance_rollup(employees, tests, settings.run_date, data.contracts.overdue_days)
 
 
-def identity_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEMO, max_holders: int = 10) -> DataFrame:
+def identity_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEMO, max_holders: int = 10
+) -> DataFrame:
     """The master person index: ids linked, directly or through others, by a shared identifier."""
     return identity.master_person_index(Dataset(spark, data_dir, settings).table(EMPLOYEES), max_holders)
 
 
 def identity_fuzzy_match(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Likely double registrations: employees in one city with the same or nearly the same name."""
-    return identity.likely_double_registrations(Dataset(spark, data_dir, settings).current(EMPLOYEES, "emp_name", "city"))
+    employees = Dataset(spark, data_dir, settings).current(EMPLOYEES, "emp_name", "city")
+    return identity.likely_double_registrations(employees)
 
 
 def survey_completion(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -84,7 +87,8 @@ def survey_completion(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def survey_answer_counts(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """How often each answer was given to each question of each questionnaire."""
-    return questionnaires.answer_counts(Dataset(spark, data_dir, settings).current(SURVEYS, "survey_name", "answers_raw"))
+    surveys = Dataset(spark, data_dir, settings).current(SURVEYS, "survey_name", "answers_raw")
+    return questionnaires.answer_counts(surveys)
 
 
 def incident_rates(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

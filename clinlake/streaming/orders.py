@@ -27,7 +27,8 @@ def overdue_orders(
     deciding = entity.columns[: entity.columns.index("status") + 1]
 
     def states(rows: DataFrame) -> DataFrame:
-        return rows.where(is_usable(entity, last_day)).select(ARRIVAL, *deciding, month("order_date").alias("order_month"))
+        usable = rows.where(is_usable(entity, last_day))
+        return usable.select(ARRIVAL, *deciding, month("order_date").alias("order_month"))
 
     def overdue(rows: DataFrame, today: dt.date) -> DataFrame:
         return rows.where(clinical.is_overdue(today, overdue_days)).select(
@@ -49,7 +50,12 @@ def overdue_orders(
 
 
 def quality_alerts(
-    rows: DataFrame, entity: Entity, home: str, threshold: float = 0.05, length: str = "24 hours", every: str = "6 hours"
+    rows: DataFrame,
+    entity: Entity,
+    home: str,
+    threshold: float = 0.05,
+    length: str = "24 hours",
+    every: str = "6 hours",
 ) -> StreamJob:
     """Keep the sliding windows of arrival time in which over ``threshold`` of the rows were rejected.
 

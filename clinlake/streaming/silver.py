@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clinlake.contracts import Entity
 from clinlake.functions.dates import month
 from clinlake.operators.dedup import ARRIVAL, greatest_per_key, is_usable
-from clinlake.operators.privacy import protect
+from clinlake.operators.privacy import protect_entity
 from clinlake.operators.quality import CORRUPT_RECORD, Checked, Gate
 from clinlake.run import Run, utc_now
 from clinlake.session import cached, shuffle_partitions
@@ -32,23 +32,26 @@ def ingest_files(arrivals: ObjectTable, entity: Entity, run: Run, home: str) ->
     Rejects go to ``<home>/quarantine/<entity>``. Dates are checked against ``run.date``, so the job is
     meant to be resumed at least daily.
     """
-    records = protect(hide_raw_lines(read_records(arrivals, entity), run.salt), entity.protected, entity.keys[0], run.salt)
+    records = protect_entity(hide_raw_lines(read_records(arrivals, entity), run.salt), entity, run.salt)
     judged = Gate(records).rule(CORRUPT_RECORD, F.col(DEFECT).isNotNull()).essentials(entity, run.date).check().rows
-    values = records.drop("object_key", "last_modified", DEFECT, "line_hash").columns
+    columns = [*records.drop("object_key", "last_modified", DEFECT, "line_hash").columns, "object_key"]
 
     def accepted(rows: DataFrame) -> DataFrame:
-        return Checked(rows).valid.select(*values, "object_key", "last_modified", month("last_modified").alias("landed"))
+        return Checked(rows).valid.select(*columns, "last_modified", month("last_modified").alias("landed"))
+
+    def from_latest_file(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, entity.keys, ["last_modified"])
 
     spark = judged.sparkSession
     table = SnapshotTable(spark, f"{home}/table", accepted(judged).schema, "landed")
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch) as rows:
-            table.merge(accepted(rows), lambda both: greatest_per_key(both, entity.keys, ["last_modified"]), entity.keys)
+            table.merge(accepted(rows), from_latest_file, entity.keys)
             batch_run = replace(run, id=f"batch_{number}", started_at=utc_now())
             Lake(spark, home).quarantine(Checked(rows).rejected, entity.name, batch_run)
 
-    return StreamJob(spark, home, judged.writeStream.foreachBatch(store), lambda: table.read().select(*values, "object_key"))
+    return StreamJob(spark, home, judged.writeStream.foreachBatch(store), lambda: table.read().select(*columns))
 
 
 def current_records(
@@ -61,7 +64,7 @@ def current_records(
     batch; it defaults to the session's shuffle partitions.
     """
     spark = changes.sparkSession
-    masked = protect(changes.where(is_usable(entity, run.date)), entity.protected, entity.keys[0], run.salt)
+    masked = protect_entity(changes.where(is_usable(entity, run.date)), entity, run.salt)
     rows = masked.select(*columns, ARRIVAL)
     table = SnapshotTable(spark, f"{home}/table", rows.withColumn("bucket", F.lit(0)).schema, "bucket", regroup=True)
     buckets = table.note("buckets") or buckets or shuffle_partitions(spark)

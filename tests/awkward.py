@@ -34,7 +34,7 @@ TIMES = [
     *[dt.datetime(2025, 2, 27, 23, 59) + dt.timedelta(hours=84 * step) for step in range(36)],
 ]
 LOADS = [dt.datetime(2025, 2, 20) + dt.timedelta(hours=390 * step) for step in range(9)]
-NAMES = ["Ana Lee", " ana  LEE ", "Anna Lee", "Ana Le", "Ána Lee", "Naa Lee", "o'neil-ross 𝒳", "o'neil-ross x", "", None]
+NAMES = ["Ana Lee", " ana  LEE ", "Anna Lee", "Ana Le", "Ána Lee", "Naa Lee", "o'neil-ro 𝒳", "o'neil-ro x", "", None]
 SSNS = ["900-11-2222", "900112222", " 900 33 4444", "000-00-0000", "12", "٩٠٠-١١-٢٢٢٢", "", None]
 EMAILS = ["a.b@staff.example", " A.B@Staff.Example ", "c@mail.example", "two@at@x.example", "@x.example", "", None]
 PHONES = ["+1 (555) 010-0001", "555-010-0001", "555-0102", "911", "", None]
@@ -147,7 +147,8 @@ class Inventor:
             fields[self.random.randrange(len(fields))] = self.pick(spoilt, "", fields[0])
             line = io.StringIO()
             quoting = self.pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
-            csv.writer(line, lineterminator="", quoting=quoting).writerow(self.pick(*[fields] * 9, fields[1:], fields * 2))
+            fields = self.pick(*[fields] * 9, fields[1:], fields * 2)
+            csv.writer(line, lineterminator="", quoting=quoting).writerow(fields)
             lines += self.pick([line.getvalue()], ["", line.getvalue()])
         ending = self.pick("\n", "\r\n")
         return self.pick("", "\N{BYTE ORDER MARK}", ending) + ending.join(lines) + self.pick("", ending)
@@ -157,7 +158,8 @@ class Inventor:
         for _ in range(self.pick(1, 15)):
             changes = self.pick({}, {}, {"extra": [1, {}]}, {"result_date": "2025-03-01T00:00:00"}, {"EMP_ID": "x"})
             line = json.dumps(self.record(entity) | changes, default=str, ensure_ascii=self.pick(True, False))
-            lines.append(self.pick(*[line] * 9, line[:-9], f"[{line}]", line + line, f" {line} ", "{}", "null", " ", ""))
+            odd = [line[:-9], f"[{line}]", line + line, f" {line} ", "{}", "null", " ", ""]
+            lines.append(self.pick(*[line] * 9, *odd))
         return self.pick("\n", "\r\n").join(lines)
 
     def landing_files(self) -> pa.Table:
@@ -204,7 +206,8 @@ class Inventor:
             measured = {3: "1-1^Iron", 5: pick(*VALUES, *ESCAPED), 6: pick(*UNITS), 8: pick("N", "H", "n", "", "~H")}
             return segment("OBX", measured | {11: pick("F", "F", "C", "P", ""), 14: time(), 21: self.key("R", 450)})
 
-        kind = pick(*["ORU^R01"] * 4, "ORU", "ORUX", "oru", "ADT", *[f"ADT^A0{n}^X" for n in "111233"], pick("ADT^A11", ""))
+        movements = ["ADT", *[f"ADT^A0{event}^X" for event in "111233"], pick("ADT^A11", "")]
+        kind = pick(*["ORU^R01"] * 4, "ORU", "ORUX", "oru", *movements)
         header = segment("MSH", {1: "^~\\&", 3: pick("North", "", *ESCAPED), 6: time(), 8: kind, 9: self.key("M", 300)})
         patient = segment("PID", {3: f"{self.key('E', 3) or ''}^^^HR~X9"})
         order = segment("OBR", {2: self.key("T", 150), 4: pick("P^Panel", "P", "P^" + pick(*ESCAPED))})
@@ -228,11 +231,13 @@ class Inventor:
             return f"<component><observation>{''.join(parts)}</observation></component>"
 
         def section() -> str:
-            organizer = f'<organizer><id extension="T1"/>{observation()}<!--{pick("", "<id/>")}-->{observation()}</organizer>'
+            observations = f"{observation()}<!--{pick('', '<id/>')}-->{observation()}"
+            organizer = f'<organizer><id extension="T1"/>{observations}</organizer>'
             entries = f"<entry>{organizer}</entry>" * pick(0, 1, 2)
             return f'<component>\n <section><code code="{pick("30954-2", "8716-3")}"/>{entries}</section></component>'
 
-        patient = pick('<recordTarget><patientRole><id extension="E1"/><id extension="E2"/></patientRole></recordTarget>', "")
+        role = '<patientRole><id extension="E1"/><id extension="E2"/></patientRole>'
+        patient = pick(f"<recordTarget>{role}</recordTarget>", "")
         body = f"{patient}<component><structuredBody>{section()}{section()}</structuredBody></component>"
         text = f'<?xml version="1.0"?><ClinicalDocument xmlns="urn:hl7-org:v3">{body}</ClinicalDocument>'
         return pick(*[text] * 9, text[:-5], text + "<x/>", text.replace("Clinical", "Other"), "", None)
@@ -244,7 +249,8 @@ class Inventor:
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     invent = Inventor(seed)
-    tables = {name: invent.bronze(name, 300 if name == "employee_master" else 600) for name in invent.contracts.entities}
+    sizes = dict.fromkeys(invent.contracts.entities, 600) | {"employee_master": 300}
+    tables = {name: invent.bronze(name, size) for name, size in sizes.items()}
     tables["landing_files"] = invent.landing_files()
     tables["landing_events"] = invent.landing_events(tables["landing_files"]["object_key"].to_pylist())
     tables["hl7_messages"] = invent.feed("message_id", [invent.hl7_message() for _ in range(500)])

@@ -105,9 +105,12 @@ def test_turnaround_flags_and_priority(built):
 
 
 def test_the_fact_takes_dates_as_text_and_only_the_columns_that_it_needs(spark):
-    tests = spark.createDataFrame([("T1", "E1", "2025-02-27 09:00:00", "Ordered")], ["test_id", "emp_id", "order_date", "status"])
-    results = spark.createDataFrame([("T1", "2025-03-01 08:00:00", "Abnormal")], ["test_id", "result_date", "result_status"])
-    fact = orders.order_fact(tests, results, spark.createDataFrame([("E1", "OR")], ["emp_id", "statecode"]), DEMO.run_date)
+    def one_row(**values):
+        return spark.createDataFrame([values])
+
+    tests = one_row(test_id="T1", emp_id="E1", order_date="2025-02-27 09:00:00", status="Ordered")
+    results = one_row(test_id="T1", result_date="2025-03-01 08:00:00", result_status="Abnormal")
+    fact = orders.order_fact(tests, results, one_row(emp_id="E1", statecode="OR"), DEMO.run_date)
     assert rows(fact, "tat_days", "is_overdue", "followup_priority") == [(2.0, 1, "High")]
 
 
@@ -122,7 +125,8 @@ def test_observations_are_nested(built):
 
 
 def test_tables_are_partitioned(built):
-    for layer, name, column in [(SILVER, "test_master", "status"), (GOLD, FACT, "order_dt"), (GOLD, SUMMARY, "report_date")]:
+    partitions = {(SILVER, "test_master"): "status", (GOLD, FACT): "order_dt", (GOLD, SUMMARY): "report_date"}
+    for (layer, name), column in partitions.items():
         assert {file.parent.name.split("=")[0] for file in data_files_in(built.path(layer, name))} == {column}
 
 
@@ -167,7 +171,7 @@ def notices(spark, *keys):
 
 def test_only_admitted_files_are_loaded_and_each_once(spark, job, zone, lake):
     announced = notices(spark, "test_master/orders.csv", "test_master/orders.csv", "lab_results/missing.csv")
-    outcomes = rows(arrivals.process_arrivals(announced, zone, job), "event_id", "outcome", "records_read", "records_corrupt")
+    outcomes = rows(arrivals.process_arrivals(announced, zone, job).drop("object_key", "error"))
     assert outcomes == [(0, "SUCCESS", 5, 1), (1, "SUCCESS", 5, 1), (2, "REJECTED", None, None)]
     assert rows(lake.read_runs(AUDIT, arrivals.ALERTS), "event_id", "status_code") == [(2, 404)]
     assert lake.read_runs(QUARANTINE, "test_master").count() == 2

@@ -32,7 +32,7 @@ def all_texts(parts, longest):
 @pytest.mark.parametrize(
     "data_type, accepted, refused",
     [
-        (T.DoubleType(), {"-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0}, [" 1", "1d", "NaN", "1e999", ".", "1\n"]),
+        (T.DoubleType(), {"+.5": 0.5, "-5.": -5.0, "1E3": 1000.0}, [" 1", "1d", "NaN", "1e999", ".", "1\n"]),
         (T.IntegerType(), {"+007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "٣", "", None]),
         (T.BooleanType(), {"TRUE": True, "false": False}, ["yes", "1"]),
         (T.DateType(), {"2024-02-29": dt.date(2024, 2, 29)}, ["2025-02-29", "2025-1-1", "2025"]),
@@ -66,7 +66,8 @@ def test_header_names_are_normalised(spark):
 
 def test_only_a_single_whole_object_is_json(either_session):
     schema = T.MapType(T.StringType(), T.StringType())
-    refused = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{}', "{}],[{}", '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", " "]
+    refused = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{}', "{}],[{}", '[{"a": 1}]']
+    refused += ["{'a': 1}", '{"a": NaN}', "null", " "]
     cases = {' {"a": "\\u00e9"} ': {"a": "é"}, "{}": {}} | dict.fromkeys(refused)
     assert_maps(either_session, lambda value: formats.json_object(value, schema), cases)
 

@@ -4,7 +4,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinlake.operators.components import connected_components
 from clinlake.operators.hierarchy import resolve_hierarchy
@@ -33,7 +32,7 @@ def test_hierarchy(either_session):
             chain.append(bosses[chain[-1]])
         chains[node] = chain
 
-    table = either_session.createDataFrame(list(parents.items()), "id long, boss long").withColumn("weight", F.col("id"))
+    table = either_session.createDataFrame([(n, p, n) for n, p in parents.items()], "id long, boss long, weight long")
     hierarchy = resolve_hierarchy(table, "id", "boss", ["weight"])
     assert rows(hierarchy.rooted) == sorted((n, c[-1], len(c) - 1) for n, c in chains.items() if c[-1] not in bosses)
     trapped = [(node, bosses[chain[-1]] == node) for node, chain in chains.items() if chain[-1] in bosses]
@@ -65,7 +64,8 @@ def test_empty_graphs(spark):
 def edits(left, right):
     if not left or not right:
         return len(left + right)
-    return min(edits(left[1:], right[1:]) + (left[0] != right[0]), edits(left[1:], right) + 1, edits(left, right[1:]) + 1)
+    replaced = edits(left[1:], right[1:]) + (left[0] != right[0])
+    return min(replaced, edits(left[1:], right) + 1, edits(left, right[1:]) + 1)
 
 
 @pytest.mark.parametrize("lot_size", [2, 1_000])

@@ -69,9 +69,11 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, tmp_path, contracts
         times = {column: F.concat(F.lit("2025-06-"), column).cast("timestamp_ntz") for column in given.columns[-2:]}
         return spark.createDataFrame([], contracts[name].schema).unionByName(given.withColumns(times), True)
 
-    orders = [("same", "Completed", 1, 9), ("moved", "Completed", 2, 9), ("moved", "Completed", 3, 11), ("aging", "Ordered", 8, 9)]
+    orders = [("same", "Completed", 1, 9), ("aging", "Ordered", 8, 9)]
+    orders += [("moved", "Completed", 2, 9), ("moved", "Completed", 3, 11)]
     tests = bronze("test_master", ["test_id", "status", "order_date"], [*orders, ("gains", "Completed", 4, 9)])
-    results = bronze("lab_results", ["result_id", "test_id", "result_date"], [("R1", "moved", 5, 9), ("R1", "gains", 5, 12)])
+    reports = [("R1", "moved", 5, 9), ("R1", "gains", 5, 12)]
+    results = bronze("lab_results", ["result_id", "test_id", "result_date"], reports)
     fact, known = IncrementalFact(str(tmp_path), contracts), F.day("ingest_ts") <= 10
     table = fact.rebuild(tests.where(known), results.where(known), dt.date(2025, 6, 10))
     before = table.manifest()["partitions"]
@@ -114,9 +116,10 @@ def test_a_replay_moves_each_released_row_once(spark, awkward_dir, lake, contrac
 
 def test_the_claims_marts_agree_with_their_reports(spark, awkward_dir, lake):
     data = Dataset(spark, awkward_dir, DEMO)
-    star_schema.build_star_schema(data.current("claims"), data.current("employee_master"), data.table("providers"), lake)
+    employees = data.current("employee_master")
+    star_schema.build_star_schema(data.current("claims"), employees, data.table("providers"), lake)
     assert_same_rows(lake.read(GOLD, "claims_cost"), claims.claims_cost(spark, awkward_dir))
     assert_same_rows(lake.read(GOLD, "readmissions"), claims.readmissions(spark, awkward_dir))
     patients = lake.read(GOLD, star_schema.PATIENTS)
-    assert patients.count() == data.current("employee_master").count() + 1
+    assert patients.count() == employees.count() + 1
     assert {"ssn", "email", "phone_number"}.isdisjoint(patients.columns)

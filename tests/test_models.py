@@ -30,7 +30,8 @@ def stored_model(lake_path):
 
 def area_under_roc(scored):
     negatives = sorted(score for _, label, score in scored if label == 0)
-    beaten = [bisect_left(negatives, score) + bisect_right(negatives, score) for _, label, score in scored if label == 1]
+    positives = [score for _, label, score in scored if label == 1]
+    beaten = [bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives]
     return mean(beaten) / (2 * len(negatives))
 
 
@@ -50,7 +51,8 @@ def test_readmission_risks(spark, large_sample_dir, settings, tmp_path):
     assert area_under_roc(rows(scores)) >= 0.6
 
     data = Dataset(spark, large_sample_dir, settings)
-    stays = stays_with_history(data.current("claims"), data.table("diagnosis_codes")).join(scores, "claim_id", "left_semi")
+    stays = stays_with_history(data.current("claims"), data.table("diagnosis_codes"))
+    stays = stays.join(scores, "claim_id", "left_semi")
     without_labels = ReadmissionModel.load(stored_model(tmp_path)[0]).score(stays.drop("readmitted"))
     assert_same_rows(without_labels.select("claim_id", "risk_score"), scores.drop("readmitted"))
 
@@ -68,7 +70,8 @@ def test_turnaround_predictions(spark, sample_dir, settings, tmp_path):
 
 
 def test_every_claim_and_test_gets_a_score_however_dirty(strained, awkward_dir):
-    frauds, waits = rows(models.claims_fraud_model(strained, awkward_dir)), rows(models.turnaround_model(strained, awkward_dir))
+    frauds = rows(models.claims_fraud_model(strained, awkward_dir))
+    waits = rows(models.turnaround_model(strained, awkward_dir))
     claims = [c["claim_id"] for c in shared_rows(awkward_dir, "silver_claims") if str(c["service_start"]) >= "2025-05"]
     tests = [t["test_id"] for t in shared_rows(awkward_dir, "silver_tests") if str(t["order_date"]) >= "2025-04"]
     assert [key for key, _, score in frauds if 0 <= score <= 1] == sorted(claims)
@@ -81,11 +84,10 @@ def test_readmission_labels(strained, awkward_dir):
         patient, start, end = stay = claim["emp_id"], claim["service_start"], claim["service_end"]
         if claim["claim_type"] == "Inpatient" and None not in stay and start <= end:
             claim_ids[stay].append(claim["claim_id"])
-    expected = Counter(
-        (min(ids), any(other != stay and other[0] == stay[0] and 0 <= (other[1] - stay[2]).days <= 30 for other in claim_ids))
-        for stay, ids in claim_ids.items()
-        if stay[2].month in (4, 5)
-    )
+    expected = Counter()
+    for stay, ids in claim_ids.items():
+        gaps = [(other[1] - stay[2]).days for other in claim_ids if other != stay and other[0] == stay[0]]
+        expected[min(ids), any(0 <= gap <= 30 for gap in gaps)] += 1
     scored = rows(models.readmission_risk_model(strained, awkward_dir))
     assert Counter((key, label) for key, label, score in scored if 0 <= score <= 1) == expected
 

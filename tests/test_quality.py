@@ -45,7 +45,8 @@ def test_lifecycle_gives_each_test_one_verdict(spark):
     results = spark.createDataFrame(reported, "test_id string, result_date date")
     checked = Gate(tests).lifecycle(Lifecycle("results"), results).check()
     assert rows(checked.valid) == [("open", None), ("two", "Completed")]
-    assert rows(checked.rejected, "test_id", REASON) == [(key, "LIFECYCLE_ERROR") for key in ("late", "none", "undated")]
+    expected = [(key, "LIFECYCLE_ERROR") for key in ("late", "none", "undated")]
+    assert rows(checked.rejected, "test_id", REASON) == expected
 
 
 def test_all_failures_are_listed_in_rule_order(spark):

@@ -90,7 +90,8 @@ def test_count_and_sum_equals_a_plain_aggregation(skewed, salt_buckets):
 def test_group_totals_equal_a_window(skewed, uncoalesced):
     totals = {"size": F.count("*"), "least": F.min("value")}
     spread = skew.with_group_totals(skewed, ["key"], **totals)
-    assert_same_rows(spread, skewed.withColumns({n: total.over(Window.partitionBy("key")) for n, total in totals.items()}))
+    whole_group = Window.partitionBy("key")
+    assert_same_rows(spread, skewed.withColumns({name: total.over(whole_group) for name, total in totals.items()}))
 
 
 def test_looking_along_a_key_equals_a_window(skewed):
@@ -139,10 +140,10 @@ def test_as_of_join(either_session):
         event_time="time",
         state_time="since",
     )
-    expected = [
-        (event, *max(((since, n) for n, k, since in states if key and k == key and since <= time), default=(None, None)))
-        for event, key, time in events
-    ]
+    expected = []
+    for event, key, time in events:
+        known = [(since, state) for state, k, since in states if key and k == key and since <= time]
+        expected.append((event, *max(known, default=(None, None))))
     assert rows(joined, "event", "since", "state") == expected
 
 

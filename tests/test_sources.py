@@ -79,7 +79,8 @@ def test_parquet_files_take_the_declared_columns(spark, tmp_path, contracts):
 def test_notices_are_judged_from_metadata(spark, tmp_path):
     for name, size in {"empty.csv": 0, "short.csv": 31, "enough.HL7": 32, "a.csv.gz": 99}.items():
         (tmp_path / name).write_text("x" * size)
-    expected = {"empty.csv": 422, "short.csv": 422, "enough.HL7": 200, "a.csv.gz": 422, "x/.csv": 422, "no.csv": 404, "": 400}
+    expected = {"enough.HL7": 200, "no.csv": 404, "": 400}
+    expected |= dict.fromkeys(["empty.csv", "short.csv", "a.csv.gz", "x/.csv"], 422)
     notices = spark.createDataFrame(list(enumerate(expected)), "event_id long, object_key string")
     verdicts = validate_notices(notices.withColumn("bucket_name", F.lit("")), Folder(spark, str(tmp_path)).objects())
     assert dict(rows(verdicts, "object_key", "status_code")) == expected
@@ -96,7 +97,9 @@ def feed(spark, id_column, payloads):
 
 
 def test_each_observation_takes_the_nearest_earlier_order(spark):
-    message = "MSH|^~\\&|||||||ORU\rOBX|1||||a\nOBR|1|T1\r\nOBR|2|T2\rOBX|1||||b\rNTE|OBX|\rOBR|3\rPID|1||E1\rOBX|1||||c"
+    message = (
+        "MSH|^~\\&|||||||ORU\rOBX|1||||a\nOBR|1|T1\r\nOBR|2|T2\rOBX|1||||b\rNTE|OBX|\rOBR|3\rPID|1||E1\rOBX|1||||c"
+    )
     messages = feed(spark, "message_id", [message, "MSH|^~|" + message, None])
     found = rows(hl7.lab_results(messages), "obx_no", "test_id", "emp_id", "result_value")
     assert found == [(1, None, "E1", "a"), (2, "T2", "E1", "b"), (3, None, "E1", "c")]
@@ -106,7 +109,8 @@ def test_each_observation_takes_the_nearest_earlier_order(spark):
 def test_documents_must_be_well_formed_and_cannot_reach_outside(spark, tmp_path):
     def document(value, prolog=""):
         text = f"<v:value>{value}</v:value>"
-        for name in ("observation", "component", "organizer", "entry", "section", "component", "structuredBody", "component"):
+        path = "component/structuredBody/component/section/entry/organizer/component/observation"
+        for name in reversed(path.split("/")):
             text = f'<v:{name}><v:code code="30954-2"/>{text}</v:{name}>'
         return f'{prolog}<v:ClinicalDocument xmlns:v="urn:hl7-org:v3">{text}</v:ClinicalDocument>'
 

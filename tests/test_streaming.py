@@ -38,7 +38,8 @@ def test_cuts_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch
             [arrival] = {"ingest_ts", "received_ts", "last_modified"}.intersection(whole.column_names)
             size = len(whole) // 3 + 1
             (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
-            pq.write_table(whole.sort_by([(arrival, "descending")]).slice(third * size, size), folder / f"{third}.parquet")
+            latest_first = whole.sort_by([(arrival, "descending")])
+            pq.write_table(latest_first.slice(third * size, size), folder / f"{third}.parquet")
         return ready_made()[name](spark, str(tmp_path), settings)
 
     def commit_and_stop(*arguments):
@@ -83,8 +84,9 @@ def test_an_order_turns_overdue_as_time_passes_and_clears_when_completed(spark,
 
     def overdue_after(test_id, status, day):
         row = (test_id, status, dt.datetime(2025, 6, 1), dt.datetime(2025, 6, day))
-        given = spark.createDataFrame([row], "test_id string, status string, order_date timestamp_ntz, ingest_ts timestamp_ntz")
-        spark.createDataFrame([], entity.schema).unionByName(given, True).coalesce(1).write.parquet(source, mode="append")
+        schema = "test_id string, status string, order_date timestamp_ntz, ingest_ts timestamp_ntz"
+        order = spark.createDataFrame([], entity.schema).unionByName(spark.createDataFrame([row], schema), True)
+        order.coalesce(1).write.parquet(source, mode="append")
         job = orders.overdue_orders(parquet_stream(spark, source), entity, DEMO.run_date, str(tmp_path / "home"))
         return rows(job.catch_up(), "test_id", "days_open")
 
