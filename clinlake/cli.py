@@ -1,4 +1,4 @@
-"""The command line: run the batch job on a folder of files, or any ready-made query on a folder of tables."""
+"""Run the batch job on a folder of files, a ready-made query on a folder of tables, or a compaction."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pathlib import Path
 from clinlake.plans.medallion import run_medallion
 from clinlake.queries import Settings, ready_made
 from clinlake.run import utc_now
-from clinlake.session import build_session
+from clinlake.session import build_session, overridden
+from clinlake.sinks.compaction import compact
+from clinlake.sinks.tables import TARGET_FILE_BYTES
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -59,6 +61,14 @@ def _query(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    # Folder names are copied as they are, so that "007" does not become "7".
+    settings = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+    spark = build_session(master=options.master)
+    with overridden(spark, settings):
+        compact(spark.read.parquet(options.source), options.target, options.partition_by, options.file_bytes)
+
+
 def _read_salt(path: str) -> str:
     try:
         salt = Path(path).read_text(encoding="utf-8").strip()
@@ -70,13 +80,14 @@ def _read_salt(path: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="a Spark master URL; default: that of spark-submit")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     # A file keeps the secret out of shell histories and process listings.
     common.add_argument("--salt-file", dest="salt", type=_read_salt, required=True, help="holds the secret salt")
     common.add_argument("--run-date", type=dt.date.fromisoformat, default=utc_now().date(), help="default: today")
     common.add_argument("--contracts", help="a YAML contract file; default: the standard contracts")
     common.add_argument("--max-files", type=int, help="limits the files of each table")
-    common.add_argument("--master", help="a Spark master URL; default: that of spark-submit")
 
     parser = argparse.ArgumentParser(prog="clinlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -95,4 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
     query.add_argument("--corporate-domain", action="append", default=[], help="a mail domain of the employer")
     query.set_defaults(command=_query)
+
+    compaction = commands.add_parser("compact", parents=[session], help="copy a table into files of an even size")
+    compaction.add_argument("source", help="a Parquet table, which is left as it is")
+    compaction.add_argument("target", help="a new folder")
+    compaction.add_argument("--partition-by", nargs="+", default=[], help="the table's partition columns")
+    compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="default: 128 MB")
+    compaction.set_defaults(command=_compact)
     return parser

@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.contracts import Contracts, load_contracts
+from clinlake.contracts import Contracts, Entity, load_contracts
 from clinlake.marts import fhir, orders
 from clinlake.operators.dedup import ARRIVAL
 from clinlake.plans.run_log import PENDING, SUCCESS, RunLog
@@ -25,6 +25,8 @@ from clinlake.sources.records import read_records
 
 EMPLOYEES, TESTS, RESULTS = ENTITIES = ("employee_master", "test_master", "lab_results")
 FACT, SUMMARY, OBSERVATIONS = GOLD_TABLES = ("fact_test_order", "health_summary_output", "fhir_observations")
+# Silver tables are partitioned like this unless their contract says otherwise.
+SILVER_PARTITIONS = {EMPLOYEES: [], TESTS: ["status"], RESULTS: []}
 GOLD_PARTITIONS = {FACT: ["order_dt"], SUMMARY: ["report_date"], OBSERVATIONS: []}
 
 # Each step's tables are written side by side, from the stored tables of earlier steps.
@@ -55,7 +57,7 @@ class MedallionJob:
             layer, name = table
             with log.stage(f"{layer}.{name}"):
                 if layer == SILVER:
-                    build_silver(bronze[name], self.contracts[name], self.lake, self.run, max_files=self.max_files)
+                    build_silver(bronze[name], self._entity(name), self.lake, self.run, max_files=self.max_files)
                 else:
                     options = {"partition_by": GOLD_PARTITIONS[name], "max_files": self.max_files}
                     self.lake.write(self._gold(name), GOLD, name, run_id=self.run.id, **options)
@@ -72,14 +74,20 @@ class MedallionJob:
         then: Callable[[Mapping[str, DataFrame]], DataFrame] | None = None,
     ) -> DataFrame:
         """Run on landed files, parsing each once. Returns the stored summary, or ``then(parsed records)``."""
+
+        def parsed(name: str) -> DataFrame:
+            return read_records(zone, self._entity(name)).withColumnRenamed("last_modified", ARRIVAL)
+
         with ExitStack() as held:
-            bronze = {}
-            for name in ENTITIES:
-                records = read_records(zone, self.contracts[name]).withColumnRenamed("last_modified", ARRIVAL)
-                bronze[name] = held.enter_context(cached(records))
+            records = concurrently(self.lake.spark, parsed, ENTITIES)
+            bronze = {name: held.enter_context(cached(frame)) for name, frame in zip(ENTITIES, records)}
             self.execute(bronze, resume=resume)
             return then(bronze) if then else self.lake.read(GOLD, SUMMARY)
 
+    def _entity(self, name: str) -> Entity:
+        entity = self.contracts[name]
+        return replace(entity, partition_by=entity.partition_by or SILVER_PARTITIONS[name])
+
     def _remaining_steps(self, log: RunLog) -> Sequence[tuple[str, Sequence[str]]]:
         """The first step's unfinished tables, and all steps after it, since those read them."""
         for index, (layer, names) in enumerate(STEPS):

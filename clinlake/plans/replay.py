@@ -46,8 +46,11 @@ class HoldingArea:
         with cached(self._judge(arrivals, employees, day(ARRIVAL), F.col("_known_since") <= F.col(ARRIVAL))) as judged:
             self._accept(Checked(judged).valid, run.id)
             stamp = {FIRST_REASON: F.col(REASON), "quarantine_ts": run.timestamp(), "run_id": F.lit(run.id)}
-            earlier = quarantine.read().where(F.col("run_id") != run.id)
-            quarantine.replace(earlier.unionByName(Checked(judged).rejected.withColumns(stamp)))
+            rejects, is_own = Checked(judged).rejected.withColumns(stamp), F.col("run_id") == run.id
+            if quarantine.read().where(is_own).isEmpty():
+                quarantine.append(rejects)
+            else:
+                quarantine.replace(quarantine.read().where(~is_own).unionByName(rejects))
 
     def replay(self, employees: DataFrame, today: dt.date) -> DataFrame:
         """Judge the held rows again, and return each with its ``replay_reason`` and whether it was ``released``.
@@ -76,4 +79,4 @@ class HoldingArea:
         schema = T.StructType(list(self.entity.schema)).add(ARRIVAL, T.TimestampNTZType())
         schema.add(FIRST_REASON, "string").add(REASON, "string").add("quarantine_ts", T.TimestampNTZType())
         path = self.lake.path(QUARANTINE, f"{self.entity.name}_held")
-        return SnapshotTable(self.lake.spark, path, schema.add("run_id", "string"))
+        return SnapshotTable(self.lake.spark, path, schema.add("run_id", "string"), regroup=True)

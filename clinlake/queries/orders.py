@@ -65,10 +65,9 @@ def gold_sql(
 ) -> DataFrame:
     """Store and register the fact, then report on a range of order days in SQL, reading only those days."""
     data = Dataset(spark, data_dir, settings)
-    path = data.lake.path(GOLD, FACT)
+    path = data.lake.write(_fact(data), GOLD, FACT, partition_by=GOLD_PARTITIONS[FACT], max_files=settings.max_files)
     # One session can serve several lakes, so the name says which.
     name = f"{FACT}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    data.lake.write(_fact(data), GOLD, FACT, partition_by=GOLD_PARTITIONS[FACT], max_files=settings.max_files)
     register_table(spark, name, path, GOLD_PARTITIONS[FACT])
     return spark.sql(STATE_AND_TEST_REPORT, {"fact": name, "first_day": first_day, "last_day": last_day})
 

@@ -32,9 +32,10 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.path(layer, name))
 
-    def write(self, df: DataFrame, layer: str, name: str, **options) -> None:
-        """Store a table. The options are those of :func:`clinlake.sinks.tables.write_table`."""
-        tables.write_table(df, self.path(layer, name), **options)
+    def write(self, df: DataFrame, layer: str, name: str, **options) -> str:
+        """Store a table and return its path. The options are those of :func:`clinlake.sinks.tables.write_table`."""
+        tables.write_table(df, path := self.path(layer, name), **options)
+        return path
 
     def publish(self, df: DataFrame, layer: str, name: str, **options) -> DataFrame:
         """Store a table and return it as stored, so that what follows does not compute it again."""

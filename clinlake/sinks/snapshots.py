@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from clinlake.operators.skew import fits_broadcast, lookup_join
 from clinlake.sinks import files
 from clinlake.sinks.scratch import materialize
-from clinlake.sinks.tables import NULL_PARTITION, read_parquet, write_parquet
+from clinlake.sinks.tables import NULL_PARTITION, UnfinishedTableError, read_parquet, write_parquet
 
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 64
@@ -44,12 +44,16 @@ class SnapshotTable:
         if self.partition_by and not isinstance(self.schema[self.partition_by].dataType, allowed):
             raise ValueError(f"cannot partition by {self.partition_by}: it is no date, integer or boolean")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> SnapshotTable:
+        """An existing table, with the schema and partitioning that it was last written with."""
+        if not (manifest := _newest_manifest(spark, path)):
+            raise UnfinishedTableError(f"there is no finished table at {path}")
+        return cls(spark, path, T.StructType.fromJson(manifest["schema"]), manifest["partition_by"])
+
     def manifest(self) -> dict[str, Any]:
         """The newest ``version``, the folders of its ``partitions`` and the ``notes`` stored with it."""
-        for name in reversed(files.child_names(self.spark, f"{self.path}/_versions")):
-            if manifest := files.read_json(self.spark, f"{self.path}/_versions/{name}"):
-                return manifest
-        return {"version": 0, "partitions": {}, "notes": {}}
+        return _newest_manifest(self.spark, self.path) or {"version": 0, "partitions": {}, "notes": {}}
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that was stored together with the current rows, such as how far a job had got."""
@@ -135,7 +139,13 @@ class SnapshotTable:
         taken = files.child_names(self.spark, f"{self.path}/_versions")
         version = int(taken[-1].removesuffix(".json")) + 1 if taken else 1
         partitions = {**kept, **{value: [*kept.get(value, []), folder] for value, folder in written.items()}}
-        manifest = {"version": version, "partitions": partitions, "notes": notes}
+        manifest = {
+            "version": version,
+            "schema": self.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "partitions": partitions,
+            "notes": notes,
+        }
         files.write_json(self.spark, f"{self.path}/_versions/{version:012}.json", manifest, overwrite=False)
 
     def _partitions_in(self, snapshot: str) -> dict[str, str]:
@@ -144,3 +154,10 @@ class SnapshotTable:
         prefix = f"{self.partition_by}="
         names = files.child_names(self.spark, f"{self.path}/{snapshot}")
         return {name.removeprefix(prefix): f"{snapshot}/{name}" for name in names if name.startswith(prefix)}
+
+
+def _newest_manifest(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    for name in reversed(files.child_names(spark, f"{path}/_versions")):
+        if manifest := files.read_json(spark, f"{path}/_versions/{name}"):
+            return manifest
+    return None

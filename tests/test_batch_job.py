@@ -13,6 +13,7 @@ from clinlake.marts import orders
 from clinlake.plans import arrivals, bronze, medallion
 from clinlake.plans.medallion import FACT, OBSERVATIONS, SUMMARY, MedallionJob
 from clinlake.plans.run_log import RunLog
+from clinlake.plans.silver import build_silver
 from clinlake.queries import DEMO, Dataset, batch, ready_made
 from clinlake.sinks.lake import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Lake
 from clinlake.sources.landing import Folder
@@ -200,6 +201,8 @@ def test_bronze_loads_no_file_twice(either_session, tmp_path, contracts, run):
     loads = Counter(rows(stored, "batch_id", "source_file"))
     assert loads == {("first", "test_master/orders.csv"): 5, ("second", "test_master/more.json"): 1}
     assert rows(stored.select("corrupt_record").dropna()) == [(FILES["test_master/orders.csv"][-1],)]
+    assert build_silver(stored, contracts["test_master"], lake, run).count() == 3
+    assert "corrupt_record" not in lake.read_runs(QUARANTINE, "test_master").columns
 
 
 def test_a_file_that_cannot_be_aligned_holds_up_no_other(zone, tmp_path, lake, contracts, run):

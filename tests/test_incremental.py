@@ -1,6 +1,7 @@
 """However its input is cut, ordered or repeated, a maintained table must equal one built from all rows at once."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,7 +106,9 @@ def test_a_refreshed_fact_equals_a_rebuilt_one(strained, awkward_dir, tmp_path,
 def test_a_replay_moves_each_released_row_once(spark, awkward_dir, lake, contracts, run, stopped_commit):
     data, area = Dataset(spark, awkward_dir, DEMO), HoldingArea(lake, contracts["test_master"])
     tests, employees = data.table("test_master").drop("batch_id"), data.table("employee_master")
-    area.admit(tests, employees, run)
+    early, late = tests.where("ingest_ts < '2025-05-01'"), tests.where("ingest_ts >= '2025-05-01'")
+    for orders, run_id in [(early, "early"), (late, "late"), (early, "early")]:
+        area.admit(orders, employees, replace(run, id=run_id))
     stopped_commit(lambda: area.replay(employees, run.date))
     replayed = area.replay(employees, run.date)
     assert not replayed.where("released").isEmpty()

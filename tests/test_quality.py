@@ -1,4 +1,4 @@
-"""Quality gates and deduplication."""
+"""Quality gates, deduplication and masking. The identifiers here are made up for the tests."""
 
 import datetime as dt
 import re
@@ -94,7 +94,6 @@ def test_current_rows_are_filtered_at_the_scan_and_thinned_before_the_shuffle(sp
 
 
 def test_protecting_leaves_no_clear_column(spark):
-    # The number is made up for the test.
     people = spark.createDataFrame([("E1", "900-11-2222")], "emp_id string, ssn string")
     protected = protect(people, ["ssn", "email"], "emp_id", "pepper").first().asDict()
     assert list(protected) == ["emp_id", "masked_ssn", "ssn_hash"]

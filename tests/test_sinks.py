@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clinlake import cli
 from clinlake.session import concurrently, overridden
 from clinlake.sinks import scratch, snapshots
 from clinlake.sinks.catalog import register_table
@@ -152,3 +153,17 @@ def test_overlapping_writes_restore_the_session_settings(spark, lake):
     before, frame = spark.conf.getAll, spark.range(4).selectExpr("id", "id AS part")
     concurrently(spark, lambda name: lake.publish(frame, GOLD, name, partition_by=["part"]), "abcdef")
     assert spark.conf.getAll == before
+
+
+def test_a_snapshot_table_opens_from_its_path_alone(spark, table, numbers, tmp_path):
+    assert_same_rows(SnapshotTable.open(spark, table.path).read(), numbers)
+    with pytest.raises(UnfinishedTableError):
+        SnapshotTable.open(spark, str(tmp_path / "nothing"))
+
+
+def test_the_command_line_compacts_and_keeps_partition_names(spark, tmp_path):
+    frame = spark.range(50, numPartitions=5).selectExpr("id", "if(id % 2 = 0, '007', NULL) AS site")
+    frame.write.partitionBy("site").parquet(f"{tmp_path}/old")
+    cli.main(["compact", f"{tmp_path}/old", f"{tmp_path}/new", "--partition-by", "site"])
+    assert_same_rows(read_table(spark, f"{tmp_path}/new"), frame)
+    assert (len(data_files_in(tmp_path / "old")), len(data_files_in(tmp_path / "new"))) == (10, 2)

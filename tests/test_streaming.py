@@ -1,4 +1,7 @@
-"""A stream that is cut up, reordered, stopped and resumed must end like one that was not."""
+"""A stream that is cut up, reordered, stopped and resumed must end like one that was not.
+
+The identifiers and broken lines here are made up for the tests.
+"""
 
 import datetime as dt
 from dataclasses import replace
