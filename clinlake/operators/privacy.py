@@ -19,6 +19,9 @@ REDACTIONS = (
 )
 REDACTION_COUNTS = [name for name, *_ in REDACTIONS]
 
+_MASK = "masked_{}"
+_HASH = "{}_hash"
+
 
 def protect(df: DataFrame, columns: Sequence[str], record_id: str, salt: str) -> DataFrame:
     """Replace each of ``columns`` that the table has by ``masked_<column>`` and ``<column>_hash``."""
@@ -26,8 +29,8 @@ def protect(df: DataFrame, columns: Sequence[str], record_id: str, salt: str) ->
     for column in columns:
         if column in df.columns:
             value = F.col(column).cast("string")
-            replacements[f"masked_{column}"] = privacy.mask_tail(value)
-            replacements[f"{column}_hash"] = privacy.record_hash(F.col(record_id), value, salt)
+            replacements[_MASK.format(column)] = privacy.mask_tail(value)
+            replacements[_HASH.format(column)] = privacy.record_hash(F.col(record_id), value, salt)
     return df.withColumns(replacements).drop(*columns)
 
 
@@ -36,9 +39,15 @@ def protect_entity(df: DataFrame, entity: Entity, salt: str) -> DataFrame:
     return protect(df, entity.protected, entity.keys[0], salt)
 
 
+def protected_columns(entity: Entity) -> list[str]:
+    """The entity's columns as :func:`protect_entity` leaves them."""
+    replacements = [name.format(column) for column in entity.protected for name in (_MASK, _HASH)]
+    return [column for column in entity.columns if column not in entity.protected] + replacements
+
+
 def mask_for_display(df: DataFrame) -> DataFrame:
     """Replace SSNs, emails and phone numbers by ``masked_`` columns that keep their familiar shape."""
-    masks = {f"masked_{c}": mask(F.col(c)) for c, mask in privacy.READABLE_MASKS.items() if c in df.columns}
+    masks = {_MASK.format(c): mask(F.col(c)) for c, mask in privacy.READABLE_MASKS.items() if c in df.columns}
     return df.withColumns(masks).drop(*privacy.READABLE_MASKS)
 
 

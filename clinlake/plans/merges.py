@@ -16,12 +16,13 @@ from clinlake.contracts import Entity
 from clinlake.functions.dates import day
 from clinlake.operators import history
 from clinlake.operators.dedup import ARRIVAL
-from clinlake.operators.privacy import protect_entity
-from clinlake.operators.quality import Gate
+from clinlake.operators.privacy import protect_entity, protected_columns
+from clinlake.operators.quality import REASON
 from clinlake.operators.skew import NO_HOT_KEYS, HotKeys
 from clinlake.run import Run
 from clinlake.sinks.lake import SILVER, Lake
 from clinlake.sinks.snapshots import SnapshotTable
+from clinlake.sources.records import gate_for
 
 # Records are filed under the period in which they were first seen. Corrections mostly concern recent
 # records, so old partitions are seldom touched.
@@ -39,9 +40,9 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
     arrival. ``period`` is ``week``, ``month``, ``quarter`` or ``year``, and is fixed for a table.
     Rejects are filed under the increment's fingerprint, so those of a repeated one replace themselves.
     """
-    masked = protect_entity(increment.select(*entity.columns, ARRIVAL), entity, run.salt)
-    checked = Gate(masked).essentials(entity, run.date).check()
-    details = [column for column in masked.columns if column not in (*entity.keys, ARRIVAL)]
+    checked = gate_for(protect_entity(increment, entity, run.salt), run.salt).essentials(entity, run.date).check()
+    columns = protected_columns(entity)
+    details = [column for column in columns if column not in entity.keys]
 
     def combine(rows: DataFrame) -> DataFrame:
         reduced = rows.groupBy(*entity.keys).agg(
@@ -51,9 +52,10 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
         )
         return reduced.select(*entity.keys, "latest.*", FIRST_ARRIVAL, COHORT)
 
-    arrived = checked.valid.withColumns({FIRST_ARRIVAL: F.col(ARRIVAL), COHORT: _cohort(ARRIVAL, period)})
+    bookkeeping = {FIRST_ARRIVAL: F.col(ARRIVAL), COHORT: _cohort(ARRIVAL, period)}
+    arrived = checked.valid.select(*columns, ARRIVAL).withColumns(bookkeeping)
     table = SnapshotTable(lake.spark, lake.path(SILVER, f"{entity.name}_current"), arrived.schema, COHORT)
-    fingerprint = _fingerprint(masked)
+    fingerprint = _fingerprint(checked.rows.drop(REASON, "batch_id"))
     # On a later day more rows of the same increment can pass the date check.
     if deliveries := _deliveries_if_new(table, f"{fingerprint}@{run.date}"):
         lake.quarantine(checked.rejected, entity.name, replace(run, id=f"delivery_{fingerprint}"))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from clinlake.contracts import Contracts, Entity
 from clinlake.operators.dedup import ARRIVAL
 from clinlake.operators.privacy import protect_entity
-from clinlake.operators.quality import CORRUPT_RECORD, REASON, Checked, Gate, reject_duplicates, stack_entities
+from clinlake.operators.quality import REASON, Checked, reject_duplicates, stack_entities
 from clinlake.operators.skew import find_hot_keys
 from clinlake.run import Run
 from clinlake.session import cached, concurrently
 from clinlake.sinks.lake import QUARANTINE, SILVER, Lake
-from clinlake.sources.records import DEFECT, RAW_LINE, hide_raw_lines
+from clinlake.sources.records import gate_for
 
 VALID = "VALID"
 # A partition with this share of the rows gets files of a fair size from every task.
@@ -29,10 +29,7 @@ def judge(bronze: DataFrame, entity: Entity, run: Run, silver: Mapping[str, Data
     the entity's prerequisites, they are all the rules that its contract enforces.
     """
     hot = find_hot_keys(bronze, entity.keys)
-    if RAW_LINE in bronze.columns:
-        gate = Gate(hide_raw_lines(bronze, run.salt)).rule(CORRUPT_RECORD, F.col(DEFECT).isNotNull())
-    else:
-        gate = Gate(bronze)
+    gate = gate_for(bronze, run.salt)
     if silver is None:
         gate.essentials(entity, run.date)
     else:

@@ -17,6 +17,7 @@ from clinlake.contracts import Entity
 from clinlake.functions.formats import csv_fields, json_object
 from clinlake.functions.privacy import link_token
 from clinlake.functions.text import empty_to_null, once, parse_as
+from clinlake.operators.quality import CORRUPT_RECORD, Gate
 from clinlake.sources.landing import LandingZone, has_extension, in_folder
 
 DEFECT = "defect"
@@ -68,6 +69,13 @@ def hide_raw_lines(records: DataFrame, salt: str) -> DataFrame:
     return records.withColumn("line_hash", link_token(F.col(RAW_LINE), salt)).drop(RAW_LINE)
 
 
+def gate_for(records: DataFrame, salt: str) -> Gate:
+    """A gate that first rejects corrupt records, without their text, if the table can hold any."""
+    if RAW_LINE not in records.columns:
+        return Gate(records)
+    return Gate(hide_raw_lines(records, salt)).rule(CORRUPT_RECORD, F.col(DEFECT).isNotNull())
+
+
 def corrupt_csv_records(zone: LandingZone, entities: Sequence[Entity]) -> DataFrame:
     """``entity, object_key, defect, corrupt_record`` for the CSV files of several entities, in one scan."""
     # Entities share numbered slots for the fields of each type, so the code that checks a line stays short.

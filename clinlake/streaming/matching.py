@@ -1,9 +1,4 @@
-"""Matching a stream of results to a stream of orders, whichever arrives first and however late.
-
-Without a watermark, a stream-stream join would hold every row ever seen on the executors, and all rows
-of a hot test on one of them. The distinct rows are kept in a table by month instead. A micro-batch
-reads the months within its reach, and takes from them only the rows of its own tests.
-"""
+"""Matching a stream of results to a stream of orders, whichever arrives first and however late."""
 
 from __future__ import annotations
 
@@ -14,19 +9,20 @@ from pyspark.sql import functions as F
 
 from clinlake.contracts import MAX_TURNAROUND_DAYS
 from clinlake.functions.clinical import turnaround_days
-from clinlake.functions.dates import dated_by, day, month
-from clinlake.operators.skew import lookup_join, many_to_many_join
-from clinlake.session import cached
+from clinlake.functions.dates import dated_by
+from clinlake.operators.skew import many_to_many_join
 from clinlake.sinks.snapshots import SnapshotTable
 from clinlake.streaming.jobs import StreamJob
-
-BATCH = "batch"
+from clinlake.streaming.ledger import BATCH, Ledger, lacks_batch
 
 
 def match_results(
     tests: DataFrame, results: DataFrame, last_day: dt.date, home: str, max_days: int = MAX_TURNAROUND_DAYS
 ) -> StreamJob:
-    """Append each pair of an order and a result up to ``max_days`` later once, when its second half arrives."""
+    """Append each pair of an order and a result up to ``max_days`` later once, when its second half arrives.
+
+    The join runs within each micro-batch, so unlike a stream-stream join it can spread a hot test.
+    """
     spark = tests.sparkSession
     orders = tests.select("test_id", "order_date").dropna()
     outcomes = results.select("test_id", "result_id", "result_date").dropna()
@@ -36,35 +32,17 @@ def match_results(
         .unionByName(outcomes.withColumnRenamed("result_date", "time"), allowMissingColumns=True)
         .where(dated_by(["time"], last_day))
     )
-    seen = SnapshotTable(spark, f"{home}/seen", _filed(events, 0).schema, "month")
+    ledger = Ledger(events, f"{home}/ledger", "test_id", "time", reach_days=max_days)
     table = SnapshotTable(spark, f"{home}/table", _timely(orders.join(outcomes, "test_id"), max_days).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        both = _filed(batch, number).unionByName(_earlier_events(seen, batch, max_days))
-        with cached(both.groupBy(*events.columns, "month").agg(F.min(BATCH).alias(BATCH))) as known:
-            # Each table notes the last batch that it holds, so a batch repeated after a stop adds nothing twice.
-            if seen.note(BATCH, -1) < number:
-                seen.append(known.where(F.col(BATCH) == number), batch=number)
-            if table.note(BATCH, -1) < number:
+        with ledger.entering(batch, number) as known:
+            if lacks_batch(table, number):
                 table.append(_timely(_pairs_completed_in(known, number), max_days), batch=number)
 
     return StreamJob(spark, home, events.writeStream.foreachBatch(store), table.read)
 
 
-def _filed(events: DataFrame, number: int) -> DataFrame:
-    return events.withColumns({"month": month("time"), BATCH: F.lit(number).cast("long")})
-
-
-def _earlier_events(seen: SnapshotTable, batch: DataFrame, max_days: int) -> DataFrame:
-    """The stored events that one of the batch could repeat or match."""
-    if seen.is_new():
-        return seen.read()
-    days = batch.select(day("time").alias("day")).distinct()
-    nearby = days.withColumn("shift", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
-    months = nearby.select(F.trunc(F.date_add("day", "shift"), "month").alias("month"))
-    return lookup_join(seen.read(seen.partitions_of(months)), batch.select("test_id"), ["test_id"], "left_semi")
-
-
 def _pairs_completed_in(events: DataFrame, number: int) -> DataFrame:
     is_order, time = F.col("result_id").isNull(), F.col("time")
     orders = events.where(is_order).select("test_id", time.alias("order_date"), F.col(BATCH).alias("order_batch"))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from clinlake.contracts import Entity
 from clinlake.functions import clinical
 from clinlake.functions.dates import day, month
-from clinlake.operators.dedup import greatest_per_key, is_usable
-from clinlake.session import cached
+from clinlake.operators.dedup import is_usable
 from clinlake.sinks.snapshots import SnapshotTable
 from clinlake.sources import hl7
 from clinlake.streaming.jobs import StreamJob, appending, first_sightings
+from clinlake.streaming.ledger import BATCH, MONTH, Ledger, lacks_batch
 
 FINDING = ["result_id", "test_id", "emp_id", "loinc_code", "result_value"]
 
@@ -23,28 +23,31 @@ def daily_counts(results: DataFrame, entity: Entity, last_day: dt.date, home: st
     """Keep the exact numbers of distinct results and of abnormal ones per result day and test.
 
     A row states up to two facts: that its result exists and that it is abnormal. Each fact is counted
-    when it is first seen, and only the counts that changed are merged into the table.
+    when it is first seen, and only the months whose counts changed are rewritten.
     """
-    group, abnormal = ["result_day", "test_name"], F.col("abnormal")
+    spark, group, abnormal = results.sparkSession, ["result_day", "test_name"], F.col("abnormal")
     facts = F.when(clinical.is_abnormal(), F.lit([False, True])).otherwise(F.lit([False]))
     stated = results.where(is_usable(entity, last_day)).select(
         day("result_date").alias("result_day"), "test_name", "result_id", F.explode(facts).alias("abnormal")
     )
-    counts = (
-        first_sightings(stated)
-        .groupBy(*group)
-        .agg(F.count_if(~abnormal).alias("results"), F.count_if(abnormal).alias("abnormal_results"))
-        .withColumn("result_month", month("result_day"))
-    )
-    table = SnapshotTable(results.sparkSession, f"{home}/table", counts.schema, "result_month")
 
-    def store(batch: DataFrame, _: int) -> None:
-        # Counts only grow, so the greater row is the newer one.
-        with cached(batch) as changed:
-            table.merge(changed, lambda both: greatest_per_key(both, group))
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group, month("result_day").alias(MONTH)).agg(
+            F.count_if(~abnormal).alias("results"), F.count_if(abnormal).alias("abnormal_results")
+        )
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*group, MONTH).agg(*[F.sum(name).alias(name) for name in ("results", "abnormal_results")])
+
+    ledger = Ledger(stated, f"{home}/ledger", "result_id", "result_day")
+    table = SnapshotTable(spark, f"{home}/table", counted(stated).schema, MONTH)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with ledger.entering(batch, number) as known:
+            if lacks_batch(table, number):
+                table.merge(counted(known.where(F.col(BATCH) == number)), added_up, batch=number)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(results.sparkSession, home, writer, lambda: table.read().drop("result_month"))
+    return StreamJob(spark, home, stated.writeStream.foreachBatch(store), lambda: table.read().drop(MONTH))
 
 
 def abnormal_alerts(messages: DataFrame, home: str) -> StreamJob:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from clinlake.contracts import Entity
 from clinlake.functions.dates import month
 from clinlake.operators.dedup import ARRIVAL, greatest_per_key, is_usable
-from clinlake.operators.privacy import protect_entity
-from clinlake.operators.quality import CORRUPT_RECORD, Checked, Gate
+from clinlake.operators.privacy import protect_entity, protected_columns
+from clinlake.operators.quality import Checked
 from clinlake.run import Run, utc_now
 from clinlake.session import cached, shuffle_partitions
 from clinlake.sinks.lake import Lake
 from clinlake.sinks.snapshots import SnapshotTable
 from clinlake.sources.landing import ObjectTable
-from clinlake.sources.records import DEFECT, hide_raw_lines, read_records
+from clinlake.sources.records import gate_for, read_records
 from clinlake.streaming.jobs import StreamJob
 
 
@@ -32,9 +32,9 @@ def ingest_files(arrivals: ObjectTable, entity: Entity, run: Run, home: str) ->
     Rejects go to ``<home>/quarantine/<entity>``. Dates are checked against ``run.date``, so the job is
     meant to be resumed at least daily.
     """
-    records = protect_entity(hide_raw_lines(read_records(arrivals, entity), run.salt), entity, run.salt)
-    judged = Gate(records).rule(CORRUPT_RECORD, F.col(DEFECT).isNotNull()).essentials(entity, run.date).check().rows
-    columns = [*records.drop("object_key", "last_modified", DEFECT, "line_hash").columns, "object_key"]
+    records = protect_entity(read_records(arrivals, entity), entity, run.salt)
+    judged = gate_for(records, run.salt).essentials(entity, run.date).check().rows
+    columns = [*protected_columns(entity), "object_key"]
 
     def accepted(rows: DataFrame) -> DataFrame:
         return Checked(rows).valid.select(*columns, "last_modified", month("last_modified").alias("landed"))

@@ -12,6 +12,7 @@ from clinlake import cli
 from clinlake.marts import orders
 from clinlake.plans import arrivals, bronze, medallion
 from clinlake.plans.medallion import FACT, OBSERVATIONS, SUMMARY, MedallionJob
+from clinlake.plans.merges import upsert
 from clinlake.plans.run_log import RunLog
 from clinlake.plans.silver import build_silver
 from clinlake.queries import DEMO, Dataset, batch, ready_made
@@ -201,8 +202,17 @@ def test_bronze_loads_no_file_twice(either_session, tmp_path, contracts, run):
     loads = Counter(rows(stored, "batch_id", "source_file"))
     assert loads == {("first", "test_master/orders.csv"): 5, ("second", "test_master/more.json"): 1}
     assert rows(stored.select("corrupt_record").dropna()) == [(FILES["test_master/orders.csv"][-1],)]
-    assert build_silver(stored, contracts["test_master"], lake, run).count() == 3
-    assert "corrupt_record" not in lake.read_runs(QUARANTINE, "test_master").columns
+
+
+@pytest.mark.parametrize("to_silver", [build_silver, upsert])
+def test_loaded_files_go_on_to_silver(zone, lake, contracts, run, to_silver):
+    entity = contracts["employee_master"]
+    bronze.load_new_files(zone, entity, lake, run)
+    silver = to_silver(lake.read(BRONZE, entity.name), entity, lake, run)
+    rejects = lake.read_runs(QUARANTINE, entity.name)
+    assert rows(silver, "emp_id", "masked_ssn") == [("E1", "***-2222")]
+    assert rows(rejects, "quarantine_reason") == [("CORRUPT_RECORD",), ("TEMPORAL_VIOLATION",)]
+    assert {"ssn", "corrupt_record"}.isdisjoint(silver.columns + rejects.columns)
 
 
 def test_a_file_that_cannot_be_aligned_holds_up_no_other(zone, tmp_path, lake, contracts, run):

@@ -53,9 +53,11 @@ def test_cuts_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch
     if name == "stream_hl7_abnormal":
         deliver_and_catch_up(1)
     else:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-            patch.setattr(SnapshotTable, "_commit", commit_and_stop)
-            deliver_and_catch_up(1)
+        # A job with a ledger stops once after storing that, and once after storing its table.
+        for _ in range(2):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+                patch.setattr(SnapshotTable, "_commit", commit_and_stop)
+                deliver_and_catch_up(1)
     assert_same_rows(deliver_and_catch_up(2), duckdb_over(awkward_dir).sql(plain_sql(name)).to_arrow_table())
 
 
