@@ -78,6 +78,11 @@ def test_every_claim_and_test_gets_a_score_however_dirty(strained, awkward_dir):
     assert [key for key, _, days in waits if 0 <= days <= 30] == sorted(tests)
 
 
+def test_every_billing_provider_is_ranked_however_dirty(strained, awkward_dir):
+    ranking = models.claims_anomaly_scores(strained, awkward_dir).where("anomaly_score BETWEEN 0 AND 100")
+    assert rows(ranking, "provider_id", "provider_name") == [(1, "North"), (2, "South"), (3, "East"), (99, None)]
+
+
 def test_readmission_labels(strained, awkward_dir):
     claim_ids = defaultdict(list)
     for claim in shared_rows(awkward_dir, "silver_claims"):
