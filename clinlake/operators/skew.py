@@ -38,10 +38,18 @@ def frequent_values(df: DataFrame, value: Column, min_share: float) -> DataFrame
     less than a quarter of ``min_share`` times ``total_rows``. Null counts as a value.
     """
     listed, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    sketch = df.select(value.alias("value")).agg(
-        F.expr(f"approx_top_k(value, {listed}, {tracked})").alias("top"), F.count("*").alias("total_rows")
+    # There is a sketch per scan task, far too many for one task to merge, so they are merged in groups first.
+    group = F.spark_partition_id() % shuffle_partitions(df.sparkSession)
+    merged = (
+        df.select(value.alias("value"), group.alias("group"))
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        # Unlike a global aggregate, a constant group is not evaluated for an empty table, on which it would fail.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows"))
     )
-    estimates = sketch.select(F.inline("top").alias("value", "estimated_rows"), "total_rows")
+    top = F.expr(f"approx_top_k_estimate(sketch, {listed})")
+    estimates = merged.select(F.inline(top).alias("value", "estimated_rows"), "total_rows")
     return estimates.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 
 
@@ -96,15 +104,14 @@ def find_hot_keys(
     if at_most < min_rows:
         return NO_HOT_KEYS
     partitions, fraction = shuffle_partitions(df.sparkSession), min(_SIGHTINGS / min_rows, 1.0)
-    probe = df.select(*keys).sample(fraction, seed=0)
-    frequent = frequent_values(probe, F.xxhash64(*keys), max(0.5 / partitions, min_share))
-    return HotKeys(
-        {
-            key_hash: math.ceil(PIECES_PER_PARTITION * partitions * rows / total_rows)
-            for key_hash, rows, total_rows in frequent.collect()
-            if rows >= min_rows * fraction
-        }
-    )
+    share = max(0.5 / partitions, min_share)
+    probe = df.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    sizes = probe.rollup("key").count().where(F.col("count") >= min_rows * fraction)
+    # No more than 1 / share keys can be hot. The rollup adds the total, under the null key.
+    largest = dict(sizes.orderBy(F.desc("count")).take(math.ceil(1 / share) + 1))
+    total = largest.pop(None, 0)
+    pieces = PIECES_PER_PARTITION * partitions
+    return HotKeys({key: math.ceil(pieces * rows / total) for key, rows in largest.items() if rows >= share * total})
 
 
 def row_spread(columns: Sequence[str]) -> Column:

@@ -105,12 +105,12 @@ class Folder(LandingZone):
 
     def lines(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
         wanted, is_large = is_among(folders, extensions), F.col("size_bytes") > self.large_file_bytes
-        small = self._scan(folders, "text", "file_text string", wholetext=True).where(wanted & ~is_large)
-        large = self._scan(folders, "text", "line string", lineSep="\n").where(wanted & is_large)
+        small = self._scan(folders, wanted & ~is_large, "text", "file_text string", wholetext=True)
+        large = self._scan(folders, wanted & is_large, "text", "line string", lineSep="\n")
         return _lines_of(_as_one_piece(small)).unionByName(_with_headers(large))
 
     def parquet(self, folder: str, schema: T.StructType) -> DataFrame:
-        rows = self._scan([folder], "parquet", schema).where(has_extension("parquet"))
+        rows = self._scan([folder], has_extension("parquet"), "parquet", schema)
         return rows.select("object_key", "last_modified", *schema.names)
 
     def only(self, object_keys: DataFrame) -> Folder:
@@ -122,16 +122,24 @@ class Folder(LandingZone):
         texts = reader.text(f"{self.path}/{folder}", wholetext=True, recursiveFileLookup=True)
         return ObjectTable(texts.select(*self._metadata(), "file_text"), self.large_file_bytes)
 
-    def _scan(self, folders: Sequence[str], file_format: str, schema: T.StructType | str, **options) -> DataFrame:
+    def _scan(
+        self, folders: Sequence[str], wanted: Column, file_format: str, schema: T.StructType | str, **options
+    ) -> DataFrame:
+        """The rows of the files whose metadata is ``wanted``, with their ``_block`` and ``_position`` in it."""
+        names = None if self.chosen is None else [name for (name,) in self.chosen.take(MAX_NAMED_FILES + 1)]
+        by_join = names is not None and len(names) > MAX_NAMED_FILES
+        if names is not None and not by_join:
+            wanted &= F.col("object_key").isin(names)
+
         paths = [path for folder in folders if files.exists(self.spark, path := f"{self.path}/{folder}")]
-        rows = self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)
-        rows = rows.select(*self._metadata(), F.col("_metadata.file_block_start").alias("_block"), "*")
-        if self.chosen is None:
-            return rows
-        names = [name for (name,) in self.chosen.take(MAX_NAMED_FILES + 1)]
-        if len(names) <= MAX_NAMED_FILES:
-            return rows.where(F.col("object_key").isin(names))
-        return lookup_join(rows, self.chosen, ["object_key"], "left_semi")
+        rows = (
+            self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)
+            .select(*self._metadata(), F.col("_metadata.file_block_start").alias("_block"), "*")
+            .where(wanted)
+            # Rows are in file order only until the first shuffle.
+            .withColumn("_position", F.monotonically_increasing_id())
+        )
+        return lookup_join(rows, self.chosen, ["object_key"], "left_semi") if by_join else rows
 
     def _metadata(self) -> list[Column]:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -178,11 +186,7 @@ def _with_headers(raw_lines: DataFrame) -> DataFrame:
     """Attach headers to files read in blocks. Only a file's first block is sorted, to find its first line."""
     lines = raw_lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where(F.col("line") != "")
     in_order = Window.partitionBy("object_key").orderBy("_position")
-    opening = (
-        lines.where(F.col("_block") == 0)
-        .withColumn("_position", F.monotonically_increasing_id())
-        .withColumn("_number", F.row_number().over(in_order))
-    )
+    opening = lines.where(F.col("_block") == 0).withColumn("_number", F.row_number().over(in_order))
     headers = opening.where(F.col("_number") == 1).select("object_key", csv_names(F.col("line")).alias("header"))
     numbered = opening.unionByName(lines.where(F.col("_block") > 0), allowMissingColumns=True).select(
         "object_key", "last_modified", F.col("_number").eqNullSafe(1).alias("is_first"), "line"

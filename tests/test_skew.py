@@ -46,6 +46,13 @@ def test_only_large_keys_are_hot(spark):
     assert not skew.find_hot_keys(frame.limit(0), ["key"])
 
 
+def test_frequent_values_among_more_than_the_sketch_can_hold(spark):
+    frame, value = spark.range(200_000, numPartitions=20), F.expr("if(id % 50 = 0, -1, id)")
+    [(frequent, estimate, total)] = rows(skew.frequent_values(frame, value, 0.01))
+    assert (frequent, total) == (-1, 200_000) and abs(estimate - 4_000) < 500
+    assert rows(skew.frequent_values(frame.where("id < 0"), value, 0.01)) == []
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(strained, skewed, how):
     few = strained.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (-5, "d"), (None, "e")], "key int, label string")

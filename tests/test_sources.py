@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinlake.queries import DEMO, Dataset
 from clinlake.session import overridden
-from clinlake.sources import ccda, hl7, records
+from clinlake.sources import ccda, hl7, landing, records
 from clinlake.sources.landing import Folder, ObjectTable
 from clinlake.sources.notices import validate_notices
 from tests.comparing import assert_same_rows, plan_of, rows, table_rows
@@ -42,6 +42,16 @@ def test_a_folder_reads_like_a_table(strained, landed, as_table, contracts, chan
         assert_same_rows(records.read_records(Folder(strained, landed, large_file_bytes), entity), expected)
 
 
+@pytest.mark.parametrize("max_named_files", [1, 1_000])
+def test_a_folder_reads_only_the_chosen_files(strained, landed, as_table, contracts, monkeypatch, max_named_files):
+    monkeypatch.setattr(landing, "MAX_NAMED_FILES", max_named_files)
+    entity, is_chosen = contracts["test_master"], F.col("object_key").contains("3")
+    zone = Folder(strained, landed, 600).only(as_table.objects().where(is_chosen))
+    expected = records.read_records(as_table, entity).where(is_chosen).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(records.read_records(zone, entity), expected)
+
+
 def test_a_folder_lists_empty_files_too(strained, landed, as_table):
     listed = rows(Folder(strained, landed).objects(), "object_key", "size_bytes")
     assert listed == rows(as_table.objects(), "object_key", "size_bytes")
