@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +23,7 @@ from clinlake.sinks import files
 # A larger file is spread over many tasks; a smaller one is parsed in one piece.
 LARGE_FILE_BYTES = 8 * 2**20
 LINES_PER_PIECE = 2_000
-# Up to this many chosen files are picked by name when a folder is listed; more are picked by a join.
+# The names or headers of up to this many files are put into a query; those of more are joined to it.
 MAX_NAMED_FILES = 10_000
 
 
@@ -104,14 +106,15 @@ class Folder(LandingZone):
         )
 
     def lines(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
-        wanted, is_large = is_among(folders, extensions), F.col("size_bytes") > self.large_file_bytes
+        wanted, is_large = _named_like(extensions), F.col("_metadata.file_size") > self.large_file_bytes
         small = self._scan(folders, wanted & ~is_large, "text", "file_text string", wholetext=True)
         large = self._scan(folders, wanted & is_large, "text", "line string", lineSep="\n")
-        return _lines_of(_as_one_piece(small)).unionByName(_with_headers(large))
+        whole_files = self._kept(small.select(*self._metadata(), "file_text"))
+        return _lines_of(_as_one_piece(whole_files)).unionByName(self._lines_of_blocks(large))
 
     def parquet(self, folder: str, schema: T.StructType) -> DataFrame:
-        rows = self._scan([folder], has_extension("parquet"), "parquet", schema)
-        return rows.select("object_key", "last_modified", *schema.names)
+        rows = self._scan([folder], _named_like(["parquet"]), "parquet", schema)
+        return self._kept(rows.select(*self._metadata(), *schema.names)).drop("size_bytes")
 
     def only(self, object_keys: DataFrame) -> Folder:
         return replace(self, chosen=_among(object_keys.select("object_key").distinct(), self.chosen))
@@ -125,27 +128,48 @@ class Folder(LandingZone):
     def _scan(
         self, folders: Sequence[str], wanted: Column, file_format: str, schema: T.StructType | str, **options
     ) -> DataFrame:
-        """The rows of the files whose metadata is ``wanted``, with their ``_block`` and ``_position`` in it."""
-        names = None if self.chosen is None else [name for (name,) in self.chosen.take(MAX_NAMED_FILES + 1)]
-        by_join = names is not None and len(names) > MAX_NAMED_FILES
-        if names is not None and not by_join:
-            wanted &= F.col("object_key").isin(names)
-
+        """The rows of the files whose metadata is ``wanted``. Other files are not opened."""
+        if self._chosen_names is not None:
+            wanted &= self._key(F.col("_metadata.file_path")).isin(self._chosen_names)
         paths = [path for folder in folders if files.exists(self.spark, path := f"{self.path}/{folder}")]
-        rows = (
-            self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)
-            .select(*self._metadata(), F.col("_metadata.file_block_start").alias("_block"), "*")
-            .where(wanted)
-            # Rows are in file order only until the first shuffle.
-            .withColumn("_position", F.monotonically_increasing_id())
+        return self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options).where(wanted)
+
+    @cached_property
+    def _chosen_names(self) -> list[str] | None:
+        if self.chosen is None:
+            return None
+        names = [name for (name,) in self.chosen.take(MAX_NAMED_FILES + 1)]
+        return names if len(names) <= MAX_NAMED_FILES else None
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """Leave out the files that were not chosen, unless the scan has done so."""
+        if self.chosen is None or self._chosen_names is not None:
+            return rows
+        return lookup_join(rows, self.chosen, ["object_key"], "left_semi")
+
+    def _lines_of_blocks(self, scan: DataFrame) -> DataFrame:
+        """Attach headers to files that are read in blocks. A first pass finds them; no line is shuffled."""
+        line = F.col("line")
+        text = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+        lines = scan.where(~line.isin("", "\r")).select(
+            F.col("_metadata.file_path").alias("_file"),
+            F.unix_micros("_metadata.file_modification_time").alias("_modified"),
+            (F.col("_metadata.file_block_start") == 0).alias("is_first"),
+            text.alias("line"),
         )
-        return lookup_join(rows, self.chosen, ["object_key"], "left_semi") if by_join else rows
+        key, modified = self._key(F.col("_file")), _last_modified(F.col("_modified"))
+        firsts = _one_first_per_file(lines.where("is_first")).where("is_first")
+        headers = self._kept(firsts.select("_file", key, modified, csv_names(line).alias("header")))
+
+        # Holding a few headers here saves reading the files again to measure and broadcast them.
+        few = headers.hint("rebalance").limit(MAX_NAMED_FILES + 1).toArrow()
+        if len(few) <= MAX_NAMED_FILES:
+            headers = self.spark.createDataFrame(few, headers.schema)
+        return lookup_join(_one_first_per_file(lines), headers, ["_file"], "inner").drop("_file", "_modified")
 
     def _metadata(self) -> list[Column]:
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        modified = F.timestamp_add("MICROSECOND", F.unix_micros("_metadata.file_modification_time"), epoch)
-        size = F.col("_metadata.file_size").alias("size_bytes")
-        return [self._key(F.col("_metadata.file_path")), size, modified.alias("last_modified")]
+        modified = _last_modified(F.unix_micros("_metadata.file_modification_time"))
+        return [self._key(F.col("_metadata.file_path")), F.col("_metadata.file_size").alias("size_bytes"), modified]
 
     def _key(self, uri: Column) -> Column:
         root = files.absolute_path(self.spark, self.path).rstrip("/") + "/"
@@ -182,13 +206,28 @@ def _lines_of(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(raw_lines: DataFrame) -> DataFrame:
-    """Attach headers to files read in blocks. Only a file's first block is sorted, to find its first line."""
-    lines = raw_lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where(F.col("line") != "")
-    in_order = Window.partitionBy("object_key").orderBy("_position")
-    opening = lines.where(F.col("_block") == 0).withColumn("_number", F.row_number().over(in_order))
-    headers = opening.where(F.col("_number") == 1).select("object_key", csv_names(F.col("line")).alias("header"))
-    numbered = opening.unionByName(lines.where(F.col("_block") > 0), allowMissingColumns=True).select(
-        "object_key", "last_modified", F.col("_number").eqNullSafe(1).alias("is_first"), "line"
-    )
-    return lookup_join(numbered, headers, ["object_key"])
+def _named_like(extensions: Sequence[str]) -> Column:
+    return F.col("_metadata.file_name").rlike(rf"(?i)\.(?:{'|'.join(extensions)})\z")
+
+
+def _last_modified(unix_micros: Column) -> Column:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", unix_micros, epoch).alias("last_modified")
+
+
+def _one_first_per_file(lines: DataFrame) -> DataFrame:
+    """Narrow ``is_first`` from all lines of a file's first block to the first of them.
+
+    A task reads a block's lines in order, so this only has to look at the row before. A window could
+    do that too, but would shuffle and sort all the text.
+    """
+
+    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.array([""])
+        for batch in filter(len, batches):
+            opened = pc.if_else(batch["is_first"], batch["_file"].cast(pa.string()), "")
+            is_first = pc.and_(batch["is_first"], pc.not_equal(opened, pa.concat_arrays([last, opened[:-1]])))
+            yield batch.set_column(batch.schema.get_field_index("is_first"), "is_first", is_first)
+            last = opened[-1:]
+
+    return lines.mapInArrow(narrowed, lines.schema)

@@ -99,6 +99,7 @@ def test_group_totals_equal_a_window(skewed, uncoalesced):
     spread = skew.with_group_totals(skewed, ["key"], **totals)
     whole_group = Window.partitionBy("key")
     assert_same_rows(spread, skewed.withColumns({name: total.over(whole_group) for name, total in totals.items()}))
+    assert largest_share(spread) < 0.25
 
 
 def test_looking_along_a_key_equals_a_window(skewed):
