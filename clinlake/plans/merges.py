@@ -1,6 +1,6 @@
 """Stored tables that are kept up to date by merging increments.
 
-Repeating increments, reordering them or cutting them differently never changes the outcome. A merge
+Repeating increments, reordering them or cutting them differently never changes the table. A merge
 rewrites only the partitions that it touches, and a stop leaves the previous version readable.
 """
 
@@ -39,6 +39,7 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
     A stored row is replaced, whole, only by a later one; ``first_ingest_ts`` keeps its key's first
     arrival. ``period`` is ``week``, ``month``, ``quarter`` or ``year``, and is fixed for a table.
     Rejects are filed under the increment's fingerprint, so those of a repeated one replace themselves.
+    A reject that comes again within a different increment is filed again.
     """
     checked = gate_for(protect_entity(increment, entity, run.salt), run.salt).essentials(entity, run.date).check()
     columns = protected_columns(entity)
