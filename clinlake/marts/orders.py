@@ -67,8 +67,11 @@ def order_fact(
 ) -> DataFrame:
     """The gold fact: one row per test and result, with the employee's place and the derived measures."""
     hot_employees = find_hot_keys(tests, ["emp_id"]) if hot_employees is None else hot_employees
-    joined = with_employee(with_results(tests, results, hot_tests), employees, hot_employees)
-    return with_measures(joined, run_date, overdue_days)
+    # Results come last: a join on the employee after them would gather a hot test's rows in one task again.
+    joined = with_results(with_employee(tests, employees, hot_employees), results, hot_tests)
+    places = [column for column in EMPLOYEE_COLUMNS if column in employees.columns]
+    columns = [column for column in joined.columns if column not in places]
+    return with_measures(joined.select(*columns, *places), run_date, overdue_days)
 
 
 def with_result_summary(tests: DataFrame, results: DataFrame, /, **summaries: Column) -> DataFrame:

@@ -8,6 +8,7 @@ are found up front and spread explicitly. Which keys count as hot changes the pl
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,13 +19,12 @@ from clinlake.session import shuffle_partitions
 
 SALT = "_salt"
 
-# A hot key has at least this many rows and this share of them, so there are at most 1,000.
+# A key with fewer rows is never worth spreading.
 MIN_HOT_ROWS_SETTING = "spark.clinlake.minHotRows"
 MIN_HOT_ROWS = 20_000
-MIN_HOT_SHARE = 0.001
 PIECES_PER_PARTITION = 4
 # Key sizes are estimated from just enough rows to meet the smallest hot key this often.
-_SIGHTINGS = 400
+_SIGHTINGS = 200
 
 MAX_BROADCAST_ROWS_SETTING = "spark.clinlake.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 1_000_000
@@ -75,11 +75,12 @@ class HotKeys:
 
     def pieces(self, keys: Sequence[str | Column]) -> Column:
         """The number of pieces of the row's key: 1 unless it is hot."""
-        if not self:
-            return F.lit(1)
-        hashes = F.lit(list(self.pieces_by_hash)).cast("array<bigint>")
-        table = F.map_from_arrays(hashes, F.lit(list(self.pieces_by_hash.values())))
-        return F.when(self.contains(keys), table[F.xxhash64(*keys)]).otherwise(1)
+        # One hash set per count: a map literal would be searched from end to end for every row.
+        hashes_by_count = defaultdict(list)
+        for key_hash, count in self.pieces_by_hash.items():
+            hashes_by_count[count].append(key_hash)
+        counts = [F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hashes_by_count.items()]
+        return F.coalesce(*counts, F.lit(1))
 
     def salt(self, keys: Sequence[str], spread: Column) -> Column:
         """The piece that a row falls into, given a hash of the row."""
@@ -93,25 +94,26 @@ NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(
-    df: DataFrame, keys: Sequence[str], *, min_share: float = MIN_HOT_SHARE, at_most: float = math.inf
+    df: DataFrame, keys: Sequence[str], *, min_share: float = 0, min_rows: float = math.inf, at_most: float = math.inf
 ) -> HotKeys:
-    """Find the keys that would fill half a shuffle partition or more on their own.
+    """Find the keys that would fill half a shuffle partition or more on their own, and hold ``min_share``.
 
-    This runs a job over the key columns. Where ``df`` is costly, use the stored table behind it.
-    ``at_most`` is a known bound on the rows of any one key; a low one saves the job.
+    This counts the rows and then groups a sample of the key columns. The sample and the number of hot keys
+    follow the number of partitions, not the size of the table. Where ``df`` is costly, use the stored table
+    behind it. ``min_rows`` lowers the session's floor. ``at_most`` is a known bound on the rows of any one key;
+    a low one saves the jobs.
     """
-    min_rows = int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    if at_most < min_rows:
+    min_rows = min(min_rows, int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
+    if at_most < min_rows or (total := df.count()) < max(min_rows, 1):
         return NO_HOT_KEYS
-    partitions, fraction = shuffle_partitions(df.sparkSession), min(_SIGHTINGS / min_rows, 1.0)
-    share = max(0.5 / partitions, min_share)
-    probe = df.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    sizes = probe.rollup("key").count().where(F.col("count") >= min_rows * fraction)
-    # No more than 1 / share keys can be hot. The rollup adds the total, under the null key.
-    largest = dict(sizes.orderBy(F.desc("count")).take(math.ceil(1 / share) + 1))
-    total = largest.pop(None, 0)
-    pieces = PIECES_PER_PARTITION * partitions
-    return HotKeys({key: math.ceil(pieces * rows / total) for key, rows in largest.items() if rows >= share * total})
+    task_rows = total / shuffle_partitions(df.sparkSession)
+    hot_rows = max(task_rows / 2, total * min_share, min_rows)
+    fraction = min(_SIGHTINGS / hot_rows, 1.0)
+    sightings = df.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    # Powers of two keep the different counts few, however many keys are hot.
+    doublings = F.ceil(F.log2(PIECES_PER_PARTITION * F.col("count") / (fraction * task_rows)))
+    hot = sightings.where(F.col("count") >= hot_rows * fraction).withColumn("count", doublings)
+    return HotKeys({key: 2**power for key, power in hot.collect()})
 
 
 def row_spread(columns: Sequence[str]) -> Column:

@@ -80,7 +80,7 @@ class Dataset:
         return current_rows(self.table(name), entity, self.run.date, wanted)
 
     def hot_keys(self, name: str, *columns: str) -> HotKeys:
-        """Found in the stored table, which costs a scan of these columns and no shuffle."""
+        """Found in the stored table, which costs a scan of these columns and the shuffle of a small sample."""
         return find_hot_keys(self.table(name), columns)
 
     def landing_zone(self) -> ObjectTable:

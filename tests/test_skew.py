@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clinlake.marts.orders import order_fact
 from clinlake.operators import skew
 from clinlake.operators.ordered import along, first_after, last_before, sum_after, sum_before
 from clinlake.operators.quantiles import lower_median
@@ -46,6 +47,24 @@ def test_only_large_keys_are_hot(spark):
     assert not skew.find_hot_keys(frame.limit(0), ["key"])
 
 
+def test_the_size_of_a_hot_key_follows_the_rows_per_task(spark, monkeypatch):
+    frame = spark.range(30_000_000).selectExpr("if(id % 1200 = 0, -1, id) AS key")
+    assert not skew.find_hot_keys(frame, ["key"])
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 100_000)
+    [pieces] = skew.find_hot_keys(frame, ["key"]).pieces_by_hash.values()
+    assert pieces >= 25_000 / 300
+
+
+def test_a_hot_test_stays_spread_in_the_fact(strained, uncoalesced):
+    tests = strained.range(3_000).selectExpr("id test_id", "id emp_id", "'Completed' status", "'2025-01-01' order_date")
+    results = strained.range(9_000).selectExpr(
+        "id result_id", "if(id % 3 = 0, 7, id % 3000) test_id", "'2025-01-02' result_date", "'Normal' result_status"
+    )
+    employees = strained.range(3_000).selectExpr("id emp_id", "'NY' statecode")
+    with overridden(strained, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_share(order_fact(tests, results, employees, dt.date(2025, 6, 30))) < 0.1
+
+
 def test_frequent_values_among_more_than_the_sketch_can_hold(spark):
     frame, value = spark.range(200_000, numPartitions=20), F.expr("if(id % 50 = 0, -1, id)")
     [(frequent, estimate, total)] = rows(skew.frequent_values(frame, value, 0.01))
