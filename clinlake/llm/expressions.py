@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITESPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -22,28 +21,49 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def indices(array: Column) -> Column:
-    """0, 1, ... for the elements of an array; unlike ``sequence``, empty for an empty one."""
-    return F.transform(array, lambda _, index: index)
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, starting from 0: running sums or maxima.
 
+    Combining in blocks of √n keeps a long array from costing n².
+    """
 
-def running_totals(numbers: Column) -> Column:
-    """The sum up to and including each element. Summing in blocks of √n keeps long arrays from costing n²."""
-
-    def total(values: Column, first: Column | int, count: Column) -> Column:
-        return F.aggregate(F.slice(values, first, count), F.lit(0), lambda so_far, value: so_far + value)
+    def fold(values: Column, first: Column | int, count: Column) -> Column:
+        return F.aggregate(F.slice(values, first, count), F.lit(0), lambda so_far, value: combine(so_far, value))
 
     def in_blocks(values: Column, width: Column) -> Column:
         def up_to(index: Column, before: Column) -> Column:
-            return before[(index / width).cast("int")] + total(values, index - index % width + 1, index % width + 1)
+            within = fold(values, index - index % width + 1, index % width + 1)
+            return combine(before[(index / width).cast("int")], within)
 
-        blocks = F.transform(F.sequence(F.lit(0), width), lambda block: total(values, block * width + 1, width))
-        before_blocks = let(blocks, lambda sums: F.transform(sums, lambda _, block: total(sums, 1, block)))
+        blocks = F.transform(F.sequence(F.lit(0), width), lambda block: fold(values, block * width + 1, width))
+        before_blocks = let(blocks, lambda folded: F.transform(folded, lambda _, block: fold(folded, 1, block)))
         return let(before_blocks, lambda before: F.transform(values, lambda _, index: up_to(index, before)))
 
     return let(numbers, lambda values: let(F.sqrt(F.size(values)).cast("int") + 1, lambda w: in_blocks(values, w)))
 
 
+def overlapping_runs(spans: Column, gap: int = 0) -> Column:
+    """Sort spans (structs that begin with ``start, end``) and cut them into arrays that overlaps hold together.
+
+    With a ``gap``, spans that are fewer than so many characters apart also stay together.
+    """
+
+    def cut(ordered: Column, reach: Column) -> Column:
+        def opens_run(index: Column) -> Column:
+            return (index == 0) | (ordered[index]["start"] >= F.get(reach, index - 1) + gap)
+
+        def run(firsts: Column, number: Column) -> Column:
+            following = F.coalesce(F.get(firsts, number + 1), F.size(ordered))
+            return F.slice(ordered, firsts[number] + 1, following - firsts[number])
+
+        openers = F.filter(F.transform(ordered, lambda _, index: index), opens_run)
+        return let(openers, lambda firsts: F.transform(firsts, lambda _, number: run(firsts, number)))
+
+    return let(
+        F.sort_array(spans), lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: cut(ordered, reach))
+    )
+
+
 def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
     """``body(cut)``, where ``cut(start, end)`` gives those code points of ``text``, from 0 and end exclusive.
 

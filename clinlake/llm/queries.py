@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.llm.capture_index import build_index
 from clinlake.llm.exact_dedup import find_exact_copies, without_whitespace
 from clinlake.llm.expressions import whole_text
 from clinlake.llm.mixing import plan_mix, repeating_weights
+from clinlake.llm.packing import pack, training_costs
+from clinlake.llm.passage_dedup import remove_repeats
+from clinlake.llm.pii.boosting import fit_detector
+from clinlake.llm.pii.candidates import CERTAIN
+from clinlake.llm.pii.detector import find_personal_data, span_list
+from clinlake.llm.pii.examples import made_up_examples
+from clinlake.llm.quality import fit_quality, score_quality
 from clinlake.llm.selection import ROW_KEY
 from clinlake.llm.simhash import find_near_copies
+from clinlake.llm.tokens import Tokenizer
+from clinlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from clinlake.llm.training import in_fold
+from clinlake.llm.warc import read_archives, write_archives
+from clinlake.sinks.scratch import new_folder
+
+SQL_FOLDER = Path(__file__).parent / "sql"
 
+QUALITY_TEST_FOLD = {"folds": 3, "fold": 1}
+TOXICITY_TEST_FOLD = {"folds": 5, "fold": 0}
 NEAR_COPY_SETTINGS = {"shingle_words": 4, "max_distance": 4}
 MIX_SETTINGS = {"weights": repeating_weights(3, 1, 2), "scale": 1.5, "max_copies": 2}
+SEQUENCE_COSTS = training_costs([512, 1024, 2048, 4096, 8192])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +60,63 @@ def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half times the corpus takes."""
     return plan_mix(read_table(spark, sf_dir, "documents"), **MIX_SETTINGS).drop(ROW_KEY)
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality and its bad lines, from a model that never saw the labels of the held-out third."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(**QUALITY_TEST_FOLD)
+    model = fit_quality(docs, training_labels(spark, sf_dir, "quality", held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "bad_lines")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    return fit_toxicity(docs, training_labels(spark, data_dir, "toxic", in_fold(**TOXICITY_TEST_FOLD)))
+
+
+def compression_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, sf_dir))
+    return scored.select("doc_id", in_fold(**TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of those in the certain formats."""
+    found = find_personal_data(read_table(spark, sf_dir, "documents"), fit_detector(made_up_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(generator.kind) for generator in CERTAIN],
+        F.sha2(span_list(certain), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines and passages that occur earlier in the corpus, and where those stood."""
+    return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and list the records as their merged index holds them."""
+    archives = write_archives(read_table(spark, sf_dir, "pages"), new_folder(spark, "warc"))
+    index = build_index(read_archives(archives, payloads=False))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*record, "url_key", "capture_rank")
+
+
+def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    return pack(docs, Tokenizer(vocabulary).count(F.col("text")), SEQUENCE_COSTS).drop(ROW_KEY)
+
+
+def best_fit_packing(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 512 to 8,192 tokens."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), vocabulary)
