@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from graphlib import CycleError, TopologicalSorter
 from importlib.resources import files
 from pathlib import Path
@@ -17,6 +17,8 @@ from typing import Any
 import yaml
 from pyspark.sql import types as T
 
+from clinlake.functions.text import PLAIN_TIME
+
 # Times carry no zone, so that a day is the same day in every session.
 TYPES = {
     "string": T.StringType(),
@@ -29,8 +31,11 @@ TYPES = {
 }
 FORMATS = ("csv", "json", "parquet")
 BINDINGS = ("name", "position")
+GZIP = "gzip"
 OVERDUE_DAYS = 7
 MAX_TURNAROUND_DAYS = 30
+FACT, SUMMARY, OBSERVATIONS = GOLD_TABLES = ("fact_test_order", "health_summary_output", "fhir_observations")
+GOLD_PARTITIONS = {FACT: ["order_dt"], SUMMARY: ["report_date"], OBSERVATIONS: []}
 
 
 class ContractError(ValueError):
@@ -71,7 +76,11 @@ class Lifecycle:
 
 @dataclass(frozen=True)
 class Entity:
-    """The contract of one table."""
+    """The contract of one table.
+
+    ``compression`` may allow ``gzip``. Each of ``time_formats`` is ``iso8601`` or one of Spark's datetime patterns.
+    ``silver_path`` is absolute or relative to the lake.
+    """
 
     name: str
     schema: T.StructType
@@ -79,8 +88,11 @@ class Entity:
     folder: str
     format: str = "csv"
     bind_by: str = "name"
+    compression: Sequence[str] = ()
+    time_formats: Sequence[str] = (PLAIN_TIME,)
     protected: Sequence[str] = ()
     free_text: str | None = None
+    silver_path: str | None = None
     partition_by: Sequence[str] = ()
     dates: Sequence[str] = ()
     mandatory: Sequence[str] = ()
@@ -95,6 +107,10 @@ class Entity:
             raise ContractError(f"{self.name}: format {self.format!r} is not one of {FORMATS}")
         if self.bind_by not in BINDINGS:
             raise ContractError(f"{self.name}: bind_by {self.bind_by!r} is not one of {BINDINGS}")
+        if set(self.compression) - {GZIP}:
+            raise ContractError(f"{self.name}: compression must be a list, and can only name {GZIP}")
+        if not self.time_formats or isinstance(self.time_formats, str):
+            raise ContractError(f"{self.name}: time_formats must be a list of at least one format")
         if set(self.protected) & {*self.keys, *self.partition_by}:
             raise ContractError(f"{self.name}: a key or partition column cannot be protected")
         if unknown := sorted(self._columns_in_rules() - set(self.columns)):
@@ -120,15 +136,26 @@ class Entity:
         return named
 
 
+@dataclass(frozen=True)
+class GoldTable:
+    """Where a gold table is stored, absolute or relative to the lake, and its partition columns."""
+
+    path: str | None = None
+    partition_by: Sequence[str] | None = None
+
+
 @dataclass(frozen=True)
 class Contracts:
-    """All entities of a lake, and the thresholds of its gold tables."""
+    """All entities of a lake, and the thresholds and layout of its gold tables."""
 
     entities: Mapping[str, Entity]
     overdue_days: int = OVERDUE_DAYS
     max_turnaround_days: int = MAX_TURNAROUND_DAYS
+    gold: Mapping[str, GoldTable] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if unknown := sorted(self.gold.keys() - set(GOLD_TABLES)):
+            raise ContractError(f"{unknown} are not among the gold tables {GOLD_TABLES}")
         for entity in self.entities.values():
             wanted = [(link.parent, link.parent_key) for link in entity.links]
             if lifecycle := entity.lifecycle:
@@ -142,6 +169,10 @@ class Contracts:
             raise ContractError(f"no contract for {name!r}")
         return self.entities[name]
 
+    def gold_partitions(self, name: str) -> Sequence[str]:
+        declared = self.gold.get(name, GoldTable()).partition_by
+        return GOLD_PARTITIONS[name] if declared is None else declared
+
     def in_dependency_order(self, names: Iterable[str]) -> list[list[Entity]]:
         """Group the named entities so that each group's rules only look at earlier groups."""
         names = set(names)
@@ -168,7 +199,8 @@ def parse_contracts(document: Mapping[str, Any]) -> Contracts:
     try:
         settings = dict(_from_dataset_layout(document) if "datasets" in document else document)
         entities = {name: _entity(name, **spec) for name, spec in settings.pop("entities").items()}
-        return Contracts(entities, **settings)
+        gold = {name: GoldTable(**spec) for name, spec in settings.pop("gold", {}).items()}
+        return Contracts(entities, gold=gold, **settings)
     except (AttributeError, KeyError, TypeError) as error:
         raise ContractError(f"malformed contract file: {error}") from error
 
@@ -204,6 +236,7 @@ def _from_dataset_layout(document: Mapping[str, Any]) -> dict[str, Any]:
             "folder": spec.get("raw_path"),
             "format": spec.get("source_format", "csv"),
             "protected": [column["name"] for column in spec["schema"] if column.get("phi_mask")],
+            "silver_path": spec.get("target_silver"),
             "partition_by": spec.get("partition_by", ()),
             "dates": rules.get("temporal_checks", ()),
             "mandatory": rules.get("mandatory_columns", ()),
@@ -213,9 +246,15 @@ def _from_dataset_layout(document: Mapping[str, Any]) -> dict[str, Any]:
             entities[name]["links"] = [
                 {"column": link["foreign_key"], "parent": link["parent_table"], "parent_key": link["parent_key"]}
             ]
-    fact = document.get("gold_marts", {}).get("fact_test_order", {})
+    marts, gold = document.get("gold_marts", {}), {}
+    for name, spec in marts.items():
+        if spec.keys() & {"target_path", "partition_by"}:
+            layout = {"path": spec.get("target_path"), "partition_by": spec.get("partition_by")}
+            gold[SUMMARY if name == "health_summary" else name] = layout
+    fact = marts.get(FACT, {})
     return {
         "entities": entities,
+        "gold": gold,
         "overdue_days": fact.get("overdue_days_threshold", OVERDUE_DAYS),
         "max_turnaround_days": fact.get("tat_upper_bound_days", MAX_TURNAROUND_DAYS),
     }

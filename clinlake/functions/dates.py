@@ -37,6 +37,11 @@ def dated_by(columns: Iterable[str], last_day: dt.date | Column) -> Column:
     return verdict
 
 
+def utc_from_micros(unix_micros: Column) -> Column:
+    """An instant as a UTC time without zone."""
+    return F.timestamp_add("MICROSECOND", unix_micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def iso_instant(column: str) -> Column:
     """A UTC time written like ``2025-01-31T08:00:00Z``."""
     return F.concat(F.translate(F.col(column).cast("string").substr(1, 19), " ", "T"), F.lit("Z"))

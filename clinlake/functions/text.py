@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.functions.dates import utc_from_micros
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+PLAIN_TIME = "yyyy-MM-dd HH:mm:ss"
+ISO_8601 = "iso8601"
 
 # The accepted spellings. Spark's own casts also take padding, "NaN", "1d" and partial dates.
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"[+-]?[0-9]++"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _SPELLINGS = {
     T.DoubleType: _NUMBER,
     T.DecimalType: _NUMBER,
@@ -19,14 +27,21 @@ _SPELLINGS = {
     T.LongType: _INTEGER,
     T.BooleanType: "(?i:true|false)",
     T.DateType: _DATE,
-    T.TimestampNTZType: _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    T.TimestampNTZType: f"{_DATE} {_CLOCK}",
 }
+_ISO_TIME = rf"\A({_DATE}[ T]{_CLOCK}(?:\.[0-9]{{1,6}})?)(?:Z|([+-](?:[01][0-9]|2[0-3]):[0-5][0-9]))?\z"
+
 
+def parse_as(text: Column, data_type: T.DataType, time_formats: Sequence[str] = (PLAIN_TIME,)) -> Column:
+    """The value that the text spells exactly, or null. Never raises, with or without ANSI mode.
 
-def parse_as(text: Column, data_type: T.DataType) -> Column:
-    """The value that the text spells exactly, or null. Never raises, with or without ANSI mode."""
+    A time may have any of ``time_formats``: Spark's patterns without a zone, or ``iso8601``, which allows a ``T``,
+    a fraction and an offset. The result is in UTC.
+    """
     if isinstance(data_type, T.StringType):
         return text
+    if isinstance(data_type, T.TimestampNTZType) and list(time_formats) != [PLAIN_TIME]:
+        return F.coalesce(*[_parse_time(text, time_format) for time_format in time_formats])
     value = text.try_cast(data_type)
     accepted = text.rlike(rf"\A{_SPELLINGS[type(data_type)]}\z")
     if isinstance(data_type, T.DoubleType):
@@ -34,6 +49,15 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     return F.when(accepted, value)
 
 
+def _parse_time(text: Column, time_format: str) -> Column:
+    if time_format != ISO_8601:
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+        return utc_from_micros(F.unix_micros(instant))
+    local, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2))
+    shift = F.when(offset != "", offset.try_cast("interval hour to minute")).otherwise(F.lit(dt.timedelta(0)))
+    return local.try_cast("timestamp_ntz") - shift
+
+
 def finite_number(text: Column) -> Column:
     """A space-padded decimal number as a double; null for the likes of ``<0.5`` and ``7,4``."""
     return parse_as(F.trim(text), T.DoubleType())

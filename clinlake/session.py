@@ -54,11 +54,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def on_all_cores(df: DataFrame, row_id: str) -> DataFrame:
     """Deal rows that are costly to parse out to all cores, if their files are too few to occupy them.
 
-    A table of many files or of large ones is left as it is, with no shuffle. A micro-batch is taken to be neither.
+    A table of many files or of large ones is left as it is, with no shuffle, and so is a stream.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     # Spark cuts even a small file into a split per core, but only those that begin a row group get rows.
-    is_narrow = df.isStreaming or (len(df.inputFiles()) < cores and df.rdd.getNumPartitions() <= 2 * cores)
+    is_narrow = not df.isStreaming and df.rdd.getNumPartitions() <= 2 * cores and len(df.inputFiles()) < cores
     return df.repartition(cores, row_id) if is_narrow else df
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from clinlake.sinks import files
-from clinlake.sinks.tables import stored_schema
+from clinlake.sinks.tables import VERBATIM, stored_schema
 
 
 def register_table(spark: SparkSession, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -15,7 +15,24 @@ def register_table(spark: SparkSession, name: str, path: str, partition_by: Sequ
 
     The catalog learns the partitions too; a query then lists and reads only those that it asks for.
     Call this again after rewriting the table. A name that stands for another path is refused.
+
+    Text that no folder name can hold is stored inside the null partition. For a table partitioned by text,
+    ``name`` is therefore a view that puts such values back, over the external table ``<name>_files``.
     """
+    stored = stored_schema(spark, path).names
+    verbatim = {column: VERBATIM.format(column) for column in partition_by if VERBATIM.format(column) in stored}
+    _register_files(spark, source := f"{name}_files" if verbatim else name, path, partition_by)
+    if verbatim:
+        columns = [column for column in stored if column not in verbatim.values()]
+        plain = ", ".join(f"`{column}`" for column in columns)
+        restored = ", ".join(f"coalesce(`{c}`, `{verbatim[c]}`) `{c}`" if c in verbatim else f"`{c}`" for c in columns)
+        named = " AND ".join(f"`{column}` IS NOT NULL" for column in verbatim)
+        # Apart, the named partitions can still be pruned.
+        parts = f"SELECT {plain} FROM {source} WHERE {named}", f"SELECT {restored} FROM {source} WHERE NOT ({named})"
+        spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS {' UNION ALL '.join(parts)}", {"name": name})
+
+
+def _register_files(spark: SparkSession, name: str, path: str, partition_by: Sequence[str]) -> None:
     columns = ", ".join(f"`{column}`" for column in partition_by)
     partitioning = f"PARTITIONED BY ({columns})" if partition_by else ""
     definition = f"({stored_schema(spark, path).toNullable().toDDL()}) USING parquet {partitioning}"

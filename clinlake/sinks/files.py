@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import json
-from typing import Any
+import re
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A write that is killed can leave a file and its checksum out of step.
 _TORN_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
 
+class FileStatus(NamedTuple):
+    path: str
+    size_bytes: int
+    modified_millis: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,12 +36,63 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
+def child_names(spark: SparkSession, path: str, *, folders_only: bool = False) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    children = file_system.listStatus(location)
+    return sorted(status.getPath().getName() for status in children if not folders_only or status.isDirectory())
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in and below a folder; 0 if it does not exist."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
+def files_below(spark: SparkSession, path: str) -> Iterator[FileStatus]:
+    """The file itself, or all files in and below a folder."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        if status.isDirectory():
+            yield from files_below(spark, status.getPath().toString())
+        else:
+            yield FileStatus(status.getPath().toUri().getPath(), status.getLen(), status.getModificationTime())
+
+
+def hidden_files(spark: SparkSession, path: str) -> Iterator[FileStatus]:
+    """The files below a folder that Spark will not read, because a name on the way starts with ``_`` or ``.``.
+
+    Names are matched inside the JVM, level by level, so the other files cost no call each.
+    """
+    file_system, _ = _locate(spark, path)
+    level = as_pattern(path.rstrip("/"))
+    while file_system.globStatus(_locate(spark, level)[1]):
+        for status in file_system.globStatus(_locate(spark, f"{level}/[_.]*")[1]) or ():
+            yield from files_below(spark, status.getPath().toString())
+        level += "/[^_.]*"
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URIs of the files behind a scan, in the column ``value``. They never leave the JVM."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def write_json(spark: SparkSession, path: str, content: Any, *, overwrite: bool = True) -> None:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.contracts import Contracts
 from clinlake.run import Run
 from clinlake.sinks import files, tables
 
@@ -15,16 +19,29 @@ GOLD = "gold"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
 
+_RUN_PREFIX = "run_id="
+
 
 @dataclass(frozen=True)
 class Lake:
-    """Reads and writes the tables under one base path."""
+    """Reads and writes the tables under one base path.
+
+    ``locations`` puts some ``(layer, table)`` elsewhere: at an absolute path, or at one relative to the base path.
+    """
 
     spark: SparkSession
     base_path: str
+    locations: Mapping[tuple[str, str], str] = field(default_factory=dict)
+
+    def laid_out_by(self, contracts: Contracts) -> Lake:
+        """The same lake with silver and gold tables where the contracts put them."""
+        silver = {(SILVER, name): entity.silver_path for name, entity in contracts.entities.items()}
+        gold = {(GOLD, name): table.path for name, table in contracts.gold.items()}
+        return replace(self, locations={table: path for table, path in (silver | gold).items() if path})
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.base_path.rstrip('/')}/{layer}/{name}"
+        location = self.locations.get((layer, name), f"{layer}/{name}").rstrip("/")
+        return location if location.startswith("/") or ":/" in location else f"{self.base_path.rstrip('/')}/{location}"
 
     def has(self, layer: str, name: str, run_id: str | None = None) -> bool:
         return tables.is_finished(self.spark, self.path(layer, name), run_id)
@@ -48,14 +65,26 @@ class Lake:
         tables.write_table(df, folder, run_id=run_id)
         return tables.read_table(self.spark, folder)
 
+    def read_run(self, layer: str, name: str, run_id: str) -> DataFrame | None:
+        """The rows that one run added; None if it added none, or did not finish."""
+        folder = self._run_folder(layer, name, run_id)
+        return tables.read_table(self.spark, folder) if tables.is_finished(self.spark, folder) else None
+
+    def run_ids(self, layer: str, name: str) -> list[str]:
+        """The sorted ids of the runs that finished adding their rows."""
+        folders = files.child_names(self.spark, self.path(layer, name))
+        ids = [folder.removeprefix(_RUN_PREFIX) for folder in folders if folder.startswith(_RUN_PREFIX)]
+        return [run_id for run_id in ids if tables.is_finished(self.spark, self._run_folder(layer, name, run_id))]
+
     def read_runs(self, layer: str, name: str) -> DataFrame | None:
-        """The rows of all runs with their ``run_id``; None if no run has added any."""
+        """The rows of all finished runs, with every column that any of them has and their ``run_id``; else None."""
+        by_schema = defaultdict(list)
+        for run_id in self.run_ids(layer, name):
+            folder = self._run_folder(layer, name, run_id)
+            by_schema[tables.stored_schema(self.spark, folder).toNullable().add("run_id", "string")].append(folder)
         root = self.path(layer, name)
-        for folder in reversed(files.child_names(self.spark, root)):
-            if tables.is_finished(self.spark, f"{root}/{folder}"):
-                schema = tables.stored_schema(self.spark, f"{root}/{folder}").add("run_id", "string")
-                return self.spark.read.schema(schema).parquet(root)
-        return None
+        scans = [tables.read_parquet(self.spark, schema, *paths, basePath=root) for schema, paths in by_schema.items()]
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans) if scans else None
 
     def quarantine(self, rejects: DataFrame, name: str, run: Run) -> DataFrame:
         """Append a run's rejects to a quarantine table, stamped with the time of the run.
@@ -69,4 +98,4 @@ class Lake:
         return self.add_run(stamped.hint("rebalance"), QUARANTINE, name, run.id)
 
     def _run_folder(self, layer: str, name: str, run_id: str) -> str:
-        return f"{self.path(layer, name)}/run_id={run_id}"
+        return f"{self.path(layer, name)}/{_RUN_PREFIX}{run_id}"

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from clinlake.operators.skew import fits_broadcast, lookup_join
 from clinlake.sinks import files
 from clinlake.sinks.scratch import materialize
-from clinlake.sinks.tables import NULL_PARTITION, UnfinishedTableError, read_parquet, write_parquet
+from clinlake.sinks.tables import NULL_PARTITION, TARGET_FILE_BYTES, UnfinishedTableError, read_parquet, write_parquet
 
-# A partition that has been appended to this often is rewritten as one folder.
+# Once appends have left this many small folders in a partition, those are rewritten as one. Large ones stay.
 MAX_FOLDERS_PER_PARTITION = 64
 
 
@@ -66,10 +66,11 @@ class SnapshotTable:
         """The current rows, of the named partitions or of all. Later updates do not affect the frame."""
         live = self.manifest()["partitions"]
         wanted = live if partitions is None else sorted(live.keys() & set(partitions))
-        folders = [f"{self.path}/{folder}" for value in wanted for folder in live[value]]
-        if not folders:
-            return read_parquet(self.spark, self.schema).limit(0)
-        return read_parquet(self.spark, self.schema, *folders, basePath=self.path).select(*self.schema.names)
+        return self._read([folder for value in wanted for folder in live[value]])
+
+    def folder_sizes(self) -> list[int]:
+        """The bytes of each folder that the current version uses."""
+        return [self._bytes(folder) for folders in self.manifest()["partitions"].values() for folder in folders]
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The names of the partitions that the rows belong to: one value per folder, not per row."""
@@ -86,9 +87,13 @@ class SnapshotTable:
 
     def append(self, df: DataFrame, **notes: Any) -> None:
         """In one step, add rows."""
-        live = self.manifest()["partitions"]
-        crowded = [value for value, folders in live.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]
-        self._commit(self._all_but(crowded), self._write(df.unionByName(self.read(crowded))), notes)
+        kept, folded = self.manifest()["partitions"], []
+        for value in [value for value, folders in kept.items() if len(folders) >= MAX_FOLDERS_PER_PARTITION]:
+            small = [folder for folder in kept[value] if self._bytes(folder) < TARGET_FILE_BYTES]
+            if len(small) >= MAX_FOLDERS_PER_PARTITION:
+                kept[value] = [folder for folder in kept[value] if folder not in small]
+                folded += small
+        self._commit(kept, self._write(df.unionByName(self._read(folded))), notes)
 
     def merge(
         self,
@@ -126,6 +131,15 @@ class SnapshotTable:
         folders = [folder for snapshot in snapshots for folder in self._partitions_in(snapshot).values()]
         return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return read_parquet(self.spark, self.schema).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return read_parquet(self.spark, self.schema, *paths, basePath=self.path).select(*self.schema.names)
+
+    def _bytes(self, folder: str) -> int:
+        return files.folder_bytes(self.spark, f"{self.path}/{folder}")
+
     def _all_but(self, partitions: Collection[str]) -> dict[str, list[str]]:
         return {value: folders for value, folders in self.manifest()["partitions"].items() if value not in partitions}
 

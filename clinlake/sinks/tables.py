@@ -2,10 +2,14 @@
 
 A marker file, written last, holds the table's schema and the run that wrote it. A folder without
 one is unfinished, and an empty or partitioned table reads back with exactly the types written.
+
+A table that exists is never written in place. New rows are finished in a folder of their own and then moved in,
+so a failed job leaves the table as it was. What they replace is set aside in ``_superseded`` beside the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -19,13 +23,16 @@ from clinlake.sinks import files
 
 MARKER = "_TABLE.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SUPERSEDED = "_superseded"
 TARGET_FILE_BYTES = 128 * 2**20
+VERBATIM = "_verbatim_{}"
 
 # Shuffled rows take about this many times the space that they do in Parquet.
 _SHUFFLE_EXPANSION = 2.5
-# Escaping can triple a value's length, and a folder name holds 255 bytes.
-_MAX_PARTITION_VALUE_BYTES = 64
-_VERBATIM = "_verbatim_{}"
+_MAX_FOLDER_NAME_BYTES = 255
+# The characters that Spark writes as three in the name of a partition folder.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_STAGING = "_staging"
 
 
 class UnfinishedTableError(FileNotFoundError):
@@ -49,18 +56,47 @@ def write_table(
     over that many files instead, plus at most one for each further partition. ``dominant`` partitions
     hold so much of every task's rows that they are written without a shuffle; ``df`` is then read twice.
     """
+    spark, path = df.sparkSession, path.rstrip("/")
     rows = _laid_out(_with_safe_partition_values(df, partition_by), partition_by, max_files, dominant)
-    write_parquet(rows, path, partition_by, "append" if append else "overwrite")
-    mark_finished(df.sparkSession, path, rows.schema, run_id)
-
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Write the rows as they are laid out, with no marker."""
+    def write_to(folder: str) -> str:
+        write_parquet(rows, folder, partition_by)
+        mark_finished(spark, folder, rows.schema, run_id)
+        return folder
+
+    if not files.exists(spark, path):
+        write_to(path)
+        return
+    finish_appends(spark, path)
+    parent, _, name = path.rpartition("/")
+    version = f"{name}.{uuid.uuid4().hex}"
+    if append and is_finished(spark, path):
+        write_to(f"{path}/{_STAGING}/{version}")
+        finish_appends(spark, path)
+    else:
+        replacement = write_to(f"{parent or '.'}/{_STAGING}/{version}")
+        files.move(spark, path, f"{parent or '.'}/{SUPERSEDED}/{version}")
+        files.move(spark, replacement, path)
+    spark.catalog.refreshByPath(path)
+
+
+def finish_appends(spark: SparkSession, path: str) -> None:
+    """Move in the rows of appends that were written whole, however far a stopped job got with that."""
+    for staged in _waiting_appends(spark, path):
+        root = files.absolute_path(spark, staged)
+        for file in list(files.files_below(spark, staged)):
+            if file.path.endswith(".parquet"):
+                files.move(spark, staged + (name := file.path.removeprefix(root)), path + name)
+        files.write_json(spark, f"{path}/{MARKER}", files.read_json(spark, f"{staged}/{MARKER}"))
+        files.move(spark, staged, f"{path}/{SUPERSEDED}/{staged.rpartition('/')[2]}")
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a new folder as they are laid out, with no marker."""
     # Even a few rows can be hundreds of partitions, whose files should not all be left to one task.
     side_by_side = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "2KB"} if partition_by else {}
     with overridden(df.sparkSession, side_by_side):
-        writer = df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-        writer.parquet(path, compression="snappy")
+        df.write.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 
 def read_parquet(spark: SparkSession, schema: T.StructType | str, *paths: str, **options: str) -> DataFrame:
@@ -76,13 +112,12 @@ def mark_finished(spark: SparkSession, path: str, schema: T.StructType, run_id:
 
 def is_finished(spark: SparkSession, path: str, run_id: str | None = None) -> bool:
     """Whether the last write of the table finished and, if a run is named, was that run's."""
-    marker = files.read_json(spark, f"{path}/{MARKER}")
+    marker = _marker(spark, path)
     return marker is not None and run_id in (None, marker["run_id"])
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    marker = files.read_json(spark, f"{path}/{MARKER}")
-    if marker is None:
+    if (marker := _marker(spark, path)) is None:
         raise UnfinishedTableError(f"there is no finished table at {path}")
     return T.StructType.fromJson(marker["schema"])
 
@@ -91,7 +126,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows given to :func:`write_table`, with their columns in the same order."""
     table = read_parquet(spark, schema := stored_schema(spark, path), path).select(*schema.names)
     for column in schema.names:
-        if (verbatim := _VERBATIM.format(column)) in schema.names:
+        if (verbatim := VERBATIM.format(column)) in schema.names:
             table = table.withColumn(column, F.coalesce(column, verbatim)).drop(verbatim)
     return table
 
@@ -103,9 +138,21 @@ def write_json_lines(df: DataFrame, path: str) -> DataFrame:
 
 
 def aiming_at_file_size(spark: SparkSession, file_bytes: int = TARGET_FILE_BYTES) -> AbstractContextManager[None]:
-    """Within the block, adaptive execution sizes write tasks for Parquet files of about this size."""
-    task_bytes = int(file_bytes * _SHUFFLE_EXPANSION)
-    return overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)})
+    """Within the block, tasks that follow a shuffle or a Parquet scan write Parquet files of about this size."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(file_bytes * _SHUFFLE_EXPANSION)),
+        "spark.sql.files.maxPartitionBytes": str(file_bytes),
+    }
+    return overridden(spark, settings)
+
+
+def _marker(spark: SparkSession, path: str) -> dict | None:
+    return None if _waiting_appends(spark, path) else files.read_json(spark, f"{path}/{MARKER}")
+
+
+def _waiting_appends(spark: SparkSession, path: str) -> list[str]:
+    staged = [f"{path}/{_STAGING}/{name}" for name in files.child_names(spark, f"{path}/{_STAGING}")]
+    return [folder for folder in staged if files.read_json(spark, f"{folder}/{MARKER}")]
 
 
 def _with_safe_partition_values(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -113,8 +160,9 @@ def _with_safe_partition_values(df: DataFrame, partition_by: Sequence[str]) -> D
     for column in partition_by:
         if isinstance(df.schema[column].dataType, T.StringType):
             value = F.col(column)
-            fits = F.octet_length(value).between(1, _MAX_PARTITION_VALUE_BYTES) & (value != NULL_PARTITION)
-            df = df.withColumns({column: F.when(fits, value), _VERBATIM.format(column): F.when(~fits, value)})
+            name_bytes = len(f"{column}=".encode()) + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+            fits = (name_bytes <= _MAX_FOLDER_NAME_BYTES) & ~value.isin("", NULL_PARTITION) & ~value.contains("\0")
+            df = df.withColumns({column: F.when(fits, value), VERBATIM.format(column): F.when(~fits, value)})
     return df
 
 

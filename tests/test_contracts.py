@@ -24,6 +24,8 @@ def test_columns_keep_their_declared_order_and_types():
         ({"mandatory": ["price"]}, "undeclared columns"),
         ({"protected": ["id"]}, "cannot be protected"),
         ({"format": "xlsx"}, "format"),
+        ({"compression": ["zip"]}, "compression"),
+        ({"time_formats": "iso8601"}, "time_formats"),
         ({"protcted": ["cost"]}, "malformed"),
         ({"links": [{"column": "id", "parent": "people", "parent_key": "id"}]}, "no contract for 'people'"),
         ({"links": [{"column": "id", "parent": "visits", "parent_key": "no"}]}, "undeclared column visits.no"),
@@ -52,13 +54,16 @@ def test_the_long_layout_means_the_same():
     visits = {
         "source_format": "json",
         "raw_path": "raw/visits/",
+        "target_silver": "clean/visits",
         "business_keys": ["id"],
         "schema": [{"name": "id", "type": "string"}, {"name": "cost", "type": "decimal(8,2)", "phi_mask": True}],
         "dq_rules": {"mandatory_columns": ["id"], "valid_domains": {"id": ["a"]}},
     }
-    long = {"datasets": {"visits": visits}, "gold_marts": {"fact_test_order": {"overdue_days_threshold": 3}}}
+    marts = {"fact_test_order": {"overdue_days_threshold": 3}, "health_summary": {"target_path": "kpis"}}
+    long = {"datasets": {"visits": visits}, "gold_marts": marts}
     rules = {"mandatory": ["id"], "domains": [{"column": "id", "values": ["a"]}]}
-    short = document(format="json", folder="raw/visits", protected=["cost"], **rules) | {"overdue_days": 3}
+    short = document(format="json", folder="raw/visits", silver_path="clean/visits", protected=["cost"], **rules)
+    short |= {"overdue_days": 3, "gold": {"health_summary_output": {"path": "kpis"}}}
     assert parse_contracts(long) == parse_contracts(short)
 
 

@@ -47,6 +47,14 @@ def test_typed_values_must_be_spelt_exactly(either_session, data_type, accepted,
     assert_maps(either_session, lambda value: text.parse_as(value, data_type), accepted | dict.fromkeys(refused))
 
 
+def test_times_can_have_several_formats(either_session):
+    time = dt.datetime(2025, 3, 9, 2, 30)
+    accepted = ["2025-03-09 02:30:00", "2025-03-09T02:30:00.000Z", "2025-03-08T21:00:00-05:30", "09.03.2025 02:30"]
+    refused = ["2025-03-09T02:30", "2025-02-30T00:00:00", "2025-03-09T02:30:00.1234567", "2025-03-09T02:30:00+05", ""]
+    expected, kinds = dict.fromkeys(accepted, time) | dict.fromkeys(refused), ["iso8601", "dd.MM.yyyy HH:mm"]
+    assert_maps(either_session, lambda value: text.parse_as(value, T.TimestampNTZType(), kinds), expected)
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_csv_fields_undo_a_csv_writer(spark, quoting):
     records = [list(fields) for fields in itertools.product(all_texts('é,"$', 2), repeat=3)]
