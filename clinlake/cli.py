@@ -1,4 +1,4 @@
-"""Run the batch job on a folder of files, a ready-made query on a folder of tables, or a compaction."""
+"""Run the batch job on a folder of files, a ready-made query on a folder of tables, or some housekeeping."""
 
 from __future__ import annotations
 
@@ -9,11 +9,15 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from clinlake.plans.declared import run_declared
 from clinlake.plans.medallion import run_medallion
+from clinlake.plans.run_log import RunLog
 from clinlake.queries import Settings, ready_made
 from clinlake.run import utc_now
 from clinlake.session import build_session, overridden
 from clinlake.sinks.compaction import compact
+from clinlake.sinks.lake import Lake
+from clinlake.sinks.retention import superseded_folders
 from clinlake.sinks.tables import TARGET_FILE_BYTES
 
 
@@ -32,27 +36,30 @@ def _list(_: argparse.Namespace) -> None:
 def _batch(options: argparse.Namespace) -> None:
     if options.resume and not options.run_id:
         raise SystemExit("--resume needs the --run-id of the stopped run")
-    summary = run_medallion(
-        build_session(master=options.master),
+    spark = build_session(master=options.master)
+    begun_on = RunLog(Lake(spark, options.base_path), options.run_id).run_date() if options.resume else None
+    report = (run_declared if options.all_rules else run_medallion)(
+        spark,
         options.contracts,
         options.base_path,
-        options.run_date,
+        options.run_date or begun_on or utc_now().date(),
         options.salt,
         run_id=options.run_id,
         resume=options.resume,
         max_files=options.max_files,
     )
-    summary.show(truncate=False)
+    report.show(truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:
     settings = Settings(
-        run_date=options.run_date,
+        run_date=options.run_date or utc_now().date(),
         salt=options.salt,
         lake_path=options.lake,
         contract_file=options.contracts,
         max_files=options.max_files,
         corporate_domains=tuple(options.corporate_domain),
+        shared_accounts=tuple(options.shared_account),
     )
     result = ready_made()[options.name](build_session(master=options.master), options.data_dir, settings)
     if options.output:
@@ -69,6 +76,11 @@ def _compact(options: argparse.Namespace) -> None:
         compact(spark.read.parquet(options.source), options.target, options.partition_by, options.file_bytes)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in superseded_folders(build_session(master=options.master), options.base_path):
+        print(folder)
+
+
 def _read_salt(path: str) -> str:
     try:
         salt = Path(path).read_text(encoding="utf-8").strip()
@@ -85,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False, parents=[session])
     # A file keeps the secret out of shell histories and process listings.
     common.add_argument("--salt-file", dest="salt", type=_read_salt, required=True, help="holds the secret salt")
-    common.add_argument("--run-date", type=dt.date.fromisoformat, default=utc_now().date(), help="default: today")
+    common.add_argument("--run-date", type=dt.date.fromisoformat, help="default: today, or that of a resumed run")
     common.add_argument("--contracts", help="a YAML contract file; default: the standard contracts")
     common.add_argument("--max-files", type=int, help="limits the files of each table")
 
@@ -97,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("base_path", help="holds each entity's folder of files, and receives the tables")
     batch.add_argument("--run-id", help="names the run; default: a new id")
     batch.add_argument("--resume", action="store_true", help="only finish what the named run left undone")
+    batch.add_argument("--all-rules", action="store_true", help="all entities, CSV and JSON, and every declared rule")
     batch.set_defaults(command=_batch)
 
     query = commands.add_parser("query", parents=[common], help="run a ready-made query")
@@ -105,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--lake", help="receives the tables that the query stores; default: a new scratch folder")
     query.add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
     query.add_argument("--corporate-domain", action="append", default=[], help="a mail domain of the employer")
+    query.add_argument("--shared-account", action="append", default=[], help="an employee id that many people use")
     query.set_defaults(command=_query)
 
     compaction = commands.add_parser("compact", parents=[session], help="copy a table into files of an even size")
@@ -113,4 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     compaction.add_argument("--partition-by", nargs="+", default=[], help="the table's partition columns")
     compaction.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="default: 128 MB")
     compaction.set_defaults(command=_compact)
+
+    superseded = commands.add_parser("superseded", parents=[session], help="list the folders that can be expired")
+    superseded.add_argument("base_path", help="a lake, or any folder in one")
+    superseded.set_defaults(command=_superseded)
     return parser

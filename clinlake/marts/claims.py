@@ -11,6 +11,7 @@ from clinlake.operators.dedup import top_per_key
 from clinlake.operators.ordered import along, last_before
 from clinlake.operators.quantiles import lower_median
 from clinlake.operators.skew import HotKeys, lookup_join, salted_join
+from clinlake.sinks.scratch import materialize
 
 UNKNOWN_PATIENT = "unknown"
 READMISSION_DAYS = 30
@@ -160,6 +161,7 @@ def price_outliers(claims: DataFrame, factor: float = 3, hot_peers: HotKeys | No
     """Claims billed at over ``factor`` times the exact median for the same procedure and quantity."""
     billed, median = F.col("billed_amount"), F.col("median")
     priced = claims.where(F.col("procedure_code").isNotNull() & (F.col("quantity") > 0) & (billed > 0))
+    priced = materialize(priced.select("claim_id", "provider_id", *PRICE_PEERS, billed), "priced-claims")
     medians = lower_median(priced, PRICE_PEERS, "billed_amount", hot_peers)
     return (
         salted_join(priced, medians, PRICE_PEERS, "inner", hot=hot_peers, spread_by=["claim_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,12 +92,17 @@ def standardize_units(results: DataFrame) -> DataFrame:
 
 
 def sudden_changes(
-    results: DataFrame, factor: float = 5, days: int = 30, hot_series: HotKeys | None = None
+    results: DataFrame,
+    factor: float = 5,
+    days: int = 30,
+    shared_accounts: Sequence[str] = (),
+    hot_series: HotKeys | None = None,
 ) -> DataFrame:
     """Results over ``factor`` times higher or lower than the patient's previous one for the same analyte.
 
     Such a jump within ``days`` suggests a mixed-up sample or a wrong unit. Only positive values that
-    convert to a standard unit take part, and the two must have the same one.
+    convert to a standard unit take part, and the two must have the same one. ``is_shared_account`` marks the
+    ``emp_id`` values that many people use, where the previous result may well be someone else's.
     """
     value, previous = F.col("standard_value"), F.col("previous.standard_value")
     measured = standardize_units(results).dropna(subset=SAME_SERIES).withColumn("standard_value", once(value))
@@ -108,6 +114,7 @@ def sudden_changes(
         .where(is_recent & (F.col("standard_unit") == F.col("previous.standard_unit")))
         .where(F.greatest(value, previous) > factor * F.least(value, previous))
         .withColumns({"previous_result_id": F.col("previous.result_id"), "previous_value": previous})
+        .withColumn("is_shared_account", F.col("emp_id").isin(list(shared_accounts)))
         .drop("previous")
     )
 

@@ -18,6 +18,7 @@ from clinlake.functions.dates import day, month
 from clinlake.operators.dedup import top_per_key
 from clinlake.operators.quality import Checked, Gate
 from clinlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from clinlake.session import shuffle_partitions
 
 RESULT_COLUMNS = ["result_id", "result_date", "result_status", "result_value", "units"]
 EMPLOYEE_COLUMNS = ["statecode", "city", "supervisor"]
@@ -195,15 +196,16 @@ def followup_worklist(
     priority = clinical.followup_priority(F.col("abnormal"), clinical.is_overdue(run_date, overdue_days))
     due = flagged.select("test_id", "emp_id", "order_date", priority.alias("followup_priority"))
     due = with_employee(due.where(F.col("followup_priority") != "Low"), employees, hot_employees)
-    # As a struct, a null supervisor is a list like any other.
-    due = due.select(F.struct("supervisor").alias("list"), "test_id", "emp_id", "order_date", "followup_priority")
 
+    # Lists are first counted and cut in pieces, so a long one brings only the head of each piece to one task.
     urgency = [F.col("followup_priority") != "High", "order_date", "test_id"]
-    sizes = due.groupBy("list").agg(F.count("*").alias("list_size"))
-    return (
-        top_per_key(due, ["list"], urgency, length, "list_position")
-        .join(sizes, "list")
-        .select("list.supervisor", "list_position", "test_id", "emp_id", "order_date", "followup_priority", "list_size")
+    piece = ["supervisor", "piece"]
+    due = due.withColumn("piece", F.pmod(F.xxhash64("test_id"), F.lit(shuffle_partitions(due.sparkSession))))
+    counted = due.withColumn("piece_size", F.count("*").over(Window.partitionBy(*piece)))
+    size = F.sum(F.when(F.col("place") == 1, F.col("piece_size"))).over(Window.partitionBy("supervisor"))
+    heads = top_per_key(counted, piece, urgency, length, "place").withColumn("list_size", size)
+    return top_per_key(heads, ["supervisor"], urgency, length, "list_position").select(
+        "supervisor", "list_position", "test_id", "emp_id", "order_date", "followup_priority", "list_size"
     )
 
 

@@ -52,7 +52,7 @@ def flag_greatest(
     winners = F.broadcast(greatest_per_key(crowds, keys, order).select(whole_row))
     contenders = crowds.select("*", whole_row)
     beaten = contenders.join(winners, "_row", "left_anti").drop("_row")
-    tied = _numbered_copies(contenders.join(winners, "_row", "left_semi").drop("_row"))
+    tied = numbered_copies(contenders.join(winners, "_row", "left_semi").drop("_row"))
     return (
         others.withColumn(flag, wins)
         .union(beaten.withColumn(flag, F.lit(False)))
@@ -60,7 +60,7 @@ def flag_greatest(
     )
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
+def numbered_copies(rows: DataFrame) -> DataFrame:
     """Give the copies of each row a ``_number`` from 1, by counting them and having many tasks repeat the row.
 
     Copies cannot be told apart by anything but their order, and that may change when a task is retried.

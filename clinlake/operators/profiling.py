@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.dates import day, days_between
 
+LAST_PLACEHOLDER_DAY = dt.date(1970, 1, 1)
+
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its nulls and, for text, its blank and space-padded values and longest length."""
@@ -33,11 +36,20 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def arrival_lag(df: DataFrame, event_time: str, arrival_time: str, late_after_days: int) -> DataFrame:
-    """Per day of arrival, the rows that came late or before their own date, and the longest lag in days."""
-    lag = days_between(event_time, arrival_time)
-    return df.groupBy(day(arrival_time).alias("ingestion_date")).agg(
+    """Per day of arrival, the rows that came late or before their own date, and the lag in days.
+
+    ``p95_lag_days`` is the least lag that 95% of the rows keep to. Dates up to 1970-01-01 are placeholders for an
+    unknown one; such rows are counted apart and have no lag.
+    """
+    is_placeholder = day(event_time) <= LAST_PLACEHOLDER_DAY
+    lag = F.col("lag")
+    lags = df.withColumn("lag", F.when(~is_placeholder, days_between(event_time, arrival_time)))
+    return lags.groupBy(day(arrival_time).alias("ingestion_date")).agg(
         F.count("*").alias("total_rows"),
         F.count_if(lag > late_after_days).alias("late_rows"),
         F.count_if(lag < 0).alias("future_dated_rows"),
+        F.count_if(is_placeholder).alias("placeholder_rows"),
+        # This keeps one counter per distinct number of days, so its size is set by the calendar.
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag)").cast("int").alias("p95_lag_days"),
         F.max(lag).alias("max_lag_days"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from clinlake.contracts import ContractError, Domain, Entity, Lifecycle, Link
 from clinlake.functions.dates import dated_by
 from clinlake.operators.dedup import flag_greatest
-from clinlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from clinlake.operators.skew import HotKeyFinder, HotKeys, find_hot_keys, salted_join
 
 REASON = "quarantine_reason"
 REASONS = "quarantine_reasons"
 HAS_RESULT = "has_result"
 
+CORRUPT_FILE = "CORRUPT_FILE"
 CORRUPT_RECORD = "CORRUPT_RECORD"
 TEMPORAL_VIOLATION = "TEMPORAL_VIOLATION"
 LIFECYCLE_ERROR = "LIFECYCLE_ERROR"
@@ -47,9 +48,12 @@ class Gate:
     """An ordered list of rules over one table, built by chaining.
 
     >>> Gate(tests).dates(["order_date"], today).mandatory(["test_id"]).check().rejected
+
+    Rules that look at other tables probe ``rows`` for hot keys, unless ``hot_keys`` knows a cheaper way.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, hot_keys: HotKeyFinder | None = None):
+        self.hot_keys = hot_keys or partial(find_hot_keys, rows)
         self._input = rows
         self._rows = rows
         self._rules: dict[str, Column] = {}
@@ -136,7 +140,7 @@ class Gate:
 
     def _flag_presence(self, column: str, values: DataFrame, flag: str, hot: HotKeys | None = None) -> None:
         self._require([column])
-        hot = find_hot_keys(self._input, [column]) if hot is None else hot
+        hot = self.hot_keys([column]) if hot is None else hot
         known = values.toDF(column).distinct().withColumn(flag, F.lit(True))
         joined = salted_join(self._rows, known, [column], hot=hot, spread_by=self._input.columns[:1])
         self._rows = joined.withColumn(flag, F.col(flag).isNotNull())

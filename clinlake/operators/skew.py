@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.session import shuffle_partitions
@@ -91,6 +91,12 @@ class HotKeys:
 
 
 NO_HOT_KEYS = HotKeys()
+# Gives a table's hot keys for the named columns.
+HotKeyFinder = Callable[[Sequence[str]], HotKeys]
+
+
+def min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
 
 
 def find_hot_keys(
@@ -103,7 +109,7 @@ def find_hot_keys(
     behind it. ``min_rows`` lowers the session's floor. ``at_most`` is a known bound on the rows of any one key;
     a low one saves the jobs.
     """
-    min_rows = min(min_rows, int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS))))
+    min_rows = min(min_rows, min_hot_rows(df.sparkSession))
     if at_most < min_rows or (total := df.count()) < max(min_rows, 1):
         return NO_HOT_KEYS
     task_rows = total / shuffle_partitions(df.sparkSession)

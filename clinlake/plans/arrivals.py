@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from clinlake.sources.records import DEFECT
 VERDICTS = "notice_verdicts"
 ALERTS = "notice_alerts"
 OUTCOMES = "notice_outcomes"
+ADMITTED = "admitted_files"
 REJECTED = "REJECTED"
 
 
@@ -28,6 +27,7 @@ def process_arrivals(
     """Return the stored outcome of every distinct notice, with the records read from its file.
 
     A rejected notice raises an alert and holds up no other. If no file is admitted, no table is touched.
+    Otherwise silver and gold are rebuilt from every file admitted so far, by this call or an earlier one.
     Success is recorded only after gold is written; otherwise the failure is recorded and raised.
     """
     lake, run_id, is_valid = job.lake, job.run.id, F.col("is_valid")
@@ -44,19 +44,17 @@ def process_arrivals(
         )
         return lake.add_run(outcomes, AUDIT, OUTCOMES, run_id)
 
-    def record_success(records: Mapping[str, DataFrame]) -> DataFrame:
-        per_file = stack_entities(records).groupBy("object_key").agg(
-            F.count("*").alias("records_read"), F.count(DEFECT).alias("records_corrupt")
-        )
-        return record(salted_join(verdicts, per_file, ["object_key"]).fillna(0, per_file.columns[1:]), SUCCESS)
-
     unknown = F.lit(None).cast("long")
     uncounted = verdicts.withColumns({"records_read": unknown, "records_corrupt": unknown})
-    admitted = verdicts.where(is_valid).select("object_key")
+    admitted = verdicts.where(is_valid).select("object_key").distinct()
     if admitted.isEmpty():
         return record(uncounted, REJECTED)
     try:
-        return job.execute_on_files(zone.only(admitted), then=record_success)
+        judged = job.execute_on_files(zone.only(lake.publish(admitted, AUDIT, ADMITTED, append=True)))
     except Exception as error:
         record(uncounted, FAILED, describe(error))
         raise
+    records = stack_entities({name: checked.rows.select("object_key", DEFECT) for name, checked in judged.items()})
+    counts = F.count("*").alias("records_read"), F.count(DEFECT).alias("records_corrupt")
+    per_file = records.groupBy("object_key").agg(*counts)
+    return record(salted_join(verdicts, per_file, ["object_key"]).fillna(0, per_file.columns[1:]), SUCCESS)

@@ -10,32 +10,33 @@ from pyspark.sql import functions as F
 
 from clinlake.contracts import Entity
 from clinlake.functions.dates import day
-from clinlake.operators.quality import CORRUPT_RECORD, REASON
+from clinlake.operators.privacy import protect_entity
+from clinlake.operators.quality import REASON, Checked
 from clinlake.run import Run
 from clinlake.session import cached, concurrently
-from clinlake.sinks import files
 from clinlake.sinks.lake import AUDIT, BRONZE, Lake
 from clinlake.sinks.scratch import materialize
+from clinlake.sinks.tables import finish_appends
 from clinlake.sources import records
-from clinlake.sources.landing import LandingZone, is_among
+from clinlake.sources.landing import LandingZone, in_folder
 
-TEXT_FORMATS = ("csv", "json")
 CORRUPT_LINES = "corrupt_lines"
 UNALIGNED_FILES = "unaligned_files"
 SCHEMA_MISMATCH = "SCHEMA_MISMATCH"
 
 
 def load_new_files(
-    zone: LandingZone, entity: Entity, lake: Lake, run: Run, formats: Sequence[str] = TEXT_FORMATS
+    zone: LandingZone, entity: Entity, lake: Lake, run: Run, formats: Sequence[str] = records.TEXT_FORMATS
 ) -> None:
     """Append the records of the entity's files that are not in bronze yet, corrupt ones with their raw text.
 
     The table itself is the list of what was loaded, so no second record can get out of step with it.
+    A load that was stopped is either completed first, if all its rows had been written, or done again.
     """
-    path = lake.path(BRONZE, entity.name)
-    if files.exists(lake.spark, path):
-        loaded = lake.spark.read.schema("source_file string").parquet(path)
-        landed = zone.objects().where(is_among([entity.folder], formats)).select("object_key")
+    finish_appends(lake.spark, lake.path(BRONZE, entity.name))
+    if lake.has(BRONZE, entity.name):
+        loaded = lake.read(BRONZE, entity.name)
+        landed = zone.objects().where(in_folder(entity.folder)).select("object_key")
         new = landed.join(loaded.select(F.col("source_file").alias("object_key")).distinct(), "object_key", "left_anti")
         zone = zone.only(materialize(new, "new-files"))
     audited = records.read_records(zone, entity, formats).select(
@@ -59,6 +60,19 @@ def load_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def scan_with_quarantine(
+    zone: LandingZone, entity: Entity, lake: Lake, run: Run, formats: Sequence[str] = ()
+) -> DataFrame:
+    """An entity's masked records, with a ``quarantine_reason`` for each corrupt record or unreadable file.
+
+    Those are also appended to quarantine, known by their file, defect and salted hash only.
+    """
+    gate = records.gate_for(protect_entity(records.read_records(zone, entity, formats), entity, run.salt), run.salt)
+    judged = Checked(materialize(gate.check().rows, "scanned"))
+    lake.quarantine(judged.rejected.select(*zone.file_columns, REASON, records.DEFECT, "line_hash"), entity.name, run)
+    return judged.rows.drop("last_modified", records.DEFECT, "line_hash")
+
+
 @dataclass(frozen=True)
 class Screening:
     """The ``findings`` of a check of CSV files, and the ``zone`` of the files that may go on."""
@@ -74,7 +88,7 @@ class Screening:
 def screen_lines(zone: LandingZone, entities: Sequence[Entity], lake: Lake, run: Run) -> Screening:
     """Quarantine corrupt CSV lines by file, defect and salted hash only. The findings are those rows."""
     corrupt = records.hide_raw_lines(records.corrupt_csv_records(zone, entities), run.salt)
-    rejects = corrupt.select("entity", "object_key", F.lit(CORRUPT_RECORD).alias(REASON), records.DEFECT, "line_hash")
+    rejects = corrupt.select("entity", "object_key", records.corruption().alias(REASON), records.DEFECT, "line_hash")
     with cached(rejects):
         return Screening(lake.quarantine(rejects, CORRUPT_LINES, run).select(*rejects.columns), zone)
 

@@ -1,10 +1,9 @@
-"""The main batch job: employees, tests and lab results to silver, quarantine and three gold tables."""
+"""The main batch job: entities to silver and quarantine, and employees, tests and lab results on to gold."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import reduce
 from pathlib import Path
@@ -12,101 +11,127 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.contracts import Contracts, Entity, load_contracts
+from clinlake.contracts import FACT, GOLD_TABLES, OBSERVATIONS, SUMMARY, Contracts, Entity, load_contracts
 from clinlake.marts import fhir, orders
 from clinlake.operators.dedup import ARRIVAL
+from clinlake.operators.quality import Checked
+from clinlake.operators.skew import HotKeyFinder
 from clinlake.plans.run_log import PENDING, SUCCESS, RunLog
-from clinlake.plans.silver import build_silver
+from clinlake.plans.silver import judge, prerequisites, store_judged
 from clinlake.run import Run, new_run_id
-from clinlake.session import cached, concurrently
+from clinlake.session import concurrently
 from clinlake.sinks.lake import GOLD, QUARANTINE, SILVER, Lake
+from clinlake.sinks.tables import TARGET_FILE_BYTES, aiming_at_file_size
 from clinlake.sources.landing import Folder, LandingZone
-from clinlake.sources.records import read_records
+from clinlake.sources.records import TEXT_FORMATS, hot_keys_in_files, read_records
 
 EMPLOYEES, TESTS, RESULTS = ENTITIES = ("employee_master", "test_master", "lab_results")
-FACT, SUMMARY, OBSERVATIONS = GOLD_TABLES = ("fact_test_order", "health_summary_output", "fhir_observations")
 # Silver tables are partitioned like this unless their contract says otherwise.
-SILVER_PARTITIONS = {EMPLOYEES: [], TESTS: ["status"], RESULTS: []}
-GOLD_PARTITIONS = {FACT: ["order_dt"], SUMMARY: ["report_date"], OBSERVATIONS: []}
+SILVER_PARTITIONS = {TESTS: ["status"]}
 
-# Each step's tables are written side by side, from the stored tables of earlier steps.
-STEPS = ((SILVER, ENTITIES), (GOLD, (FACT, OBSERVATIONS)), (GOLD, (SUMMARY,)))
+# Gives an entity's bronze rows, and optionally a cheaper way to their hot keys than probing them.
+BronzeSource = Callable[[Entity], tuple[DataFrame, HotKeyFinder | None]]
+Step = tuple[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class MedallionJob:
-    """Builds the tables of a lake, and can be resumed or repeated under the same run id."""
+    """Builds the tables of a lake, and can be resumed or repeated under the same run id.
+
+    By default rows are checked for their dates and keys. With ``all_rules`` they must pass every rule that their
+    contract enforces, parents first. ``all_formats`` reads an entity's CSV and JSON files together, and
+    ``silver_extras`` names undeclared columns for silver to keep, such as ``object_key``.
+    """
 
     lake: Lake
     contracts: Contracts
     run: Run
     max_files: int | None = None
+    file_bytes: int = TARGET_FILE_BYTES
+    entities: Sequence[str] = ENTITIES
+    all_rules: bool = False
+    all_formats: bool = False
+    silver_extras: Sequence[str] = ()
 
     def execute(
         self, bronze: Mapping[str, DataFrame], *, resume: bool = False, layers: Sequence[str] = (SILVER, GOLD)
     ) -> None:
         """Replace the tables of ``layers``; with ``resume``, only those that this run has not finished."""
-        log = RunLog(self.lake, self.run.id)
-        remaining = self._remaining_steps(log) if resume else STEPS
+        self._execute(lambda entity: (bronze[entity.name], None), resume, layers)
+
+    def execute_on_files(self, zone: LandingZone, *, resume: bool = False) -> dict[str, Checked]:
+        """Run on landed files, parsing each once. Returns the judged, masked records of the entities built."""
+
+        def parsed(entity: Entity) -> tuple[DataFrame, HotKeyFinder]:
+            formats = TEXT_FORMATS if self.all_formats and entity.format in TEXT_FORMATS else [entity.format]
+            records = read_records(zone, entity, formats).withColumnRenamed("last_modified", ARRIVAL)
+            return records, hot_keys_in_files(zone, entity, formats, self.lake.spark)
+
+        return self._execute(parsed, resume, (SILVER, GOLD))
+
+    def _execute(self, source: BronzeSource, resume: bool, layers: Sequence[str]) -> dict[str, Checked]:
+        log, judged = RunLog(self.lake, self.run.id), {}
+        rules = repr((self.contracts, list(self.entities), self.all_rules, self.all_formats, list(self.silver_extras)))
+        resume = resume and log.run_date() is not None
+        run = log.resumed(self.run, rules) if resume else self.run
+        remaining = self._remaining_steps(log) if resume else self._steps()
         # Were this attempt stopped, tables of an earlier one must not pass for its own.
         for layer, names in remaining:
             for name in names:
                 log.record(f"{layer}.{name}", PENDING)
+        if not resume:
+            log.begin(run, rules)
 
         def build(table: tuple[str, str]) -> None:
             layer, name = table
             with log.stage(f"{layer}.{name}"):
                 if layer == SILVER:
-                    build_silver(bronze[name], self._entity(name), self.lake, self.run, max_files=self.max_files)
+                    bronze, hot_keys = source(entity := self._entity(name))
+                    parents = prerequisites(entity, self.lake) if self.all_rules else None
+                    judged[name] = judge(bronze, entity, run, parents, hot_keys)
+                    store_judged(judged[name], entity, self.lake, run, self.max_files, self.silver_extras)
                 else:
-                    options = {"partition_by": GOLD_PARTITIONS[name], "max_files": self.max_files}
-                    self.lake.write(self._gold(name), GOLD, name, run_id=self.run.id, **options)
+                    options = {"partition_by": self.contracts.gold_partitions(name), "max_files": self.max_files}
+                    self.lake.write(self._gold(name), GOLD, name, run_id=run.id, **options)
 
-        for layer, names in remaining:
-            if layer in layers:
-                concurrently(self.lake.spark, build, [(layer, name) for name in names])
-
-    def execute_on_files(
-        self,
-        zone: LandingZone,
-        *,
-        resume: bool = False,
-        then: Callable[[Mapping[str, DataFrame]], DataFrame] | None = None,
-    ) -> DataFrame:
-        """Run on landed files, parsing each once. Returns the stored summary, or ``then(parsed records)``."""
-
-        def parsed(name: str) -> DataFrame:
-            return read_records(zone, self._entity(name)).withColumnRenamed("last_modified", ARRIVAL)
-
-        with ExitStack() as held:
-            records = concurrently(self.lake.spark, parsed, ENTITIES)
-            bronze = {name: held.enter_context(cached(frame)) for name, frame in zip(ENTITIES, records)}
-            self.execute(bronze, resume=resume)
-            return then(bronze) if then else self.lake.read(GOLD, SUMMARY)
+        with aiming_at_file_size(self.lake.spark, self.file_bytes):
+            for layer, names in remaining:
+                if layer in layers:
+                    concurrently(self.lake.spark, build, [(layer, name) for name in names])
+        return judged
 
     def _entity(self, name: str) -> Entity:
         entity = self.contracts[name]
-        return replace(entity, partition_by=entity.partition_by or SILVER_PARTITIONS[name])
+        return replace(entity, partition_by=entity.partition_by or SILVER_PARTITIONS.get(name, []))
 
-    def _remaining_steps(self, log: RunLog) -> Sequence[tuple[str, Sequence[str]]]:
+    def _steps(self) -> list[Step]:
+        """Each step's tables are written side by side, from the stored tables of earlier steps."""
+        groups = [self.entities]
+        if self.all_rules:
+            groups = [[entity.name for entity in group] for group in self.contracts.in_dependency_order(self.entities)]
+        return [*[(SILVER, group) for group in groups], (GOLD, (FACT, OBSERVATIONS)), (GOLD, (SUMMARY,))]
+
+    def _remaining_steps(self, log: RunLog) -> list[Step]:
         """The first step's unfinished tables, and all steps after it, since those read them."""
-        for index, (layer, names) in enumerate(STEPS):
+        for index, (layer, names) in enumerate(steps := self._steps()):
             unfinished = [
                 name
                 for name in names
                 if log.entry(f"{layer}.{name}")["status"] != SUCCESS or not self.lake.has(layer, name, self.run.id)
             ]
             if unfinished:
-                return [(layer, unfinished), *STEPS[index + 1 :]]
+                return [(layer, unfinished), *steps[index + 1 :]]
         return []
 
     def _gold(self, name: str) -> DataFrame:
+        def silver(entity: str) -> DataFrame:
+            return self.lake.read(SILVER, entity).drop(*self.silver_extras)
+
         if name == SUMMARY:
             return orders.daily_summary(self.lake.read(GOLD, FACT), self.run.date)
         if name == OBSERVATIONS:
-            return fhir.observations(self.lake.read(SILVER, RESULTS))
-        tests, results, employees = (self.lake.read(SILVER, entity) for entity in (TESTS, RESULTS, EMPLOYEES))
-        return orders.order_fact(tests, results, employees, self.run.date, self.contracts.overdue_days)
+            return fhir.observations(silver(RESULTS))
+        return orders.order_fact(*map(silver, (TESTS, RESULTS, EMPLOYEES)), self.run.date, self.contracts.overdue_days)
 
 
 def run_medallion(
@@ -126,9 +151,10 @@ def run_medallion(
     Source files are read from each entity's folder under ``base_path``, or from ``zone`` if one is
     given. Tables are written under ``base_path``. A contract file of None means the standard contracts.
     """
-    run = Run(run_date, salt, run_id or new_run_id())
-    job = MedallionJob(Lake(spark, base_path), load_contracts(contract_file), run, max_files)
-    return job.execute_on_files(zone or Folder(spark, base_path), resume=resume)
+    contracts, run = load_contracts(contract_file), Run(run_date, salt, run_id or new_run_id())
+    lake = Lake(spark, base_path).laid_out_by(contracts)
+    MedallionJob(lake, contracts, run, max_files).execute_on_files(zone or Folder(spark, base_path), resume=resume)
+    return lake.read(GOLD, SUMMARY)
 
 
 def row_counts(lake: Lake) -> DataFrame:

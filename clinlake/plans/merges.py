@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from clinlake.contracts import Entity
 from clinlake.functions.dates import day
 from clinlake.operators import history
-from clinlake.operators.dedup import ARRIVAL
+from clinlake.operators.dedup import ARRIVAL, numbered_copies
 from clinlake.operators.privacy import protect_entity, protected_columns
 from clinlake.operators.quality import REASON
 from clinlake.operators.skew import NO_HOT_KEYS, HotKeys
-from clinlake.run import Run
-from clinlake.sinks.lake import SILVER, Lake
+from clinlake.run import Run, new_run_id
+from clinlake.session import concurrently
+from clinlake.sinks.lake import QUARANTINE, SILVER, Lake
+from clinlake.sinks.scratch import materialize
 from clinlake.sinks.snapshots import SnapshotTable
 from clinlake.sources.records import gate_for
 
@@ -28,9 +30,8 @@ from clinlake.sources.records import gate_for
 # records, so old partitions are seldom touched.
 COHORT = "cohort"
 FIRST_ARRIVAL = "first_ingest_ts"
-
-# A table recognises this many of its latest increments and skips them. Merging an older one again is harmless.
-REMEMBERED_DELIVERIES = 1_000
+# A reject is known by a hash of its row and by which of the row's exact copies it is.
+REJECT_ID = ["row_hash", "copy_number"]
 
 
 def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: str = "month") -> DataFrame:
@@ -38,8 +39,7 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
 
     A stored row is replaced, whole, only by a later one; ``first_ingest_ts`` keeps its key's first
     arrival. ``period`` is ``week``, ``month``, ``quarter`` or ``year``, and is fixed for a table.
-    Rejects are filed under the increment's fingerprint, so those of a repeated one replace themselves.
-    A reject that comes again within a different increment is filed again.
+    A reject is quarantined once, in however many increments it comes.
     """
     checked = gate_for(protect_entity(increment, entity, run.salt), run.salt).essentials(entity, run.date).check()
     columns = protected_columns(entity)
@@ -56,11 +56,11 @@ def upsert(increment: DataFrame, entity: Entity, lake: Lake, run: Run, period: s
     bookkeeping = {FIRST_ARRIVAL: F.col(ARRIVAL), COHORT: _cohort(ARRIVAL, period)}
     arrived = checked.valid.select(*columns, ARRIVAL).withColumns(bookkeeping)
     table = SnapshotTable(lake.spark, lake.path(SILVER, f"{entity.name}_current"), arrived.schema, COHORT)
-    fingerprint = _fingerprint(checked.rows.drop(REASON, "batch_id"))
-    # On a later day more rows of the same increment can pass the date check.
-    if deliveries := _deliveries_if_new(table, f"{fingerprint}@{run.date}"):
-        lake.quarantine(checked.rejected, entity.name, replace(run, id=f"delivery_{fingerprint}"))
-        table.merge(arrived, combine, entity.keys, deliveries=deliveries)
+    steps = [
+        lambda: _quarantine_once(checked.rejected, entity.name, lake, run),
+        lambda: table.merge(arrived, combine, entity.keys),
+    ]
+    concurrently(lake.spark, lambda step: step(), steps)
     return table.read().drop(COHORT)
 
 
@@ -79,8 +79,7 @@ def merge_history(
 
     seen = history.sightings(increment, keys, ARRIVAL, tracked).withColumn(COHORT, _cohort("valid_from", period))
     table = SnapshotTable(increment.sparkSession, path, combine(seen, NO_HOT_KEYS).schema, COHORT)
-    if deliveries := _deliveries_if_new(table, _fingerprint(seen)):
-        table.merge(seen, combine, keys, deliveries=deliveries)
+    table.merge(seen, combine, keys)
     return history.versions(table.read(), keys, tracked)
 
 
@@ -88,14 +87,11 @@ def _cohort(time: str, period: str) -> Column:
     return F.trunc(day(time), period)
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A checksum of all rows, whatever their order. The hash skips nulls, so their places are hashed too."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first()
-    return f"{count}_{int(checksum or 0) % 2**64:016x}"
-
-
-def _deliveries_if_new(table: SnapshotTable, delivery: str) -> list[str]:
-    """What the table is to remember after merging this delivery; nothing if it has merged it already."""
-    merged = table.note("deliveries", [])
-    return [] if delivery in merged else [*merged, delivery][-REMEMBERED_DELIVERIES:]
+def _quarantine_once(rejects: DataFrame, name: str, lake: Lake, run: Run) -> None:
+    row = F.to_json(F.struct(*rejects.drop(REASON, "batch_id").columns), {"timestampNTZFormat": "y-M-d H:m:s.SSSSSS"})
+    named = numbered_copies(rejects).drop("_copies", "_first").withColumnRenamed("_number", "copy_number")
+    named = named.withColumn("row_hash", F.sha2(row, 256))
+    if (stored := lake.read_runs(QUARANTINE, name)) and "row_hash" in stored.columns:
+        named = named.join(stored.select(*REJECT_ID), REJECT_ID, "left_anti")
+    # One run can merge several increments, whose rejects must not replace each other.
+    lake.quarantine(materialize(named, "new-rejects"), name, replace(run, id=f"{run.id}.{new_run_id()}"))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.contracts import Contracts, Entity
-from clinlake.functions.clinical import is_overdue
+from clinlake.functions.clinical import is_open
+from clinlake.functions.dates import day
 from clinlake.marts import orders
-from clinlake.operators.dedup import ARRIVAL, current_rows, is_usable
-from clinlake.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
+from clinlake.operators.dedup import ARRIVAL, current_rows
+from clinlake.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup_join
 from clinlake.plans.medallion import RESULTS, TESTS
 from clinlake.session import concurrently
 from clinlake.sinks.scratch import materialize
@@ -20,6 +22,8 @@ from clinlake.sinks.snapshots import SnapshotTable
 
 KEY = ["test_id", "result_id"]
 VALUES = ["order_dt", "status", "result_status", "result_value", "tat_days", "is_overdue"]
+_ORDER = ["test_id", "order_date", "status"]
+_RESULT = [*KEY, "result_date", "result_status", "result_value"]
 
 
 @dataclass(frozen=True)
@@ -45,52 +49,88 @@ class IncrementalFact:
 
         A change is an ``INSERT``, ``UPDATE`` or ``DELETE`` with the new values, or a deleted row's old ones.
         """
-        spark = tests.sparkSession
-        keyed = [(tests, "test_id"), (results, "test_id"), (results, "result_id")]
-        hot_orders, hot_tests, hot_results = concurrently(spark, lambda pair: find_hot_keys(pair[0], pair[1:]), keyed)
         table = self._table(self._fact(tests, results, run_date, NO_HOT_KEYS))
-        notes = table.manifest()["notes"]
-        if not notes:
+        if not (notes := table.manifest()["notes"]):
             raise ValueError(f"there is no fact at {self.path} to refresh; rebuild it first")
-        previous_date = dt.date.fromisoformat(notes["run_date"])
-
-        def is_news(entity: Entity) -> Column:
-            loaded_before = F.col(ARRIVAL) <= F.lit(notes[entity.name]).cast("timestamp_ntz")
-            return is_usable(entity, run_date) != (loaded_before & is_usable(entity, previous_date)).eqNullSafe(True)
-
-        # A corrected result may have left one test for another, so all its versions name suspects.
-        overdue_days = self.contracts.overdue_days
-        turned_overdue = is_overdue(run_date, overdue_days) != is_overdue(previous_date, overdue_days)
-        new_results = _values(results.where(is_news(self.contracts[RESULTS])), "result_id")
-        suspects = tests.where(is_news(self.contracts[TESTS]) | turned_overdue).select("test_id")
-        suspects = _values(suspects.union(_having(results, new_results, hot_results).select("test_id")), "test_id")
-
-        ever_theirs = _values(_having(results, suspects, hot_tests), "result_id")
-        their_results = _having(results, ever_theirs, hot_results)
-        fresh = self._fact(_having(tests, suspects, hot_orders), their_results, run_date, hot_tests)
-        changes = materialize(_differences(_having(table.read(), suspects, hot_tests), fresh), "changes")
+        steps = [partial(self._changes, table, notes), _progress]
+        changes, progress = concurrently(table.spark, lambda step: step(tests, results, run_date), steps)
 
         days = changes.select(F.explode(F.array("old.order_dt", "new.order_dt")).alias("order_dt")).dropna()
         touched = table.partitions_of(days)
-        unchanged = _keyed(table.read(touched), "new").join(changes, "key", "left_anti")
+        unchanged = lookup_join(_keyed(table.read(touched), "new"), changes.select("key"), ["key"], "left_anti")
         rows = unchanged.union(changes.select("key", "new").dropna(subset=["new"])).select("key.*", "new.*")
-        table.replace(rows, touched, **_progress(tests, results, run_date))
+        table.replace(rows, touched, **progress)
 
         change_type = F.when(F.col("old").isNull(), "INSERT").when(F.col("new").isNull(), "DELETE").otherwise("UPDATE")
         with_values = changes.withColumn("row", F.coalesce("new", "old"))
         return with_values.select("key.*", change_type.alias("change_type"), "row.*")
 
+    def _changes(
+        self, table: SnapshotTable, notes: dict, tests: DataFrame, results: DataFrame, run_date: dt.date
+    ) -> DataFrame:
+        """The ``key`` and the ``old`` and ``new`` values of each fact that changes.
+
+        Each bronze table is read twice: its keys and dates to see what is new, then the versions of just those
+        records. Of the fact, only the days of the affected tests are read.
+        """
+        earlier, later = sorted([dt.date.fromisoformat(notes["run_date"]), run_date])
+
+        def is_news(entity: Entity) -> Column:
+            news = F.col(ARRIVAL) > F.lit(notes[entity.name] or "0001-01-01").cast("timestamp_ntz")
+            for column in entity.dates:
+                news |= _dated_between(column, earlier, later)
+            return news
+
+        grace = dt.timedelta(days=self.contracts.overdue_days + 1)
+        turned_overdue = is_open() & _dated_between("order_date", earlier - grace, later - grace)
+        changed_tests = _values(tests.where(is_news(self.contracts[TESTS]) | turned_overdue), "test_id")
+        marked = results.select(*KEY, is_news(self.contracts[RESULTS]).alias("is_news"))
+        marked = lookup_join(marked, changed_tests.withColumn("test_changed", F.lit(True)), ["test_id"])
+        changed_results = _values(marked.where("is_news OR test_changed"), "result_id")
+        reports = self._versions(results, RESULTS, _RESULT, changed_results)
+
+        # A corrected result may have left one test for another, so all its versions name affected tests.
+        affected = _values(changed_tests.union(reports.select("test_id")), "test_id")
+        their_orders = self._versions(tests, TESTS, _ORDER, affected)
+        days = table.partitions_of(their_orders.select(day("order_date").alias("order_dt")))
+        old = materialize(lookup_join(table.read(days), affected, ["test_id"], "left_semi"), "old-facts")
+        standing = lookup_join(old.dropna(subset=["result_id"]), changed_results, ["result_id"], "left_anti")
+        standing = standing.withColumn("result_date", F.date_add("order_dt", F.col("tat_days").cast("int")))
+        hot_tests = find_hot_keys(reports.select("test_id").union(old.select("test_id")), ["test_id"])
+        fresh = self._fact(their_orders, reports, run_date, hot_tests, standing)
+        return materialize(_differences(old, fresh), "changes")
+
+    def _versions(self, bronze: DataFrame, name: str, wanted: list[str], keys: DataFrame) -> DataFrame:
+        """All versions of some records, with the columns that decide between them."""
+        columns = self.contracts[name].columns
+        narrow = bronze.select(ARRIVAL, *columns[: max(map(columns.index, wanted)) + 1])
+        return materialize(lookup_join(narrow, keys, keys.columns, "left_semi"), "versions")
+
     def _table(self, fact: DataFrame) -> SnapshotTable:
         return SnapshotTable(fact.sparkSession, self.path, fact.schema, "order_dt", regroup=True)
 
-    def _fact(self, tests: DataFrame, results: DataFrame, run_date: dt.date, hot_tests: HotKeys) -> DataFrame:
-        tests = current_rows(tests, self.contracts[TESTS], run_date, ["test_id", "order_date", "status"])
-        result_columns = [*KEY, "result_date", "result_status", "result_value"]
-        results = current_rows(results, self.contracts[RESULTS], run_date, result_columns)
+    def _fact(
+        self,
+        tests: DataFrame,
+        results: DataFrame,
+        run_date: dt.date,
+        hot_tests: HotKeys,
+        standing_results: DataFrame | None = None,
+    ) -> DataFrame:
+        tests = current_rows(tests, self.contracts[TESTS], run_date, _ORDER)
+        results = current_rows(results, self.contracts[RESULTS], run_date, _RESULT)
+        if standing_results is not None:
+            results = results.unionByName(standing_results.select(*_RESULT))
         joined = orders.with_results(tests, results, hot_tests)
         return orders.with_measures(joined, run_date, self.contracts.overdue_days).select(*KEY, *VALUES)
 
 
+def _dated_between(column: str, after: dt.date, until: dt.date) -> Column:
+    """Whether the column's day is in the range. Plain comparisons let the scan skip old files."""
+    first, beyond = (F.lit(bound + dt.timedelta(days=1)) for bound in (after, until))
+    return (F.col(column) >= first) & (F.col(column) < beyond)
+
+
 def _progress(tests: DataFrame, results: DataFrame, run_date: dt.date) -> dict[str, str | None]:
     def last_load(name: str, bronze: DataFrame) -> DataFrame:
         return bronze.agg(F.lit(name), F.max(ARRIVAL).cast("string"))
@@ -104,11 +144,6 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return materialize(df.select(column).distinct(), column)
 
 
-def _having(df: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows that hold one of :func:`_values`."""
-    return salted_join(df, values, values.columns, "left_semi", hot=hot, spread_by=df.columns[:2])
-
-
 def _keyed(fact: DataFrame, name: str) -> DataFrame:
     """Key and values as structs, in which null equals null."""
     return fact.select(F.struct(*KEY).alias("key"), F.struct(*VALUES).alias(name))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
-from clinlake.run import utc_now
+from clinlake.run import Run, utc_now
 from clinlake.sinks import files
 from clinlake.sinks.lake import AUDIT, Lake
 
@@ -19,6 +21,8 @@ RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+_SETTINGS = "settings"
+
 
 @dataclass(frozen=True)
 class RunLog:
@@ -27,6 +31,23 @@ class RunLog:
     lake: Lake
     run_id: str
 
+    def run_date(self) -> dt.date | None:
+        """The date under which the run was last begun, if it was."""
+        recorded = files.read_json(self.lake.spark, self._path(_SETTINGS))
+        return recorded and dt.date.fromisoformat(recorded["run date"])
+
+    def begin(self, run: Run, rules: str) -> None:
+        """Record what decides a run's results; ``rules`` describes all of it that is not in the run itself."""
+        settings = _settings(run, rules) | {"started": str(run.started_at)}
+        files.write_json(self.lake.spark, self._path(_SETTINGS), settings)
+
+    def resumed(self, run: Run, rules: str) -> Run:
+        """A begun run with its original start time. Other settings are refused, as the tables would not agree."""
+        recorded = files.read_json(self.lake.spark, self._path(_SETTINGS))
+        if changed := [name for name, value in _settings(run, rules).items() if recorded[name] != value]:
+            raise ValueError(f"run {run.id} cannot be resumed, because these differ now: {', '.join(changed)}")
+        return replace(run, started_at=dt.datetime.fromisoformat(recorded["started"]))
+
     def entry(self, stage: str) -> dict[str, Any]:
         """The stage's last ``status``, with its ``time`` and, after a failure, its ``error``."""
         return files.read_json(self.lake.spark, self._path(stage)) or {"status": PENDING, "time": None, "error": None}
@@ -50,6 +71,12 @@ class RunLog:
         return self.lake.path(AUDIT, f"runs/{self.run_id}/{stage}.json")
 
 
+def _settings(run: Run, rules: str) -> dict[str, str]:
+    # A slow hash, so that the record is of little help in guessing the salt.
+    salt_check = hashlib.pbkdf2_hmac("sha256", run.salt.encode(), run.id.encode(), 100_000).hex()
+    return {"run date": str(run.date), "salt": salt_check, "rules": hashlib.sha256(rules.encode()).hexdigest()}
+
+
 def describe(error: Exception) -> str:
     """An error's type and first line. Later lines can quote a query plan, and with it the salt."""
     first_line = str(error).strip().partition("\n")[0]

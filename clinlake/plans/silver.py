@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.contracts import Contracts, Entity
 from clinlake.operators.dedup import ARRIVAL
-from clinlake.operators.privacy import protect_entity
+from clinlake.operators.privacy import protect_entity, protected_columns
 from clinlake.operators.quality import REASON, Checked, reject_duplicates, stack_entities
-from clinlake.operators.skew import find_hot_keys
+from clinlake.operators.skew import HotKeyFinder, find_hot_keys
 from clinlake.run import Run
-from clinlake.session import cached, concurrently
+from clinlake.session import concurrently
 from clinlake.sinks.lake import QUARANTINE, SILVER, Lake
+from clinlake.sinks.scratch import materialize
 from clinlake.sources.records import gate_for
 
 VALID = "VALID"
@@ -22,21 +24,50 @@ VALID = "VALID"
 DOMINANT_SHARE = 0.1
 
 
-def judge(bronze: DataFrame, entity: Entity, run: Run, silver: Mapping[str, DataFrame] | None = None) -> Checked:
+def judge(
+    bronze: DataFrame,
+    entity: Entity,
+    run: Run,
+    silver: Mapping[str, DataFrame] | None = None,
+    hot_keys: HotKeyFinder | None = None,
+) -> Checked:
     """Give each bronze row its verdict: corrupt, failing a rule, superseded, or valid.
 
     Without ``silver`` the rules are the checked dates and the business key. With the silver tables of
-    the entity's prerequisites, they are all the rules that its contract enforces.
+    the entity's prerequisites, they are all the rules that its contract enforces. The judged rows are
+    masked and stored once in the shared folder; everything else is derived from that copy.
     """
-    hot = find_hot_keys(bronze, entity.keys)
-    gate = gate_for(bronze, run.salt)
+    gate = gate_for(bronze, run.salt, hot_keys)
+    hot = gate.hot_keys(entity.keys)
     if silver is None:
         gate.essentials(entity, run.date)
     else:
         gate.declared(entity, run.date, silver)
         if lifecycle := entity.lifecycle:
             gate.lifecycle(lifecycle, silver[lifecycle.results], hot if [lifecycle.key] == entity.keys else None)
-    return reject_duplicates(gate.check(), entity.keys, [ARRIVAL, *entity.columns], hot)
+    checked = reject_duplicates(gate.check(), entity.keys, [ARRIVAL, *entity.columns], hot)
+    return Checked(materialize(protect_entity(checked.rows, entity, run.salt), "judged"))
+
+
+def prerequisites(entity: Entity, lake: Lake) -> dict[str, DataFrame]:
+    """The stored silver tables that the entity's enforced rules look at."""
+    return {name: lake.read(SILVER, name) for name in entity.prerequisites}
+
+
+def store_judged(
+    judged: Checked, entity: Entity, lake: Lake, run: Run, max_files: int | None = None, keep: Sequence[str] = ()
+) -> None:
+    """Overwrite silver with the valid rows, and append the others to quarantine. ``keep`` names further columns."""
+    valid = judged.valid.select(*protected_columns(entity), *keep)
+
+    def write_silver() -> None:
+        layout = {"partition_by": entity.partition_by, "max_files": max_files}
+        if entity.partition_by and not max_files:
+            layout["dominant"] = find_hot_keys(valid, entity.partition_by, min_share=DOMINANT_SHARE)
+        lake.write(valid, SILVER, entity.name, run_id=run.id, **layout)
+
+    writes = [write_silver, partial(lake.quarantine, judged.rejected, entity.name, run)]
+    concurrently(lake.spark, lambda write: write(), writes)
 
 
 def build_silver(
@@ -52,15 +83,8 @@ def build_silver(
 
     With ``all_rules`` the silver tables of the entity's prerequisites must be in the lake already.
     """
-    silver = {name: lake.read(SILVER, name) for name in entity.prerequisites} if all_rules else None
-    with cached(judge(bronze, entity, run, silver).rows) as rows:
-        checked = Checked(rows)
-        valid = protect_entity(checked.valid.select(*entity.columns), entity, run.salt)
-        layout = {"partition_by": entity.partition_by, "max_files": max_files}
-        if entity.partition_by and not max_files:
-            layout["dominant"] = find_hot_keys(valid, entity.partition_by, min_share=DOMINANT_SHARE)
-        lake.write(valid, SILVER, entity.name, run_id=run.id, **layout)
-        lake.quarantine(protect_entity(checked.rejected, entity, run.salt), entity.name, run)
+    judged = judge(bronze, entity, run, prerequisites(entity, lake) if all_rules else None)
+    store_judged(judged, entity, lake, run, max_files)
     return lake.read(SILVER, entity.name)
 
 
@@ -75,6 +99,6 @@ def outcome_counts(lake: Lake, entities: list[str], run_id: str) -> DataFrame:
     outcomes = {}
     for name in entities:
         outcomes[name] = lake.read(SILVER, name).select(F.lit(VALID).alias("outcome"))
-        if rejects := lake.read_runs(QUARANTINE, name):
-            outcomes[name] = outcomes[name].union(rejects.where(F.col("run_id") == run_id).select(REASON))
+        if rejects := lake.read_run(QUARANTINE, name, run_id):
+            outcomes[name] = outcomes[name].union(rejects.select(REASON))
     return stack_entities(outcomes).groupBy("entity", "outcome").agg(F.count("*").alias("row_count"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.plans import arrivals, medallion, silver
+from clinlake.plans import arrivals, declared, medallion, silver
 from clinlake.queries.dataset import (
     DEMO,
     EMPLOYEES,
@@ -33,6 +33,21 @@ def medallion_batch_run(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def landing_to_gold(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Take five entities' CSV and JSON files through every declared rule to gold, and account for each file."""
+    data = Dataset(spark, data_dir, settings)
+    return declared.run_declared(
+        spark,
+        settings.contract_file,
+        data.lake.base_path,
+        settings.run_date,
+        settings.salt,
+        entities=HEALTH_RECORDS,
+        zone=data.landing_zone(),
+        max_files=settings.max_files,
+    )
+
+
 def file_arrival_run(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Run the batch job on the announced files that pass validation, and return each notice's outcome."""
     data = Dataset(spark, data_dir, settings)

@@ -14,7 +14,7 @@ from clinlake.operators.skew import HotKeys, find_hot_keys
 from clinlake.run import Run
 from clinlake.sinks.lake import Lake
 from clinlake.sinks.scratch import new_folder
-from clinlake.sources.landing import ObjectTable
+from clinlake.sources.landing import BlobTable, ObjectTable
 from clinlake.streaming.jobs import parquet_stream
 
 EMPLOYEES = "employee_master"
@@ -32,6 +32,7 @@ class Settings:
 
     Without a ``lake_path``, each call writes to a new folder under the session's checkpoint folder.
     Without a ``contract_file``, the standard contracts apply. ``max_files`` limits the files of a table.
+    ``shared_accounts`` are the employee ids under which many people are tested, such as a walk-in account.
     """
 
     run_date: dt.date
@@ -40,10 +41,16 @@ class Settings:
     contract_file: str | None = None
     max_files: int | None = None
     corporate_domains: tuple[str, ...] = ()
+    shared_accounts: tuple[str, ...] = ()
 
 
 # For trying the queries on invented data. This salt is public and protects nothing.
-DEMO = Settings(run_date=dt.date(2025, 6, 30), salt="demo-salt", corporate_domains=("staff.example",))
+DEMO = Settings(
+    run_date=dt.date(2025, 6, 30),
+    salt="demo-salt",
+    corporate_domains=("staff.example",),
+    shared_accounts=("E00000000",),
+)
 
 
 class Dataset:
@@ -59,7 +66,7 @@ class Dataset:
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.settings.lake_path or new_folder(self.spark, "lake"))
+        return Lake(self.spark, self.settings.lake_path or new_folder(self.spark, "lake")).laid_out_by(self.contracts)
 
     def entities(self, *names: str) -> list[Entity]:
         return [self.contracts[name] for name in names]
@@ -86,6 +93,9 @@ class Dataset:
     def landing_zone(self) -> ObjectTable:
         return ObjectTable(self.table("landing_files"))
 
+    def blob_zone(self) -> BlobTable:
+        return BlobTable(self.table("landing_blobs"))
+
     def publish(self, df: DataFrame, layer: str, name: str, *partition_by: str) -> DataFrame:
         """Overwrite a table of the lake and return it as stored."""
         options = {"partition_by": partition_by, "max_files": self.settings.max_files, "run_id": self.run.id}

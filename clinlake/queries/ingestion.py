@@ -6,7 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinlake.contracts import Entity
+from clinlake.contracts import GZIP, Entity
+from clinlake.functions.text import ISO_8601
 from clinlake.operators.quality import stack_entities
 from clinlake.plans import bronze
 from clinlake.queries.dataset import DEMO, HEALTH_RECORDS, RESULTS, TESTS, Dataset, Settings
@@ -55,6 +56,20 @@ def scan_parquet(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
     return records.read_records(Folder(spark, str(data_dir)), entity).select(*entity.columns)
 
 
+def scan_parquet_drops(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The test orders in landed Parquet files of any layout; values and files that don't fit are quarantined."""
+    data = Dataset(spark, data_dir, settings)
+    entity = replace(data.contracts[TESTS], format="parquet")
+    return bronze.scan_with_quarantine(data.blob_zone(), entity, data.lake, data.run)
+
+
+def scan_compressed(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """The lab results in plain and gzip files with ISO 8601 times; corrupt records and files are quarantined."""
+    data = Dataset(spark, data_dir, settings)
+    entity = replace(data.contracts[RESULTS], compression=[GZIP], time_formats=[ISO_8601])
+    return bronze.scan_with_quarantine(data.blob_zone(), entity, data.lake, data.run, records.TEXT_FORMATS)
+
+
 def scan_corrupt_capture(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Quarantine the malformed CSV lines of all entities, known only by their salted hashes."""
     data = Dataset(spark, data_dir, settings)

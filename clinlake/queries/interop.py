@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.contracts import OBSERVATIONS
 from clinlake.marts import encounters, fhir, labs
-from clinlake.plans.medallion import OBSERVATIONS
+from clinlake.plans import hl7_files
 from clinlake.queries.dataset import DEMO, RESULTS, Dataset, Settings
 from clinlake.sinks.lake import GOLD, SILVER
 from clinlake.sinks.scratch import materialize
@@ -29,6 +30,13 @@ def hl7_adt(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> Da
     return hl7.movements(_screened_messages(Dataset(spark, data_dir, settings)))
 
 
+def hl7_file_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
+    """Load the new HL7 files into bronze, results and events, and list every stored message with its rows."""
+    data = Dataset(spark, data_dir, settings)
+    hl7_files.load_new_files(data.blob_zone(), "feeds", data.lake, data.run)
+    return hl7_files.message_report(data.lake).drop("source_file")
+
+
 def ccda_results(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """The lab results in the CCDA documents. Unreadable documents are quarantined."""
     data = Dataset(spark, data_dir, settings)
@@ -70,7 +78,8 @@ def lab_delta_check(spark: SparkSession, data_dir: str, settings: Settings = DEM
     """Results that jumped by over ``factor`` from the patient's previous one, as a mixed-up sample would."""
     data = Dataset(spark, data_dir, settings)
     results = data.current(RESULTS, *labs.SAME_SERIES, "result_date", "result_value", "units")
-    return labs.sudden_changes(results, factor, hot_series=data.hot_keys(RESULTS, *labs.SAME_SERIES))
+    hot = data.hot_keys(RESULTS, *labs.SAME_SERIES)
+    return labs.sudden_changes(results, factor, shared_accounts=settings.shared_accounts, hot_series=hot)
 
 
 def rolling_abnormal_rate(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:

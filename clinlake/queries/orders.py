@@ -7,10 +7,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.contracts import FACT, SUMMARY
 from clinlake.functions.dates import dated_by
 from clinlake.marts import estimates, orders
 from clinlake.operators.dedup import ARRIVAL
-from clinlake.plans.medallion import FACT, GOLD_PARTITIONS, SUMMARY
 from clinlake.plans.refresh import IncrementalFact
 from clinlake.queries.dataset import DEMO, EMPLOYEES, RESULTS, TESTS, Dataset, Settings
 from clinlake.sinks.catalog import register_table
@@ -32,7 +32,7 @@ STATE_AND_TEST_REPORT = """
 def fact_test_order(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Store the fact of test orders with their results, place, turnaround, flags and follow-up priority."""
     data = Dataset(spark, data_dir, settings)
-    return data.publish(_fact(data), GOLD, FACT, *GOLD_PARTITIONS[FACT])
+    return data.publish(_fact(data), GOLD, FACT, *data.contracts.gold_partitions(FACT))
 
 
 def daily_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -45,7 +45,7 @@ def daily_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO)
         settings.run_date,
         data.hot_keys(TESTS, "emp_id"),
     )
-    return data.publish(summary, GOLD, SUMMARY, *GOLD_PARTITIONS[SUMMARY])
+    return data.publish(summary, GOLD, SUMMARY, *data.contracts.gold_partitions(SUMMARY))
 
 
 def daily_summary_by_order(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -65,10 +65,11 @@ def gold_sql(
 ) -> DataFrame:
     """Store and register the fact, then report on a range of order days in SQL, reading only those days."""
     data = Dataset(spark, data_dir, settings)
-    path = data.lake.write(_fact(data), GOLD, FACT, partition_by=GOLD_PARTITIONS[FACT], max_files=settings.max_files)
+    partitions = data.contracts.gold_partitions(FACT)
+    path = data.lake.write(_fact(data), GOLD, FACT, partition_by=partitions, max_files=settings.max_files)
     # One session can serve several lakes, so the name says which.
     name = f"{FACT}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    register_table(spark, name, path, GOLD_PARTITIONS[FACT])
+    register_table(spark, name, path, partitions)
     return spark.sql(STATE_AND_TEST_REPORT, {"fact": name, "first_day": first_day, "last_day": last_day})
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.marts.workforce import TRACKED
 from clinlake.queries.dataset import DEMO, EMPLOYEES, RESULTS, TESTS, Dataset, Settings
-from clinlake.sources.landing import ObjectTable
+from clinlake.sources.landing import Arrivals, ObjectTable
 from clinlake.streaming import matching, orders, results, silver
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Put newly landed test-order files through the silver rules, and return the silver table."""
     data = Dataset(spark, data_dir, settings)
-    arrivals = ObjectTable(data.stream("landing_files"))
+    arrivals = Arrivals(data.stream("landing_files"), ObjectTable)
     return silver.ingest_files(arrivals, data.contracts[TESTS], data.run, _home(data, "landed_tests")).catch_up()
 
 

@@ -1,57 +1,84 @@
 """CCDA documents (``document_id, received_ts, payload``) as lab result rows.
 
-The XML is read by the standard library's parser, in Arrow batches. It is about three times as fast as
-``from_xml`` on these documents and, unlike it, refuses everything that is not well-formed. It never
-fetches an external entity.
+``from_xml`` reads them with a schema cut down to the paths that hold results. It would stop at the end of the root
+element and not look at its name, so each document is parsed inside a wrapper that must come out whole. Document type
+definitions are ignored, so no entity is ever fetched or expanded; a document that relies on one is unreadable.
 """
 
 from __future__ import annotations
 
-import sys
-from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.functions.hl7 import utc_time
+from clinlake.functions.text import empty_to_null, once
 from clinlake.session import on_all_cores
 from clinlake.sources.feeds import RESULT_COLUMNS, as_rejects
 
-# Tasks carry the functions below with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ROOT = "ClinicalDocument"
 # The LOINC code of a results section, and the interpretation code of a normal result.
 RESULTS_SECTION = "30954-2"
 NORMAL_CODE = "N"
 
-# The child element and attribute of an observation that hold each value.
-_ATTRIBUTES = {
-    "result_id": ("id", "extension"),
-    "test_name": ("code", "displayName"),
-    "loinc_code": ("code", "code"),
-    "time": ("effectiveTime", "value"),
-    "interpretation": ("interpretationCode", "code"),
-    "value": ("value", "value"),
-    "units": ("value", "unit"),
-}
-_VALUES = ["emp_id", "test_id", "value_text", *_ATTRIBUTES]
+# Only white space, comments and processing instructions may stand around the root element.
+_MISC = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
+_ROOT_NAME = rf"(?:[\w.-]++:)?{ROOT}"
+_DOCTYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>"
+_PROLOG = rf"(?s)\A\uFEFF?+(?:<\?xml\s.*?\?>)?+({_MISC})(?:{_DOCTYPE})?+(?={_MISC}<{_ROOT_NAME}[\s/>])"
+_EPILOG = rf"(?s){ROOT}(?:(?<=[/:]{ROOT})\s*+>|(?:\s[^<]*?)?/>){_MISC}\z"
+_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "valueTag": "_pieces"}
+
+
+def _elements(*attributes: str, **children: T.DataType) -> T.ArrayType:
+    """The type of an element that may repeat."""
+    fields = {f"_{name}": T.StringType() for name in attributes} | children
+    return T.ArrayType(T.StructType([T.StructField(*field) for field in fields.items()]))
+
+
+_ID = _elements("extension")
+_OBSERVATION = _elements(
+    id=_ID,
+    code=_elements("code", "displayName"),
+    effectiveTime=_elements("value"),
+    interpretationCode=_elements("code"),
+    # With a child in its type, the element keeps all of its text where comments cut that up.
+    value=_elements("value", "unit", _pieces=T.ArrayType(T.StringType()), originalText=_elements("code")),
+)
+_ORGANIZER = _elements(id=_ID, component=_elements(observation=_OBSERVATION))
+_SECTION = _elements(code=_elements("code"), entry=_elements(organizer=_ORGANIZER))
+_DOCUMENT = _elements(
+    recordTarget=_elements(patientRole=_elements(id=_ID)),
+    component=_elements(structuredBody=_elements(component=_elements(section=_SECTION))),
+)
+_WRAPPER = _elements(**{ROOT: _DOCUMENT}, end=T.StringType()).elementType
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """One row per document with the array of its ``results``, which is null if it is unreadable.
+    """One row per document with its ``emp_id`` and the array of its ``results``, which is null if it is unreadable.
 
     A document is readable if it is well-formed XML with the root ``ClinicalDocument``.
     """
 
-    @F.arrow_udf("array<array<string>>")
-    def results(payloads: pa.Array) -> pa.Array:
-        return pa.array(map(_observations, payloads.to_pylist()), pa.list_(pa.list_(pa.string())))
-
-    parsed = results(F.col("payload").cast("binary")).alias("results")
-    return on_all_cores(documents, "document_id").select("document_id", "received_ts", parsed)
+    def results_of(organizer: Column) -> Column:
+        order = _first(organizer["id"], "extension").alias("test_id")
+        observations = _below(organizer["component"], "observation")
+        return F.transform(observations, lambda observation: F.struct(order, observation.alias("observation")))
+
+    payload, root = F.col("payload"), F.col("tree")[ROOT]
+    wrapped = F.concat(F.lit("<wrapper>"), F.regexp_replace(payload, _PROLOG, "$1"), F.lit("<end>.</end></wrapper>"))
+    tree = F.from_xml(F.when(payload.rlike(_PROLOG) & payload.rlike(_EPILOG), wrapped), _WRAPPER, _OPTIONS)
+    trees = on_all_cores(documents, "document_id").select("document_id", "received_ts", once(tree).alias("tree"))
+
+    sections = _below(root, "component", "structuredBody", "component", "section")
+    sections = F.filter(sections, lambda section: _first(section["code"], "code") == RESULTS_SECTION)
+    results = F.flatten(F.transform(_below(sections, "entry", "organizer"), results_of))
+    return trees.select(
+        "document_id",
+        "received_ts",
+        _first(_below(root, "recordTarget", "patientRole", "id"), "extension").alias("emp_id"),
+        F.when((F.size(root) == 1) & F.col("tree.end").isNotNull(), results).alias("results"),
+    )
 
 
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
@@ -61,16 +88,24 @@ def unreadable_documents(parsed: DataFrame) -> DataFrame:
 
 def lab_results(parsed: DataFrame) -> DataFrame:
     """One row per observation in the results sections of :func:`parse_documents`."""
-    found = {name: F.col("result")[index] for index, name in enumerate(_VALUES)}
-    status = F.when(found["interpretation"].isNull(), "Pending").when(found["interpretation"] == NORMAL_CODE, "Normal")
-    found |= {
-        "result_date": utc_time(found["time"]),
+    observation = F.col("result.observation")
+    interpretation = _first(observation["interpretationCode"], "code")
+    status = F.when(interpretation.isNull(), "Pending").when(interpretation == NORMAL_CODE, "Normal")
+    value_text = _trimmed(F.array_join(F.get(observation["value"], 0)["_pieces"], ""))
+    found = {
+        "result_id": _first(observation["id"], "extension"),
+        "test_id": F.col("result.test_id"),
+        "emp_id": F.col("emp_id"),
+        "test_name": _first(observation["code"], "displayName"),
+        "loinc_code": _first(observation["code"], "code"),
+        "result_date": utc_time(_first(observation["effectiveTime"], "value")),
         "result_status": status.otherwise("Abnormal"),
-        "result_value": F.coalesce(found["value"], found["value_text"]),
+        "result_value": F.coalesce(_first(observation["value"], "value"), value_text),
+        "units": _first(observation["value"], "unit"),
     }
-    # An inner explode would make Spark parse every document again just to test that it has results.
+    # An inner explode would make Spark collect every document's results again just to test that it has some.
     return (
-        parsed.select("document_id", "received_ts", F.posexplode_outer("results").alias("index", "result"))
+        parsed.select("*", F.posexplode_outer("results").alias("index", "result"))
         .where(F.col("index").isNotNull())
         .select(
             "document_id",
@@ -81,33 +116,16 @@ def lab_results(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _observations(payload: bytes | None) -> list[list[str | None]] | None:
-    """The ``_VALUES`` of each result in one document, in document order."""
-    try:
-        root = fromstring(payload or b"", XMLParser(encoding="utf-8"))
-    except ParseError:
-        return None
-    if root.tag.rpartition("}")[2] != ROOT:
-        return None
-    namespace = root.tag.removesuffix(ROOT)
-
-    def below(elements: list[Element], *path: str) -> list[Element]:
-        for name in path:
-            elements = [child for element in elements for child in element.findall(namespace + name)]
-        return elements
-
-    def first(elements: list[Element], attribute: str | None = None) -> str | None:
-        if not elements:
-            return None
-        return (elements[0].get(attribute, "") if attribute else "".join(elements[0].itertext())).strip() or None
-
-    patient = first(below([root], "recordTarget", "patientRole", "id"), "extension")
-    sections = below([root], "component", "structuredBody", "component", "section")
-    sections = [section for section in sections if first(below([section], "code"), "code") == RESULTS_SECTION]
-    results = []
-    for organizer in below(sections, "entry", "organizer"):
-        order = first(below([organizer], "id"), "extension")
-        for observation in below([organizer], "component", "observation"):
-            values = [first(observation.findall(namespace + child), name) for child, name in _ATTRIBUTES.values()]
-            results.append([patient, order, first(below([observation], "value")), *values])
-    return results
+def _below(elements: Column, *path: str) -> Column:
+    """All elements at a path below any of these, in document order."""
+    for name in path:
+        elements = F.flatten(F.array_compact(elements[name]))
+    return F.coalesce(elements, F.array())
+
+
+def _first(elements: Column, attribute: str) -> Column:
+    return _trimmed(F.get(elements, 0)[f"_{attribute}"])
+
+
+def _trimmed(text: Column) -> Column:
+    return empty_to_null(F.btrim(text, F.lit(" \t\r\n")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions import hl7
-from clinlake.functions.text import once
+from clinlake.functions.text import once, without_byte_order_mark
 from clinlake.session import on_all_cores
 from clinlake.sources.feeds import as_rejects
 
@@ -17,6 +17,26 @@ from clinlake.sources.feeds import as_rejects
 SETTLED = ("F", "C")
 NORMAL_FLAG = "N"
 
+# In a file, line breaks and the two framing bytes part segments. A message runs from its header to the next header,
+# envelope segment or framing byte.
+_SEGMENT = r"[^\r\n\x0B\x1C]++"
+_ENVELOPE = r"(?:FHS|BHS|BTS|FTS)\|"
+_MESSAGE = rf"(?=MSH\|){_SEGMENT}(?:[\r\n]++(?!MSH\||{_ENVELOPE}){_SEGMENT})*+"
+
+
+def split_files(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by the arrays ``messages`` and ``stray_segments``; both null for null content.
+
+    A stray segment is neither part of a message nor of a batch envelope.
+    """
+    text = without_byte_order_mark(F.col("content").cast("string"))
+    cut = files.withColumn("content", once(F.regexp_extract_all(text, F.lit(f"{_MESSAGE}|{_SEGMENT}"), 0)))
+    parts = {
+        "messages": F.filter("content", lambda part: part.startswith("MSH|")),
+        "stray_segments": F.filter("content", lambda part: ~F.left(part, F.lit(4)).rlike(rf"MSH\||{_ENVELOPE}")),
+    }
+    return cut.withColumns(parts).drop("content")
+
 
 def unreadable_messages(messages: DataFrame) -> DataFrame:
     """Rejects for the payloads without a valid header."""

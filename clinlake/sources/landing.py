@@ -2,138 +2,268 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import or_
+from typing import ClassVar
 
 import pyarrow as pa
-import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.functions.dates import utc_from_micros
 from clinlake.functions.formats import csv_names
-from clinlake.functions.text import without_byte_order_mark
 from clinlake.operators.skew import fits_broadcast, lookup_join
-from clinlake.session import on_all_cores, shuffle_partitions
+from clinlake.session import on_all_cores
 from clinlake.sinks import files
+from clinlake.sinks.scratch import materialize
+from clinlake.sources.lines import HeaderReader, block_lines, spread_file_lines, unreadable_file_lines, whole_file_lines
 
 # A larger file is spread over many tasks; a smaller one is parsed in one piece.
 LARGE_FILE_BYTES = 8 * 2**20
-LINES_PER_PIECE = 2_000
-# The names or headers of up to this many files are put into a query; those of more are joined to it.
+# The names of up to this many chosen files are put into a query; those of more are joined to it.
 MAX_NAMED_FILES = 10_000
+# By default a file stream ignores every file that is a week older than the newest one.
+NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+HIDDEN_NAME = "HIDDEN_NAME"
+
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 class LandingZone(ABC):
-    """A set of files, each known by its ``object_key``: its path from the root of the zone."""
+    """A set of files, each with an ``object_key``: its path from the root of the zone."""
+
+    # The columns that tell files apart.
+    identity: ClassVar[list[str]] = ["object_key"]
+
+    @property
+    def file_columns(self) -> list[str]:
+        """The columns that go with everything read from a file."""
+        return [*self.identity, "last_modified"]
 
     @abstractmethod
     def objects(self) -> DataFrame:
-        """``object_key, size_bytes, last_modified, content_type, storage_error``, without reading any file."""
+        """The file columns with ``size_bytes, content_type, storage_error``, without parsing any file."""
 
     @abstractmethod
-    def lines(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
-        """The non-empty lines of text files: ``object_key, last_modified, header, is_first, line``.
+    def folder_bytes(self, folder: str) -> int:
+        """At least the size of a folder's files."""
+
+    @abstractmethod
+    def lines(
+        self, folders: Sequence[str], extensions: Sequence[str], read_header: HeaderReader = csv_names
+    ) -> DataFrame:
+        """The lines of text files, as :mod:`clinlake.sources.lines` describes. Only CSV files have a header."""
 
-        ``header`` is the first line of the same file, read as CSV column names.
-        """
+    @abstractmethod
+    def contents(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
+        """The file columns and all bytes of each file, as ``content``; null if it cannot be read."""
 
     @abstractmethod
-    def only(self, object_keys: DataFrame) -> LandingZone:
-        """The same zone with only the files named in the column ``object_key``."""
+    def only(self, chosen: DataFrame) -> LandingZone:
+        """The same zone with only the files that have a row in ``chosen``."""
+
+    def parquet(self, folder: str, schema: T.StructType) -> tuple[DataFrame | None, DataFrame | None]:
+        """The rows of the Parquet files that Spark reads with this schema, and the :meth:`contents` of the others."""
+        return None, self.contents([folder], ["parquet"])
+
 
-    def parquet(self, folder: str, schema: T.StructType) -> DataFrame:
-        """``object_key``, ``last_modified`` and the schema's columns from a folder's Parquet files."""
-        raise ValueError(f"{type(self).__name__} holds text files only")
+@dataclass(frozen=True)
+class Arrivals:
+    """A ``stream`` with a row per landed file, and the way from one of its micro-batches to those files."""
+
+    stream: DataFrame
+    zone_of: Callable[[DataFrame], LandingZone]
 
 
 def in_folder(folder: str) -> Column:
     return F.col("object_key").startswith(folder + "/")
 
 
-def has_extension(extension: str) -> Column:
-    return F.col("object_key").rlike(rf"(?i)\.{extension}\z")
+def has_extension(*extensions: str) -> Column:
+    return F.col("object_key").rlike(_ending_in(extensions))
 
 
 def is_among(folders: Sequence[str], extensions: Sequence[str]) -> Column:
-    return reduce(or_, map(in_folder, folders)) & reduce(or_, map(has_extension, extensions))
+    return reduce(or_, map(in_folder, folders)) & has_extension(*extensions)
 
 
 @dataclass(frozen=True)
 class ObjectTable(LandingZone):
-    """A table or stream with one row per file: its metadata, and its whole content in ``file_text``."""
+    """A table with one row per file: its metadata and, unless it is binary or unreadable, its ``file_text``."""
 
     table: DataFrame
     large_file_bytes: int = LARGE_FILE_BYTES
     chosen: DataFrame | None = None
 
     def objects(self) -> DataFrame:
-        return _among(self.table.drop("file_text"), self.chosen)
+        return _among(self._texts().drop("file_text"), self.chosen)
 
-    def lines(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
-        texts, is_large = self.table.where(is_among(folders, extensions)), F.col("size_bytes") > self.large_file_bytes
-        small = _as_one_piece(_among(on_all_cores(texts.where(~is_large), "object_key"), self.chosen))
-        large = _in_pieces(_as_one_piece(_among(texts.where(is_large), self.chosen)))
-        return _lines_of(small.unionByName(large))
+    def folder_bytes(self, folder: str) -> int:
+        return self._texts().where(in_folder(folder)).agg(F.sum("size_bytes")).first()[0] or 0
 
-    def only(self, object_keys: DataFrame) -> ObjectTable:
-        chosen = _among(object_keys.select("object_key").distinct(), self.chosen)
+    def lines(
+        self, folders: Sequence[str], extensions: Sequence[str], read_header: HeaderReader = csv_names
+    ) -> DataFrame:
+        texts, columns = self._texts().where(is_among(folders, extensions)), [*self.file_columns, "file_text"]
+        is_large = F.col("size_bytes") > self.large_file_bytes
+        small = _among(on_all_cores(texts.where(~is_large).select(*columns), "object_key"), self.chosen)
+        large = _among(texts.where(is_large).select(*columns), self.chosen)
+        return whole_file_lines(small, read_header).unionByName(spread_file_lines(large, read_header))
+
+    def contents(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
+        content = F.col("file_text").cast("binary").alias("content")
+        wanted = self._texts().where(is_among(folders, extensions)).select(*self.file_columns, content)
+        return _among(on_all_cores(wanted, "object_key"), self.chosen)
+
+    def only(self, chosen: DataFrame) -> ObjectTable:
+        chosen = _among(chosen.select(*self.identity).distinct(), self.chosen)
         return replace(self, chosen=F.broadcast(chosen) if fits_broadcast(chosen) else chosen)
 
+    def _texts(self) -> DataFrame:
+        return self.table
+
+
+class BlobTable(ObjectTable):
+    """A table of ``object_id, object_key, last_modified, content``, whose bytes are null for an unreadable file."""
+
+    identity = ["object_id", "object_key"]
+
+    def lines(
+        self, folders: Sequence[str], extensions: Sequence[str], read_header: HeaderReader = csv_names
+    ) -> DataFrame:
+        unreadable = _among(self.table.where(is_among(folders, extensions) & F.isnull("content")), self.chosen)
+        reported = unreadable_file_lines(unreadable.select(*self.file_columns), read_header)
+        return super().lines(folders, extensions, read_header).unionByName(reported)
+
+    def _texts(self) -> DataFrame:
+        return self.table.select(
+            *self.file_columns,
+            F.coalesce(F.length("content"), F.lit(0)).cast("long").alias("size_bytes"),
+            F.lit(None).cast("string").alias("content_type"),
+            F.when(F.isnull("content"), "UNREADABLE").alias("storage_error"),
+            F.col("content").cast("string").alias("file_text"),
+        )
+
 
 @dataclass(frozen=True)
 class Folder(LandingZone):
-    """A folder on any file system. As everywhere in Spark, names starting with ``_`` or ``.`` are hidden."""
+    """A folder on any file system.
+
+    Spark opens no file whose name, or that of a folder above it, starts with ``_`` or ``.``. Such a file is listed
+    with the storage error ``HIDDEN_NAME`` and reads as unreadable, so it shows up in quarantine. For a zone too
+    large to list at every check of notices, pass the store's inventory, shaped like :meth:`objects`, as ``listing``.
+    """
 
     spark: SparkSession
     path: str
     large_file_bytes: int = LARGE_FILE_BYTES
     chosen: DataFrame | None = None
+    listing: DataFrame | None = None
 
     def objects(self) -> DataFrame:
+        if self.listing is not None:
+            return _among(self.listing, self.chosen)
         found = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
         # A scan skips empty files, but the listing that Spark made to plan it knows their names.
-        listed = self.spark.createDataFrame(found.inputFiles(), "string").select(self._key(F.col("value")))
-        absent = F.lit(None).cast("string")
-        return (
-            _among(listed, self.chosen)
-            .join(found.select(*self._metadata()), "object_key", "left")
-            .fillna({"size_bytes": 0})
-            .withColumns({"content_type": absent, "storage_error": absent})
-        )
-
-    def lines(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
-        wanted, is_large = _named_like(extensions), F.col("_metadata.file_size") > self.large_file_bytes
-        small = self._scan(folders, wanted & ~is_large, "text", "file_text string", wholetext=True)
-        large = self._scan(folders, wanted & is_large, "text", "line string", lineSep="\n")
-        whole_files = self._kept(small.select(*self._metadata(), "file_text"))
-        return _lines_of(_as_one_piece(whole_files)).unionByName(self._lines_of_blocks(large))
-
-    def parquet(self, folder: str, schema: T.StructType) -> DataFrame:
-        rows = self._scan([folder], _named_like(["parquet"]), "parquet", schema)
-        return self._kept(rows.select(*self._metadata(), *schema.names)).drop("size_bytes")
+        names = files.input_files(found).select(self._key(F.col("value")))
+        visible = names.join(found.select(*self._metadata(), F.col("length").alias("size_bytes")), "object_key", "left")
+        hidden = self._hidden([""], "").withColumn("storage_error", F.lit(HIDDEN_NAME))
+        listed = visible.fillna({"size_bytes": 0}).unionByName(hidden, allowMissingColumns=True)
+        return _among(listed.withColumn("content_type", F.lit(None).cast("string")), self.chosen)
 
-    def only(self, object_keys: DataFrame) -> Folder:
-        return replace(self, chosen=_among(object_keys.select("object_key").distinct(), self.chosen))
+    def folder_bytes(self, folder: str) -> int:
+        return files.folder_bytes(self.spark, f"{self.path}/{folder}")
 
-    def arrivals(self, folder: str, **options: str) -> ObjectTable:
-        """The files that appear in a sub-folder, as a stream. ``options`` go to Spark's file source."""
-        reader = self.spark.readStream.options(**options).schema("file_text string")
-        texts = reader.text(f"{self.path}/{folder}", wholetext=True, recursiveFileLookup=True)
-        return ObjectTable(texts.select(*self._metadata(), "file_text"), self.large_file_bytes)
+    def lines(
+        self, folders: Sequence[str], extensions: Sequence[str], read_header: HeaderReader = csv_names
+    ) -> DataFrame:
+        is_large = F.col("_metadata.file_size") > self.large_file_bytes
+        small = self._scan(folders, extensions, "text", "file_text string", wholetext=True).where(~is_large)
+        parts = [whole_file_lines(small.select(*self._metadata(), "file_text"), read_header)]
+        for extension in extensions:
+            large = self._scan(folders, [extension], "text", "value string", lineSep="\n").where(is_large)
+            if not large.isEmpty():
+                parts.append(block_lines(large, self._describe, read_header if extension == "csv" else None))
+        hidden = self._hidden(folders, _ending_in(extensions)).select(*self.file_columns)
+        lines = self._kept(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
+        return lines.unionByName(unreadable_file_lines(_among(hidden, self.chosen), read_header))
+
+    def contents(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
+        found = self._scan(folders, extensions, "binaryFile", _BINARY_FILE).select(*self._metadata(), "content")
+        hidden = self._hidden(folders, _ending_in(extensions)).select(*self.file_columns)
+        return self._kept(found).unionByName(_among(hidden, self.chosen), allowMissingColumns=True)
+
+    def parquet(self, folder: str, schema: T.StructType) -> tuple[DataFrame | None, DataFrame | None]:
+        def rows(zone: Folder, **options) -> DataFrame:
+            scan = zone._scan([folder], ["parquet"], "parquet", schema, **options)
+            return zone._kept(scan.select(*self._metadata(), *schema.names))
+
+        if self._footers_fit(folder, schema):
+            hidden = _among(self._hidden([folder], _ending_in(["parquet"])), self.chosen).select(*self.file_columns)
+            return rows(self), None if hidden.isEmpty() else hidden.withColumn("content", F.lit(None).cast("binary"))
+
+        # Spark can read a file if a scan of all columns gets as many rows out of it as its footer promises.
+        by_file = rows(self, ignoreCorruptFiles=True).groupBy("object_key")
+        read = materialize(by_file.agg(F.count("*").alias("count"), F.max(F.hash(*schema.names))), "read-rows")
+        sound = materialize(read.join(by_file.count(), ["object_key", "count"]).select("object_key"), "sound-files")
+        listed = self.contents([folder], ["parquet"]).select("object_key")
+        others = materialize(listed.join(sound, "object_key", "left_anti"), "other-files")
+        return rows(self.only(sound)), self.only(others).contents([folder], ["parquet"])
+
+    def only(self, chosen: DataFrame) -> Folder:
+        return replace(self, chosen=_among(chosen.select("object_key").distinct(), self.chosen))
+
+    def arrivals(self, folder: str, **options: str) -> Arrivals:
+        """The files that appear in a sub-folder. Only their names are streamed; ``options`` go to that source."""
+        reader = self.spark.readStream.options(**NO_AGE_LIMIT, recursiveFileLookup=True).options(**options)
+        names = reader.load(f"{self.path}/{folder}", "binaryFile", _BINARY_FILE).select(*self._metadata())
+        return Arrivals(names, self.only)
 
     def _scan(
-        self, folders: Sequence[str], wanted: Column, file_format: str, schema: T.StructType | str, **options
+        self, folders: Sequence[str], extensions: Sequence[str], file_format: str, schema: T.StructType | str, **options
     ) -> DataFrame:
-        """The rows of the files whose metadata is ``wanted``. Other files are not opened."""
+        """The rows of the files with these extensions. Other files are not opened."""
+        wanted = F.col("_metadata.file_name").rlike(_ending_in(extensions))
         if self._chosen_names is not None:
             wanted &= self._key(F.col("_metadata.file_path")).isin(self._chosen_names)
         paths = [path for folder in folders if files.exists(self.spark, path := f"{self.path}/{folder}")]
         return self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options).where(wanted)
 
+    def _footers_fit(self, folder: str, schema: T.StructType) -> bool:
+        """Whether all of a folder's Parquet files have a footer, and there the declared types."""
+        any_case = "*." + "".join(f"[{letter}{letter.upper()}]" for letter in "parquet")
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True, pathGlobFilter=any_case)
+        try:
+            stored = {field.name.lower(): field.dataType for field in reader.parquet(f"{self.path}/{folder}").schema}
+        except (AnalysisException, Py4JJavaError):
+            return False
+        return all(stored.get(field.name.lower(), field.dataType) == field.dataType for field in schema)
+
+    def _hidden(self, folders: Sequence[str], pattern: str) -> DataFrame:
+        """The file columns and ``size_bytes`` of the folders' hidden files whose names match."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if self._chosen_names is not None and not any(re.search("(^|/)[_.]", name) for name in self._chosen_names):
+            paths = []
+        found = [file._asdict() for path in paths for file in files.hidden_files(self.spark, path)]
+        status = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_millis": pa.int64()})
+        listed = self.spark.createDataFrame(pa.Table.from_pylist(found, status)).where(F.col("path").rlike(pattern))
+        return listed.select(
+            F.substr("path", F.lit(len(self._root) + 1)).alias("object_key"),
+            utc_from_micros(F.col("modified_millis") * 1000).alias("last_modified"),
+            "size_bytes",
+        )
+
+    @cached_property
+    def _root(self) -> str:
+        return files.absolute_path(self.spark, self.path).rstrip("/") + "/"
+
     @cached_property
     def _chosen_names(self) -> list[str] | None:
         if self.chosen is None:
@@ -147,87 +277,20 @@ class Folder(LandingZone):
             return rows
         return lookup_join(rows, self.chosen, ["object_key"], "left_semi")
 
-    def _lines_of_blocks(self, scan: DataFrame) -> DataFrame:
-        """Attach headers to files that are read in blocks. A first pass finds them; no line is shuffled."""
-        line = F.col("line")
-        text = F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
-        lines = scan.where(~line.isin("", "\r")).select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.unix_micros("_metadata.file_modification_time").alias("_modified"),
-            (F.col("_metadata.file_block_start") == 0).alias("is_first"),
-            text.alias("line"),
-        )
-        key, modified = self._key(F.col("_file")), _last_modified(F.col("_modified"))
-        firsts = _one_first_per_file(lines.where("is_first")).where("is_first")
-        headers = self._kept(firsts.select("_file", key, modified, csv_names(line).alias("header")))
-
-        # Holding a few headers here saves reading the files again to measure and broadcast them.
-        few = headers.hint("rebalance").limit(MAX_NAMED_FILES + 1).toArrow()
-        if len(few) <= MAX_NAMED_FILES:
-            headers = self.spark.createDataFrame(few, headers.schema)
-        return lookup_join(_one_first_per_file(lines), headers, ["_file"], "inner").drop("_file", "_modified")
-
     def _metadata(self) -> list[Column]:
-        modified = _last_modified(F.unix_micros("_metadata.file_modification_time"))
-        return [self._key(F.col("_metadata.file_path")), F.col("_metadata.file_size").alias("size_bytes"), modified]
+        return self._describe(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+
+    def _describe(self, uri: Column, modified: Column) -> list[Column]:
+        return [self._key(uri), utc_from_micros(F.unix_micros(modified)).alias("last_modified")]
 
     def _key(self, uri: Column) -> Column:
-        root = files.absolute_path(self.spark, self.path).rstrip("/") + "/"
         path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*+(?://[^/]*+)?", ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(root) + 1)).alias("object_key")
+        return F.substr(path, F.lit(len(self._root) + 1)).alias("object_key")
 
 
 def _among(df: DataFrame, chosen: DataFrame | None) -> DataFrame:
-    return df if chosen is None else df.join(chosen, "object_key", "left_semi")
-
-
-def _as_one_piece(texts: DataFrame) -> DataFrame:
-    """Each file's ``header``, and all its ``lines`` as ``piece`` 0."""
-    text = F.replace(without_byte_order_mark(F.col("file_text")), F.lit("\r\n"), F.lit("\n"))
-    return texts.withColumn("lines", F.array_remove(F.split(text, "\n"), "")).select(
-        "object_key", "last_modified", csv_names(F.get("lines", 0)).alias("header"), F.lit(0).alias("piece"), "lines"
-    )
-
-
-def _in_pieces(whole_files: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(LINES_PER_PIECE))
-    pieces = F.posexplode_outer(F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE)))
-    cut = whole_files.select("object_key", "last_modified", "header", pieces.alias("piece", "lines"))
-    return cut.repartition(shuffle_partitions(cut.sparkSession), "object_key", "piece")
-
-
-def _lines_of(pieces: DataFrame) -> DataFrame:
-    is_first = (F.col("piece") == 0) & (F.col("index") == 0)
-    # An inner explode would make Spark split every file again just to test that it has lines.
-    return (
-        pieces.select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .where(F.col("line").isNotNull())
-        .select("object_key", "last_modified", "header", is_first.alias("is_first"), "line")
-    )
-
-
-def _named_like(extensions: Sequence[str]) -> Column:
-    return F.col("_metadata.file_name").rlike(rf"(?i)\.(?:{'|'.join(extensions)})\z")
-
-
-def _last_modified(unix_micros: Column) -> Column:
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", unix_micros, epoch).alias("last_modified")
-
-
-def _one_first_per_file(lines: DataFrame) -> DataFrame:
-    """Narrow ``is_first`` from all lines of a file's first block to the first of them.
-
-    A task reads a block's lines in order, so this only has to look at the row before. A window could
-    do that too, but would shuffle and sort all the text.
-    """
+    return df if chosen is None else df.join(chosen, chosen.columns, "left_semi")
 
-    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = pa.array([""])
-        for batch in filter(len, batches):
-            opened = pc.if_else(batch["is_first"], batch["_file"].cast(pa.string()), "")
-            is_first = pc.and_(batch["is_first"], pc.not_equal(opened, pa.concat_arrays([last, opened[:-1]])))
-            yield batch.set_column(batch.schema.get_field_index("is_first"), "is_first", is_first)
-            last = opened[-1:]
 
-    return lines.mapInArrow(narrowed, lines.schema)
+def _ending_in(extensions: Sequence[str]) -> str:
+    return rf"(?i)\.(?:{'|'.join(map(re.escape, extensions))})\z"

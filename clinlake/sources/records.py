@@ -8,55 +8,80 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.contracts import Entity
-from clinlake.functions.formats import csv_fields, json_object
+from clinlake.contracts import GZIP, Entity
+from clinlake.functions.formats import csv_fields, csv_names, json_object
 from clinlake.functions.privacy import link_token
-from clinlake.functions.text import empty_to_null, once, parse_as
-from clinlake.operators.quality import CORRUPT_RECORD, Gate
+from clinlake.functions.text import ISO_8601, empty_to_null, once, parse_as
+from clinlake.operators.quality import CORRUPT_FILE, CORRUPT_RECORD, Gate
+from clinlake.operators.skew import NO_HOT_KEYS, HotKeyFinder, find_hot_keys, min_hot_rows
+from clinlake.session import shuffle_partitions
+from clinlake.sinks.scratch import materialize
 from clinlake.sources.landing import LandingZone, has_extension, in_folder
+from clinlake.sources.lines import unpacked_lines
+from clinlake.sources.parquet_drops import folder_value, rows_as_text
 
+TEXT_FORMATS = ("csv", "json")
 DEFECT = "defect"
 RAW_LINE = "corrupt_record"
 
 # Records cannot be tied to a person or an order without these, where the entity has them.
 CRITICAL_COLUMNS = ("emp_id", "test_id")
 
+# A sample of files is sized as if every record were this long, which errs towards a larger one.
+_LONG_RECORD_BYTES = 1_000
+_SAMPLED_PER_PARTITION = 400
 
-def read_records(zone: LandingZone, entity: Entity, formats: Sequence[str] = ()) -> DataFrame:
+
+def read_records(
+    zone: LandingZone, entity: Entity, formats: Sequence[str] = (), fraction: float | None = None
+) -> DataFrame:
     """Every record in an entity's files, of the contract's format or of the given text formats.
 
-    The columns are ``object_key``, ``last_modified``, the declared ones, ``defect`` and
-    ``corrupt_record``. A corrupt record has its raw line, null declared columns and the defect
-    ``FIELD_COUNT``, ``BAD_JSON`` or ``BAD_VALUE``.
+    The columns are the zone's file columns, the declared ones, ``defect`` and ``corrupt_record``. A corrupt record
+    has its raw line, null declared columns and the defect ``FIELD_COUNT``, ``BAD_JSON`` or ``BAD_VALUE``. A file that
+    cannot be read whole has one row instead of its records, with the defect ``CORRUPT_FILE``. With a ``fraction``,
+    only a sample of the records is parsed.
     """
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return rows if fraction is None else rows.sample(fraction, seed=0)
+
     formats = list(formats or [entity.format])
     if formats == ["parquet"]:
-        sound = F.lit(None).cast("string")
-        return zone.parquet(entity.folder, entity.schema).withColumns({DEFECT: sound, RAW_LINE: sound})
-
-    lines = _taken_apart(zone.lines([entity.folder], formats), formats, entity.columns)
-    texts = lines.select(
-        "object_key",
-        "last_modified",
-        F.col("line").alias("_line"),
-        _shape_defect(entity, formats).alias("_shape"),
-        *[_text(entity, column, formats).alias(f"_{column}_text") for column in entity.columns],
-    )
-    parsed = texts.withColumns({f.name: parse_as(F.col(f"_{f.name}_text"), f.dataType) for f in entity.schema})
-    misfit = _value_defect((F.col(f"_{field.name}_text"), F.col(field.name)) for field in _typed_fields(entity))
-    is_sound = F.col(DEFECT).isNull()
-    return parsed.withColumn(DEFECT, once(F.coalesce("_shape", misfit))).select(
-        "object_key",
-        "last_modified",
-        *[F.when(is_sound, F.col(column)).alias(column) for column in entity.columns],
-        DEFECT,
-        F.when(~is_sound, F.col("_line")).alias(RAW_LINE),
-    )
+        return drawn(_parquet_records(zone, entity))
+
+    layout = partial(_layout, entity)
+    lines = zone.lines([entity.folder], formats, layout)
+    if GZIP in entity.compression:
+        packed = zone.contents([entity.folder], [f"{name}.gz" for name in formats])
+        lines = lines.unionByName(unpacked_lines(packed, layout))
+    texts = {
+        column: _by_format(formats, csv=_csv_text(F.col("header")[place]), json=F.col("_members")[column])
+        for place, column in enumerate(entity.columns)
+    }
+    misshapen = _csv_shape_defect(F.col("header")[len(entity.columns)])
+    shape = _by_format(formats, csv=misshapen, json=F.when(F.col("_members").isNull(), "BAD_JSON"))
+    return _typed(_taken_apart(drawn(lines), formats, entity.columns), zone, entity, texts, shape)
+
+
+def hot_keys_in_files(zone: LandingZone, entity: Entity, formats: Sequence[str], spark: SparkSession) -> HotKeyFinder:
+    """Finds the hot values of an entity's keys and links in one sample, so its files are parsed whole only once."""
+    records = zone.folder_bytes(entity.folder) / _LONG_RECORD_BYTES
+    if records <= min_hot_rows(spark):
+        return lambda _: NO_HOT_KEYS
+    fraction = min(_SAMPLED_PER_PARTITION * shuffle_partitions(spark) / records, 1.0)
+    columns = {*entity.keys, *[link.column for link in entity.links]}
+    columns |= {entity.lifecycle.key} if entity.lifecycle else set()
+    sample = read_records(zone, entity, formats, fraction).select(*sorted(columns))
+    sample = materialize(sample, "sampled-keys") if columns.isdisjoint(entity.protected) else sample
+    return partial(find_hot_keys, sample, min_rows=min_hot_rows(spark) * fraction)
 
 
 def clean(records: DataFrame) -> DataFrame:
@@ -69,11 +94,17 @@ def hide_raw_lines(records: DataFrame, salt: str) -> DataFrame:
     return records.withColumn("line_hash", link_token(F.col(RAW_LINE), salt)).drop(RAW_LINE)
 
 
-def gate_for(records: DataFrame, salt: str) -> Gate:
-    """A gate that first rejects corrupt records, without their text, if the table can hold any."""
+def corruption() -> Column:
+    """The quarantine reason that follows from a record's ``defect``; null for a sound one."""
+    return F.when(F.col(DEFECT) == CORRUPT_FILE, CORRUPT_FILE).when(F.col(DEFECT).isNotNull(), CORRUPT_RECORD)
+
+
+def gate_for(records: DataFrame, salt: str, hot_keys: HotKeyFinder | None = None) -> Gate:
+    """A gate that first rejects corrupt files and records, without their text, if the table can hold any."""
     if RAW_LINE not in records.columns:
-        return Gate(records)
-    return Gate(hide_raw_lines(records, salt)).rule(CORRUPT_RECORD, F.col(DEFECT).isNotNull())
+        return Gate(records, hot_keys)
+    gate = Gate(hide_raw_lines(records, salt), hot_keys)
+    return gate.rule(CORRUPT_FILE, F.col(DEFECT) == CORRUPT_FILE).rule(CORRUPT_RECORD, F.col(DEFECT).isNotNull())
 
 
 def corrupt_csv_records(zone: LandingZone, entities: Sequence[Entity]) -> DataFrame:
@@ -83,16 +114,18 @@ def corrupt_csv_records(zone: LandingZone, entities: Sequence[Entity]) -> DataFr
     for entity in entities:
         used = Counter()
         for field in _typed_fields(entity):
-            slots[field.dataType, used[field.dataType]][entity.folder] = _csv_index(entity, field.name)
-            used[field.dataType] += 1
+            kind = field.dataType, tuple(entity.time_formats)
+            slots[kind, used[kind]][entity.folder] = _csv_index(entity, field.name, F.col("header"))
+            used[kind] += 1
 
     lines = _taken_apart(zone.lines([entity.folder for entity in entities], ["csv"]), ["csv"])
     texts = {f"_slot_{number}": _csv_text(_by_folder(indexes)) for number, indexes in enumerate(slots.values())}
-    misfit = _value_defect((F.col(name), parse_as(F.col(name), kind)) for name, (kind, _) in zip(texts, slots))
-    misshapen = _csv_shape_defect(_by_folder({entity.folder: _csv_width(entity) for entity in entities}))
+    misfit = _value_defect((F.col(name), parse_as(F.col(name), *kind)) for name, (kind, _) in zip(texts, slots))
+    widths = {entity.folder: _csv_width(entity, F.col("header")) for entity in entities}
+    misshapen = _csv_shape_defect(_by_folder(widths))
     return (
         lines.withColumns(texts)
-        .withColumn(DEFECT, once(F.coalesce(misshapen, misfit)))
+        .withColumn(DEFECT, once(F.coalesce(_file_defect(), misshapen, misfit)))
         .where(F.col(DEFECT).isNotNull())
         .select(_entity_name(entities), "object_key", DEFECT, F.col("line").alias(RAW_LINE))
     )
@@ -103,7 +136,7 @@ def header_drift(zone: LandingZone, entities: Sequence[Entity]) -> DataFrame:
 
     A file is accepted unless it lacks a business key or a critical column.
     """
-    lines = zone.lines([entity.folder for entity in entities], ["csv"])
+    lines = zone.lines([entity.folder for entity in entities], ["csv"]).where(F.col("line").isNotNull())
     counted = lines.groupBy("object_key", "header").agg(F.count_if(~F.col("is_first")).alias("record_count"))
     declared = _by_folder({e.folder: F.lit([column.lower() for column in e.columns]) for e in entities})
     critical = _by_folder({e.folder: F.lit([c.lower() for c in (*e.keys, *CRITICAL_COLUMNS)]) for e in entities})
@@ -119,6 +152,41 @@ def header_drift(zone: LandingZone, entities: Sequence[Entity]) -> DataFrame:
     )
 
 
+def _parquet_records(zone: LandingZone, entity: Entity) -> DataFrame:
+    """Files with the declared types are scanned as they are. The others go through text, like a CSV file."""
+    fitting, others = zone.parquet(entity.folder, entity.schema)
+    entity, parts = replace(entity, time_formats=[ISO_8601, *entity.time_formats]), []
+    if fitting is not None:
+        from_folders = {f.name: parse_as(folder_value(f.name), f.dataType, entity.time_formats) for f in entity.schema}
+        sound = dict.fromkeys([DEFECT, RAW_LINE], F.lit(None).cast("string"))
+        parts.append(fitting.withColumns({c: F.coalesce(c, value) for c, value in from_folders.items()} | sound))
+    if others is not None:
+        rows = rows_as_text(others, entity.columns).withColumn("line", F.to_json("members"))
+        texts = {column: F.coalesce(F.col("members")[column], folder_value(column)) for column in entity.columns}
+        parts.append(_typed(rows, zone, entity, texts, F.lit(None)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _typed(lines: DataFrame, zone: LandingZone, entity: Entity, texts: dict[str, Column], shape: Column) -> DataFrame:
+    """Parse the text of each column, and give the record its verdict."""
+    spelt = lines.select(
+        *zone.file_columns,
+        F.col("line").alias("_line"),
+        F.coalesce(_file_defect(), shape).alias("_shape"),
+        *[text.alias(f"_{column}_text") for column, text in texts.items()],
+    )
+    values = {f.name: parse_as(F.col(f"_{f.name}_text"), f.dataType, entity.time_formats) for f in entity.schema}
+    misfit = _value_defect((F.col(f"_{field.name}_text"), F.col(field.name)) for field in _typed_fields(entity))
+    is_sound = F.col(DEFECT).isNull()
+    judged = spelt.withColumns(values).withColumn(DEFECT, once(F.coalesce("_shape", misfit)))
+    return judged.select(
+        *zone.file_columns,
+        *[F.when(is_sound, F.col(column)).alias(column) for column in entity.columns],
+        DEFECT,
+        F.when(~is_sound, F.col("_line")).alias(RAW_LINE),
+    )
+
+
 def _by_folder(choices: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(in_folder(folder), choice) for folder, choice in choices.items()])
 
@@ -136,7 +204,8 @@ def _by_format(formats: Sequence[str], csv: Column, json: Column) -> Column:
 def _taken_apart(lines: DataFrame, formats: Sequence[str], members: Sequence[str] = ()) -> DataFrame:
     """Drop CSV headers, and add each line's CSV ``_fields`` or JSON ``_members``."""
     is_json, line = F.col("_is_json"), F.col("line")
-    lines = lines.withColumn("_is_json", has_extension("json") if len(formats) > 1 else F.lit("json" in formats))
+    named_json = has_extension("json", "json.gz")
+    lines = lines.withColumn("_is_json", named_json if len(formats) > 1 else F.lit("json" in formats))
     lines = lines.where(is_json | ~F.col("is_first"))
     if "csv" in formats:
         lines = lines.withColumn("_fields", F.when(~is_json, csv_fields(line)))
@@ -146,27 +215,31 @@ def _taken_apart(lines: DataFrame, formats: Sequence[str], members: Sequence[str
     return lines
 
 
-def _text(entity: Entity, column: str, formats: Sequence[str]) -> Column:
-    return _by_format(formats, csv=_csv_text(_csv_index(entity, column)), json=F.col("_members")[column])
+def _layout(entity: Entity, first_line: Column) -> Column:
+    """The field that holds each declared column in a CSV file, and last the number of its fields."""
 
+    def numbers(names: Column) -> Column:
+        return F.array(*[_csv_index(entity, column, names) for column in entity.columns], _csv_width(entity, names))
 
-def _shape_defect(entity: Entity, formats: Sequence[str]) -> Column:
-    not_an_object = F.when(F.col("_members").isNull(), "BAD_JSON")
-    return _by_format(formats, csv=_csv_shape_defect(_csv_width(entity)), json=not_an_object)
+    return F.transform(F.array(csv_names(first_line)), numbers)[0]
 
 
-def _csv_index(entity: Entity, column: str) -> Column:
+def _csv_index(entity: Entity, column: str, names: Column) -> Column:
     if entity.bind_by == "position":
         return F.lit(entity.columns.index(column))
-    return F.array_position("header", column.lower()).cast("int") - 1
+    return F.array_position(names, column.lower()).cast("int") - 1
 
 
 def _csv_text(index: Column) -> Column:
     return empty_to_null(F.get("_fields", index))
 
 
-def _csv_width(entity: Entity) -> Column:
-    return F.lit(len(entity.columns)) if entity.bind_by == "position" else F.size("header")
+def _csv_width(entity: Entity, names: Column) -> Column:
+    return F.lit(len(entity.columns)) if entity.bind_by == "position" else F.size(names)
+
+
+def _file_defect() -> Column:
+    return F.when(F.col("line").isNull(), CORRUPT_FILE)
 
 
 def _csv_shape_defect(width: Column) -> Column:

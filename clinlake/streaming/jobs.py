@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import datetime as dt
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clinlake.run import utc_now
 from clinlake.session import overridden
+from clinlake.sinks import files
+from clinlake.sources.landing import NO_AGE_LIMIT
 
 # A backlog is worked off in batches of this size, so that a stop loses little.
 MAX_BATCH_BYTES = 512 * 2**30
@@ -35,19 +38,43 @@ class StreamJob:
     home: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    live_writer: DataStreamWriter | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep running, looking for new input at this interval."""
-        return self._start(processingTime=interval)
+        """Keep running, looking for new input at this interval. Dates are checked against each batch's own day."""
+        return self._start(self.live_writer or self.writer, processingTime=interval)
 
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        """Process all that has arrived, stop, and return the table. Dates are checked against the job's run date."""
+        self._start(self.writer, availableNow=True).awaitTermination()
         return self.read()
 
-    def _start(self, **trigger) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, **trigger) -> StreamingQuery:
         with overridden(self.spark, {} if self.spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.home}/checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.home}/checkpoint")
+
+
+def dated_job(
+    rows: DataFrame,
+    home: str,
+    run_date: dt.date,
+    store: Callable[[DataFrame, int, dt.date], None],
+    read: Callable[[], DataFrame],
+) -> StreamJob:
+    """A job that calls ``store`` with each micro-batch, its number and the last day that its rows may be dated."""
+    spark, record = rows.sparkSession, f"{home}/last_batch.json"
+
+    def writer(today: Callable[[], dt.date]) -> DataStreamWriter:
+        def store_dated(batch: DataFrame, number: int) -> None:
+            # A batch that is repeated after a stop must be judged as it was the first time.
+            last = files.read_json(spark, record)
+            if not last or last["batch"] != number:
+                files.write_json(spark, record, last := {"batch": number, "day": today().isoformat()})
+            store(batch, number, dt.date.fromisoformat(last["day"]))
+
+        return rows.writeStream.foreachBatch(store_dated)
+
+    return StreamJob(spark, home, writer(lambda: run_date), read, writer(lambda: utc_now().date()))
 
 
 def appending(rows: DataFrame, home: str) -> StreamJob:
@@ -74,6 +101,6 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 def parquet_stream(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A Parquet file, or a folder that gains Parquet files, as a stream."""
     # A file stream takes a single file only as a pattern, so the path is given as one that matches itself.
-    folder, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", path.rstrip("/")).rpartition("/")
+    folder, _, name = files.as_pattern(path.rstrip("/")).rpartition("/")
     reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+    return reader.options(**NO_AGE_LIMIT).parquet(f"{folder or '.'}/{{{name}}}")

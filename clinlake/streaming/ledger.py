@@ -1,25 +1,25 @@
-"""Remembering every distinct row of a large stream, in a table and not on the executors.
+"""Remembering the rows of a large stream in tables, and not on the executors.
 
 No clinical record is too late to count, so there is no watermark, and a state store would have to
-hold every row ever seen. A ledger files them by month on shared storage instead. A micro-batch reads
-only the months within its reach, and takes from them only the rows of its own keys.
+hold every row ever seen. These tables lie on shared storage instead, and a micro-batch only appends to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.functions.dates import day, month
+from clinlake.functions.dates import day
 from clinlake.operators.skew import lookup_join
 from clinlake.session import cached
 from clinlake.sinks.snapshots import SnapshotTable
+from clinlake.sinks.tables import TARGET_FILE_BYTES
 
 BATCH = "batch"
-MONTH = "month"
+DAY = "day"
 
 
 def lacks_batch(table: SnapshotTable, number: int) -> bool:
@@ -28,34 +28,60 @@ def lacks_batch(table: SnapshotTable, number: int) -> bool:
 
 
 class Ledger:
-    """The distinct rows of ``stream``, filed by the month of ``time`` and looked up by ``key``.
+    """The distinct rows of ``stream``, filed by the day of ``time`` and looked up by ``key``.
 
-    Rows concern each other if they share the key and their times are at most ``reach_days`` apart.
+    Rows concern each other if they share the key and their times are at most ``reach_days`` apart. A micro-batch
+    reads only the days within its reach, and takes from them only the rows of its own keys.
     """
 
     def __init__(self, stream: DataFrame, path: str, key: str, time: str, reach_days: int = 0):
         self._key, self._time, self._reach_days = key, time, reach_days
-        self._table = SnapshotTable(stream.sparkSession, path, self._filed(stream, 0).schema, MONTH)
+        self._table = SnapshotTable(stream.sparkSession, path, self._filed(stream, 0).schema, DAY, regroup=True)
 
     @contextmanager
     def entering(self, batch: DataFrame, number: int) -> Iterator[DataFrame]:
         """Store a micro-batch's new rows. Yields them and the earlier rows that may concern them.
 
-        Each distinct row comes once, with its ``month`` and the ``batch`` that first brought it.
+        Each distinct row comes once, with its ``day`` and the ``batch`` that first brought it.
         """
         both = self._filed(batch, number).unionByName(self._earlier_rows(batch))
-        with cached(both.groupBy(*batch.columns, MONTH).agg(F.min(BATCH).alias(BATCH))) as known:
+        with cached(both.groupBy(*batch.columns, DAY).agg(F.min(BATCH).alias(BATCH))) as known:
             if lacks_batch(self._table, number):
                 self._table.append(known.where(F.col(BATCH) == number), batch=number)
             yield known
 
     def _filed(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumns({MONTH: month(self._time), BATCH: F.lit(number).cast("long")})
+        return rows.withColumns({DAY: day(self._time), BATCH: F.lit(number).cast("long")})
 
     def _earlier_rows(self, batch: DataFrame) -> DataFrame:
         if self._table.is_new():
             return self._table.read()
         shifts = F.explode(F.sequence(F.lit(-self._reach_days), F.lit(self._reach_days)))
-        nearby = batch.select(day(self._time).alias("day")).distinct().withColumn("shift", shifts)
-        months = self._table.partitions_of(nearby.select(F.trunc(F.date_add("day", "shift"), "month").alias(MONTH)))
-        return lookup_join(self._table.read(months), batch.select(self._key), [self._key], "left_semi")
+        nearby = batch.select(day(self._time).alias(DAY)).distinct().withColumn("shift", shifts)
+        days = self._table.partitions_of(nearby.select(F.date_add(DAY, "shift").alias(DAY)))
+        return lookup_join(self._table.read(days), batch.select(self._key), [self._key], "left_semi")
+
+
+class ChangeLog:
+    """A table that is updated by appending changes, which ``resolve`` turns into current rows when it is read.
+
+    Once the changes outweigh the rest, all are folded into one resolved folder. Reading therefore costs at most
+    about twice the table, and folding a constant factor of what was appended.
+    """
+
+    def __init__(self, changes: DataFrame, path: str, resolve: Callable[[DataFrame], DataFrame]):
+        self._table, self._resolve = SnapshotTable(changes.sparkSession, path, changes.schema), resolve
+
+    def add(self, changes: DataFrame, number: int, **notes: str) -> None:
+        """Append a micro-batch's changes, unless that was done before a stop."""
+        if lacks_batch(self._table, number):
+            self._table.append(changes, batch=number, **notes)
+        sizes = self._table.folder_sizes()
+        if sum(sizes) > max(2 * max(sizes), TARGET_FILE_BYTES):
+            self._table.replace(self.read(), batch=number, **notes)
+
+    def note(self, name: str, default: str) -> str:
+        return self._table.note(name, default)
+
+    def read(self) -> DataFrame:
+        return self._resolve(self._table.read())

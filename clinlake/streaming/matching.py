@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from clinlake.contracts import MAX_TURNAROUND_DAYS
 from clinlake.functions.clinical import turnaround_days
-from clinlake.functions.dates import dated_by
+from clinlake.functions.dates import dated_by, month
 from clinlake.operators.skew import many_to_many_join
 from clinlake.sinks.snapshots import SnapshotTable
-from clinlake.streaming.jobs import StreamJob
+from clinlake.streaming.jobs import StreamJob, dated_job
 from clinlake.streaming.ledger import BATCH, Ledger, lacks_batch
 
 
@@ -27,20 +27,22 @@ def match_results(
     orders = tests.select("test_id", "order_date").dropna()
     outcomes = results.select("test_id", "result_id", "result_date").dropna()
     # An event is a result or, if it has no result_id, an order.
-    events = (
-        orders.withColumnRenamed("order_date", "time")
-        .unionByName(outcomes.withColumnRenamed("result_date", "time"), allowMissingColumns=True)
-        .where(dated_by(["time"], last_day))
+    events = orders.withColumnRenamed("order_date", "time").unionByName(
+        outcomes.withColumnRenamed("result_date", "time"), allowMissingColumns=True
     )
+
+    def filed(pairs: DataFrame) -> DataFrame:
+        return _timely(pairs, max_days).withColumn("result_month", month("result_date"))
+
     ledger = Ledger(events, f"{home}/ledger", "test_id", "time", reach_days=max_days)
-    table = SnapshotTable(spark, f"{home}/table", _timely(orders.join(outcomes, "test_id"), max_days).schema)
+    table = SnapshotTable(spark, f"{home}/table", filed(orders.join(outcomes, "test_id")).schema, "result_month")
 
-    def store(batch: DataFrame, number: int) -> None:
-        with ledger.entering(batch, number) as known:
+    def store(batch: DataFrame, number: int, today: dt.date) -> None:
+        with ledger.entering(batch.where(dated_by(["time"], today)), number) as known:
             if lacks_batch(table, number):
-                table.append(_timely(_pairs_completed_in(known, number), max_days), batch=number)
+                table.append(filed(_pairs_completed_in(known, number)), batch=number)
 
-    return StreamJob(spark, home, events.writeStream.foreachBatch(store), table.read)
+    return dated_job(events, home, last_day, store, lambda: table.read().drop("result_month"))
 
 
 def _pairs_completed_in(events: DataFrame, number: int) -> DataFrame:

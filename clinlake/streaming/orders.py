@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from clinlake.contracts import OVERDUE_DAYS, Entity
 from clinlake.functions import clinical
-from clinlake.functions.dates import day, month
+from clinlake.functions.dates import day
 from clinlake.operators.dedup import ARRIVAL, greatest_per_key, is_usable
 from clinlake.operators.quality import REASON, Gate
+from clinlake.operators.skew import lookup_join
+from clinlake.session import cached
 from clinlake.sinks.snapshots import SnapshotTable
-from clinlake.streaming.jobs import StreamJob
+from clinlake.streaming.jobs import StreamJob, dated_job
+from clinlake.streaming.ledger import DAY, ChangeLog, lacks_batch
 
 
 def overdue_orders(
@@ -22,31 +25,41 @@ def overdue_orders(
     """Keep the list of orders that are still open over ``overdue_days`` after their order day.
 
     Today is the day of the latest arrival seen, so an order can turn overdue without a row of its own.
+
+    All states are filed by their day of arrival. Only one that arrived no earlier can outrank a new row, so a
+    batch that is on time reads one day of them. Open orders are kept apart, and forget an order once it is closed.
     """
-    spark = tests.sparkSession
     deciding = entity.columns[: entity.columns.index("status") + 1]
+    states = tests.select(ARRIVAL, *deciding, day(ARRIVAL).alias(DAY))
 
-    def states(rows: DataFrame) -> DataFrame:
-        usable = rows.where(is_usable(entity, last_day))
-        return usable.select(ARRIVAL, *deciding, month("order_date").alias("order_month"))
-
-    def overdue(rows: DataFrame, today: dt.date) -> DataFrame:
-        return rows.where(clinical.is_overdue(today, overdue_days)).select(
-            "test_id", "emp_id", "provider_name", "order_date", "status", clinical.days_open(today).alias("days_open")
-        )
+    def latest(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, entity.keys, [ARRIVAL, *deciding])
 
-    orders = SnapshotTable(spark, f"{home}/orders", states(tests).schema, "order_month")
-    table = SnapshotTable(spark, f"{home}/table", overdue(tests, last_day).schema)
+    history = SnapshotTable(tests.sparkSession, f"{home}/orders", states.schema, DAY, regroup=True)
+    still_open = ChangeLog(states, f"{home}/table", lambda rows: latest(rows).where(clinical.is_open()))
 
-    def store(batch: DataFrame, _: int) -> None:
-        (latest_arrival,) = batch.agg(F.max(day(ARRIVAL))).first()
-        if latest_arrival is None:
+    def store(batch: DataFrame, number: int, run_date: dt.date) -> None:
+        first_day, newest_day = batch.agg(F.min(DAY).cast("string"), F.max(DAY).cast("string")).first()
+        if newest_day is None:
             return
-        today = max(latest_arrival.isoformat(), table.note("today", ""))
-        orders.merge(states(batch), lambda both: greatest_per_key(both, entity.keys), entity.keys)
-        table.replace(overdue(orders.read(), dt.date.fromisoformat(today)), today=today)
+        with cached(latest(batch.where(is_usable(entity, run_date)))) as arrived:
+            since = history.read([filed for filed in history.manifest()["partitions"] if filed >= first_day])
+            rivals = lookup_join(since, arrived.select(*entity.keys), entity.keys, "left_semi")
+            today = max(newest_day, still_open.note("today", newest_day))
+            still_open.add(latest(arrived.unionByName(rivals)), number, today=today)
+            if lacks_batch(history, number):
+                history.append(arrived, batch=number)
+
+    def overdue() -> DataFrame:
+        today = dt.date.fromisoformat(still_open.note("today", last_day.isoformat()))
+        return (
+            still_open.read()
+            .where(clinical.is_overdue(today, overdue_days))
+            .select("test_id", "emp_id", "provider_name", "order_date", "status")
+            .withColumn("days_open", clinical.days_open(today))
+        )
 
-    return StreamJob(spark, home, tests.select(ARRIVAL, *deciding).writeStream.foreachBatch(store), table.read)
+    return dated_job(states, home, last_day, store, overdue)
 
 
 def quality_alerts(

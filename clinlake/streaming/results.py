@@ -13,9 +13,10 @@ from clinlake.functions.dates import day, month
 from clinlake.operators.dedup import is_usable
 from clinlake.sinks.snapshots import SnapshotTable
 from clinlake.sources import hl7
-from clinlake.streaming.jobs import StreamJob, appending, first_sightings
-from clinlake.streaming.ledger import BATCH, MONTH, Ledger, lacks_batch
+from clinlake.streaming.jobs import StreamJob, appending, dated_job, first_sightings
+from clinlake.streaming.ledger import BATCH, Ledger, lacks_batch
 
+MONTH = "month"
 FINDING = ["result_id", "test_id", "emp_id", "loinc_code", "result_value"]
 
 
@@ -27,9 +28,11 @@ def daily_counts(results: DataFrame, entity: Entity, last_day: dt.date, home: st
     """
     spark, group, abnormal = results.sparkSession, ["result_day", "test_name"], F.col("abnormal")
     facts = F.when(clinical.is_abnormal(), F.lit([False, True])).otherwise(F.lit([False]))
-    stated = results.where(is_usable(entity, last_day)).select(
-        day("result_date").alias("result_day"), "test_name", "result_id", F.explode(facts).alias("abnormal")
-    )
+
+    def stated(rows: DataFrame, today: dt.date) -> DataFrame:
+        return rows.where(is_usable(entity, today)).select(
+            day("result_date").alias("result_day"), "test_name", "result_id", F.explode(facts).alias("abnormal")
+        )
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group, month("result_day").alias(MONTH)).agg(
@@ -39,15 +42,16 @@ def daily_counts(results: DataFrame, entity: Entity, last_day: dt.date, home: st
     def added_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*group, MONTH).agg(*[F.sum(name).alias(name) for name in ("results", "abnormal_results")])
 
-    ledger = Ledger(stated, f"{home}/ledger", "result_id", "result_day")
-    table = SnapshotTable(spark, f"{home}/table", counted(stated).schema, MONTH)
+    ledger = Ledger(stated(results, last_day), f"{home}/ledger", "result_id", "result_day")
+    table = SnapshotTable(spark, f"{home}/table", counted(stated(results, last_day)).schema, MONTH)
 
-    def store(batch: DataFrame, number: int) -> None:
-        with ledger.entering(batch, number) as known:
+    def store(batch: DataFrame, number: int, today: dt.date) -> None:
+        with ledger.entering(stated(batch, today), number) as known:
             if lacks_batch(table, number):
                 table.merge(counted(known.where(F.col(BATCH) == number)), added_up, batch=number)
 
-    return StreamJob(spark, home, stated.writeStream.foreachBatch(store), lambda: table.read().drop(MONTH))
+    needed = dict.fromkeys([*entity.keys, *entity.dates, "result_id", "result_date", "test_name", "result_status"])
+    return dated_job(results.select(*needed), home, last_day, store, lambda: table.read().drop(MONTH))
 
 
 def abnormal_alerts(messages: DataFrame, home: str) -> StreamJob:

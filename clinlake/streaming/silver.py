@@ -1,76 +1,70 @@
 """Silver tables that follow a stream.
 
-A micro-batch can be delivered twice after a stop. Merging it again changes nothing, and its rejects
+A micro-batch can be delivered twice after a stop. Its rows are added only once, and its rejects
 are filed under its number, so they replace themselves.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.contracts import Entity
-from clinlake.functions.dates import month
 from clinlake.operators.dedup import ARRIVAL, greatest_per_key, is_usable
 from clinlake.operators.privacy import protect_entity, protected_columns
 from clinlake.operators.quality import Checked
 from clinlake.run import Run, utc_now
-from clinlake.session import cached, shuffle_partitions
+from clinlake.session import cached
 from clinlake.sinks.lake import Lake
-from clinlake.sinks.snapshots import SnapshotTable
-from clinlake.sources.landing import ObjectTable
+from clinlake.sinks.tables import read_parquet
+from clinlake.sources.landing import Arrivals, in_folder
 from clinlake.sources.records import gate_for, read_records
-from clinlake.streaming.jobs import StreamJob
+from clinlake.streaming.jobs import StreamJob, dated_job
+from clinlake.streaming.ledger import ChangeLog
 
 
-def ingest_files(arrivals: ObjectTable, entity: Entity, run: Run, home: str) -> StreamJob:
+def ingest_files(arrivals: Arrivals, entity: Entity, run: Run, home: str) -> StreamJob:
     """Put each newly landed file through the silver rules, keeping the record from the latest file per key.
 
-    Rejects go to ``<home>/quarantine/<entity>``. Dates are checked against ``run.date``, so the job is
-    meant to be resumed at least daily.
+    Rejects go to ``<home>/quarantine/<entity>``.
     """
-    records = protect_entity(read_records(arrivals, entity), entity, run.salt)
-    judged = gate_for(records, run.salt).essentials(entity, run.date).check().rows
-    columns = [*protected_columns(entity), "object_key"]
-
-    def accepted(rows: DataFrame) -> DataFrame:
-        return Checked(rows).valid.select(*columns, "last_modified", month("last_modified").alias("landed"))
+    spark, columns = arrivals.stream.sparkSession, [*protected_columns(entity), "object_key"]
 
     def from_latest_file(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, entity.keys, ["last_modified"])
+        return greatest_per_key(rows.select(*columns, "last_modified"), entity.keys, ["last_modified"])
 
-    spark = judged.sparkSession
-    table = SnapshotTable(spark, f"{home}/table", accepted(judged).schema, "landed")
+    record_type = T.StructType([*entity.schema, *arrivals.stream.select("object_key", "last_modified").schema])
+    no_records = protect_entity(read_parquet(spark, record_type), entity, run.salt)
+    table = ChangeLog(from_latest_file(no_records), f"{home}/table", from_latest_file)
 
-    def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as rows:
-            table.merge(accepted(rows), from_latest_file, entity.keys)
+    def store(batch: DataFrame, number: int, today: dt.date) -> None:
+        records = protect_entity(read_records(arrivals.zone_of(batch), entity), entity, run.salt)
+        with cached(gate_for(records, run.salt).essentials(entity, today).check().rows) as rows:
+            table.add(from_latest_file(Checked(rows).valid), number)
             batch_run = replace(run, id=f"batch_{number}", started_at=utc_now())
             Lake(spark, home).quarantine(Checked(rows).rejected, entity.name, batch_run)
 
-    return StreamJob(spark, home, judged.writeStream.foreachBatch(store), lambda: table.read().select(*columns))
+    own_files = arrivals.stream.where(in_folder(entity.folder))
+    return dated_job(own_files, home, run.date, store, lambda: table.read().select(*columns))
 
 
-def current_records(
-    changes: DataFrame, entity: Entity, columns: Sequence[str], run: Run, home: str, buckets: int | None = None
-) -> StreamJob:
+def current_records(changes: DataFrame, entity: Entity, columns: Sequence[str], run: Run, home: str) -> StreamJob:
     """Keep the latest usable version of each record, with only the given columns of the masked entity.
 
-    Masking comes first, so no clear identifier reaches a shuffle, a checkpoint or the table. Keys are
-    hashed into ``buckets``, and a batch rewrites those that it touches. The number is fixed by the first
-    batch; it defaults to the session's shuffle partitions.
+    Masking comes first, so no clear identifier reaches a shuffle, a checkpoint or the table.
     """
-    spark = changes.sparkSession
-    masked = protect_entity(changes.where(is_usable(entity, run.date)), entity, run.salt)
-    rows = masked.select(*columns, ARRIVAL)
-    table = SnapshotTable(spark, f"{home}/table", rows.withColumn("bucket", F.lit(0)).schema, "bucket", regroup=True)
-    buckets = table.note("buckets") or buckets or shuffle_partitions(spark)
 
-    def store(batch: DataFrame, _: int) -> None:
-        placed = batch.withColumn("bucket", F.pmod(F.xxhash64(*entity.keys), F.lit(buckets)).cast("int"))
-        table.merge(placed, lambda both: greatest_per_key(both, entity.keys, [ARRIVAL]), buckets=buckets)
+    def latest(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows.select(*columns, ARRIVAL), entity.keys, [ARRIVAL])
+
+    masked = protect_entity(changes, entity, run.salt).select(*dict.fromkeys([*columns, *entity.dates, ARRIVAL]))
+    table = ChangeLog(masked.select(*columns, ARRIVAL), f"{home}/table", latest)
+
+    def store(batch: DataFrame, number: int, today: dt.date) -> None:
+        table.add(latest(batch.where(is_usable(entity, today))), number)
 
-    return StreamJob(spark, home, rows.writeStream.foreachBatch(store), lambda: table.read().drop("bucket"))
+    return dated_job(masked, home, run.date, store, table.read)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import io
 import json
 import random
@@ -242,6 +243,24 @@ class Inventor:
         text = f'<?xml version="1.0"?><ClinicalDocument xmlns="urn:hl7-org:v3">{body}</ClinicalDocument>'
         return pick(*[text] * 9, text[:-5], text + "<x/>", text.replace("Clinical", "Other"), "", None)
 
+    def landing_blobs(self) -> pa.Table:
+        pick, rows = self.pick, []
+        for number in range(120):
+            name = pick("a.csv", "a.csv.gz", "a.CSV.GZ", "a.json", "a.json.gz", "a.gz", "a.hl7", "a.hl7", "a.HL7")
+            if "hl7" in name.lower():
+                between = ["\r", "\n", "\x1c\r\x0b", "\rBTS|1\rstray\r", "\rFHS|\r", "\x0b", ""]
+                messages = [(self.hl7_message() or "") + pick(*between) for _ in range(pick(0, 1, 6))]
+                key, text = f"feeds/{name}", pick("", "\N{BYTE ORDER MARK}") + "".join(messages)
+            else:
+                key, text = f"lab_results/{name}", (self.json_file if "json" in name else self.csv_file)("lab_results")
+            content = plain = text.encode()
+            if name.lower().endswith(".gz"):
+                packed = gzip.compress(plain[:99], mtime=0) + gzip.compress(plain[99:], mtime=0)
+                content = pick(*[packed] * 5, packed[:-3], packed + b"junk", plain)
+            landed = {"object_id": number, "object_key": key, "last_modified": pick(*LOADS)}
+            rows.append(landed | {"content": pick(*[content] * 9, b"", None)})
+        return pa.Table.from_pylist(rows)
+
     def feed(self, id_column: str, payloads: list[str | None]) -> pa.Table:
         received = [self.pick(*LOADS) for _ in payloads]
         return pa.table({id_column: range(len(payloads)), "received_ts": received, "payload": payloads})
@@ -255,6 +274,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     tables["landing_events"] = invent.landing_events(tables["landing_files"]["object_key"].to_pylist())
     tables["hl7_messages"] = invent.feed("message_id", [invent.hl7_message() for _ in range(500)])
     tables["ccda_documents"] = invent.feed("document_id", [invent.ccda_document() for _ in range(80)])
+    tables["landing_blobs"] = invent.landing_blobs()
     tables["providers"] = pa.table(
         {
             "provider_id": [1, 2, 3, 4],

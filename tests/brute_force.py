@@ -15,6 +15,7 @@ from tests.comparing import sql_rows, table_rows
 
 TOMORROW = dt.datetime(2025, 7, 1)
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+ISO_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?"
 
 
 def shared_rows(data_dir: str, name: str) -> list[dict]:
@@ -22,12 +23,15 @@ def shared_rows(data_dir: str, name: str) -> list[dict]:
     return sql_rows(data_dir, plain_sql(name, FOLDER / "shared"))
 
 
-def typed(text: str | None, kind: str):
+def typed(text: str | None, kind: str, iso_times: bool = False):
     """The value of a field; ValueError if it does not fit its declared type."""
     if text is None or kind == "string":
         return text
     if kind == "timestamp_ntz" and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text, re.ASCII):
         return dt.datetime.fromisoformat(text)
+    if kind == "timestamp_ntz" and iso_times and re.fullmatch(ISO_TIME, text, re.ASCII):
+        time = dt.datetime.fromisoformat(text)
+        return time.replace(tzinfo=None) - (time.utcoffset() or dt.timedelta(0))
     if kind == "double" and re.fullmatch(NUMBER, text):
         return float(text)
     if kind == "int" and re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31:
@@ -40,12 +44,17 @@ def landed_records(data_dir: str, entity: Entity, extensions: tuple[str, ...]) -
     for file in table_rows(data_dir, "landing_files"):
         key = file["object_key"]
         if key.startswith(f"{entity.name}/") and key.lower().endswith(extensions):
-            lines = [line for line in re.split("\r?\n", (file["file_text"] or "").removeprefix("\ufeff")) if line]
-            header = lines.pop(0) if lines and key.lower().endswith(".csv") else None
-            records += [{**_record(line, header, entity), **file} for line in lines]
+            is_csv = key.lower().endswith(".csv")
+            records += [record | file for record in text_records(file["file_text"] or "", is_csv, entity)]
     return records
 
 
+def text_records(text: str, is_csv: bool, entity: Entity) -> list[dict]:
+    lines = [line for line in re.split("\r?\n", text.removeprefix("\ufeff")) if line]
+    header = lines.pop(0) if lines and is_csv else None
+    return [_record(line, header, entity) for line in lines]
+
+
 def _record(line: str, header: str | None, entity: Entity) -> dict:
     try:
         if header is None:
@@ -53,7 +62,8 @@ def _record(line: str, header: str | None, entity: Entity) -> dict:
         else:
             names, fields = csv.reader([header, line])
             texts = {name.strip().lower(): field or None for name, field in zip(names[::-1], fields[::-1], strict=True)}
-        return {field.name: typed(texts.get(field.name), field.dataType.simpleString()) for field in entity.schema}
+        iso_times = "iso8601" in entity.time_formats
+        return {f.name: typed(texts.get(f.name), f.dataType.simpleString(), iso_times) for f in entity.schema}
     except (AttributeError, ValueError):
         return {"corrupt_record": line}
 

@@ -1,6 +1,7 @@
 """The batch job on a folder of files: its tables, reruns, restarts, arrival notices and command line."""
 
 import datetime as dt
+import os
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -9,13 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from clinlake import cli
+from clinlake.contracts import FACT, OBSERVATIONS, SUMMARY
 from clinlake.marts import orders
-from clinlake.plans import arrivals, bronze, medallion
-from clinlake.plans.medallion import FACT, OBSERVATIONS, SUMMARY, MedallionJob
+from clinlake.plans import arrivals, bronze, declared, medallion
+from clinlake.plans.medallion import MedallionJob
 from clinlake.plans.merges import upsert
 from clinlake.plans.run_log import RunLog
 from clinlake.plans.silver import build_silver
 from clinlake.queries import DEMO, Dataset, batch, ready_made
+from clinlake.sinks import files as control_files
 from clinlake.sinks.lake import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, Lake
 from clinlake.sources.landing import Folder
 from tests.comparing import data_files_in, rows
@@ -157,6 +160,52 @@ def test_a_restart_finishes_only_what_is_missing_and_a_rerun_doubles_nothing(job
     assert rows(medallion.row_counts(lake)) == TABLE_SIZES
 
 
+@pytest.mark.parametrize("change", [{"date": dt.date(2025, 7, 1)}, {"salt": "another"}])
+def test_a_run_cannot_be_resumed_with_other_settings(job, zone, change):
+    job.execute({}, layers=[])
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        replace(job, run=replace(job.run, **change)).execute_on_files(zone, resume=True)
+
+
+def test_the_command_line_resumes_under_the_date_that_the_run_began_with(spark, tmp_path, broken_summary):
+    (salt_file := tmp_path / "salt").write_text("made-up-salt")
+    command = ["batch", land(tmp_path), "--salt-file", str(salt_file), "--run-id", "nightly"]
+    with pytest.raises(RuntimeError):
+        cli.main([*command, "--run-date", "2025-06-30"])
+    broken_summary.undo()
+    cli.main([*command, "--resume"])
+    assert set(rows(Lake(spark, str(tmp_path)).read(GOLD, SUMMARY), "processed_date")) == {(DEMO.run_date,)}
+
+
+def test_all_declared_rules_paths_and_formats(spark, tmp_path):
+    standard = (Path(cli.__file__).parent / "contracts.yaml").read_text()
+    moved = standard.replace("gold/fact_test_order, partition_by: [order_dt]", "marts/fact, partition_by: [is_overdue]")
+    (contract_file := tmp_path / "contracts.yaml").write_text(moved.replace("silver/test_master", f"{tmp_path}/tests"))
+    staff = ["emp_id,active,created_date,ssn", "E1,Active,2024-05-01 08:00:00,900-11-2222"]
+    orphan = '{"test_id": "T9", "emp_id": "E999", "order_date": "2025-06-01 08:00:00", "status": "Ordered"}'
+    base = land(tmp_path / "base", FILES | {"employee_master/staff.csv": staff, "test_master/more.json": [orphan]})
+
+    for _ in range(2):
+        outcomes = declared.run_declared(spark, contract_file, base, DEMO.run_date, "made-up-salt")
+    assert rows(outcomes.drop("entity")) == [
+        ("employee_master/staff.csv", "VALID", 1, 3),
+        ("lab_results/results.csv", "VALID", 2, 2),
+        ("test_master/more.json", "ORPHAN_KEY_emp_id", 1, 0),
+        ("test_master/orders.csv", "CORRUPT_RECORD", 1, 0),
+        ("test_master/orders.csv", "DUPLICATE_KEY", 1, 0),
+        ("test_master/orders.csv", "ORPHAN_KEY_emp_id", 1, 0),
+        ("test_master/orders.csv", "VALID", 2, 3),
+    ]
+    assert rows(spark.read.parquet(f"{base}/marts/fact/is_overdue=0"), "test_id") == [("T1",), ("T1",), ("T3",)]
+    assert rows(spark.read.parquet(f"{tmp_path}/tests"), "test_id") == [("T1",), ("T3",)]
+
+
+def test_the_one_intermediate_copy_of_the_records_is_masked(job, zone):
+    stored = job.execute_on_files(zone)["employee_master"].rows
+    assert stored.count() == 3 and stored.inputFiles()
+    assert "900-" not in str(stored.collect())
+
+
 def test_a_new_run_replaces_silver_and_adds_to_quarantine(spark, awkward_dir, lake):
     settings = replace(DEMO, lake_path=lake.base_path, max_files=2)
     kept = [batch.silver_labs(spark, awkward_dir, settings).count() for _ in range(2)]
@@ -180,6 +229,15 @@ def test_only_admitted_files_are_loaded_and_each_once(spark, job, zone, lake):
     assert lake.read(SILVER, "lab_results").isEmpty()
 
 
+def test_a_later_arrival_keeps_the_rows_of_earlier_ones(spark, job, zone, lake, tmp_path):
+    arrivals.process_arrivals(notices(spark, "test_master/orders.csv"), zone, job)
+    land(tmp_path / "landing", {"test_master/more.csv": ["test_id,order_date", "T5,2025-06-02 08:00:00"]})
+    later = replace(job, run=replace(job.run, id="second"))
+    outcomes = arrivals.process_arrivals(notices(spark, "test_master/more.csv"), zone, later)
+    assert rows(outcomes, "records_read") == [(1,)]
+    assert rows(lake.read(GOLD, FACT), "test_id") == [("T1",), ("T2",), ("T3",), ("T5",)]
+
+
 def test_without_an_admitted_file_no_table_is_touched(spark, job, zone, lake):
     assert rows(arrivals.process_arrivals(notices(spark, "notes.txt"), zone, job), "outcome") == [("REJECTED",)]
     assert [folder.name for folder in Path(lake.base_path).iterdir()] == [AUDIT]
@@ -204,6 +262,27 @@ def test_bronze_loads_no_file_twice(either_session, tmp_path, contracts, run):
     assert rows(stored.select("corrupt_record").dropna()) == [(FILES["test_master/orders.csv"][-1],)]
 
 
+@pytest.mark.parametrize("step", ["move", "write_json"])
+def test_a_half_committed_bronze_load_is_completed(zone, lake, tmp_path, contracts, run, monkeypatch, step):
+    entity, real_step = contracts["test_master"], getattr(control_files, step)
+
+    def stop(*arguments):
+        if step == "move":
+            real_step(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    bronze.load_new_files(zone, entity, lake, run)
+    for day in range(3):
+        land(tmp_path / "landing", {f"test_master/{day}.csv": ["test_id", "T7", "T8"]})
+        os.utime(tmp_path / f"landing/test_master/{day}.csv", (0, 86_400 * (20_000 + day)))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(control_files, step, stop)
+        bronze.load_new_files(zone, entity, lake, run)
+    assert lake.has(BRONZE, entity.name) == (step != "move")
+    bronze.load_new_files(zone, entity, lake, run)
+    assert lake.spark.read.parquet(lake.path(BRONZE, entity.name)).count() == 5 + 3 * 2
+
+
 @pytest.mark.parametrize("to_silver", [build_silver, upsert])
 def test_loaded_files_go_on_to_silver(zone, lake, contracts, run, to_silver):
     entity = contracts["employee_master"]

@@ -5,7 +5,7 @@ import json
 import re
 from collections import Counter, defaultdict
 
-from clinlake.queries import ingestion, interop, orders, privacy, quality, skew, workforce
+from clinlake.queries import batch, ingestion, interop, orders, privacy, quality, skew, workforce
 from clinlake.queries.dataset import HEALTH_RECORDS
 from tests import brute_force
 from tests.brute_force import TOMORROW, shared_rows
@@ -29,6 +29,44 @@ def test_bronze_holds_every_record(setup, contracts):
     assert rows(ingestion.raw_to_bronze(*setup)) == sorted(expected)
 
 
+def test_every_landed_record_gets_the_outcome_of_its_first_failing_rule(setup, contracts):
+    counts, valid = Counter(), {}
+
+    def failure(name, record):
+        entity = contracts[name]
+        if "corrupt_record" in record:
+            return "CORRUPT_RECORD"
+        if (record[entity.dates[0]] or TOMORROW) >= TOMORROW:
+            return "TEMPORAL_VIOLATION"
+        if missing := [column for column in entity.mandatory if record[column] is None]:
+            return f"MISSING_{missing[0]}"
+        if name == "test_master" and record["status"] not in ("Ordered", "In Progress", "Completed", "Cancelled"):
+            return "INVALID_DOMAIN_status"
+        if name in ("test_master", "survey_master") and record["emp_id"] not in valid["employee_master"]:
+            return "ORPHAN_KEY_emp_id"
+        if name == "test_master" and record["status"] == ("Cancelled" if results_of(record) else "Completed"):
+            return "LIFECYCLE_ERROR"
+        return "DUPLICATE_KEY" if record[entity.keys[0]] in valid[name] else None
+
+    def results_of(test):
+        return [result for result in valid["lab_results"].values() if result["test_id"] == test["test_id"]]
+
+    for name in ("employee_master", "lab_results", "test_master", "survey_master", "incident_master"):
+        ranking, valid[name] = ["last_modified", *contracts[name].columns, "object_key"], {}
+        records = brute_force.landed_records(setup[1], contracts[name], (".csv", ".json"))
+        for record in sorted(records, key=lambda r: [(r.get(c) is not None, r.get(c)) for c in ranking], reverse=True):
+            if not (outcome := failure(name, record)):
+                valid[name][record[contracts[name].keys[0]]] = record
+            counts[name, record["object_key"], outcome or "VALID"] += 1
+
+    facts = Counter()
+    for test in valid["test_master"].values():
+        for result in results_of(test) or [{"object_key": None}]:
+            facts.update((r["object_key"], "VALID") for r in (test, result, valid["employee_master"][test["emp_id"]]))
+    assert facts
+    assert rows(batch.landing_to_gold(*setup)) == sorted((*key, n, facts[key[1:]]) for key, n in counts.items())
+
+
 def test_ccda_documents(setup):
     assert_rows_are(interop.ccda_results(*setup), brute_force.ccda_results(setup[1]))
 

@@ -54,13 +54,35 @@ def test_the_number_of_files_can_be_limited_without_a_hot_partition_filling_one(
     assert len(sizes) <= 5 and sum(sizes) == 9_000 and max(sizes) < 3_500
 
 
-def test_a_half_written_table_is_not_taken_as_finished(spark, lake):
-    lake.write(spark.range(5), GOLD, "t", run_id="first")
-    assert lake.has(GOLD, "t", "first") and not lake.has(GOLD, "t", "second")
+def test_long_partition_values_read_back_through_plain_parquet_and_sql(spark, lake):
+    named, unnamed = ["x" * 65, "x" * 248, "/" * 82], ["x" * 249, "/" * 83, "", "a\0b"]
+    frame = spark.createDataFrame([(status, 1) for status in [*named, *unnamed, None]], "status string, id int")
+    path = lake.write(frame, GOLD, "t", partition_by=["status"])
+    assert rows(spark.read.parquet(path).dropna(subset=["status"]), "status") == [(status,) for status in sorted(named)]
+    register_table(spark, "long_statuses", path, ["status"])
+    assert_same_rows(spark.sql("SELECT * FROM long_statuses"), frame)
+    data_files_in(f"{path}/status={named[1]}")[0].write_text("made unreadable for the test")
+    assert rows(spark.sql("SELECT id FROM long_statuses WHERE status IN (?, '')", [named[0]])) == [(1,), (1,)]
+
+
+@pytest.mark.parametrize("append", [False, True])
+def test_a_half_written_table_is_not_finished_and_a_failed_rerun_keeps_the_old_one(spark, lake, append):
     with pytest.raises(Exception, match=STOP):
-        lake.write(failing(spark.range(5)), GOLD, "t")
+        lake.write(failing(spark.range(5)), GOLD, "t", append=append)
     with pytest.raises(UnfinishedTableError):
         lake.read(GOLD, "t")
+    lake.write(spark.range(5), GOLD, "t", run_id="first", append=append)
+    with pytest.raises(Exception, match=STOP):
+        lake.write(failing(spark.range(9)), GOLD, "t", run_id="second", append=append)
+    assert lake.has(GOLD, "t", "first") and not lake.has(GOLD, "t", "second")
+    assert lake.read(GOLD, "t").count() == 5
+
+
+def test_only_finished_runs_are_read_with_all_their_columns(spark, lake):
+    lake.add_run(spark.range(3).withColumn("line_hash", F.lit("x")), QUARANTINE, "t", "007")
+    lake.add_run(spark.range(1), QUARANTINE, "t", "later")
+    spark.range(5).write.parquet(f"{lake.path(QUARANTINE, 't')}/run_id=stopped")
+    assert rows(lake.read_runs(QUARANTINE, "t"), "run_id", "line_hash") == [*[("007", "x")] * 3, ("later", None)]
 
 
 def test_a_run_replaces_its_own_rejects_only(spark, lake, run):
@@ -114,6 +136,27 @@ def test_appends_are_folded_together_before_they_pile_up(table, numbers, monkeyp
     assert max(map(len, table.manifest()["partitions"].values())) <= 2
 
 
+def test_appends_never_rewrite_a_large_folder(spark, table, numbers, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(snapshots, "TARGET_FILE_BYTES", 50_000)
+    table.replace(spark.range(50_000).selectExpr("id", "0L AS part"))
+    [history] = table.manifest()["partitions"]["0"]
+    for _ in range(4):
+        table.append(numbers.where("part = 0"))
+    assert table.read().count() == 50_000 + 4 * 3
+    assert history in (folders := table.manifest()["partitions"]["0"]) and len(folders) <= 3
+
+
+def test_the_command_line_lists_what_no_table_uses(spark, lake, tmp_path, table, numbers, capsys):
+    table.replace(numbers)
+    for _ in range(3):
+        current = lake.publish(numbers, GOLD, "t")
+    cli.main(["superseded", str(tmp_path)])
+    listed = {file for folder in capsys.readouterr().out.splitlines() for file in data_files_in(folder)}
+    used = {Path(file.removeprefix("file://")) for frame in (current, table.read()) for file in frame.inputFiles()}
+    assert listed == set(data_files_in(tmp_path)) - used
+
+
 def test_compaction_merges_small_files_and_splits_large_ones(either_session, tmp_path):
     old, new, target = str(tmp_path / "old"), str(tmp_path / "new"), 200_000
     frame = either_session.range(12_000).selectExpr("nullif(id % 9, 0) AS n", "sha2(string(id), 256) AS text")

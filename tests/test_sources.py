@@ -30,14 +30,22 @@ def landed(awkward_dir, tmp_path_factory):
 @pytest.fixture
 def as_table(strained, awkward_dir):
     files = Dataset(strained, awkward_dir, DEMO).table("landing_files")
-    return ObjectTable(files.where(F.col("file_text").isNotNull() & ~F.col("object_key").rlike("/[._]")))
+    return ObjectTable(files.where(F.col("file_text").isNotNull()))
+
+
+def with_hidden_files_reported(zone, entity):
+    """What a folder of the same files must give."""
+    is_hidden = F.col("object_key").rlike("/[._]")
+    hidden = zone.objects().where(is_hidden & landing.is_among([entity.folder], [entity.format]))
+    reported = hidden.select(*zone.file_columns, F.lit("CORRUPT_FILE").alias("defect"))
+    return records.read_records(zone, entity).where(~is_hidden).unionByName(reported, allowMissingColumns=True)
 
 
 @pytest.mark.parametrize("large_file_bytes", [600, 10**6])
 @pytest.mark.parametrize("changes", [{}, {"bind_by": "position"}, {"format": "json"}])
 def test_a_folder_reads_like_a_table(strained, landed, as_table, contracts, changes, large_file_bytes):
     entity = replace(contracts["lab_results"], **changes)
-    expected = records.read_records(as_table, entity).toArrow()
+    expected = with_hidden_files_reported(as_table, entity).toArrow()
     with overridden(strained, {"spark.sql.files.maxPartitionBytes": "512"}):
         assert_same_rows(records.read_records(Folder(strained, landed, large_file_bytes), entity), expected)
 
@@ -47,7 +55,7 @@ def test_a_folder_reads_only_the_chosen_files(strained, landed, as_table, contra
     monkeypatch.setattr(landing, "MAX_NAMED_FILES", max_named_files)
     entity, is_chosen = contracts["test_master"], F.col("object_key").contains("3")
     zone = Folder(strained, landed, 600).only(as_table.objects().where(is_chosen))
-    expected = records.read_records(as_table, entity).where(is_chosen).toArrow()
+    expected = with_hidden_files_reported(as_table, entity).where(is_chosen).toArrow()
     assert expected.num_rows > 0
     assert_same_rows(records.read_records(zone, entity), expected)
 
@@ -58,6 +66,37 @@ def test_a_folder_lists_empty_files_too(strained, landed, as_table):
     assert min(size for _, size in listed) == 0
 
 
+def test_files_that_spark_would_skip_are_reported(spark, tmp_path, contracts):
+    names = ["test_master/.b.csv", "test_master/_a.csv", "test_master/june/_old/c.csv"]
+    for name in [*names, "test_master/_SUCCESS"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("test_id\nT1")
+    zone = Folder(spark, str(tmp_path))
+    assert rows(records.read_records(zone, contracts["test_master"]), "object_key", "defect") == [
+        (name, "CORRUPT_FILE") for name in names
+    ]
+    assert rows(zone.objects(), "storage_error") == [("HIDDEN_NAME",)] * 4
+
+
+@pytest.mark.parametrize("large_file_bytes", [1, 10**6])
+@pytest.mark.parametrize("header", ["test_id,quantity,note", "test_id,quantity,as_of_2025"])
+def test_the_size_of_a_file_changes_no_verdict(spark, tmp_path, contracts, large_file_bytes, header):
+    (tmp_path / "test_master").mkdir()
+    (tmp_path / "test_master/a.csv").write_bytes(f"\ufeff\r\n{header}\r\nT1,1\r,\n \n{header}\nT2,2,\r".encode())
+    read = records.read_records(Folder(spark, str(tmp_path), large_file_bytes), contracts["test_master"])
+    assert rows(read, "test_id", "defect", "corrupt_record") == [
+        (None, "BAD_VALUE", "T1,1\r,"),
+        (None, "BAD_VALUE", header),
+        (None, "FIELD_COUNT", " "),
+        ("T2", None, None),
+    ]
+    assert "Arrow" not in plan_of(read) and "Python" not in plan_of(read)
+
+
+def test_a_listing_table_spares_listing_the_folder(spark, as_table):
+    assert_same_rows(Folder(spark, "/absent", listing=as_table.objects()).objects(), as_table.objects())
+
+
 def test_an_absent_folder_has_no_records(spark, tmp_path, contracts):
     assert records.read_records(Folder(spark, str(tmp_path)), contracts["test_master"]).isEmpty()
 
@@ -132,8 +171,16 @@ def test_documents_must_be_well_formed_and_cannot_reach_outside(spark, tmp_path)
         document("&e40;", f'<!DOCTYPE d [<!ENTITY e0 "ha">{doublings}]>'),
         document("1") + "<!-- unclosed",
         document("a & b"),
+        document("1") * 2,
+        document("1") + " text",
+        document("1", "<other/>"),
+        document("1") + "<other/><!-- </v:ClinicalDocument> -->",
+        document("1", ' <?xml version="1.0"?>'),
+        document("<![CDATA[a<b]]> c<!-- d -->e ", "<!-- c --><!DOCTYPE d><?style x?>") + "\n<!-- c -->\n",
+        "<ClinicalDocument/>",
     ]
     parsed = ccda.parse_documents(feed(spark, "document_id", payloads))
-    assert rows(ccda.lab_results(parsed), "document_id", "result_value") == [(0, "é")]
-    assert rows(ccda.unreadable_documents(parsed)) == [(number, None, "CORRUPT_RECORD") for number in (1, 2, 3, 4)]
-    assert plan_of(ccda.lab_results(parsed).dropna()).count(") ArrowEvalPython") == 1
+    assert rows(ccda.lab_results(parsed), "document_id", "result_value") == [(0, "é"), (10, "a<b ce")]
+    assert rows(ccda.unreadable_documents(parsed)) == [(number, None, "CORRUPT_RECORD") for number in range(1, 10)]
+    plan = plan_of(ccda.lab_results(parsed).dropna())
+    assert plan.count("from_xml(") == 1 and "EvalPython" not in plan

@@ -4,6 +4,8 @@ The identifiers and broken lines here are made up for the tests.
 """
 
 import datetime as dt
+import os
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,9 +18,9 @@ from clinlake.queries.plain_sql import plain_sql
 from clinlake.sinks.lake import QUARANTINE, Lake
 from clinlake.sinks.snapshots import SnapshotTable
 from clinlake.sources.landing import Folder
-from clinlake.streaming import orders, silver
+from clinlake.streaming import jobs, ledger, orders, silver
 from clinlake.streaming.jobs import parquet_stream
-from tests.comparing import assert_same_rows, duckdb_over, rows
+from tests.comparing import assert_same_rows, data_files_in, duckdb_over, rows
 
 INPUTS = {
     "stream_ingest": ["landing_files"],
@@ -42,7 +44,9 @@ def test_cuts_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch
             size = len(whole) // 3 + 1
             (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
             latest_first = whole.sort_by([(arrival, "descending")])
-            pq.write_table(latest_first.slice(third * size, size), folder / f"{third}.parquet")
+            pq.write_table(latest_first.slice(third * size, size), file := folder / f"{third}.parquet")
+            # Like a backfill, each delivery keeps a modification time 30 days before that of the last one.
+            os.utime(file, (0, time.time() - third * 30 * 86_400))
         return ready_made()[name](spark, str(tmp_path), settings)
 
     def commit_and_stop(*arguments):
@@ -51,10 +55,13 @@ def test_cuts_and_stops_change_nothing(spark, awkward_dir, tmp_path, monkeypatch
 
     deliver_and_catch_up(0)
     if name == "stream_hl7_abnormal":
+        # The stop comes after the batch has stored its alerts and state, but before it is marked as done.
         deliver_and_catch_up(1)
+        for mark in tmp_path.glob("lake/streams/*/checkpoint/commits/*1*"):
+            mark.unlink()
     else:
         # A job with a ledger stops once after storing that, and once after storing its table.
-        for _ in range(2):
+        for _ in range(1 if name in ("stream_ingest", "stream_silver_upsert") else 2):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
                 patch.setattr(SnapshotTable, "_commit", commit_and_stop)
                 deliver_and_catch_up(1)
@@ -84,6 +91,44 @@ def test_a_live_folder_is_ingested_as_files_land(spark, tmp_path, contracts, run
     assert rows(rejects, "quarantine_reason") == [("CORRUPT_RECORD",), ("TEMPORAL_VIOLATION",)]
 
 
+def test_a_running_stream_moves_on_to_the_next_day_and_takes_old_files(spark, tmp_path, contracts, run, monkeypatch):
+    (folder := tmp_path / "landing" / "test_master").mkdir(parents=True)
+    arrivals = Folder(spark, str(folder.parent), large_file_bytes=10).arrivals("test_master")
+    job = silver.ingest_files(arrivals, contracts["test_master"], run, str(tmp_path / "home"))
+    query = job.start("1 second")
+    for days, test_id in enumerate(["early", "on time"]):
+        monkeypatch.setattr(jobs, "utc_now", lambda days=days: dt.datetime(2025, 6, 30) + dt.timedelta(days=days))
+        (file := tmp_path / f"{days}.csv").write_text(f"test_id,order_date\n{test_id},2025-07-01 08:00:00")
+        os.utime(file, (0, time.time() - days * 30 * 86_400))
+        file.rename(folder / file.name)
+        query.processAllAvailable()
+    query.stop()
+    assert rows(job.read(), "test_id") == [("on time",)]
+
+
+@pytest.mark.parametrize("name", ["stream_silver_upsert", "stream_overdue_orders", "stream_order_result_match"])
+def test_a_small_batch_writes_few_rows(spark, sample_dir, tmp_path, name):
+    def rows_stored_after(part):
+        for table in INPUTS[name]:
+            whole = pq.read_table(f"{sample_dir}/{table}.parquet").sort_by("ingest_ts")
+            (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(whole[part], folder / f"{part.start}.parquet")
+        ready_made()[name](spark, str(tmp_path), replace(DEMO, lake_path=str(tmp_path / "lake")))
+        return sum(pq.read_metadata(file).num_rows for file in data_files_in(tmp_path / "lake"))
+
+    before = rows_stored_after(slice(0, -40))
+    assert before > 700 and 0 < rows_stored_after(slice(-40, None)) - before <= 3 * 40
+
+
+def test_changes_are_folded_in_once_they_outweigh_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "TARGET_FILE_BYTES", 0)
+    log = ledger.ChangeLog(spark.range(0), str(tmp_path), lambda changes: changes.distinct())
+    for number in [0, 1, 1, 2, 3, 4]:
+        log.add(spark.range(1_000, numPartitions=1), number)
+    assert log.read().count() == 1_000
+    assert SnapshotTable.open(spark, str(tmp_path)).read().count() <= 2_000
+
+
 def test_an_order_turns_overdue_as_time_passes_and_clears_when_completed(spark, tmp_path, contracts):
     entity, source = contracts["test_master"], str(tmp_path / "orders")
 
