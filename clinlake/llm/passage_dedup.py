@@ -58,8 +58,9 @@ def remove_repeats(
         raise ValueError(f"unknown unit {unit!r}")
     cut = partial(_units, breaks_between=_LINE_BREAKS_BETWEEN[unit], min_words=min_words, run_words=run_words)
     ranks = [] if rank is None else [rank.alias("rank")]
-    listed = docs.select(*ranks, row_key(), measured(F.col("text"), cut, _UNITS_TYPE).alias("units"))
-    units = materialize(listed.select(*listed.columns[: len(ranks)], f"{ROW_KEY}.*", F.inline("units")), "units")
+    # Were the units a column of their own, Spark would compute them once more just to test that there are any.
+    listed = docs.select(*ranks, row_key(), F.inline(measured(F.col("text"), cut, _UNITS_TYPE)))
+    units = materialize(listed.select("*", f"{ROW_KEY}.*").drop(ROW_KEY), "units")
 
     place = F.struct(*units.columns[: len(ranks)], F.col("doc_id").isNull(), "doc_id", "content", "start", "end")
     hot = find_hot_keys(units, _DIGEST, min_rows=_MIN_HOT_UNITS)
