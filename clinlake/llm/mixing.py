@@ -148,8 +148,8 @@ def _round_in_tree(undecided: DataFrame, nodes: int, fan_in: int, seed: int) ->
 def _node_settler(seeds: list[int], is_root: bool) -> Callable[[pa.Table], pa.Table]:
     def settle(rows: pa.Table) -> pa.Table:
         random = np.random.default_rng([*seeds, rows["source_number"][0].as_py(), rows["node"][0].as_py()])
-        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "content", "size", "chance")])
-        rows = rows.take(random.permutation(len(rows)))
+        # Large documents trade first, so the one that is left undecided tends to be small.
+        rows = rows.sort_by([(name, "descending") for name in ("size", "content", "doc_id", "chance")])
         chances = np.array(pivot(rows["chance"].to_pylist(), rows["size"].to_pylist(), random))
         if is_root:
             # A source's last document has no partner left, and goes whichever way is nearer to the target.
