@@ -226,5 +226,5 @@ def _number(text: str | None) -> int | None:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    """Hadoop's paths, unlike URIs, hold spaces and the like unescaped."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    """Hadoop's paths, unlike URIs, hold spaces and the like unescaped, and have their own name for S3."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@").replace("s3a://", "s3://"))
