@@ -2,20 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A comma between fields, and in group 1 the inside of the next field if that is quoted.
 _CSV_DELIMITER = r',(?:"((?:[^"]++|"")*+)"(?![^,]))?'
+_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
+# Beyond this many fields Spark's parser fails the job instead of the line.
+_MAX_CSV_COLUMNS = 20_480
+_SPARE_FIELDS = 4
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a line, unquoted.
+def with_csv_fields(lines: DataFrame, name: str, line: Column, width: Column, usual_width: int) -> DataFrame:
+    """Add the array ``name`` that begins with a line's fields, or is null unless it has exactly ``width`` of them.
 
-    Unlike ``from_csv`` this needs no fixed width, so files with different headers share one scan.
+    ``from_csv`` needs one fixed width, so lines are padded with commas to a little over the usual one, and files
+    with different headers still share a scan. Wider ones are left to :func:`csv_fields`.
     """
+    slots = [f"field_{number}" for number in range(usual_width + _SPARE_FIELDS)]
+    fits = (width <= len(slots)) & (F.octet_length(line) < _MAX_CSV_COLUMNS - len(slots))
+    # No line holds a line feed, so the field that ends the padding is the last only if the line has the right width.
+    padded = F.when(fits, F.concat(line, F.repeat(F.lit(","), len(slots) - width), F.lit(',"\n"')))
+    parsed = F.from_csv(padded, ", ".join(f"{slot} string" for slot in [*slots, "last"]), _CSV_OPTIONS)
+    by_spark = F.when(F.col(name)["last"] == "\n", F.array(*[F.col(name)[slot] for slot in slots]))
+    both = lines.withColumns({name: parsed, "_wide": F.when(~fits, csv_fields(line))})
+    fields = F.when(F.col(name).isNotNull(), by_spark).when(F.array_size("_wide") == width, F.col("_wide"))
+    return both.withColumn(name, fields).drop("_wide")
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a line of any width, unquoted."""
     # No line holds a line feed, so that can stand for the commas outside quotes.
     delimited = F.substr(F.regexp_replace(F.concat(F.lit(","), line), _CSV_DELIMITER, "\n$1"), F.lit(2))
     unquoted = F.split(F.replace(delimited, F.lit('""'), F.lit('"')), "\n")

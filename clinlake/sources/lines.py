@@ -102,8 +102,8 @@ def block_lines(
 def _first_lines(lines: DataFrame) -> DataFrame:
     """Each file's first ``line``, with the number of its ``_copies`` in the file.
 
-    Counting every distinct line would shuffle the file. Records hold years and headers don't, so only lines without
-    four digits in a row are told apart. The rare file that begins otherwise is read again.
+    Counting every distinct line would shuffle the file. Nearly all records hold a zero and nearly no header does,
+    so only lines without one are told apart. The rare file that begins otherwise is read again.
     """
     line = F.col("line")
     # A task reads the lines of a block in order.
@@ -114,7 +114,7 @@ def _first_lines(lines: DataFrame) -> DataFrame:
         sizes = groups.agg(F.min("_place").alias("_place"), F.count("*").alias("_copies"))
         return materialize(top_per_key(sizes, ["_file"], [F.asc_nulls_last("_place")], 1, "_rank"), "headers")
 
-    found = counted(numbered, ~line.rlike("[0-9]{4}"))
+    found = counted(numbered, ~line.contains("0"))
     if (unusual := found.where(line.isNull()).select("_file")).isEmpty():
         return found
     again = lookup_join(numbered, unusual, ["_file"], "left_semi")

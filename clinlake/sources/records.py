@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.contracts import GZIP, Entity
-from clinlake.functions.formats import csv_fields, csv_names, json_object
+from clinlake.functions.formats import csv_names, json_object, with_csv_fields
 from clinlake.functions.privacy import link_token
 from clinlake.functions.text import ISO_8601, empty_to_null, once, parse_as
 from clinlake.operators.quality import CORRUPT_FILE, CORRUPT_RECORD, Gate
@@ -66,9 +66,8 @@ def read_records(
         column: _by_format(formats, csv=_csv_text(F.col("header")[place]), json=F.col("_members")[column])
         for place, column in enumerate(entity.columns)
     }
-    misshapen = _csv_shape_defect(F.col("header")[len(entity.columns)])
-    shape = _by_format(formats, csv=misshapen, json=F.when(F.col("_members").isNull(), "BAD_JSON"))
-    return _typed(_taken_apart(drawn(lines), formats, entity.columns), zone, entity, texts, shape)
+    shape = _by_format(formats, csv=_csv_shape_defect(), json=F.when(F.col("_members").isNull(), "BAD_JSON"))
+    return _typed(_taken_apart(drawn(lines), formats, entity), zone, entity, texts, shape)
 
 
 def hot_keys_in_files(zone: LandingZone, entity: Entity, formats: Sequence[str], spark: SparkSession) -> HotKeyFinder:
@@ -118,14 +117,14 @@ def corrupt_csv_records(zone: LandingZone, entities: Sequence[Entity]) -> DataFr
             slots[kind, used[kind]][entity.folder] = _csv_index(entity, field.name, F.col("header"))
             used[kind] += 1
 
-    lines = _taken_apart(zone.lines([entity.folder for entity in entities], ["csv"]), ["csv"])
+    width = _by_folder({entity.folder: _csv_width(entity, F.col("header")) for entity in entities})
+    lines = zone.lines([entity.folder for entity in entities], ["csv"]).where(~F.col("is_first"))
+    lines = with_csv_fields(lines, "_fields", F.col("line"), width, max(len(entity.columns) for entity in entities))
     texts = {f"_slot_{number}": _csv_text(_by_folder(indexes)) for number, indexes in enumerate(slots.values())}
     misfit = _value_defect((F.col(name), parse_as(F.col(name), *kind)) for name, (kind, _) in zip(texts, slots))
-    widths = {entity.folder: _csv_width(entity, F.col("header")) for entity in entities}
-    misshapen = _csv_shape_defect(_by_folder(widths))
     return (
         lines.withColumns(texts)
-        .withColumn(DEFECT, once(F.coalesce(_file_defect(), misshapen, misfit)))
+        .withColumn(DEFECT, once(F.coalesce(_file_defect(), _csv_shape_defect(), misfit)))
         .where(F.col(DEFECT).isNotNull())
         .select(_entity_name(entities), "object_key", DEFECT, F.col("line").alias(RAW_LINE))
     )
@@ -201,16 +200,17 @@ def _by_format(formats: Sequence[str], csv: Column, json: Column) -> Column:
     return F.when(F.col("_is_json"), json).otherwise(csv)
 
 
-def _taken_apart(lines: DataFrame, formats: Sequence[str], members: Sequence[str] = ()) -> DataFrame:
+def _taken_apart(lines: DataFrame, formats: Sequence[str], entity: Entity) -> DataFrame:
     """Drop CSV headers, and add each line's CSV ``_fields`` or JSON ``_members``."""
     is_json, line = F.col("_is_json"), F.col("line")
     named_json = has_extension("json", "json.gz")
     lines = lines.withColumn("_is_json", named_json if len(formats) > 1 else F.lit("json" in formats))
     lines = lines.where(is_json | ~F.col("is_first"))
     if "csv" in formats:
-        lines = lines.withColumn("_fields", F.when(~is_json, csv_fields(line)))
+        width = F.col("header")[len(entity.columns)]
+        lines = with_csv_fields(lines, "_fields", F.when(~is_json, line), width, len(entity.columns))
     if "json" in formats:
-        as_text = T.StructType([T.StructField(member, T.StringType()) for member in members])
+        as_text = T.StructType([T.StructField(member, T.StringType()) for member in entity.columns])
         lines = lines.withColumn("_members", F.when(is_json, json_object(line, as_text)))
     return lines
 
@@ -242,8 +242,8 @@ def _file_defect() -> Column:
     return F.when(F.col("line").isNull(), CORRUPT_FILE)
 
 
-def _csv_shape_defect(width: Column) -> Column:
-    return F.when(~F.size("_fields").eqNullSafe(width), "FIELD_COUNT")
+def _csv_shape_defect() -> Column:
+    return F.when(F.col("_fields").isNull(), "FIELD_COUNT")
 
 
 def _typed_fields(entity: Entity) -> list[T.StructField]:

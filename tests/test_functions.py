@@ -61,6 +61,17 @@ def test_csv_fields_undo_a_csv_writer(spark, quoting):
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
     assert applied(spark, formats.csv_fields, written.getvalue().splitlines()) == records
+    lines = spark.createDataFrame(enumerate(written.getvalue().splitlines()), "number int, line string")
+    parsed = rows(formats.with_csv_fields(lines, "fields", lines.line, F.lit(3), 3), "number", "fields")
+    assert [[field or "" for field in fields[:3]] for _, fields in parsed] == records
+
+
+@pytest.mark.parametrize("width", [1, 2, 6, 7, 30_000])
+def test_a_line_must_have_the_width_of_its_header(spark, width):
+    counts = sorted({1, 2, 5, 6, 7, 8, 30_000, 30_001})
+    lines = spark.createDataFrame([(count, ",".join(["#"] * count)) for count in counts], "count int, line string")
+    parsed = formats.with_csv_fields(lines, "fields", lines.line, F.lit(width), usual_width=2)
+    assert rows(parsed.dropna(), "count") == [(width,)]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
