@@ -6,7 +6,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -20,24 +19,22 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's own tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# No token runs from a word into the white space after it, so a text can be encoded word by word.
-# Python, unlike the pattern above, counts the characters 1C to 1F as white space.
-_SPACE_AND_WORD = re.compile(r"[^\S\x1c-\x1f]{0,4096}[\S\x1c-\x1f]{0,4096}")
-_REMEMBERED_WORDS = 2**17
+# No token runs from a word into the white space after it, so a long text can be encoded in parts that end there.
+_PART = re.compile(r".{1,16384}(?:\Z|(?<=\S)(?=[ \n]))|.{1,16384}", re.DOTALL)
 
 
 class Tokenizer:
     """Reads the ranks at ``path``, by default ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names.
 
     A document is its tokens followed by ``end_of_text``; a null or empty one has no tokens at all. A word of over
-    4,096 characters is encoded in parts of that length, because merging takes more than linear time.
+    16,384 characters is encoded in parts of that length, because merging takes more than linear time.
     """
 
     def __init__(self, path: str | Path | None = None):
         path = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY)
         entries = map(bytes.split, path.read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self._encode_word = None
+        self._encoding = None
         self.end_of_text = len(self._ranks)
 
     def count(self, text: Column) -> Column:
@@ -54,8 +51,8 @@ class Tokenizer:
         return measured(text, ids, "array<int>")
 
     def _encode(self, text: str) -> Iterator[list[int]]:
-        """Runs in tasks only, each of which builds its own encoder and remembers its frequent words."""
-        if self._encode_word is None:
-            encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
-            self._encode_word = lru_cache(_REMEMBERED_WORDS)(encoding.encode_ordinary)
-        return chain(map(self._encode_word, _SPACE_AND_WORD.findall(text)), [[self.end_of_text]] if text else [])
+        """Runs in tasks only, each of which builds its own encoder."""
+        if self._encoding is None:
+            settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": self._ranks, "special_tokens": {}}
+            self._encoding = tiktoken.Encoding("bpe", **settings)
+        return chain(map(self._encoding.encode_ordinary, _PART.findall(text)), [[self.end_of_text]] if text else [])

@@ -12,7 +12,7 @@ from clinlake.llm import queries
 from clinlake.llm.packing import best_fit, build_sequences, pack, training_costs
 from clinlake.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN, Tokenizer
 from tests.comparing import assert_same_rows, rows, table_rows
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -78,8 +78,9 @@ def test_a_crowd_of_copies_is_spread_and_partitioning_changes_nothing(spark):
     assert max(Counter(row.sequence_id >> 32 for row in first.where("tokens > 0").collect()).values()) < 400
 
 
-def test_encoding_word_by_word_equals_encoding_whole_texts(spark, encode):
-    texts = [None, "", " ", "it's  two\n\n spaces \n", "a\xa0 b \x1c c \td", "<|endoftext|> 😀 12,5", prose(1)]
+def test_encoding_in_parts_equals_encoding_whole_texts(spark, encode):
+    texts = [None, "", " ", "it's  two\n\n spaces \n", "a\xa0 b \x1c c \td", "<|endoftext|> 😀 12,5"]
+    texts += ["".join(texts[1:]) * 3_000, LONG_TEXT]
     encoded = documents(spark, enumerate(texts)).select("doc_id", Tokenizer().ids(F.col("text")))
     assert rows(encoded) == [(number, encode(text)) for number, text in enumerate(texts)]
 
