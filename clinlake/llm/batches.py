@@ -7,12 +7,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 CHUNK_BYTES = 2**20
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has a size of its own.
+
+    Several copies of a batch live outside the heap at once, and texts easily fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts. Working arrays then follow a chunk's size and not a batch's."""
     numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
@@ -28,6 +39,7 @@ def measured(text: Column, measure: Callable[[pa.Array], pa.Array], result_type:
     def measure_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure(chunk) for chunk in chunks(texts)])
 
+    limit_batches(SparkSession.active())
     return measure_texts(F.coalesce(text, F.lit("")))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from clinlake.llm.batches import limit_batches
 from clinlake.llm.expressions import whole_text
 from clinlake.operators.skew import lookup_join, salted_join
 from clinlake.session import shuffle_partitions
@@ -71,6 +72,7 @@ def write_archives(
     percent-encoded where a header needs it. A null id comes before all others. Repeated rows are each written,
     with the same record type.
     """
+    limit_batches(pages.sparkSession)
     time = F.lit(None) if captured_at is None else captured_at
     capture = F.struct("page_id", "url", time).cast("struct<page_id: long, url: string, captured_at: timestamp_ntz>")
     rows = pages.select(capture.alias("capture"), whole_text("html").cast("binary").alias("payload"))
