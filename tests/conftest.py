@@ -52,24 +52,30 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def setups(spark, strained, sample_dir, awkward_dir):
-    """The sessions and tables on which every query is tried."""
-    return {"sample": (spark, sample_dir), "awkward": (strained, awkward_dir)}
+def setups(spark, strained, awkward_dir):
+    """Gives the session and tables named ``sample`` or ``awkward``, on which every query is tried."""
+    return lambda name: (spark, sample_tables("sf0.01")) if name == "sample" else (strained, awkward_dir)
 
 
 @pytest.fixture(params=["sample", "awkward"])
 def setup(request, setups):
-    return setups[request.param]
+    return setups(request.param)
+
+
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
