@@ -52,7 +52,7 @@ def flag_greatest(
     winners = F.broadcast(greatest_per_key(crowds, keys, order).select(whole_row))
     contenders = crowds.select("*", whole_row)
     beaten = contenders.join(winners, "_row", "left_anti").drop("_row")
-    tied = numbered_copies(contenders.join(winners, "_row", "left_semi").drop("_row"))
+    tied = numbered_copies(contenders.join(winners, "_row", "left_semi").drop("_row"), "_number")
     return (
         others.withColumn(flag, wins)
         .union(beaten.withColumn(flag, F.lit(False)))
@@ -60,8 +60,8 @@ def flag_greatest(
     )
 
 
-def numbered_copies(rows: DataFrame) -> DataFrame:
-    """Give the copies of each row a ``_number`` from 1, by counting them and having many tasks repeat the row.
+def numbered_copies(rows: DataFrame, number: str) -> DataFrame:
+    """Give the copies of each row a ``number`` from 1, by counting them and having many tasks repeat the row.
 
     Copies cannot be told apart by anything but their order, and that may change when a task is retried.
     """
@@ -71,8 +71,8 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_first", F.explode(F.sequence(F.lit(1), count, lot)))
-        .repartition(shuffle_partitions(rows.sparkSession), "_first")
-        .withColumn("_number", F.explode(F.sequence(first, F.least(first + lot - 1, count))))
+        .repartition(shuffle_partitions(rows.sparkSession), "_first", *rows.columns)
+        .select(*rows.columns, F.explode(F.sequence(first, F.least(first + lot - 1, count))).alias(number))
     )
 
 

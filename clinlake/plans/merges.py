@@ -89,8 +89,7 @@ def _cohort(time: str, period: str) -> Column:
 
 def _quarantine_once(rejects: DataFrame, name: str, lake: Lake, run: Run) -> None:
     row = F.to_json(F.struct(*rejects.drop(REASON, "batch_id").columns), {"timestampNTZFormat": "y-M-d H:m:s.SSSSSS"})
-    named = numbered_copies(rejects).drop("_copies", "_first").withColumnRenamed("_number", "copy_number")
-    named = named.withColumn("row_hash", F.sha2(row, 256))
+    named = numbered_copies(rejects, "copy_number").withColumn("row_hash", F.sha2(row, 256))
     if (stored := lake.read_runs(QUARANTINE, name)) and "row_hash" in stored.columns:
         named = named.join(stored.select(*REJECT_ID), REJECT_ID, "left_anti")
     # One run can merge several increments, whose rejects must not replace each other.

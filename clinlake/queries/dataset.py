@@ -14,6 +14,7 @@ from clinlake.operators.skew import HotKeys, find_hot_keys
 from clinlake.run import Run
 from clinlake.sinks.lake import Lake
 from clinlake.sinks.scratch import new_folder
+from clinlake.sinks.tables import aiming_at_file_size
 from clinlake.sources.landing import BlobTable, ObjectTable
 from clinlake.streaming.jobs import parquet_stream
 
@@ -99,7 +100,8 @@ class Dataset:
     def publish(self, df: DataFrame, layer: str, name: str, *partition_by: str) -> DataFrame:
         """Overwrite a table of the lake and return it as stored."""
         options = {"partition_by": partition_by, "max_files": self.settings.max_files, "run_id": self.run.id}
-        return self.lake.publish(df, layer, name, **options)
+        with aiming_at_file_size(self.spark):
+            return self.lake.publish(df, layer, name, **options)
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
