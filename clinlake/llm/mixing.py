@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clinlake.llm.batches import word_count
 from clinlake.llm.selection import ROW_KEY, row_key, take_copies
+from clinlake.operators.dedup import numbered_copies
 from clinlake.sinks.scratch import materialize
 
 Source = str | None
@@ -78,7 +79,7 @@ def plan_mix(
         raise ValueError("a node of the tree needs at least two rows")
     size = F.greatest(word_count(F.col("text")) if size is None else size.cast("long"), F.lit(0))
     source = F.struct(F.col("source").cast("string").alias("name")).alias("source")
-    sized = materialize(docs.select(row_key("source"), source, size.alias("size")), "sizes")
+    sized = materialize(numbered_copies(docs.select(row_key("source"), source, size.alias("size")), "repeat"), "sizes")
     totals = sized.groupBy("source.name").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
@@ -95,7 +96,7 @@ def plan_mix(
         f"{ROW_KEY}.*",
         "source_number",
         "size",
-        F.pmod(F.xxhash64(ROW_KEY, F.lit(seed)), F.col("leaves")).alias("node"),
+        F.pmod(F.xxhash64(ROW_KEY, "repeat", F.lit(seed)), F.col("leaves")).alias("node"),
         F.when(takes_part, F.col("copies")).otherwise(0).alias("copies"),
         F.when(takes_part, F.col("chance")).otherwise(0.0).alias("chance"),
     )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.selection import ROW_KEY, row_key
+from clinlake.operators.dedup import numbered_copies
 from clinlake.operators.skew import salted_join
 from clinlake.sinks.scratch import materialize
 
@@ -50,24 +51,18 @@ def pack(docs: DataFrame, tokens: Column, costs: Mapping[int, float], shard_piec
     give the same packing however they are partitioned; equal lengths are placed in the order of their ids.
 
     A document whose length is null or 0 has one row, with 0 tokens and no sequence. Repeated rows are each packed,
-    numbered by ``copy`` from 0. A null id is an id like any other.
+    numbered by ``copy`` from 1. A null id is an id like any other.
     """
     if not costs or min(costs) < 1:
         raise ValueError("name at least one sequence length, and only positive ones")
     longest = max(costs)
     sized = docs.select(row_key(), F.greatest(tokens.cast("long"), F.lit(0)).alias("length"))
-    documents = materialize(sized.groupBy(ROW_KEY, "length").agg(F.count("*").alias("copies")), "lengths")
-    total = documents.agg(F.sum(F.col("copies") * F.ceil(F.col("length") / longest))).first()[0] or 1
-
-    # Copies are numbered in two steps, so that no array is as long as a crowd of them.
-    lots = documents.withColumn("from", F.explode(_below("copies", shard_pieces)))
-    copies = lots.withColumn("copy", F.explode(_below(F.least(F.col("copies") - F.col("from"), F.lit(shard_pieces)))))
-    pieces = copies.withColumn("start", F.explode(_below("length", longest))).select(
-        f"{ROW_KEY}.*",
-        (F.col("from") + F.col("copy")).alias("copy"),
-        "start",
-        F.least(F.col("length") - F.col("start"), F.lit(longest)).alias("tokens"),
-    )
+    copies = materialize(numbered_copies(sized, "copy"), "lengths")
+    total = copies.agg(F.sum(F.ceil(F.col("length") / longest))).first()[0] or 1
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
+    size = F.least(F.col("length") - F.col("start"), F.lit(longest)).alias("tokens")
+    pieces = copies.withColumn("start", F.explode(starts)).select(f"{ROW_KEY}.*", "copy", "start", size)
 
     def pack_shard(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "content", "copy", "start")]
@@ -123,8 +118,3 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[Placement
             insort(rooms, (room - size, sequence))
     capacities = [min((cost, length) for length, cost in costs.items() if length >= held)[1] for held in used]
     return [Placement(sequence, capacities[sequence], offset) for sequence, offset in places]
-
-
-def _below(limit: Column | str, step: int = 1) -> Column:
-    """0, ``step``, ... up to but not including ``limit``, and at least the 0."""
-    return F.sequence(F.lit(0).cast("long"), F.greatest(limit, F.lit(1)) - 1, F.lit(step).cast("long"))

@@ -124,6 +124,7 @@ def _chosen_runs(hashes: np.ndarray, text: np.ndarray, width: int) -> np.ndarray
 
     # Periodic text ties all along. Its first run, its last and enough between to cover it will do.
     differs = (np.diff(run_hashes[chosen]) != 0) | (np.diff(chosen) >= width)
+    stretch = (chosen - np.searchsorted(text, text[chosen])) // max(width // 2, 1)
     needed = np.ones(len(chosen), bool)
-    needed[1:-1] = differs[:-1] | differs[1:] | (np.diff(chosen // max(width // 2, 1))[:-1] > 0)
+    needed[1:-1] = differs[:-1] | differs[1:] | (np.diff(stretch)[:-1] != 0)
     return chosen[needed]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +32,18 @@ def labelled_sample(
     """Whole texts and their labels, drawn and ordered by a hash of the id.
 
     There are at most ``max_documents`` of them with ``max_bytes`` together, or that much of each label.
+    Of rows that share an id, the least text is taken.
     """
     labels = binary_labels(labels).withColumn("lot", F.xxhash64("doc_id"))
     strata = [labels.where(F.col("label") == label) for label in (0, 1)] if per_label else [labels]
-    first, *others = (stratum.orderBy("lot").limit(max_documents) for stratum in strata)
-    drawn = first.unionByName(others[0]) if others else first
+    drawn = reduce(DataFrame.union, [stratum.orderBy("lot").limit(max_documents) for stratum in strata])
 
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("bytes", F.octet_length("text"))
-    texts = materialize(texts.where(F.col("bytes") <= max_bytes).join(F.broadcast(drawn), "doc_id"), "examples")
+    found = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = found.groupBy("lot", "label").agg(F.min("text").alias("text")).withColumn("bytes", F.octet_length("text"))
+    texts = materialize(texts.where(F.col("bytes") <= max_bytes), "examples")
     in_turn = Window.partitionBy(F.col("label") * int(per_label)).orderBy("lot")
-    totals = texts.select("lot", F.sum("bytes").over(in_turn).alias("total"))
-    sample = texts.join(F.broadcast(totals.where(F.col("total") <= max_bytes).distinct()), "lot", "left_semi")
-    table = sample.select("lot", "text", "label").toArrow().sort_by([("lot", "ascending"), ("text", "ascending")])
+    fitting = texts.select("lot", F.sum("bytes").over(in_turn).alias("total")).where(F.col("total") <= max_bytes)
+    table = texts.join(F.broadcast(fitting), "lot", "left_semi").toArrow().sort_by("lot")
     return table["text"].combine_chunks(), table["label"].to_numpy()
 
 

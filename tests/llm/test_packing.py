@@ -74,7 +74,7 @@ def test_a_crowd_of_copies_is_spread_and_partitioning_changes_nothing(spark):
     first, second = (pack(docs.repartition(n), F.col("doc_id") % 150, costs, 300).drop("row_key") for n in (1, 5))
     assert_same_rows(first, second)
     assert fill_rate(first.collect(), costs) > 0.95
-    assert rows(first.where("doc_id = 5"), "copy") == [(copy,) for copy in range(1_001)]
+    assert rows(first.where("doc_id = 5"), "copy") == [(copy,) for copy in range(1, 1_002)]
     assert max(Counter(row.sequence_id >> 32 for row in first.where("tokens > 0").collect()).values()) < 400
 
 
