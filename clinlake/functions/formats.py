@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 # A comma between fields, and in group 1 the inside of the next field if that is quoted.
 _CSV_DELIMITER = r',(?:"((?:[^"]++|"")*+)"(?![^,]))?'
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
+# Unless another character is named to escape the escape, the parser drops a NUL before a quote.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # Beyond this many fields Spark's parser fails the job instead of the line.
 _MAX_CSV_COLUMNS = 20_480
 _SPARE_FIELDS = 4

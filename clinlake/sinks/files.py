@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -56,6 +57,11 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def in_any_case(text: str) -> str:
+    """A glob pattern for these letters in upper or lower case."""
+    return "".join(f"[{letter.lower()}{letter.upper()}]" for letter in text)
+
+
 def files_below(spark: SparkSession, path: str) -> Iterator[FileStatus]:
     """The file itself, or all files in and below a folder."""
     file_system, location = _locate(spark, path)
@@ -66,16 +72,22 @@ def files_below(spark: SparkSession, path: str) -> Iterator[FileStatus]:
             yield FileStatus(status.getPath().toUri().getPath(), status.getLen(), status.getModificationTime())
 
 
-def hidden_files(spark: SparkSession, path: str) -> Iterator[FileStatus]:
+def hidden_files(spark: SparkSession, path: str, ending: str = "") -> Iterator[FileStatus]:
     """The files below a folder that Spark will not read, because a name on the way starts with ``_`` or ``.``.
 
-    Names are matched inside the JVM, level by level, so the other files cost no call each.
+    Only names with this ``ending``, in any case, count. They are matched inside the JVM, level by level, so the
+    other files cost no call each.
     """
     file_system, _ = _locate(spark, path)
+
+    def matches(pattern: str):
+        return file_system.globStatus(_locate(spark, pattern)[1]) or ()
+
     level = as_pattern(path.rstrip("/"))
-    while file_system.globStatus(_locate(spark, level)[1]):
-        for status in file_system.globStatus(_locate(spark, f"{level}/[_.]*")[1]) or ():
-            yield from files_below(spark, status.getPath().toString())
+    while matches(level):
+        for status in chain(matches(f"{level}/[_.]*{in_any_case(ending)}"), matches(f"{level}/[_.]*/*")):
+            found = files_below(spark, status.getPath().toString())
+            yield from (file for file in found if file.path.lower().endswith(ending))
         level += "/[^_.]*"
 
 

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from itertools import product
 from operator import or_
 from typing import ClassVar
 
@@ -174,7 +175,7 @@ class Folder(LandingZone):
         # A scan skips empty files, but the listing that Spark made to plan it knows their names.
         names = files.input_files(found).select(self._key(F.col("value")))
         visible = names.join(found.select(*self._metadata(), F.col("length").alias("size_bytes")), "object_key", "left")
-        hidden = self._hidden([""], "").withColumn("storage_error", F.lit(HIDDEN_NAME))
+        hidden = self._hidden([""]).withColumn("storage_error", F.lit(HIDDEN_NAME))
         listed = visible.fillna({"size_bytes": 0}).unionByName(hidden, allowMissingColumns=True)
         return _among(listed.withColumn("content_type", F.lit(None).cast("string")), self.chosen)
 
@@ -191,13 +192,13 @@ class Folder(LandingZone):
             large = self._scan(folders, [extension], "text", "value string", lineSep="\n").where(is_large)
             if not large.isEmpty():
                 parts.append(block_lines(large, self._describe, read_header if extension == "csv" else None))
-        hidden = self._hidden(folders, _ending_in(extensions)).select(*self.file_columns)
+        hidden = self._hidden(folders, extensions).select(*self.file_columns)
         lines = self._kept(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
         return lines.unionByName(unreadable_file_lines(_among(hidden, self.chosen), read_header))
 
     def contents(self, folders: Sequence[str], extensions: Sequence[str]) -> DataFrame:
         found = self._scan(folders, extensions, "binaryFile", _BINARY_FILE).select(*self._metadata(), "content")
-        hidden = self._hidden(folders, _ending_in(extensions)).select(*self.file_columns)
+        hidden = self._hidden(folders, extensions).select(*self.file_columns)
         return self._kept(found).unionByName(_among(hidden, self.chosen), allowMissingColumns=True)
 
     def parquet(self, folder: str, schema: T.StructType) -> tuple[DataFrame | None, DataFrame | None]:
@@ -206,7 +207,7 @@ class Folder(LandingZone):
             return zone._kept(scan.select(*self._metadata(), *schema.names))
 
         if self._footers_fit(folder, schema):
-            hidden = _among(self._hidden([folder], _ending_in(["parquet"])), self.chosen).select(*self.file_columns)
+            hidden = _among(self._hidden([folder], ["parquet"]), self.chosen).select(*self.file_columns)
             return rows(self), None if hidden.isEmpty() else hidden.withColumn("content", F.lit(None).cast("binary"))
 
         # Spark can read a file if a scan of all columns gets as many rows out of it as its footer promises.
@@ -238,7 +239,7 @@ class Folder(LandingZone):
 
     def _footers_fit(self, folder: str, schema: T.StructType) -> bool:
         """Whether all of a folder's Parquet files have a footer, and there the declared types."""
-        any_case = "*." + "".join(f"[{letter}{letter.upper()}]" for letter in "parquet")
+        any_case = "*." + files.in_any_case("parquet")
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True, pathGlobFilter=any_case)
         try:
             stored = {field.name.lower(): field.dataType for field in reader.parquet(f"{self.path}/{folder}").schema}
@@ -246,14 +247,18 @@ class Folder(LandingZone):
             return False
         return all(stored.get(field.name.lower(), field.dataType) == field.dataType for field in schema)
 
-    def _hidden(self, folders: Sequence[str], pattern: str) -> DataFrame:
-        """The file columns and ``size_bytes`` of the folders' hidden files whose names match."""
+    def _hidden(self, folders: Sequence[str], extensions: Sequence[str] = ("",)) -> DataFrame:
+        """The file columns and ``size_bytes`` of the folders' hidden files; by default, of all of them."""
         paths = [f"{self.path}/{folder}" for folder in folders]
         if self._chosen_names is not None and not any(re.search("(^|/)[_.]", name) for name in self._chosen_names):
             paths = []
-        found = [file._asdict() for path in paths for file in files.hidden_files(self.spark, path)]
+        found = [
+            file._asdict()
+            for path, extension in product(paths, extensions)
+            for file in files.hidden_files(self.spark, path, extension)
+        ]
         status = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_millis": pa.int64()})
-        listed = self.spark.createDataFrame(pa.Table.from_pylist(found, status)).where(F.col("path").rlike(pattern))
+        listed = self.spark.createDataFrame(pa.Table.from_pylist(found, status))
         return listed.select(
             F.substr("path", F.lit(len(self._root) + 1)).alias("object_key"),
             utc_from_micros(F.col("modified_millis") * 1000).alias("last_modified"),

@@ -58,7 +58,7 @@ def test_times_can_have_several_formats(either_session):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_csv_fields_undo_a_csv_writer(spark, quoting):
-    records = [list(fields) for fields in itertools.product(all_texts('é,"$', 2), repeat=3)]
+    records = [list(fields) for fields in itertools.product(all_texts('é,"$\0', 2), repeat=3)]
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
     assert applied(spark, formats.csv_fields, written.getvalue().splitlines()) == records
