@@ -72,7 +72,7 @@ def files_below(spark: SparkSession, path: str) -> Iterator[FileStatus]:
             yield FileStatus(status.getPath().toUri().getPath(), status.getLen(), status.getModificationTime())
 
 
-def hidden_files(spark: SparkSession, path: str, ending: str = "") -> Iterator[FileStatus]:
+def hidden_files(spark: SparkSession, path: str, ending: str = "") -> set[FileStatus]:
     """The files below a folder that Spark will not read, because a name on the way starts with ``_`` or ``.``.
 
     Only names with this ``ending``, in any case, count. They are matched inside the JVM, level by level, so the
@@ -83,12 +83,12 @@ def hidden_files(spark: SparkSession, path: str, ending: str = "") -> Iterator[F
     def matches(pattern: str):
         return file_system.globStatus(_locate(spark, pattern)[1]) or ()
 
-    level = as_pattern(path.rstrip("/"))
+    level, found = as_pattern(path.rstrip("/")), set()
     while matches(level):
         for status in chain(matches(f"{level}/[_.]*{in_any_case(ending)}"), matches(f"{level}/[_.]*/*")):
-            found = files_below(spark, status.getPath().toString())
-            yield from (file for file in found if file.path.lower().endswith(ending))
+            found.update(files_below(spark, status.getPath().toString()))
         level += "/[^_.]*"
+    return {file for file in found if file.path.lower().endswith(ending)}
 
 
 def input_files(scan: DataFrame) -> DataFrame:
