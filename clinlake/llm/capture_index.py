@@ -111,7 +111,7 @@ def _sort_key() -> Column:
 
 
 def _splitters(runs: DataFrame, shard_captures: int) -> list[str]:
-    """Keys that cut the index into even shards. A few keys per shard pass through the driver."""
+    """Keys that cut the index into even shards. Only a few keys per shard are collected."""
     captures = runs.count()
     shards = max(math.ceil(captures / shard_captures), shuffle_partitions(runs.sparkSession))
     stride = max(captures // (shards * _SAMPLES_PER_SHARD), 1)

@@ -64,6 +64,11 @@ def overlapping_runs(spans: Column, gap: int = 0) -> Column:
     )
 
 
+def merged_spans(spans: Column, gap: int = 0) -> Column:
+    """The first span of each of the ``overlapping_runs``, stretched to the end of its run."""
+    return F.transform(overlapping_runs(spans, gap), lambda run: run[0].withField("end", F.array_max(run["end"])))
+
+
 def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
     """``body(cut)``, where ``cut(start, end)`` gives those code points of ``text``, from 0 and end exclusive.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.batches import flat_bytes, measured, word_bounds
-from clinlake.llm.expressions import overlapping_runs, replace_spans
+from clinlake.llm.expressions import merged_spans, replace_spans
 from clinlake.llm.selection import ROW_KEY, row_key
 from clinlake.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from clinlake.sinks.scratch import materialize
@@ -70,8 +70,7 @@ def remove_repeats(
     start = F.greatest("start", F.when(is_own, F.col("first.end")))
     span = F.struct(start.alias("start"), "end", F.col("first.doc_id").alias("first_doc_id"))
     by_document = repeats.where(start < F.col("end")).groupBy(F.struct("doc_id", "content").alias(ROW_KEY))
-    runs = overlapping_runs(F.col("spans"), gap=2)
-    merged = F.transform(runs, lambda run: run[0].withField("end", F.array_max(run["end"])))
+    merged = merged_spans(F.col("spans"), gap=2)
     cuts = materialize(by_document.agg(F.collect_set(span).alias("spans")).withColumn("spans", merged), "repeats")
 
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.expressions import overlapping_runs, replace_spans, whole_text
+from clinlake.llm.expressions import merged_spans, overlapping_runs, replace_spans, whole_text
 from clinlake.llm.pii.candidates import CERTAIN, KINDS, describe_candidates, propose
 
 _TREES_TYPE = "array<struct<features: array<int>, cuts: array<int>, leaves: array<double>>>"
@@ -36,9 +36,11 @@ class Detector:
     thresholds: Mapping[str, float]
 
     def probability(self, features: Column) -> Column:
+        depth = len(self.trees[0].features) if self.trees else 0
+
         def add_leaf(log_odds: Column, tree: Column) -> Column:
             leaf = F.lit(0)
-            for level in range(max((len(tree.features) for tree in self.trees), default=0)):
+            for level in range(depth):
                 leaf = 2 * leaf + (features[tree["features"][level]] > tree["cuts"][level]).cast("int")
             return log_odds + tree["leaves"][leaf]
 
@@ -56,14 +58,10 @@ class Detector:
         def scored(span: Column) -> Column:
             return judged(span, False, self.probability(span["features"]))
 
-        def stays(span: Column, rivals: Column) -> Column:
-            return span["certain"] | ~F.exists(rivals, lambda rival: _displaces(rival, span))
-
         certain = F.transform(propose(text, CERTAIN), lambda span: judged(span, True, F.lit(1.0)))
         candidates = F.transform(describe_candidates(text), scored)
         likely = F.filter(candidates, lambda span: span["score"] >= thresholds[span["kind"]])
-        runs = overlapping_runs(F.array_distinct(F.concat(certain, likely)))
-        return F.flatten(F.transform(runs, lambda run: F.filter(run, lambda span: stays(span, run))))
+        return F.flatten(F.transform(overlapping_runs(F.concat(certain, likely)), _winners))
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
@@ -80,7 +78,7 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
 
     Overlapping spans become one mark, of the first one's kind. A null text stays null.
     """
-    merged = F.transform(overlapping_runs(F.col("spans")), lambda run: run[0].withField("end", F.array_max(run["end"])))
+    merged = merged_spans(F.col("spans"))
     marked = replace_spans(F.col("text"), merged, lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
     return find_personal_data(docs, detector).withColumn("text", marked)
 
@@ -95,8 +93,17 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
 
 
-def _displaces(rival: Column, span: Column) -> Column:
-    def merit(of: Column) -> Column:
-        return F.struct(of["certain"], of["score"], of["end"] - of["start"], -of["start"], of["kind"])
+def _winners(run: Column) -> Column:
+    """The spans of a sorted run that are certain or overlap no better one, each once."""
+
+    def merit(span: Column) -> Column:
+        return F.struct(span["certain"], span["score"], span["end"] - span["start"], -span["start"], span["kind"])
+
+    def displaces(rival: Column, span: Column) -> Column:
+        return (rival["start"] < span["end"]) & (span["start"] < rival["end"]) & (merit(rival) > merit(span))
+
+    def wins(span: Column, index: Column) -> Column:
+        is_unrivalled = span["certain"] | ~F.exists(run, lambda rival: displaces(rival, span))
+        return is_unrivalled & ~span.eqNullSafe(F.get(run, index - 1))
 
-    return (rival["start"] < span["end"]) & (span["start"] < rival["end"]) & (merit(rival) > merit(span))
+    return F.filter(run, wins)
