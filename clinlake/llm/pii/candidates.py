@@ -118,6 +118,7 @@ _SHAPES = (
     r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
     r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2})",
     r"^[0-9]{1,3}(?:[ .][0-9]{3}){1,6}$",
+    r"^[0-9]++\.[0-9]++$",
     r"^[0-9a-f]++$",
     r"^(?:AKIA[A-Z0-9]{16}$|gh[pousr]_|sk[-_]|xox[abp]-)",
     r"[\[(](?:at|dot|\.)[\])]",

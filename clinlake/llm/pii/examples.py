@@ -45,6 +45,7 @@ _HARMLESS = (
     (None, "1#:%#:0#|#:##:##|&&:&&:&&|#:#:#|~::~", "{}|at {}|from {}"),
     (None, "20##-0%-1#|1#.0%.19##|0%/1#/20##|19##-20##|20##-1#-0% 1#:##", "{}|on {}|from {}"),
     (None, "% ### ###|%#.###.###|%## ### ### ###|%####.##|#.########", "{}|total {}|{} EUR"),
+    (None, f"#.{'#' * 16}|%#.{'#' * 14}|1#.{'#' * 15}|0.{'#' * 13}", "{}|-{}|mean {}"),
     (None, "%# %# %# %# %#|%## #% 1### # ##|# # # # # # # # # # # # # # #", "{}|total {}"),
     (None, f"%######|%########|1#########|%#########|1{'#' * 12}|%{'#' * 15}", "{}|{} bytes|${}|size={}"),
     (None, "%##-###-####|%##-##-####|4###########✓|978-#-###-#####-#", "order {}|invoice no. {}|ISBN {}|serial {}"),

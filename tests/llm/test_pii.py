@@ -78,6 +78,7 @@ def test_context_decides_between_equal_formats(spark, detector):
     cases = {
         "Call me on 6175550142 tonight": "Call me on [PHONE] tonight",
         "The file has 6175550142 bytes": None,
+        "The root is 1.7320508075688787": None,
         "SSN: 219099999, thanks": "SSN: [SSN], thanks",
         "We shipped order 617-555-0142 today": None,
         "😀 Ring (617) 555-0142 or +1 (617) 555-0143.": "😀 Ring [PHONE] or [PHONE].",
