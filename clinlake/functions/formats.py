@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.functions.text import once
+
 # A comma between fields, and in group 1 the inside of the next field if that is quoted.
 _CSV_DELIMITER = r',(?:"((?:[^"]++|"")*+)"(?![^,]))?'
 # Unless another character is named to escape the escape, the parser drops a NUL before a quote.
@@ -30,7 +32,8 @@ def with_csv_fields(lines: DataFrame, name: str, line: Column, width: Column, us
     by_spark = F.when(F.col(name)["last"] == "\n", F.array(*[F.col(name)[slot] for slot in slots]))
     both = lines.withColumns({name: parsed, "_wide": F.when(~fits, csv_fields(line))})
     fields = F.when(F.col(name).isNotNull(), by_spark).when(F.array_size("_wide") == width, F.col("_wide"))
-    return both.withColumn(name, fields).drop("_wide")
+    # In one generated method with what follows, this would be too long for the JVM to compile.
+    return both.withColumn(name, fields).drop("_wide").withColumn(name, once(F.col(name)))
 
 
 def csv_fields(line: Column) -> Column:
