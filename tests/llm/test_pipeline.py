@@ -39,6 +39,25 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir):
     assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("toxicity", set()),
+        ("exact_dedup", {900, 901}),
+        ("simhash_near_dedup", {901, 902}),
+        ("source_mix", {900, 901, 902}),
+        ("best_fit_packing", set()),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, dropped):
+    labels = spark.createDataFrame([(None, 1), (907, None)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert {row.doc_id for row in result.collect()} == {doc_id for doc_id, *_ in ODD_ROWS} - dropped
+    assert result.columns == docs.columns or name == "best_fit_packing"
+
+
 @pytest.mark.parametrize("given, survivors", [(ODD_ROWS, {None, 903, 904, 905, 906, 907, 908}), ([], set())])
 def test_odd_rows_and_empty_tables(spark, tmp_path, given, survivors):
     with_clashing_columns(documents(spark, given)).write.parquet(f"{tmp_path}/documents.parquet")
