@@ -10,7 +10,7 @@ so a failed job leaves the table as it was. What they replace is set aside in ``
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,25 +59,17 @@ def write_table(
     spark, path = df.sparkSession, path.rstrip("/")
     rows = _laid_out(_with_safe_partition_values(df, partition_by), partition_by, max_files, dominant)
 
-    def write_to(folder: str) -> str:
+    def write_to(folder: str) -> None:
         write_parquet(rows, folder, partition_by)
         mark_finished(spark, folder, rows.schema, run_id)
-        return folder
 
-    if not files.exists(spark, path):
-        write_to(path)
-        return
     finish_appends(spark, path)
-    parent, _, name = path.rpartition("/")
-    version = f"{name}.{uuid.uuid4().hex}"
     if append and is_finished(spark, path):
-        write_to(f"{path}/{_STAGING}/{version}")
+        write_to(f"{path}/{_STAGING}/{_new_version(path)}")
         finish_appends(spark, path)
+        spark.catalog.refreshByPath(path)
     else:
-        replacement = write_to(f"{parent or '.'}/{_STAGING}/{version}")
-        files.move(spark, path, f"{parent or '.'}/{SUPERSEDED}/{version}")
-        files.move(spark, replacement, path)
-    spark.catalog.refreshByPath(path)
+        _publish(spark, path, write_to)
 
 
 def finish_appends(spark: SparkSession, path: str) -> None:
@@ -132,8 +124,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
-    """Export rows as UTF-8 files with one JSON object per line, nulls left out. Returns each written ``line``."""
-    df.write.json(path, mode="overwrite", ignoreNullFields=True)
+    """Export rows as UTF-8 files with one JSON object per line, nulls left out. Returns each written ``line``.
+
+    Like a table, an earlier export stays in place until the new one is whole, and is then set aside.
+    """
+    _publish(df.sparkSession, path.rstrip("/"), lambda folder: df.write.json(folder, ignoreNullFields=True))
     return df.sparkSession.read.text(path).toDF("line")
 
 
@@ -146,6 +141,22 @@ def aiming_at_file_size(spark: SparkSession, file_bytes: int = TARGET_FILE_BYTES
     return overridden(spark, settings)
 
 
+def _publish(spark: SparkSession, path: str, write_to: Callable[[str], None]) -> None:
+    """Have ``write_to`` fill a new folder, which ends up at ``path``. What was there is kept as superseded."""
+    if not files.exists(spark, path):
+        write_to(path)
+        return
+    parent, version = path.rpartition("/")[0] or ".", _new_version(path)
+    write_to(replacement := f"{parent}/{_STAGING}/{version}")
+    files.move(spark, path, f"{parent}/{SUPERSEDED}/{version}")
+    files.move(spark, replacement, path)
+    spark.catalog.refreshByPath(path)
+
+
+def _new_version(path: str) -> str:
+    return f"{path.rpartition('/')[2]}.{uuid.uuid4().hex}"
+
+
 def _marker(spark: SparkSession, path: str) -> dict | None:
     return None if _waiting_appends(spark, path) else files.read_json(spark, f"{path}/{MARKER}")
 

@@ -17,7 +17,7 @@ from clinlake.sinks.catalog import register_table
 from clinlake.sinks.compaction import compact
 from clinlake.sinks.lake import GOLD, QUARANTINE
 from clinlake.sinks.snapshots import SnapshotTable
-from clinlake.sinks.tables import UnfinishedTableError, read_table
+from clinlake.sinks.tables import UnfinishedTableError, read_table, write_json_lines
 from tests.comparing import assert_same_rows, data_files_in, rows
 
 STOP = "stopped on purpose"
@@ -210,3 +210,14 @@ def test_the_command_line_compacts_and_keeps_partition_names(spark, tmp_path):
     cli.main(["compact", f"{tmp_path}/old", f"{tmp_path}/new", "--partition-by", "site"])
     assert_same_rows(read_table(spark, f"{tmp_path}/new"), frame)
     assert (len(data_files_in(tmp_path / "old")), len(data_files_in(tmp_path / "new"))) == (10, 2)
+
+
+def test_a_json_export_survives_a_failed_rerun_and_is_set_aside_by_a_finished_one(spark, tmp_path):
+    path = str(tmp_path / "export")
+    write_json_lines(spark.range(1), path)
+    with pytest.raises(Exception, match="stopped"):
+        write_json_lines(spark.range(1).select(F.raise_error("stopped").cast("long").alias("id")), path)
+    assert rows(spark.read.text(path)) == [('{"id":0}',)]
+
+    assert rows(write_json_lines(spark.range(1, 2), path)) == [('{"id":1}',)]
+    assert "".join(file.read_text() for file in data_files_in(tmp_path / "_superseded")) == '{"id":0}\n'
