@@ -21,7 +21,7 @@ from clinlake.llm.quality import fit_quality, score_quality
 from clinlake.llm.selection import ROW_KEY
 from clinlake.llm.simhash import find_near_copies
 from clinlake.llm.tokens import Tokenizer
-from clinlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from clinlake.llm.toxicity import fit_and_score
 from clinlake.llm.training import in_fold
 from clinlake.llm.warc import read_archives, write_archives
 from clinlake.sinks.scratch import new_folder
@@ -73,15 +73,15 @@ def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "bad_lines")
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    return fit_toxicity(docs, training_labels(spark, data_dir, "toxic", in_fold(**TOXICITY_TEST_FOLD)))
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_labels(spark, data_dir, "toxic", in_fold(**TOXICITY_TEST_FOLD))
 
 
 def compression_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that never saw the labels of the held-out fifth."""
-    docs = read_table(spark, sf_dir, "documents")
-    scored = score_toxicity(docs, toxicity_model(spark, docs, sf_dir))
-    return scored.select("doc_id", in_fold(**TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(**TOXICITY_TEST_FOLD))
+    scored = fit_and_score(docs, toxicity_labels(spark, sf_dir), carry=["doc_id", "held_out"])
+    return scored.select("row.*", "score", "predicted")
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

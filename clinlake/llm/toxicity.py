@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from clinlake.llm.batches import measured
 from clinlake.llm.training import binary_labels, fit_logistic, labelled_sample
 from clinlake.operators.skew import lookup_join
+from clinlake.sinks.scratch import materialize
 
 WINDOW_WORDS = 8
 SAVED_BYTES = (2, 3, 4, 5)
 DICTIONARY_BYTES = 2**16
+SAMPLE_DOCUMENTS = 3000
+SAMPLE_BYTES = 8 * 2**20
 
 # A stem is toxic if toxic documents use it this many times as much as ordinary ones do.
 _MIN_LIFT = 10
@@ -73,13 +76,16 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic; 0 for one without words."""
-        counts = self.dictionaries.window_counts(text)
+        return self.score_counts(self.dictionaries.window_counts(text))
+
+    def score_counts(self, counts: Column) -> Column:
+        """The same, from the text's ``window_counts``."""
         log_odds = sum(weight * feature for weight, feature in zip(self.weights, _features(counts)))
         return F.when(counts[0] > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_documents: int = 3000, max_bytes: int = 8 * 2**20
+    docs: DataFrame, labels: DataFrame, *, max_documents: int = SAMPLE_DOCUMENTS, max_bytes: int = SAMPLE_BYTES
 ) -> ToxicityModel:
     """Learn from the documents that have a row in ``labels`` (``doc_id, label``; 1 is toxic).
 
@@ -88,16 +94,30 @@ def fit_toxicity(
     model calls nothing toxic.
     """
     dictionaries = train_dictionaries(*labelled_sample(docs, labels, max_documents, max_bytes, per_label=True))
-    labelled = lookup_join(docs.select("doc_id", "text"), binary_labels(labels), ["doc_id"], "inner")
-    # Counts are rounded to half powers of two, so the histogram stays small however many documents there are.
-    counts = dictionaries.window_counts(F.col("text"))
-    rounded = F.transform(counts, lambda count: F.round(F.pow(2, F.round(2 * F.log2(count + 1)) / 2)) - 1)
-    histogram = labelled.select(rounded.alias("counts"), "label").groupBy("counts").agg(F.sum("label"), F.count("*"))
-    cells = histogram.select(*histogram.columns[1:], *_features(F.col("counts"))).collect()
-
-    # One imagined ordinary document without evidence makes "not toxic" the default.
-    table = np.array([[0, 1, 1, *[0] * (1 + 2 * len(SAVED_BYTES))], *sorted(cells)], float)
-    return ToxicityModel(dictionaries, tuple(fit_logistic(table[:, 2:], table[:, 0], table[:, 1], _PENALTY).tolist()))
+    labelled = _with_labels(docs.select("doc_id", "text"), labels)
+    return ToxicityModel(dictionaries, _calibrate(labelled, dictionaries.window_counts(F.col("text"))))
+
+
+def fit_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    carry: Sequence[str] = ("*",),
+    threshold: float = 0.5,
+    max_documents: int = SAMPLE_DOCUMENTS,
+    max_bytes: int = SAMPLE_BYTES,
+) -> DataFrame:
+    """``row, score, predicted`` for every input row, as ``fit_toxicity`` and ``score_toxicity`` would give them.
+
+    This is for a corpus that is itself partly labelled. Each text is compressed once, and the counts are stored
+    beside ``row``, a struct of the ``carry`` columns. Only counts meet the labels, so no text is ever shuffled.
+    """
+    dictionaries = train_dictionaries(*labelled_sample(docs, labels, max_documents, max_bytes, per_label=True))
+    counts = dictionaries.window_counts(F.col("text")).alias("counts")
+    counted = materialize(docs.select("doc_id", counts, F.struct(*carry).alias("row")), "window-counts")
+    labelled = _with_labels(counted.drop("row"), labels)
+    score = ToxicityModel(dictionaries, _calibrate(labelled, F.col("counts"))).score_counts(F.col("counts"))
+    return _with_verdict(counted, score, threshold).select("row", "score", "predicted")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -105,8 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     Only the text counts, so null ids and repeated rows are scored like others. A text without words scores 0.
     """
-    scored = docs.withColumn("score", model.score(F.col("text")))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return _with_verdict(docs, model.score(F.col("text")), threshold)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -130,6 +149,26 @@ def train_dictionaries(texts: pa.Array, labels: np.ndarray) -> Dictionaries:
     return Dictionaries(toxic, look_alikes + ordinary)
 
 
+def _with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup_join(docs, binary_labels(labels), ["doc_id"], "inner")
+
+
+def _with_verdict(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _calibrate(labelled: DataFrame, counts: Column) -> tuple[float, ...]:
+    """The weights that best predict each row's ``label`` from its window ``counts``."""
+    # Counts are rounded to half powers of two, so the histogram stays small however many documents there are.
+    rounded = F.transform(counts, lambda count: F.round(F.pow(2, F.round(2 * F.log2(count + 1)) / 2)) - 1)
+    histogram = labelled.select(rounded.alias("counts"), "label").groupBy("counts").agg(F.sum("label"), F.count("*"))
+    cells = histogram.select(*histogram.columns[1:], *_features(F.col("counts"))).collect()
+
+    # One imagined ordinary document without evidence makes "not toxic" the default.
+    table = np.array([[0, 1, 1, *[0] * (1 + 2 * len(SAVED_BYTES))], *sorted(cells)], float)
+    return tuple(fit_logistic(table[:, 2:], table[:, 0], table[:, 1], _PENALTY).tolist())
+
+
 def _features(counts: Column) -> list[Column]:
     windows, hits = counts[0], [counts[1 + step] for step in range(len(SAVED_BYTES))]
     return [F.lit(1.0), F.log1p(windows), *map(F.log1p, hits), *[F.sqrt(count / (windows + 1)) for count in hits]]

@@ -12,13 +12,13 @@ from clinlake.llm import queries
 from clinlake.llm.exact_dedup import drop_exact_copies, without_whitespace
 from clinlake.llm.mixing import apply_mix, plan_mix
 from clinlake.llm.simhash import drop_near_copies
-from clinlake.llm.toxicity import drop_toxic
+from clinlake.llm.toxicity import fit_and_score
 from clinlake.sinks.scratch import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on the folder's labels calls toxic. Texts without words stay."""
-    return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
+    return fit_and_score(docs, queries.toxicity_labels(spark, sf_dir)).where("predicted = 0").select("row.*")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinlake.llm import queries
 from clinlake.llm.quality import Chains, fit_quality, score_quality
-from clinlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from clinlake.llm.toxicity import drop_toxic, fit_and_score, fit_toxicity, score_toxicity
 from clinlake.llm.training import fit_logistic, labelled_sample, sigmoid
 from tests.comparing import assert_same_rows, rows, table_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
@@ -106,6 +106,18 @@ def test_toxic_wording_is_found_anywhere_and_in_any_case(spark, toxicity_model):
     assert rows(drop_toxic(docs, toxicity_model), "doc_id") == [(3,), (4,), (5,)]
 
 
+def test_fitting_and_scoring_in_one_pass_gives_the_same_scores(either_session):
+    texts = [(doc, prose(doc) if doc % 4 else insulting(doc)) for doc in range(160)]
+    docs = with_clashing_columns(documents(either_session, texts + ODD_ROWS))
+    known = labels(either_session, [*((doc, int(doc % 4 == 0)) for doc in range(120)), (None, 1), (907, 0)])
+    at_once = fit_and_score(docs, known)
+    in_turn = score_toxicity(docs, fit_toxicity(docs, known))
+    assert_same_rows(at_once.select("row.doc_id", "score", "predicted"), in_turn.select("doc_id", "score", "predicted"))
+    assert_same_rows(at_once.select("row.*"), docs)
+    rejected = {doc for (doc,) in rows(at_once.where("predicted = 1").select("row.doc_id"))}
+    assert rejected <= set(range(0, 160, 4)) and len(rejected) >= 36
+
+
 def test_odd_rows_get_scores(spark, quality_model, toxicity_model):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     for scored in (score_quality(docs, quality_model), score_toxicity(docs, toxicity_model)):
@@ -125,6 +137,7 @@ def test_too_few_labels_reject_nothing_as_toxic(spark, known):
 def test_empty_tables(spark):
     docs, known = documents(spark, []), labels(spark, [])
     assert score_toxicity(docs, fit_toxicity(docs, known)).isEmpty()
+    assert fit_and_score(docs, known).isEmpty()
     untrained = fit_quality(docs, known)
     assert score_quality(docs, untrained).isEmpty()
     assert rows(score_quality(documents(spark, [(1, "a\nb"), (2, "")], 2), untrained), "score") == [(0,), (0.5,)]
