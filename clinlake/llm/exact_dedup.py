@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.expressions import whole_text
-from clinlake.llm.selection import ROW_KEY, row_key, take_copies
+from clinlake.llm.selection import ROW_KEY, row_key, split_documents
+from clinlake.operators.dedup import top_per_key
 from clinlake.operators.skew import lookup_join, salted_join
 from clinlake.sinks.scratch import materialize
 
@@ -79,10 +80,26 @@ def find_exact_copies(
 
 
 def drop_exact_copies(
-    docs: DataFrame, *, normalise: TextFunction = lambda text: text, rank: Column | None = None
+    docs: DataFrame,
+    *,
+    normalise: TextFunction = lambda text: text,
+    rank: Column | None = None,
+    digest: TextFunction = md5_digest,
 ) -> DataFrame:
-    """The one row that stays of each group of ``find_exact_copies``, with all its columns, also of repeated rows."""
-    # The text's hash comes last, to decide between different rows that share an id.
-    total_order = F.struct(F.lit(0) if rank is None else rank, F.col("doc_id").isNull(), row_key())
-    verdicts = find_exact_copies(docs, normalise=normalise, rank=total_order, carry=[row_key()])
-    return take_copies(docs, row_key(), verdicts.select(ROW_KEY, "kept"), F.max("kept"))
+    """The one row that stays of each group of ``find_exact_copies``, with all its columns, also of repeated rows.
+
+    Documents with a digest of their own pass untouched. The others are ranked among those with the same digest
+    and the same bytes, so one lookup of the texts serves both to exclude collisions and to drop the copies.
+    """
+    content = normalise(whole_text()).cast("binary")
+    hashed = materialize(docs.select(row_key(), digest(content).alias("digest")), "digests")
+    shared = materialize(hashed.groupBy("digest").count().where("count > 1").drop("count"), "shared-digests")
+    suspects, unique = split_documents(docs, row_key(), lookup_join(hashed, shared, ["digest"], "left_semi"))
+
+    # Hashes of the text and of the whole row come last, to decide between different rows that share an id.
+    row = F.struct("*")
+    ties = [F.col("doc_id").isNull(), row_key(), F.xxhash64(row.cast("string"))]
+    order = F.struct(F.lit(0) if rank is None else rank, *ties)
+    rivals = suspects.select(content.alias("content"), order.alias("order"), row.alias("row"))
+    rivals = rivals.withColumn("digest", digest(F.col("content")))
+    return unique.union(top_per_key(rivals, ["digest", "content"], ["order"], 1, "place").select("row.*"))

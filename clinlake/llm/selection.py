@@ -18,6 +18,17 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).alias(ROW_KEY)
 
 
+def split_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is in ``chosen``, and all others, with all their columns.
+
+    Where the keys are too many to broadcast, a job that uses both parts shuffles the texts only once.
+    """
+    marks = materialize(chosen.select(ROW_KEY, F.lit(True).alias("chosen")).distinct(), "chosen-documents")
+    marked = lookup_join(docs.select(key, F.struct("*").alias("row")), marks, [ROW_KEY])
+    is_chosen = F.col("chosen").isNotNull()
+    return marked.where(is_chosen).select("row.*"), marked.where(~is_chosen).select("row.*")
+
+
 def take_copies(docs: DataFrame, key: Column, decisions: DataFrame, copies: Column) -> DataFrame:
     """Each document, with all its columns, as many times as was decided.
 

@@ -1,10 +1,13 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from clinlake.llm import queries
 from clinlake.llm.exact_dedup import drop_exact_copies, find_exact_copies, md5_digest, without_whitespace
 from clinlake.queries.plain_sql import plain_sql
-from tests.comparing import assert_same_rows, duckdb_over, rows
+from clinlake.sinks.scratch import materialize
+from tests.comparing import assert_same_rows, duckdb_over, plan_of, rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 
@@ -16,14 +19,21 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 @pytest.mark.parametrize("digest", [md5_digest, lambda content: F.length(content) % 2], ids=["sound", "colliding"])
 def test_the_longest_then_the_smallest_id_stays_even_if_digests_collide(either_session, digest):
     texts = ["ab", "a b", "a\tb", "ba", "a\xa0b", None, "", " \n", "AB", *["crowd"] * 30]
-    found = find_exact_copies(
-        documents(either_session, enumerate(texts)),
-        normalise=without_whitespace,
-        rank=queries.longest_first(),
-        digest=digest,
-    )
+    docs = documents(either_session, enumerate(texts))
+    rules = {"normalise": without_whitespace, "rank": queries.longest_first(), "digest": digest}
+    found = find_exact_copies(docs, **rules)
     groups = [(1, 3)] * 3 + [(3, 1), (4, 1)] + [(7, 3)] * 3 + [(8, 1)] + [(9, 30)] * 30
     assert rows(found) == [(doc_id, keep, size, doc_id == keep) for doc_id, (keep, size) in enumerate(groups)]
+    assert rows(drop_exact_copies(docs, **rules), "doc_id") == sorted({(keep,) for keep, _ in groups})
+
+
+def test_dropping_shuffles_all_texts_only_once_where_nothing_is_broadcast(strained):
+    docs = materialize(documents(strained, [(doc, prose(doc % 40)) for doc in range(50)]), "documents")
+    kept = drop_exact_copies(docs)
+    assert len(kept.collect()) == 40
+    final_plan = plan_of(kept).partition("== Initial Plan ==")[0]
+    scans = re.findall(r"Scan parquet +\((\d+)\)", final_plan)
+    assert sum(bool(re.search(rf"\({scan}\) Scan parquet *\nOutput.*text#", plan_of(kept))) for scan in scans) == 1
 
 
 def test_odd_rows(spark):
