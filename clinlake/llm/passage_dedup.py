@@ -39,7 +39,7 @@ def remove_repeats(
     docs: DataFrame,
     *,
     unit: Literal["line", "paragraph"] = "line",
-    min_words: int = 25,
+    min_words: int = 1,
     run_words: int | None = 25,
     rank: Column | None = None,
 ) -> DataFrame:

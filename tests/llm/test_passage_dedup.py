@@ -1,6 +1,7 @@
 import re
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clinlake.llm import queries
@@ -9,7 +10,8 @@ from tests.comparing import ordered, rows, table_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 
-def test_lines_match_brute_force(either_session):
+@pytest.mark.parametrize("settings", [{}, {"min_words": 3, "run_words": None}], ids=["production", "longer_lines"])
+def test_lines_match_brute_force(either_session, settings):
     random = Random(0)
     pool = [*(prose(line, random.randint(1, 6)) for line in range(40)), *["Grüße 😀 from all"] * 15, "", "  "]
     spellings = (str, str.lower, lambda line: line.replace(" ", " \t"), lambda line: f" {line}\r")
@@ -19,17 +21,24 @@ def test_lines_match_brute_force(either_session):
 
     def keep_if_new(line):
         words = tuple(line[0].lower().split())
-        is_repeat = len(words) >= 3 and words in seen
+        is_repeat = len(words) >= settings.get("min_words", 1) and words in seen
         seen.add(words)
         return "" if is_repeat else line[0]
 
     for doc_id, text in enumerate(texts):
         cleaned = re.sub(r"\S[^\n]*\s*", keep_if_new, text)
         expected.append((doc_id, cleaned, len(text) - len(cleaned)))
-    result = remove_repeats(documents(either_session, enumerate(texts)), min_words=3, run_words=None)
+    result = remove_repeats(documents(either_session, enumerate(texts)), **settings)
     assert rows(result, "doc_id", "text", "removed_chars") == expected
 
 
+def test_the_query_removes_repeated_lines_however_short(spark, tmp_path):
+    texts = ["Home\nAll rights reserved.\nka lo", "mi ren\nhome\nAll rights reserved.", "Home\nka lo"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.passage_dedup(spark, str(tmp_path))
+    assert rows(result, "doc_id", "text") == [(0, texts[0]), (1, "mi ren\n"), (2, "")]
+
+
 def test_paragraphs_and_rank(spark):
     docs = documents(spark, [(1, "é own\n\na b\nc d\n\nend", "web"), (2, "A b c\nd\n\na b", "books")])
     result = remove_repeats(docs, unit="paragraph", min_words=2, run_words=None, rank=F.col("source"))
@@ -64,6 +73,12 @@ def test_the_query_removes_only_what_came_before(spark, sample_dir):
             if (run := hash(tuple(word[0].lower() for word in words[at : at + 25]))) in seen:
                 repeated.update(range(at, at + 25))
             seen.add(run)
+        at = 0
+        for line in (tuple(line.lower().split()) for line in text.split("\n")):
+            if line in seen:
+                repeated.update(range(at, at + len(line)))
+            seen.add(line)
+            at += len(line)
         for start, end, _ in reversed(spans):
             assert {at for at, word in enumerate(words) if start <= word.start() < end} <= repeated
             text = text[:start] + text[end:]
