@@ -3,15 +3,18 @@
 Each unit is normalised and reduced to a 128-bit digest. Digests are grouped over the whole corpus; the earliest
 occurrence stays, and all others are cut out of their documents, whose spans keep their original offsets.
 
-A passage pasted into the middle of a line is not a line of its own. So runs of words are units too, chosen by their
-content in the way of winnowing (Schleimer, Wilkerson and Aiken, 2003), which makes every copy of a passage choose
-the same runs. Only digests and offsets are shuffled, and those of the most frequent units are not even that.
+A passage pasted into the middle of a line is not a line of its own. So every run of a fixed number of words is a unit
+too. To spare a row per word, neighbouring runs that share an anchor form one stretch. The anchor is a few words that
+the run's content chooses, as in winnowing (Schleimer, Wilkerson and Aiken, 2003), so all copies of a run have the same
+one. Where all stretches of an anchor read alike, they are settled whole. The others, as at the ends of a shared
+passage, are compared run by run. The result is that of comparing all runs, and only digests and offsets are grouped.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from typing import Literal
+from collections.abc import Callable
+from functools import partial, reduce
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.batches import flat_bytes, measured, word_bounds
-from clinlake.llm.expressions import merged_spans, replace_spans
+from clinlake.llm.expressions import merged_spans, replace_spans, with_slicer
 from clinlake.llm.selection import ROW_KEY, row_key
 from clinlake.operators.skew import find_hot_keys, lookup_join, with_group_totals
 from clinlake.sinks.scratch import materialize
@@ -30,9 +33,11 @@ from clinlake.sinks.scratch import materialize
 SPANS_TYPE = "array<struct<start: int, end: int, first_doc_id: bigint>>"
 
 _LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
-_UNITS_TYPE = "array<struct<high: bigint, low: bigint, start: int, end: int>>"
+_UNIT_FIELDS = ["high", "low", "wording", "start", "end"]
+_UNITS_TYPE = "array<struct<high: bigint, low: bigint, wording: bigint, start: int, end: int>>"
 _DIGEST = ["high", "low"]
 _MIN_HOT_UNITS = 1000
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeats(
@@ -46,9 +51,9 @@ def remove_repeats(
     """Cut the repeats out of ``text``, and add ``removed_spans`` and ``removed_chars`` to every row.
 
     Lines, or paragraphs between blank lines, count from ``min_words`` words on. They are compared without regard to
-    case and white space, and go with the white space that follows them. Any other repeated passage of twice
-    ``run_words`` words is found too, though fewer than ``run_words`` may stay at each of its ends; ``None`` turns
-    this off. The earliest occurrence is in the document of least ``rank``, then smallest id, and there the first.
+    case and white space, and go with the white space that follows them. Any other repeated passage of at least
+    ``run_words`` words goes too, from its first word to its last; ``None`` turns this off. The earliest occurrence
+    is in the document of least ``rank``, then smallest id, and there the first.
 
     A span has ``start`` and ``end`` in code points of the original text, and the ``first_doc_id`` in which its
     beginning stays. Null and empty texts are returned as they are. A null id comes after all others. Repeated rows
@@ -63,8 +68,16 @@ def remove_repeats(
     units = materialize(listed.select("*", f"{ROW_KEY}.*").drop(ROW_KEY), "units")
 
     place = F.struct(*units.columns[: len(ranks)], F.col("doc_id").isNull(), "doc_id", "content", "start", "end")
-    hot = find_hot_keys(units, _DIGEST, min_rows=_MIN_HOT_UNITS)
-    repeats = with_group_totals(units, _DIGEST, hot, first=F.min(place)).where(F.col("first") != place)
+    is_repeat = F.col("first") != place
+    wordings = {"least": F.min("wording"), "greatest": F.max("wording")}
+    grouped = _with_first(units, place, **wordings).withColumn("varies", F.col("least") != F.col("greatest"))
+    shared = grouped.where(is_repeat | F.col("varies")).select("doc_id", "content", "start", "end", "first", "varies")
+    shared = materialize(shared, "shared-units")
+    repeats = shared.where("NOT varies").drop("varies")
+    if run_words:
+        runs = _runs_within(shared.where("varies"), docs.select(*ranks, row_key(), "text"), run_words)
+        repeats = repeats.unionByName(_with_first(runs, place).where(is_repeat).select(*repeats.columns))
+
     # In periodic text a run can overlap its own first occurrence, which must stay whole.
     is_own = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.content") == F.col("content"))
     start = F.greatest("start", F.when(is_own, F.col("first.end")))
@@ -81,49 +94,125 @@ def remove_repeats(
     return joined.select(row.alias("row")).select("row.*")
 
 
+def _with_first(units: DataFrame, place: Column, **totals: Column) -> DataFrame:
+    """Each unit with the ``first`` place of those that share its digest, and their other ``totals``."""
+    hot = find_hot_keys(units, _DIGEST, min_rows=_MIN_HOT_UNITS)
+    return with_group_totals(units, _DIGEST, hot, first=F.min(place), **totals)
+
+
+def _runs_within(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Every run of the given stretches, as a unit of its own."""
+    by_document = stretches.groupBy(F.struct("doc_id", "content").alias(ROW_KEY))
+    wanted = materialize(by_document.agg(F.collect_set(F.struct("start", "end")).alias("spans")), "stretches")
+
+    def excerpts(cut: Callable[[Column, Column], Column]) -> Column:
+        return F.transform("spans", lambda span: F.struct(span["start"], cut(span["start"], span["end"])))
+
+    found = lookup_join(texts, wanted, [ROW_KEY], "inner")
+    found = found.select("*", F.inline(with_slicer(F.col("text"), excerpts)).alias("origin", "excerpt"))
+    each_run = F.inline(measured(F.col("excerpt"), partial(_runs, width=width), _UNITS_TYPE))
+    runs = found.select("*", f"{ROW_KEY}.*", each_run)
+    runs = runs.withColumns({name: F.col(name) + F.col("origin") for name in ("start", "end")})
+    return materialize(runs.drop(ROW_KEY, "text", "spans", "origin", "excerpt", "wording"), "runs")
+
+
+class _Words(NamedTuple):
+    """The bytes of some texts, the offsets that part them, and each word's bounds, hash and number of its text."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Words:
+        data, offsets = flat_bytes(texts)
+        starts, ends = word_bounds(data)
+        lowered = flat_bytes(pc.utf8_lower(texts))[0].tobytes().split()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(starts))
+        return cls(data, offsets, starts, ends, hashes, np.searchsorted(offsets, starts, "right") - 1)
+
+    def run_starts(self, width: int) -> np.ndarray:
+        """The words from which ``width`` words lie within one text."""
+        last = self.text[width - 1 :]
+        return np.flatnonzero(self.text[: len(last)] == last)
+
+    def digests(self, first: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+        """The high halves and the low halves of the digests of these ranges of words."""
+        hashes = memoryview(self.hashes)
+        digests = b"".join(xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(first.tolist(), beyond.tolist()))
+        return np.frombuffer(digests, np.int64).reshape(-1, 2).T
+
+
+class _Units(NamedTuple):
+    """Each unit's first word, end in bytes and digest. A stretch goes by its anchor; ``wording`` is its own hash."""
+
+    first: np.ndarray
+    end: np.ndarray
+    high: np.ndarray
+    low: np.ndarray
+    wording: np.ndarray
+
+
 def _units(texts: pa.Array, breaks_between: int, min_words: int, run_words: int | None) -> pa.Array:
-    """For each text, the digests and code-point offsets of its units."""
-    data, offsets = flat_bytes(texts)
-    starts, ends = word_bounds(data)
-    lowered = flat_bytes(pc.utf8_lower(texts))[0].tobytes().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(starts))
-    text = np.searchsorted(offsets, starts, "right") - 1
+    """For each text, its lines or paragraphs and its stretches."""
+    words = _Words.of(texts)
+    units = _lines(words, breaks_between, min_words)
+    if run_words:
+        units = _Units(*map(np.append, units, _stretches(words, run_words)))
+    return _by_text(words, units)
+
+
+def _runs(texts: pa.Array, width: int) -> pa.Array:
+    """For each text, all its runs of ``width`` words."""
+    words = _Words.of(texts)
+    first = words.run_starts(width)
+    beyond = first + width
+    return _by_text(words, _Units(first, words.ends[beyond - 1], *words.digests(first, beyond), np.zeros_like(first)))
+
 
+def _lines(words: _Words, breaks_between: int, min_words: int) -> _Units:
+    data, offsets, starts, _, _, text = words
     line = np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
     first = np.flatnonzero((np.diff(line, prepend=0) >= breaks_between) | (np.diff(text, prepend=-1) > 0))
     beyond = np.append(first, len(starts))[1:]
     first, beyond = first[beyond - first >= min_words], beyond[beyond - first >= min_words]
     end = np.minimum(np.append(starts, len(data))[beyond], offsets[text[first] + 1] - 1)
-    if run_words:
-        runs = np.setdiff1d(_chosen_runs(hashes, text, run_words), first[beyond - first == run_words])
-        order = np.argsort(np.append(first, runs), kind="stable")
-        added = (runs, runs + run_words, ends[runs + run_words - 1])
-        first, beyond, end = (np.append(*both)[order] for both in zip((first, beyond, end), added))
-
-    words = memoryview(hashes)
-    digests = b"".join(xxhash.xxh3_128_digest(words[a:b]) for a, b in zip(first.tolist(), beyond.tolist()))
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
-    byte_offsets = (offsets[text[first]], starts[first], end)
+    return _Units(first, end, *words.digests(first, beyond), np.zeros_like(first))
+
+
+def _stretches(words: _Words, width: int) -> _Units:
+    """All runs of ``width`` words, joined where they share their anchor: the third of a run with the least hash."""
+    runs = words.run_starts(width)
+    if not len(runs):
+        return _Units(*[runs] * len(_Units._fields))
+    anchor_words = max(width // 3, 1)
+    columns = sliding_window_view(words.hashes, anchor_words).T
+    candidates = reduce(lambda so_far, word: so_far * _MULTIPLIER + word, columns)
+    anchors = runs + sliding_window_view(candidates, width - anchor_words + 1).argmin(axis=1)[runs]
+
+    first = runs[np.diff(anchors, prepend=-1) != 0]
+    beyond = runs[np.diff(anchors, append=-1) != 0] + width
+    anchor_hashes = candidates[anchors[np.searchsorted(runs, first)]].view(np.int64)
+    wording = words.digests(first, beyond)[0].copy()
+
+    # Periodic text makes stretches of one anchor overlap. Setting them apart has them compared run by run.
+    order = np.argsort(anchor_hashes, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    wording[later[(anchor_hashes[earlier] == anchor_hashes[later]) & (first[later] < beyond[earlier])]] = 0
+    return _Units(first, words.ends[beyond - 1], anchor_hashes, np.zeros_like(first), wording)
+
+
+def _by_text(words: _Words, units: _Units) -> pa.Array:
+    """For each text, the digests and code-point offsets of its units."""
+    order = np.argsort(units.first, kind="stable")
+    first, end, *digests = (column[order] for column in units)
+    text = words.text[first]
+    continuation_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
+    byte_offsets = (words.offsets[text], words.starts[first], end)
     origin, start, end = (at - np.searchsorted(continuation_bytes, at) for at in byte_offsets)
-    fields = [high, low, (start - origin).astype(np.int32), (end - origin).astype(np.int32)]
-    units = pa.StructArray.from_arrays(fields, [*_DIGEST, "start", "end"])
-    return pa.ListArray.from_arrays(np.searchsorted(text[first], np.arange(len(texts) + 1)), units)
-
-
-def _chosen_runs(hashes: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
-    """The first words of the runs of ``width`` words that have the least hash among ``width`` consecutive runs."""
-    reach = 2 * width - 1
-    if len(hashes) < reach:
-        return np.empty(0, np.int64)
-    totals = np.cumsum(np.append(np.uint64(0), hashes))
-    run_hashes = (totals[width:] - totals[:-width]) * (hashes[: len(hashes) - width + 1] | np.uint64(1))
-    windows = np.flatnonzero(text[: len(text) - reach + 1] == text[reach - 1 :])
-    chosen = np.unique(windows + sliding_window_view(run_hashes, width).argmin(axis=1)[windows])
-
-    # Periodic text ties all along. Its first run, its last and enough between to cover it will do.
-    differs = (np.diff(run_hashes[chosen]) != 0) | (np.diff(chosen) >= width)
-    stretch = (chosen - np.searchsorted(text, text[chosen])) // max(width // 2, 1)
-    needed = np.ones(len(chosen), bool)
-    needed[1:-1] = differs[:-1] | differs[1:] | (np.diff(stretch)[:-1] != 0)
-    return chosen[needed]
+    fields = [*digests, (start - origin).astype(np.int32), (end - origin).astype(np.int32)]
+    listed = pa.StructArray.from_arrays(fields, _UNIT_FIELDS)
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(words.offsets))), listed)

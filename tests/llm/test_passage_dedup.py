@@ -57,32 +57,53 @@ def test_every_passage_of_fifty_words_is_found_in_the_middle_of_a_line(spark):
             assert first_doc_id == doc_id - 100 and texts[doc_id][start:end] in texts[first_doc_id]
 
 
+def test_a_passage_inside_a_line_goes_from_its_first_word_to_its_last(either_session):
+    texts, expected = [], []
+    for length in range(24, 101):
+        passage, first_doc_id = prose(length, length), len(texts)
+        for doc_id in range(first_doc_id, first_doc_id + 3):
+            before, after = f"{prose(1_000 + doc_id, 30)} 😀{doc_id} ", f" #{doc_id} {prose(2_000 + doc_id, 30)}"
+            texts.append(before + passage + after)
+            if length >= 25 and doc_id > first_doc_id:
+                expected.append((doc_id, before + after, [(len(before), len(before + passage), first_doc_id)]))
+            else:
+                expected.append((doc_id, texts[-1], []))
+    result = remove_repeats(documents(either_session, enumerate(texts)))
+    assert rows(result, "doc_id", "text", "removed_spans") == expected
+
+
 def test_periodic_text_keeps_its_first_run(spark):
     [(text,)] = rows(remove_repeats(documents(spark, [(1, "buy " * 5_000)])), "text")
     assert 25 <= len(text.split()) < 50
 
 
-def test_the_query_removes_only_what_came_before(spark, sample_dir):
+def test_the_query_removes_all_and_only_what_came_before(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     result, seen = rows(queries.passage_dedup(spark, sample_dir)), set()
     assert len(result) == len(texts) and sum(removed > 0 for *_, removed in result) > 50
     for doc_id, cleaned, spans, removed in result:
         text, words = texts[doc_id], list(re.finditer(r"\S+", texts[doc_id]))
-        repeated = set()
+        repeated, due, own_ends = set(), set(), {}
         for at in range(len(words) - 24):
             if (run := hash(tuple(word[0].lower() for word in words[at : at + 25]))) in seen:
                 repeated.update(range(at, at + 25))
+                due.update(range(max(at, own_ends.get(run, 0)), at + 25))
+            else:
+                own_ends[run] = at + 25
             seen.add(run)
         at = 0
         for line in (tuple(line.lower().split()) for line in text.split("\n")):
             if line in seen:
                 repeated.update(range(at, at + len(line)))
+                due.update(range(at, at + len(line)))
             seen.add(line)
             at += len(line)
         for start, end, _ in reversed(spans):
             assert {at for at, word in enumerate(words) if start <= word.start() < end} <= repeated
             text = text[:start] + text[end:]
         assert (cleaned, removed) == (text, len(texts[doc_id]) - len(text))
+        gone = {at for at, word in enumerate(words) if any(start <= word.start() < end for start, end, _ in spans)}
+        assert gone == due
 
 
 def test_odd_rows(spark):
