@@ -79,16 +79,24 @@ def pack(docs: DataFrame, tokens: Column, costs: Mapping[int, float], shard_piec
 
 
 def build_sequences(docs: DataFrame, placements: DataFrame, token_ids: Column, padding_id: int) -> DataFrame:
-    """Carry out a packing of ``docs``: ``sequence_id, capacity, input_ids, doc_ids, offsets``.
+    """Carry out a packing of ``docs``: ``sequence_id, capacity, input_ids, doc_ids, offsets, starts, lengths``.
 
     ``token_ids`` must be as long as the lengths that were packed. ``input_ids`` is padded to the capacity, and
-    ``offsets`` says where each piece begins, for masking attention between documents.
+    ``offsets`` says where each piece begins, for masking attention between documents. ``starts`` and ``lengths``
+    say which tokens of its document a piece holds. A document without tokens has a row of its own, with a null
+    ``sequence_id`` and a capacity of 0.
     """
-    placements = materialize(placements.where(F.col("sequence_id").isNotNull()), "placements")
+    stored = materialize(placements, "placements")
+    placements = stored.where(F.col("sequence_id").isNotNull())
     encoded = docs.select(row_key(), token_ids.alias("ids")).dropDuplicates([ROW_KEY])
     ids = F.slice("ids", (F.col("start") + 1).cast("int"), F.col("tokens").cast("int")).alias("ids")
     pieces = salted_join(placements, encoded, [ROW_KEY], "inner").groupBy("sequence_id", "capacity")
-    sequences = pieces.agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", ids))).alias("pieces"))
+    piece = F.struct("offset", "doc_id", "start", "tokens", ids)
+    nothing = {"capacity": F.lit(0), "offset": F.lit(0), "ids": F.array().cast(encoded.schema["ids"].dataType)}
+    unplaced = stored.where(F.col("sequence_id").isNull()).withColumns(nothing)
+    sequences = pieces.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).unionByName(
+        unplaced.select("sequence_id", "capacity", F.array(piece).alias("pieces"))
+    )
     filled = F.flatten("pieces.ids")
     padding = F.array_repeat(F.lit(padding_id), F.col("capacity").cast("int") - F.size(filled))
     return sequences.select(
@@ -97,6 +105,8 @@ def build_sequences(docs: DataFrame, placements: DataFrame, token_ids: Column, p
         F.concat(filled, padding).alias("input_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
+        F.col("pieces.start").alias("starts"),
+        F.col("pieces.tokens").alias("lengths"),
     )
 
 

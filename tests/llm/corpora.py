@@ -5,7 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 SYLLABLES = "ka lo mi ren tu sa vel no pri da é ßo".split()
@@ -52,5 +52,15 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.lit("mine") for name in CLASHING_NAMES}).withColumn("dotted.name", F.lit(1))
 
 
+def pieces_of(sequences) -> list[Row]:
+    """One row per piece of a document in the given rows of packed sequences."""
+    piece = Row("sequence_id", "capacity", "doc_id", "offset", "start", "tokens")
+    return [
+        piece(row.sequence_id, row.capacity, *values)
+        for row in sequences
+        for values in zip(row.doc_ids, row.offsets, row.starts, row.lengths, strict=True)
+    ]
+
+
 def assert_no_python_in(plan: str) -> None:
     assert not any(node in plan for node in ("EvalPython", "InArrow", "InPandas", "PythonUDF"))

@@ -12,7 +12,7 @@ from clinlake.llm import queries
 from clinlake.llm.packing import best_fit, build_sequences, pack, training_costs
 from clinlake.llm.tokens import DEFAULT_VOCABULARY, SPLIT_PATTERN, Tokenizer
 from tests.comparing import assert_same_rows, rows, table_rows
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, pieces_of, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ def test_every_piece_takes_the_tightest_room():
 
 
 def test_the_query_places_every_token_and_wastes_little(spark, sample_dir, encode):
-    placements, packed = queries.best_fit_packing(spark, sample_dir).collect(), Counter()
+    placements, packed = pieces_of(queries.best_fit_packing(spark, sample_dir).collect()), Counter()
     for row in sorted(placements, key=lambda row: row.start):
         assert row.start == packed[row.doc_id] and row.start % 8192 == 0
         packed[row.doc_id] += row.tokens
@@ -69,6 +69,21 @@ def test_the_query_places_every_token_and_wastes_little(spark, sample_dir, encod
     assert len({row.capacity for row in placements}) >= 3
 
 
+def test_the_query_returns_padded_sequences_that_hold_every_token(spark, tmp_path, encode):
+    texts = {1: prose(1), 2: prose(2, 9_000), 3: "one", 4: ""}
+    given = [*texts.items(), (1, texts[1])]
+    documents(spark, given).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens, held = {doc_id: encode(text) for doc_id, text in texts.items()}, Counter()
+    for sequence in queries.best_fit_packing(spark, str(tmp_path)).collect():
+        expected = []
+        for piece in pieces_of([sequence]):
+            assert piece.offset == len(expected)
+            expected += tokens[piece.doc_id][piece.start : piece.start + piece.tokens]
+            held.update((piece.doc_id, piece.start + at) for at in range(piece.tokens))
+        assert sequence.input_ids == expected + tokens[3][-1:] * (sequence.capacity - len(expected))
+    assert held == Counter((doc_id, at) for doc_id, _ in given for at in range(len(tokens[doc_id])))
+
+
 def test_a_crowd_of_copies_is_spread_and_partitioning_changes_nothing(spark):
     docs, costs = spark.range(3_000).selectExpr("if(id % 3 = 0, 5, id) AS doc_id", "'' AS text"), {64: 70, 128: 128}
     first, second = (pack(docs.repartition(n), F.col("doc_id") % 150, costs, 300).drop("row_key") for n in (1, 5))

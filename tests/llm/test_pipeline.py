@@ -9,7 +9,7 @@ import corpus_pipeline
 from clinlake.llm import queries
 from clinlake.sinks.scratch import materialize
 from tests.comparing import table_rows
-from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents, pieces_of, with_clashing_columns
 from tests.llm.test_simhash import close_pairs, groups_of, plain_fingerprint
 
 
@@ -36,7 +36,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir):
 
     words_before, words_after = (sum(len(row.text.split()) for row in side) for side in (dissimilar, mixed))
     assert words_after == pytest.approx(1.5 * words_before, rel=0.03)
-    assert Counter(row.doc_id for row in packed if row.start == 0) == Counter(row.doc_id for row in mixed)
+    assert Counter(row.doc_id for row in pieces_of(packed) if row.start == 0) == Counter(row.doc_id for row in mixed)
+    assert all(len(row.input_ids) == row.capacity for row in packed)
 
 
 @pytest.mark.parametrize(
@@ -54,7 +55,8 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, dropped):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
-    assert {row.doc_id for row in result.collect()} == {doc_id for doc_id, *_ in ODD_ROWS} - dropped
+    kept = pieces_of(result.collect()) if name == "best_fit_packing" else result.collect()
+    assert {row.doc_id for row in kept} == {doc_id for doc_id, *_ in ODD_ROWS} - dropped
     assert result.columns == docs.columns or name == "best_fit_packing"
 
 
@@ -63,4 +65,4 @@ def test_odd_rows_and_empty_tables(spark, tmp_path, given, survivors):
     with_clashing_columns(documents(spark, given)).write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(doc_id, None, 0) for doc_id, *_ in given]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == survivors
+    assert {row.doc_id for row in pieces_of(corpus_pipeline.run(spark, str(tmp_path)).collect())} == survivors
