@@ -18,10 +18,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from clinlake.llm import token_bytes
 from clinlake.llm.selection import ROW_KEY, row_key
 from clinlake.operators.dedup import numbered_copies
-from clinlake.operators.skew import salted_join
+from clinlake.operators.skew import find_hot_keys
 from clinlake.sinks.scratch import materialize
 
 SHARD_PIECES = 4096
@@ -43,7 +45,19 @@ def training_costs(lengths: Iterable[int], overhead: float = 256, attention_pari
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
-def pack(docs: DataFrame, tokens: Column, costs: Mapping[int, float], shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def store_tokens(docs: DataFrame, token_ids: Column) -> DataFrame:
+    """Tokenise once for both :func:`pack` and :func:`build_sequences`: ``row_key, ids, length`` for each row."""
+    encoded = docs.select(row_key(), token_bytes.from_ids(token_ids).alias("ids"))
+    return materialize(encoded.withColumn("length", token_bytes.count(F.col("ids"))), "tokens", "zstd")
+
+
+def pack(
+    docs: DataFrame,
+    tokens: Column,
+    costs: Mapping[int, float],
+    shard_pieces: int = SHARD_PIECES,
+    key: Column | None = None,
+) -> DataFrame:
     """One row per piece: ``doc_id, copy, start, tokens, sequence_id, capacity, offset, row_key``.
 
     ``tokens`` gives a document's length, and ``costs`` the cost of a sequence of each permitted length. A piece is
@@ -51,12 +65,13 @@ def pack(docs: DataFrame, tokens: Column, costs: Mapping[int, float], shard_piec
     give the same packing however they are partitioned; equal lengths are placed in the order of their ids.
 
     A document whose length is null or 0 has one row, with 0 tokens and no sequence. Repeated rows are each packed,
-    numbered by ``copy`` from 1. A null id is an id like any other.
+    numbered by ``copy`` from 1. A null id is an id like any other. ``key`` gives the ``row_key`` of rows that
+    come without their text.
     """
     if not costs or min(costs) < 1:
         raise ValueError("name at least one sequence length, and only positive ones")
     longest = max(costs)
-    sized = docs.select(row_key(), F.greatest(tokens.cast("long"), F.lit(0)).alias("length"))
+    sized = docs.select(_key_or_default(key), F.greatest(tokens.cast("long"), F.lit(0)).alias("length"))
     copies = materialize(numbered_copies(sized, "copy"), "lengths")
     total = copies.agg(F.sum(F.ceil(F.col("length") / longest))).first()[0] or 1
 
@@ -78,31 +93,33 @@ def pack(docs: DataFrame, tokens: Column, costs: Mapping[int, float], shard_piec
     return everything.withColumn(ROW_KEY, F.struct("doc_id", "content")).drop("content")
 
 
-def build_sequences(docs: DataFrame, placements: DataFrame, token_ids: Column, padding_id: int) -> DataFrame:
+def build_sequences(
+    docs: DataFrame, placements: DataFrame, token_ids: Column, padding_id: int, key: Column | None = None
+) -> DataFrame:
     """Carry out a packing of ``docs``: ``sequence_id, capacity, input_ids, doc_ids, offsets, starts, lengths``.
 
-    ``token_ids`` must be as long as the lengths that were packed. ``input_ids`` is padded to the capacity, and
-    ``offsets`` says where each piece begins, for masking attention between documents. ``starts`` and ``lengths``
-    say which tokens of its document a piece holds. A document without tokens has a row of its own, with a null
-    ``sequence_id`` and a capacity of 0.
+    ``token_ids`` is an array of 32-bit ids or the ``ids`` of :func:`store_tokens`, and must be as long as the lengths
+    that were packed, under the same ``key``. ``input_ids`` is padded to the capacity, and ``offsets`` says where each
+    piece begins, for masking attention between documents. ``starts`` and ``lengths`` say which tokens of its document
+    a piece holds. A document without tokens has a row of its own, with a null ``sequence_id`` and a capacity of 0.
     """
     stored = materialize(placements, "placements")
-    placements = stored.where(F.col("sequence_id").isNotNull())
-    encoded = docs.select(row_key(), token_ids.alias("ids")).dropDuplicates([ROW_KEY])
-    ids = F.slice("ids", (F.col("start") + 1).cast("int"), F.col("tokens").cast("int")).alias("ids")
-    pieces = salted_join(placements, encoded, [ROW_KEY], "inner").groupBy("sequence_id", "capacity")
+    encoded, ids_type = docs.select(_key_or_default(key), token_ids.alias("ids")), "array<int>"
+    if isinstance(given := encoded.schema["ids"].dataType, ArrayType):
+        encoded, ids_type = encoded.withColumn("ids", token_bytes.from_ids(F.col("ids"))), given.simpleString()
+
+    ids = token_bytes.cut(F.col("ids"), F.col("start"), F.col("tokens")).alias("ids")
     piece = F.struct("offset", "doc_id", "start", "tokens", ids)
-    nothing = {"capacity": F.lit(0), "offset": F.lit(0), "ids": F.array().cast(encoded.schema["ids"].dataType)}
+    pieces = _with_ids(stored.where(F.col("sequence_id").isNotNull()), encoded).groupBy("sequence_id", "capacity")
+    nothing = {"capacity": F.lit(0), "offset": F.lit(0), "ids": F.lit(None).cast(encoded.schema["ids"].dataType)}
     unplaced = stored.where(F.col("sequence_id").isNull()).withColumns(nothing)
     sequences = pieces.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).unionByName(
         unplaced.select("sequence_id", "capacity", F.array(piece).alias("pieces"))
     )
-    filled = F.flatten("pieces.ids")
-    padding = F.array_repeat(F.lit(padding_id), F.col("capacity").cast("int") - F.size(filled))
     return sequences.select(
         "sequence_id",
         "capacity",
-        F.concat(filled, padding).alias("input_ids"),
+        token_bytes.padded_ids(F.col("pieces.ids"), F.col("capacity"), padding_id).cast(ids_type).alias("input_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
         F.col("pieces.start").alias("starts"),
@@ -110,6 +127,21 @@ def build_sequences(docs: DataFrame, placements: DataFrame, token_ids: Column, p
     )
 
 
+def _key_or_default(key: Column | None) -> Column:
+    # The type of a stored key. With any other, a join to one casts it and so cannot reuse an earlier shuffle.
+    return (row_key() if key is None else key).cast("struct<doc_id: bigint, content: bigint>").alias(ROW_KEY)
+
+
+def _with_ids(placements: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Each placement with its document's ``ids``. One shuffle serves both to drop repeated rows and to join."""
+    if not (hot := find_hot_keys(placements, [ROW_KEY])):
+        return placements.join(encoded.dropDuplicates([ROW_KEY]), ROW_KEY)
+    crowds, others = hot.split(placements, [ROW_KEY])
+    crowd_ids, other_ids = (part.dropDuplicates([ROW_KEY]) for part in hot.split(encoded, [ROW_KEY]))
+    # The broadcast has one row per hot key.
+    return others.join(other_ids, ROW_KEY).unionByName(crowds.join(F.broadcast(crowd_ids), ROW_KEY))
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[Placement]:
     """Place pieces of positive ``sizes``, which should descend and must each fit the greatest length."""
     rooms: list[tuple[int, int]] = []

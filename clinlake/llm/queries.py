@@ -11,7 +11,7 @@ from clinlake.llm.capture_index import build_index
 from clinlake.llm.exact_dedup import find_exact_copies, without_whitespace
 from clinlake.llm.expressions import whole_text
 from clinlake.llm.mixing import plan_mix, repeating_weights
-from clinlake.llm.packing import build_sequences, pack, training_costs
+from clinlake.llm.packing import build_sequences, pack, store_tokens, training_costs
 from clinlake.llm.passage_dedup import remove_repeats
 from clinlake.llm.pii.boosting import fit_detector
 from clinlake.llm.pii.candidates import CERTAIN
@@ -114,9 +114,10 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    tokenizer, text = Tokenizer(vocabulary), F.col("text")
-    placements = pack(docs, tokenizer.count(text), SEQUENCE_COSTS)
-    return build_sequences(docs, placements, tokenizer.ids(text), padding_id=tokenizer.end_of_text)
+    tokenizer, key = Tokenizer(vocabulary), F.col(ROW_KEY)
+    encoded = store_tokens(docs, tokenizer.ids(F.col("text")))
+    placements = pack(encoded, F.col("length"), SEQUENCE_COSTS, key=key)
+    return build_sequences(encoded, placements, F.col("ids"), padding_id=tokenizer.end_of_text, key=key)
 
 
 def best_fit_packing(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -26,8 +26,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/clinlake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared folder and reading it back."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

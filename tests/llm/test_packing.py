@@ -114,5 +114,25 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
     assert rows(placements.where("sequence_id IS NULL"), "doc_id", "tokens") == [(900, 0), (901, 0)]
 
 
+def test_every_text_is_tokenised_once(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingTokenizer(Tokenizer):
+        def _encode(self, text):
+            calls.add(1)
+            return super()._encode(text)
+
+    monkeypatch.setattr(queries, "Tokenizer", CountingTokenizer)
+    queries.pack_documents(documents(spark, [(number, prose(number)) for number in range(5)])).collect()
+    assert calls.value == 5
+
+
+@pytest.mark.parametrize("ids", [[0, 65_535, 7], [65_536, -1, 2**31 - 1]], ids=["narrow", "wide"])
+def test_ids_of_any_size_reach_every_one_of_a_crowd_of_copies(strained, ids):
+    docs = documents(strained, [(1, "same")] * 40 + [(2, "other"), (None, "other")])
+    sequences = build_sequences(docs, pack(docs, F.lit(3), {2: 1}), F.lit(ids), padding_id=9)
+    assert Counter(tuple(row.input_ids) for row in sequences.collect()) == {tuple(ids[:2]): 42, (ids[2], ids[2]): 21}
+
+
 def test_an_empty_table(spark):
     assert queries.pack_documents(documents(spark, [])).isEmpty()
