@@ -6,8 +6,9 @@ occurrence stays, and all others are cut out of their documents, whose spans kee
 A passage pasted into the middle of a line is not a line of its own. So every run of a fixed number of words is a unit
 too. To spare a row per word, neighbouring runs that share an anchor form one stretch. The anchor is a few words that
 the run's content chooses, as in winnowing (Schleimer, Wilkerson and Aiken, 2003), so all copies of a run have the same
-one. Where all stretches of an anchor read alike, they are settled whole. The others, as at the ends of a shared
-passage, are compared run by run. The result is that of comparing all runs, and only digests and offsets are grouped.
+one. Where all stretches of an anchor read alike, they are settled whole. Where they differ, as at the ends of a shared
+passage, the first of each wording is compared run by run, and its copies go whole. The result is that of comparing all
+runs, and only digests and offsets are grouped.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from clinlake.llm.batches import flat_bytes, measured, word_bounds
 from clinlake.llm.expressions import merged_spans, replace_spans, with_slicer
 from clinlake.llm.selection import ROW_KEY, row_key
-from clinlake.operators.skew import find_hot_keys, lookup_join, with_group_totals
+from clinlake.operators.sieve import Sieve
+from clinlake.operators.skew import find_hot_keys, fits_broadcast, salted_join, with_group_totals
 from clinlake.sinks.scratch import materialize
 
 SPANS_TYPE = "array<struct<start: int, end: int, first_doc_id: bigint>>"
@@ -36,6 +38,9 @@ _LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 _UNIT_FIELDS = ["high", "low", "wording", "start", "end"]
 _UNITS_TYPE = "array<struct<high: bigint, low: bigint, wording: bigint, start: int, end: int>>"
 _DIGEST = ["high", "low"]
+_LOCATION = ["doc_id", "content", "start", "end"]
+# In periodic text these stand for a stretch's wording: compare it run by run, or take it for a copy.
+_OVERLAPPING, _ECHO = 0, 1
 _MIN_HOT_UNITS = 1000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,57 +68,86 @@ def remove_repeats(
         raise ValueError(f"unknown unit {unit!r}")
     cut = partial(_units, breaks_between=_LINE_BREAKS_BETWEEN[unit], min_words=min_words, run_words=run_words)
     ranks = [] if rank is None else [rank.alias("rank")]
+    keyed = _with_short_keys(docs.select(*ranks, row_key(), "text", F.struct("*").alias("row")))
+    texts = keyed.drop("row")
     # Were the units a column of their own, Spark would compute them once more just to test that there are any.
-    listed = docs.select(*ranks, row_key(), F.inline(measured(F.col("text"), cut, _UNITS_TYPE)))
-    units = materialize(listed.select("*", f"{ROW_KEY}.*").drop(ROW_KEY), "units")
+    listed = texts.select("*", f"{ROW_KEY}.*", F.inline(measured(F.col("text"), cut, _UNITS_TYPE)))
+    units = materialize(listed.drop(ROW_KEY, "text"), "units", "zstd")
 
-    place = F.struct(*units.columns[: len(ranks)], F.col("doc_id").isNull(), "doc_id", "content", "start", "end")
+    order = units.columns[: len(ranks)]
+    place = F.struct(*order, F.col("doc_id").isNull(), *_LOCATION)
     is_repeat = F.col("first") != place
-    wordings = {"least": F.min("wording"), "greatest": F.max("wording")}
-    grouped = _with_first(units, place, **wordings).withColumn("varies", F.col("least") != F.col("greatest"))
-    shared = grouped.where(is_repeat | F.col("varies")).select("doc_id", "content", "start", "end", "first", "varies")
-    shared = materialize(shared, "shared-units")
-    repeats = shared.where("NOT varies").drop("varies")
+    is_own = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.content") == F.col("content"))
+    varies = F.col("least") != F.col("greatest")
+    grouped = _with_first(units, place, least=F.min("wording"), greatest=F.max("wording")).where(is_repeat | varies)
+    variant = F.when(varies, F.struct("high", F.col("wording").alias("low"))).alias("variant")
+    shared = grouped.select(*order, *_LOCATION, F.when(~varies, F.col("first")).alias("first"), variant)
+    shared = materialize(shared, "shared-units", "zstd")
+    repeats = shared.where("variant.high IS NULL").select(*_LOCATION, "first")
     if run_words:
-        runs = _runs_within(shared.where("varies"), docs.select(*ranks, row_key(), "text"), run_words)
-        repeats = repeats.unionByName(_with_first(runs, place).where(is_repeat).select(*repeats.columns))
+        variants = _with_first(shared.where("variant.high IS NOT NULL").select(*order, *_LOCATION, "variant.*"), place)
+        is_first = is_own & (F.col("first.start") == F.col("start"))
+        is_copy = (F.col("low") == _ECHO) | ((F.col("low") != _OVERLAPPING) & ~is_first)
+        stretch = F.struct("start", "end", is_copy.alias("is_copy"))
+        stretches = materialize(_by_document(variants, stretch), "stretches", "zstd")
+        runs = _with_first(_runs_within(stretches, texts, run_words), place).where(is_repeat)
+        # A copy's first run opens its span, since only that run knows where the beginning stays.
+        copies = stretches.select(f"{ROW_KEY}.*", F.inline("spans")).where("is_copy")
+        rests = copies.withColumn("start", F.col("start") + 1).select(*_LOCATION)
+        repeats = repeats.unionByName(runs.select(*repeats.columns)).unionByName(rests, allowMissingColumns=True)
 
     # In periodic text a run can overlap its own first occurrence, which must stay whole.
-    is_own = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.content") == F.col("content"))
     start = F.greatest("start", F.when(is_own, F.col("first.end")))
     span = F.struct(start.alias("start"), "end", F.col("first.doc_id").alias("first_doc_id"))
-    by_document = repeats.where(start < F.col("end")).groupBy(F.struct("doc_id", "content").alias(ROW_KEY))
     merged = merged_spans(F.col("spans"), gap=2)
-    cuts = materialize(by_document.agg(F.collect_set(span).alias("spans")).withColumn("spans", merged), "repeats")
+    cuts = materialize(_by_document(repeats.where(start < F.col("end")), span).withColumn("spans", merged), "repeats")
 
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     removed = F.aggregate(spans, F.lit(0), lambda total, each: total + each["end"] - each["start"])
     row = F.col("row").withField("text", replace_spans(F.col("row.text"), spans, lambda _: F.lit("")))
     row = row.withField("removed_spans", spans).withField("removed_chars", removed.cast("long"))
-    joined = lookup_join(docs.select(row_key(), F.struct("*").alias("row")), cuts, [ROW_KEY])
+    rows = keyed.select(ROW_KEY, "row")
+    joined = rows.join(F.broadcast(cuts), ROW_KEY, "left") if fits_broadcast(cuts) else _with_spans(rows, cuts, "left")
     return joined.select(row.alias("row")).select("row.*")
 
 
+def _with_short_keys(keyed: DataFrame) -> DataFrame:
+    """Leave the text's hash out of keys whose id is unique. Every unit would carry it, and it does not compress."""
+    doc_id = [f"{ROW_KEY}.doc_id"]
+    flagged = Sieve.of_repeated(keyed, doc_id).flag(keyed, doc_id, "shares_id")
+    content = F.when(F.col("shares_id"), F.col(f"{ROW_KEY}.content")).otherwise(0)
+    return flagged.withColumn(ROW_KEY, F.col(ROW_KEY).withField("content", content)).drop("shares_id")
+
+
 def _with_first(units: DataFrame, place: Column, **totals: Column) -> DataFrame:
     """Each unit with the ``first`` place of those that share its digest, and their other ``totals``."""
     hot = find_hot_keys(units, _DIGEST, min_rows=_MIN_HOT_UNITS)
     return with_group_totals(units, _DIGEST, hot, first=F.min(place), **totals)
 
 
+def _by_document(units: DataFrame, span: Column) -> DataFrame:
+    return units.groupBy(F.struct("doc_id", "content").alias(ROW_KEY)).agg(F.collect_set(span).alias("spans"))
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame, how: Literal["inner", "left"]) -> DataFrame:
+    """Join stored spans to their texts, sparing most texts that have none the shuffle."""
+    likely, others = Sieve.of(spans, [ROW_KEY]).split(texts, [ROW_KEY])
+    joined = salted_join(likely, spans, [ROW_KEY], how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
 def _runs_within(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Every run of the given stretches, as a unit of its own."""
-    by_document = stretches.groupBy(F.struct("doc_id", "content").alias(ROW_KEY))
-    wanted = materialize(by_document.agg(F.collect_set(F.struct("start", "end")).alias("spans")), "stretches")
+    """Every run of the given stretches, as a unit of its own. Of a copy, which goes whole, only the first."""
 
     def excerpts(cut: Callable[[Column, Column], Column]) -> Column:
-        return F.transform("spans", lambda span: F.struct(span["start"], cut(span["start"], span["end"])))
+        return F.transform("spans", lambda at: F.struct(at["start"], cut(at["start"], at["end"]), at["is_copy"]))
 
-    found = lookup_join(texts, wanted, [ROW_KEY], "inner")
-    found = found.select("*", F.inline(with_slicer(F.col("text"), excerpts)).alias("origin", "excerpt"))
+    each_excerpt = F.inline(with_slicer(F.col("text"), excerpts)).alias("origin", "excerpt", "is_copy")
+    found = _with_spans(texts, stretches, "inner").select("*", each_excerpt)
     each_run = F.inline(measured(F.col("excerpt"), partial(_runs, width=width), _UNITS_TYPE))
-    runs = found.select("*", f"{ROW_KEY}.*", each_run)
+    runs = found.select("*", f"{ROW_KEY}.*", each_run).where("NOT is_copy OR start = 0")
     runs = runs.withColumns({name: F.col(name) + F.col("origin") for name in ("start", "end")})
-    return materialize(runs.drop(ROW_KEY, "text", "spans", "origin", "excerpt", "wording"), "runs")
+    return materialize(runs.drop(ROW_KEY, "text", "spans", "origin", "excerpt", "is_copy", "wording"), "runs", "zstd")
 
 
 class _Words(NamedTuple):
@@ -201,8 +235,18 @@ def _stretches(words: _Words, width: int) -> _Units:
     # Periodic text makes stretches of one anchor overlap. Setting them apart has them compared run by run.
     order = np.argsort(anchor_hashes, kind="stable")
     earlier, later = order[:-1], order[1:]
-    wording[later[(anchor_hashes[earlier] == anchor_hashes[later]) & (first[later] < beyond[earlier])]] = 0
-    return _Units(first, words.ends[beyond - 1], anchor_hashes, np.zeros_like(first), wording)
+    overlapping = later[(anchor_hashes[earlier] == anchor_hashes[later]) & (first[later] < beyond[earlier])]
+
+    # Once the period has come round, they only echo their own text, and a chain of them can go as one.
+    identities = np.column_stack([words.text[first], anchor_hashes, wording])[overlapping]
+    _, originals, identity = np.unique(identities, axis=0, return_index=True, return_inverse=True)
+    echoes = np.zeros(len(first), bool)
+    echoes[overlapping] = beyond[overlapping[originals[identity.ravel()]]] <= first[overlapping]
+    wording[overlapping] = np.where(echoes[overlapping], _ECHO, _OVERLAPPING)
+    breaks = ~(echoes[:-1] & echoes[1:])
+    opens, closes = np.append(True, breaks), np.append(breaks, True)
+    first, end = first[opens], words.ends[beyond[closes] - 1]
+    return _Units(first, end, anchor_hashes[opens], np.zeros_like(first), wording[opens])
 
 
 def _by_text(words: _Words, units: _Units) -> pa.Array:

@@ -4,8 +4,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.llm import queries
+from clinlake.llm import passage_dedup, queries
 from clinlake.llm.passage_dedup import remove_repeats
+from clinlake.sinks.scratch import materialize
 from tests.comparing import ordered, rows, table_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -72,6 +73,35 @@ def test_a_passage_inside_a_line_goes_from_its_first_word_to_its_last(either_ses
     assert rows(result, "doc_id", "text", "removed_spans") == expected
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The operator's intermediate tables, by label."""
+    tables = {}
+
+    def recording(df, label, *options):
+        tables[label] = materialize(df, label, *options)
+        return tables[label]
+
+    monkeypatch.setattr(passage_dedup, "materialize", recording)
+    return tables
+
+
+def test_periodic_text_is_not_compared_run_by_run(spark, stored):
+    text = "buy now " * 2_500 + "end"
+    kept = len("buy now " * 12 + "buy")
+    assert rows(remove_repeats(documents(spark, [(1, text)])), "removed_spans") == [([(kept, len(text) - 4, 1)],)]
+    assert stored["units"].count() < 50 and stored["runs"].count() < 100
+
+
+def test_copies_of_a_passage_with_variants_are_not_compared_run_by_run(spark, stored):
+    words = [f"word{at}" for at in range(200)]
+    passage, variant = " ".join(words), " ".join(word if at % 24 else "other" for at, word in enumerate(words))
+    texts = [variant, " ".join(words[:25]), *(f"{passage} end{copy}" for copy in range(20))]
+    spans = rows(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "removed_spans")
+    assert [found for _, found in spans] == [[], [], [(0, len(texts[1]), 1)], *[[(0, len(passage), 1)]] * 19]
+    assert stored["runs"].count() < 20 * len(words) / 3
+
+
 def test_periodic_text_keeps_its_first_run(spark):
     [(text,)] = rows(remove_repeats(documents(spark, [(1, "buy " * 5_000)])), "text")
     assert 25 <= len(text.split()) < 50
