@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinlake.operators.ordered import along, sum_before
 from clinlake.operators.skew import lookup_join
 from clinlake.sinks.scratch import materialize
-from clinlake.sinks.tables import TARGET_FILE_BYTES, mark_finished
+from clinlake.sinks.tables import TARGET_FILE_BYTES, mark_finished, writing_unsorted
 
 
 def data_files(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -26,22 +26,21 @@ def compact(
     """Copy a Parquet scan to a new path with the same rows and partitions, in files of about ``file_bytes``.
 
     Each partition's files are laid end to end and cut every ``file_bytes``, so small files merge,
-    large ones split and neighbouring rows stay together. Every new file is a task of its own. The old
-    table is not touched, and the new one counts as finished only once all of it is written.
+    large ones split and neighbouring rows stay together. Every new file is a task of its own, which streams its
+    rows. The old table is not touched, and the new one counts as finished only once all of it is written.
     """
     layout = materialize(_end_to_end(table, partition_by, file_bytes), "compaction-layout")
     (end,) = layout.agg(F.max(F.col("_start") + F.col("_bytes"))).first()
     rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     offset = F.col("_start") + F.floor(F.col("_row") / F.col("_rows") * F.col("_bytes"))
-    (
+    by_new_file = (
         lookup_join(rows, layout, ["_file"])
         .select(*table.columns, F.floor(offset / file_bytes).cast("int").alias("_new_file"))
         .repartitionById((end or 0) // file_bytes + 1, "_new_file")
         .drop("_new_file")
-        .write.mode("errorifexists")
-        .partitionBy(*partition_by)
-        .parquet(target_path, compression="snappy")
     )
+    with writing_unsorted(table.sparkSession):
+        by_new_file.write.mode("errorifexists").partitionBy(*partition_by).parquet(target_path, compression="snappy")
     mark_finished(table.sparkSession, target_path, table.schema)
 
 

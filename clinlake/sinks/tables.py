@@ -30,6 +30,7 @@ VERBATIM = "_verbatim_{}"
 # Shuffled rows take about this many times the space that they do in Parquet.
 _SHUFFLE_EXPANSION = 2.5
 _MAX_FOLDER_NAME_BYTES = 255
+_MAX_OPEN_FILES = 16
 # The characters that Spark writes as three in the name of a partition folder.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _STAGING = "_staging"
@@ -141,6 +142,14 @@ def aiming_at_file_size(spark: SparkSession, file_bytes: int = TARGET_FILE_BYTES
     return overridden(spark, settings)
 
 
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task that writes only a few partitions keeps a file open for each.
+
+    By default Spark first sorts all of a task's rows by partition, which takes many times their size in Parquet.
+    """
+    return overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)})
+
+
 def _publish(spark: SparkSession, path: str, write_to: Callable[[str], None]) -> None:
     """Have ``write_to`` fill a new folder, which ends up at ``path``. What was there is kept as superseded."""
     if not files.exists(spark, path):

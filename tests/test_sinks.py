@@ -170,6 +170,15 @@ def test_compaction_merges_small_files_and_splits_large_ones(either_session, tmp
         assert max(after) <= 2 * target
 
 
+def test_compaction_does_not_hold_a_new_files_rows_in_memory(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    spark.range(100).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(old)
+    compact(spark.read.parquet(old), new, ["part"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert new in plan and "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_sql_reads_only_the_partitions_that_it_asks_for(spark, lake):
     days = spark.range(5).select("id", F.date_add(F.lit(dt.date(2025, 3, 1)), F.col("id").cast("int")).alias("day"))
     for name in ("served", "other"):
