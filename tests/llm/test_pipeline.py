@@ -60,6 +60,13 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, dropped):
     assert result.columns == docs.columns or name == "best_fit_packing"
 
 
+def test_packing_builds_its_sequences_without_going_back_to_the_texts(spark, tmp_path):
+    docs = materialize(documents(spark, [(1, "one two"), (1, "one two"), (2, "three")]), "mixed")
+    packed = corpus_pipeline.best_fit_packing(spark, docs, str(tmp_path))
+    assert not set(packed.inputFiles()) & set(docs.inputFiles())
+    assert Counter(row.doc_id for row in pieces_of(packed.collect())) == {1: 2, 2: 1}
+
+
 @pytest.mark.parametrize("given, survivors", [(ODD_ROWS, {None, 903, 904, 905, 906, 907, 908}), ([], set())])
 def test_odd_rows_and_empty_tables(spark, tmp_path, given, survivors):
     with_clashing_columns(documents(spark, given)).write.parquet(f"{tmp_path}/documents.parquet")
