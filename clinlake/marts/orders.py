@@ -8,6 +8,9 @@ they are looked for.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from clinlake.functions import clinical
 from clinlake.functions.dates import day, month
 from clinlake.operators.dedup import top_per_key
 from clinlake.operators.quality import Checked, Gate
-from clinlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from clinlake.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from clinlake.session import shuffle_partitions
 
 RESULT_COLUMNS = ["result_id", "result_date", "result_status", "result_value", "units"]
@@ -25,6 +28,47 @@ EMPLOYEE_COLUMNS = ["statecode", "city", "supervisor"]
 TAT_OUT_OF_RANGE = "TAT_OUT_OF_RANGE"
 PATIENT_MISMATCH = "PATIENT_MISMATCH"
 
+_TASK = "_task"
+# A task can sort this many tests and results in memory. Each takes about this many bytes of the stored fact.
+_TASK_ROWS = 500_000
+_STORED_ROW_BYTES = 32
+# Days are sized from a sample with this many rows for each full file.
+_SIGHTINGS = 200
+
+
+@dataclass(frozen=True)
+class DayLayout:
+    """Deals order days out to ``tasks``: each to one task, or to several if it is too ``crowded`` for one file."""
+
+    tasks: int
+    crowded: HotKeys = NO_HOT_KEYS
+
+    @staticmethod
+    def suits(partition_by: Sequence[str], max_files: int | None) -> bool:
+        """Whether a fact that is stored like this wants its rows gathered by day."""
+        return list(partition_by) == ["order_dt"] and not max_files
+
+    @classmethod
+    def of(cls, tests: DataFrame, results: DataFrame, file_bytes: int) -> DayLayout:
+        """Count and sample the tables. Where they are costly, use the stored tables behind them."""
+        total, file_rows = tests.count() + results.count(), math.ceil(file_bytes / _STORED_ROW_BYTES)
+        tasks = max(tests.sparkSession.sparkContext.defaultParallelism, math.ceil(total / min(file_rows, _TASK_ROWS)))
+        if total <= file_rows:
+            return cls(tasks)
+        fraction = min(_SIGHTINGS / file_rows, 1.0)
+        sample = tests.select("test_id").union(results.select("test_id")).sample(fraction, seed=0)
+        days = tests.select("test_id", F.xxhash64(day("order_date")).alias("day"))
+        sightings = days.join(sample.groupBy("test_id").count(), "test_id").distinct()
+        sizes = sightings.groupBy("day").agg(F.ceil(F.sum("count") / (fraction * file_rows)).alias("files"))
+        return cls(tasks, HotKeys(dict(sizes.where("files > 1").collect())))
+
+    def task(self) -> Column:
+        """The task of a test. Successive days go to successive tasks, which is more even than hashing them."""
+        ordered_on = day("order_date")
+        piece = F.pmod(F.xxhash64("test_id"), self.crowded.pieces([ordered_on]))
+        turn = F.coalesce(F.unix_date(ordered_on), F.lit(0)) + F.hash(piece).cast("long")
+        return F.pmod(turn, self.tasks).cast("int")
+
 
 def with_results(tests: DataFrame, results: DataFrame, hot_tests: HotKeys | None = None) -> DataFrame:
     """Each test once per result, or once with null result columns if it has none."""
@@ -65,16 +109,46 @@ def order_fact(
     *,
     hot_tests: HotKeys | None = None,
     hot_employees: HotKeys | None = None,
+    layout: DayLayout | None = None,
 ) -> DataFrame:
-    """The gold fact: one row per test and result, with the employee's place and the derived measures."""
-    hot_employees = find_hot_keys(tests, ["emp_id"]) if hot_employees is None else hot_employees
-    # Results come last: a join on the employee after them would gather a hot test's rows in one task again.
-    joined = with_results(with_employee(tests, employees, hot_employees), results, hot_tests)
+    """The gold fact: one row per test and result, with the employee's place and the derived measures.
+
+    With a ``layout`` the same rows come out gathered by ``order_dt``, to be stored without another shuffle.
+    """
+    if layout:
+        joined = _joined_by_day(tests, results, employees, layout, hot_tests)
+    else:
+        hot_employees = find_hot_keys(tests, ["emp_id"]) if hot_employees is None else hot_employees
+        # Results come last: a join on the employee after them would gather a hot test's rows in one task again.
+        joined = with_results(with_employee(tests, employees, hot_employees), results, hot_tests)
     places = [column for column in EMPLOYEE_COLUMNS if column in employees.columns]
     columns = [column for column in joined.columns if column not in places]
     return with_measures(joined.select(*columns, *places), run_date, overdue_days)
 
 
+def _joined_by_day(
+    tests: DataFrame, results: DataFrame, employees: DataFrame, layout: DayLayout, hot_tests: HotKeys | None
+) -> DataFrame:
+    """Send places and results to the task of their test, so that tests are shuffled once and joined rows never."""
+    results = results.where(F.col("test_id").isNotNull())
+    hot = find_hot_keys(results, ["test_id"]) if hot_tests is None else hot_tests
+    if hot:
+        # A hot test's results are too many for one task, so they are joined in slices and gathered afterwards.
+        crowds, others = hot.split(results, ["test_id"])
+        is_hot = hot.contains([F.col("test_id").try_cast(results.schema["test_id"].dataType)])
+        sliced = with_results(with_employee(tests.where(is_hot), employees, NO_HOT_KEYS), crowds, hot)
+        gathered = sliced.withColumn("_day", day("order_date")).hint("rebalance", "_day").drop("_day")
+        return _joined_by_day(tests.where(~is_hot), others, employees, layout, NO_HOT_KEYS).unionByName(gathered)
+
+    placed = tests.withColumn(_TASK, layout.task())
+    # An employee is looked up once for each task, so none is hot.
+    places = with_employee(placed.select("emp_id", _TASK).distinct(), employees, NO_HOT_KEYS)
+    outcomes = with_results(placed.select("test_id", _TASK).repartition("test_id").distinct(), results, NO_HOT_KEYS)
+    placed, places, outcomes = (rows.repartitionById(layout.tasks, _TASK) for rows in (placed, places, outcomes))
+    joined = placed.join(places, [_TASK, "emp_id"], "left").join(outcomes, [_TASK, "test_id"], "left")
+    return joined.select(*dict.fromkeys(["emp_id", *tests.columns, *joined.columns])).drop(_TASK)
+
+
 def with_result_summary(tests: DataFrame, results: DataFrame, /, **summaries: Column) -> DataFrame:
     """Add aggregates over each test's results, null without any. Reducing first makes the join one to one."""
     per_test = results.groupBy("test_id").agg(*[summary.alias(name) for name, summary in summaries.items()])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clinlake.contracts import ContractError, Domain, Entity, Lifecycle, Link
 from clinlake.functions.dates import dated_by
 from clinlake.operators.dedup import flag_greatest
+from clinlake.operators.sieve import Sieve
 from clinlake.operators.skew import HotKeyFinder, HotKeys, find_hot_keys, salted_join
 
 REASON = "quarantine_reason"
@@ -159,6 +160,19 @@ def reject_duplicates(
     return Checked(ranked.withColumn(REASON, reason).drop("_valid", "_survives"))
 
 
+def split_doubtful(checked: Checked, keys: Sequence[str]) -> tuple[Checked, Checked]:
+    """The rows that failed a rule or may share their key, and those that :func:`reject_duplicates` is sure to keep.
+
+    Only keys are shuffled. The input is read again for each part, and must give the same rows every time.
+    """
+    repeated = checked.valid.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    flagged = Sieve.of(repeated, keys).flag(checked.rows, keys, "_repeated")
+    in_doubt = F.col("_repeated") | F.col(REASON).isNotNull()
+    # With a constant verdict, Spark does not read these rows when it is asked for rejects.
+    sound = flagged.where(~in_doubt).withColumn(REASON, F.lit(None).cast("string"))
+    return Checked(flagged.where(in_doubt).drop("_repeated")), Checked(sound.drop("_repeated"))
+
+
 def stack_entities(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Union tables of any shapes by column name, filling gaps with null and naming each row's ``entity``."""
     labelled = [frame.select(F.lit(name).alias("entity"), "*") for name, frame in frames.items()]

@@ -92,7 +92,8 @@ class MedallionJob:
                     store_judged(judged[name], entity, self.lake, run, self.max_files, self.silver_extras)
                 else:
                     options = {"partition_by": self.contracts.gold_partitions(name), "max_files": self.max_files}
-                    self.lake.write(self._gold(name), GOLD, name, run_id=run.id, **options)
+                    by_day = name == FACT and orders.DayLayout.suits(**options)
+                    self.lake.write(self._gold(name, by_day), GOLD, name, run_id=run.id, gathered=by_day, **options)
 
         with aiming_at_file_size(self.lake.spark, self.file_bytes):
             for layer, names in remaining:
@@ -123,7 +124,7 @@ class MedallionJob:
                 return [(layer, unfinished), *steps[index + 1 :]]
         return []
 
-    def _gold(self, name: str) -> DataFrame:
+    def _gold(self, name: str, by_day: bool) -> DataFrame:
         def silver(entity: str) -> DataFrame:
             return self.lake.read(SILVER, entity).drop(*self.silver_extras)
 
@@ -131,7 +132,9 @@ class MedallionJob:
             return orders.daily_summary(self.lake.read(GOLD, FACT), self.run.date)
         if name == OBSERVATIONS:
             return fhir.observations(silver(RESULTS))
-        return orders.order_fact(*map(silver, (TESTS, RESULTS, EMPLOYEES)), self.run.date, self.contracts.overdue_days)
+        tests, results, employees = map(silver, (TESTS, RESULTS, EMPLOYEES))
+        layout = orders.DayLayout.of(tests, results, self.file_bytes) if by_day else None
+        return orders.order_fact(tests, results, employees, self.run.date, self.contracts.overdue_days, layout=layout)
 
 
 def run_medallion(

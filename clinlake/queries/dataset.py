@@ -97,11 +97,11 @@ class Dataset:
     def blob_zone(self) -> BlobTable:
         return BlobTable(self.table("landing_blobs"))
 
-    def publish(self, df: DataFrame, layer: str, name: str, *partition_by: str) -> DataFrame:
+    def publish(self, df: DataFrame, layer: str, name: str, *partition_by: str, gathered: bool = False) -> DataFrame:
         """Overwrite a table of the lake and return it as stored."""
         options = {"partition_by": partition_by, "max_files": self.settings.max_files, "run_id": self.run.id}
         with aiming_at_file_size(self.spark):
-            return self.lake.publish(df, layer, name, **options)
+            return self.lake.publish(df, layer, name, gathered=gathered, **options)
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"

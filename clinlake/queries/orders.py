@@ -15,6 +15,7 @@ from clinlake.plans.refresh import IncrementalFact
 from clinlake.queries.dataset import DEMO, EMPLOYEES, RESULTS, TESTS, Dataset, Settings
 from clinlake.sinks.catalog import register_table
 from clinlake.sinks.lake import GOLD
+from clinlake.sinks.tables import TARGET_FILE_BYTES
 
 STATE_AND_TEST_REPORT = """
     SELECT statecode,
@@ -32,7 +33,8 @@ STATE_AND_TEST_REPORT = """
 def fact_test_order(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
     """Store the fact of test orders with their results, place, turnaround, flags and follow-up priority."""
     data = Dataset(spark, data_dir, settings)
-    return data.publish(_fact(data), GOLD, FACT, *data.contracts.gold_partitions(FACT))
+    layout = _day_layout(data)
+    return data.publish(_fact(data, layout), GOLD, FACT, *data.contracts.gold_partitions(FACT), gathered=bool(layout))
 
 
 def daily_summary(spark: SparkSession, data_dir: str, settings: Settings = DEMO) -> DataFrame:
@@ -65,8 +67,9 @@ def gold_sql(
 ) -> DataFrame:
     """Store and register the fact, then report on a range of order days in SQL, reading only those days."""
     data = Dataset(spark, data_dir, settings)
-    partitions = data.contracts.gold_partitions(FACT)
-    path = data.lake.write(_fact(data), GOLD, FACT, partition_by=partitions, max_files=settings.max_files)
+    partitions, layout = data.contracts.gold_partitions(FACT), _day_layout(data)
+    options = {"partition_by": partitions, "max_files": settings.max_files, "gathered": bool(layout)}
+    path = data.lake.write(_fact(data, layout), GOLD, FACT, **options)
     # One session can serve several lakes, so the name says which.
     name = f"{FACT}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     register_table(spark, name, path, partitions)
@@ -151,7 +154,12 @@ def approx_turnaround_quantiles(spark: SparkSession, data_dir: str, settings: Se
     return estimates.turnaround_quantiles(tests, results, data.hot_keys(RESULTS, "test_id"))
 
 
-def _fact(data: Dataset) -> DataFrame:
+def _day_layout(data: Dataset) -> orders.DayLayout | None:
+    by_day = orders.DayLayout.suits(data.contracts.gold_partitions(FACT), data.settings.max_files)
+    return orders.DayLayout.of(data.table(TESTS), data.table(RESULTS), TARGET_FILE_BYTES) if by_day else None
+
+
+def _fact(data: Dataset, layout: orders.DayLayout | None) -> DataFrame:
     return orders.order_fact(
         data.current(TESTS),
         data.current(RESULTS, "test_id", *orders.RESULT_COLUMNS[1:]),
@@ -159,5 +167,6 @@ def _fact(data: Dataset) -> DataFrame:
         data.run.date,
         data.contracts.overdue_days,
         hot_tests=data.hot_keys(RESULTS, "test_id"),
-        hot_employees=data.hot_keys(TESTS, "emp_id"),
+        hot_employees=None if layout else data.hot_keys(TESTS, "emp_id"),
+        layout=layout,
     )

@@ -86,16 +86,17 @@ class Lake:
         scans = [tables.read_parquet(self.spark, schema, *paths, basePath=root) for schema, paths in by_schema.items()]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans) if scans else None
 
-    def quarantine(self, rejects: DataFrame, name: str, run: Run) -> DataFrame:
+    def quarantine(self, rejects: DataFrame, name: str, run: Run, *, gathered: bool = False) -> DataFrame:
         """Append a run's rejects to a quarantine table, stamped with the time of the run.
 
-        A run without rejects writes nothing, unless it has earlier ones to withdraw.
+        A run without rejects writes nothing, unless it has earlier ones to withdraw. Rejects that are already
+        ``gathered`` in few tasks are written without a shuffle.
         """
         stamped = rejects.withColumn("quarantine_ts", run.timestamp())
         if not files.exists(self.spark, self._run_folder(QUARANTINE, name, run.id)) and rejects.isEmpty():
             return stamped.limit(0)
         # Rejects are thinly scattered over the input, and would otherwise make a small file per task.
-        return self.add_run(stamped.hint("rebalance"), QUARANTINE, name, run.id)
+        return self.add_run(stamped if gathered else stamped.hint("rebalance"), QUARANTINE, name, run.id)
 
     def _run_folder(self, layer: str, name: str, run_id: str) -> str:
         return f"{self.path(layer, name)}/{_RUN_PREFIX}{run_id}"

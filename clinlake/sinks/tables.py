@@ -47,6 +47,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     max_files: int | None = None,
     dominant: HotKeys = NO_HOT_KEYS,
+    gathered: bool = False,
     append: bool = False,
     run_id: str | None = None,
 ) -> None:
@@ -56,9 +57,12 @@ def write_table(
     partitions get one file and large ones as many as they need. ``max_files`` spreads the rows evenly
     over that many files instead, plus at most one for each further partition. ``dominant`` partitions
     hold so much of every task's rows that they are written without a shuffle; ``df`` is then read twice.
+    Rows that are already ``gathered`` by partition are not rebalanced.
     """
     spark, path = df.sparkSession, path.rstrip("/")
-    rows = _laid_out(_with_safe_partition_values(df, partition_by), partition_by, max_files, dominant)
+    rows = _with_safe_partition_values(df, partition_by)
+    if max_files or not gathered:
+        rows = _laid_out(rows, partition_by, max_files, dominant)
 
     def write_to(folder: str) -> None:
         write_parquet(rows, folder, partition_by)
